@@ -1,0 +1,41 @@
+"""Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names.
+
+A result that is written there outlives any executor, and its readers get column pruning and
+true size statistics.
+"""
+
+import re
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from loanlens.filesystem import Location, join_path
+
+CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(configured: str | None, master: str) -> str:
+    """The folder for intermediate results. Only a single-machine session may leave it unset."""
+    if configured:
+        return configured
+    if re.fullmatch(r"local(\[.*\])?", master):
+        return tempfile.gettempdir()
+    raise RuntimeError(f"Set {CHECKPOINT_DIR_SETTING} to a folder that every executor can reach.")
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Make a new, empty folder that lasts until the application ends."""
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or context.getCheckpointDir()
+    root = Location(spark, shared_folder(configured, context.master))
+    folder = root.new_work_folder(f"loanlens-{label}")
+    folder.remove_at_exit()
+    return folder.path
+
+
+def stage(rows: DataFrame, label: str) -> DataFrame:
+    """Compute ``rows`` once, now, and return them as a table without lineage."""
+    spark = rows.sparkSession
+    path = join_path(scratch_folder(spark, label), "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
