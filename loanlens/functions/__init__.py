@@ -1 +1 @@
-"""Column expressions for money, dates and landed text. All of them run inside the JVM."""
+"""Column expressions for money, dates and landed text."""

@@ -57,6 +57,11 @@ def days_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.datediff(end, start).cast("long")
 
 
+def calendar_months_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """How many months later ``end``'s month is than ``start``'s, whatever their days."""
+    return ((F.year(end) - F.year(start)) * 12 + F.month(end) - F.month(start)).cast("long")
+
+
 def fractional_days_since(day: ColumnOrName, as_of: datetime) -> Column:
     """Days from a date's midnight UTC to ``as_of``; negative for a later date."""
     as_of_micros = (utc_instant(as_of) - _EPOCH) // timedelta(microseconds=1)

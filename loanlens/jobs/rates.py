@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.functions.clock import utc_date, utc_today
-from loanlens.plans.fx_quotes import fx_snapshot, newest_snapshot, newest_snapshot_per_day
+from loanlens.plans.fx_quotes import closing_quotes, newest_snapshot, newest_snapshot_per_day
 from loanlens.schemas import RATES
-from loanlens.sinks.scratch import stage
 from loanlens.sinks.tables import PartitionedTable, Partitioning, Table
 from loanlens.sources.landing import Landing, landed_responses
 from loanlens.sources.tables import Tables, table_path
@@ -45,7 +44,7 @@ class RateHistory:
 
         A late or repeated response therefore changes nothing, and neither does an empty batch.
         """
-        quotes = stage(fx_snapshot(responses).select(RATES.names), "quotes")
+        quotes = closing_quotes(responses)
         days = [row[0] for row in quotes.select(_rate_date()).distinct().collect()]
         months = self._table.partitions_of(quotes)
         stored = self._table.read(months)
@@ -82,5 +81,5 @@ def delete_rates_of_day(spark: SparkSession, target: str, day: date | None = Non
 def overwrite_current_rates(spark: SparkSession, landing: Landing, target: str) -> DataFrame:
     """Replace the table ``current_rates`` with the newest landed snapshot that has quotes."""
     table = Table(spark, table_path(target, "current_rates"), RATES)
-    table.overwrite(stage(newest_snapshot(fx_snapshot(landed_responses(spark, landing))), "rates"))
+    table.overwrite(newest_snapshot(closing_quotes(landed_responses(spark, landing))))
     return table.read()

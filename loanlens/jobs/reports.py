@@ -1,5 +1,6 @@
 """Produce the loan risk report and deliver it as CSV files. ``as_of`` is now unless given."""
 
+import re
 from datetime import datetime
 from functools import partial
 from pathlib import Path
@@ -7,25 +8,27 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.filesystem import Location
-from loanlens.functions.clock import utc_instant
+from loanlens.functions.clock import utc_instant, utc_today
 from loanlens.functions.notation import place_name
 from loanlens.jobs.ingest import ingest_loan_book
 from loanlens.plans.quality import check_foreign_keys, check_primary_keys
 from loanlens.plans.report import REPORT, control_totals, loan_report
-from loanlens.session import run_together, side_session
+from loanlens.session import run_together
 from loanlens.sinks.export import export_csv, folder_name, read_export
-from loanlens.sinks.scratch import stage
-from loanlens.sinks.tables import Table
+from loanlens.sinks.scratch import checkpoint
+from loanlens.sinks.tables import store
 from loanlens.sources.landing import Landing
-from loanlens.sources.tables import Tables, table_path
+from loanlens.sources.tables import LoanBook, Tables, table_path
 
 # The risk report in Spark SQL, as a starting point for reports of one's own.
 RISK_REPORT_SQL_FILE = f"file:{Path(__file__).resolve().with_name('risk_report.sql')}"
 
+_FINAL_SEMICOLON = re.compile(r";(?=(?:\s|--[^\n]*+)*+\Z)")
+
 
 def _deliver(rows: DataFrame, output: str) -> DataFrame:
     """Compute the rows before touching the output, so that a failing query leaves it as it was."""
-    rows = stage(rows, "report")
+    rows = checkpoint(rows)
     export_csv(rows, output)
     return rows
 
@@ -47,19 +50,29 @@ def export_report_by_state(
     return control_totals(read_export(spark, output, REPORT))
 
 
+def query_book(book: LoanBook, query: str, as_of: datetime) -> DataFrame:
+    """Evaluate one Spark SQL query over the four loan tables, which it sees under their names.
+
+    It may use the timestamp ``:as_of`` and its UTC date ``:today``. It runs as a subquery, so a
+    statement that would change something is refused, and no view is left in the session.
+    """
+    tables = book.by_name()
+    named = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
+    body = _FINAL_SEMICOLON.sub("", query).replace("{", "{{").replace("}", "}}")
+    parameters = {"as_of": utc_instant(as_of), "today": utc_today(as_of)}
+    spark = book.loans.sparkSession
+    return spark.sql(f"WITH {named} SELECT * FROM ({body}\n)", parameters, **tables)
+
+
 def export_sql_report(
     spark: SparkSession, query_file: str, tables: str, output: str, as_of: datetime | None = None
 ) -> DataFrame:
-    """Export and return what the Spark SQL query in ``query_file`` selects.
+    """Export and return what the query in ``query_file`` selects from the book; see ``query_book``.
 
-    The query sees the four loan tables under their names and the timestamp ``:as_of``. It runs in
-    a session of its own, whose time zone is UTC.
+    If the query sorts its rows, the files hold them in that order.
     """
     query = Location(spark, str(query_file)).read_text()
-    session = side_session(spark, {"spark.sql.session.timeZone": "UTC"})
-    for name, rows in Tables(session, tables).book.by_name().items():
-        rows.createTempView(name)
-    return _deliver(session.sql(query, args={"as_of": utc_instant(as_of)}), output)
+    return _deliver(query_book(Tables(spark, tables).book, query, utc_instant(as_of)), output)
 
 
 def store_key_findings(spark: SparkSession, tables: str) -> None:
@@ -67,11 +80,7 @@ def store_key_findings(spark: SparkSession, tables: str) -> None:
     book = Tables(spark, tables).book
     findings = {"broken_keys": check_primary_keys(book), "orphans": check_foreign_keys(book)}
     run_together(
-        spark,
-        [
-            partial(Table(spark, table_path(tables, name), rows.schema).overwrite, rows)
-            for name, rows in findings.items()
-        ],
+        spark, [partial(store, rows, table_path(tables, name)) for name, rows in findings.items()]
     )
 
 

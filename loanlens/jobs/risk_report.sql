@@ -45,8 +45,8 @@ runs AS (
 
 first_pairs AS (
     SELECT loan_id, is_payment, day, last_num,
-           IF(day < CAST(:as_of AS DATE), amount, NULL) AS past_amount,
-           due.day < CAST(:as_of AS DATE) AND rows_before < last_num AS is_due,
+           IF(day < :today, amount, NULL) AS past_amount,
+           due.day < :today AND rows_before < last_num AS is_due,
            datediff(paid.day, due.day) AS delay,
            due.total - paid.total AS shortfall,
            rows_before = paid.rows_before AS opens_payment_day,

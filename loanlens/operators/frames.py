@@ -24,6 +24,19 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def partition_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle into the session's full number of partitions, for rows that are about to multiply.
+
+    Adaptive execution would otherwise merge partitions by their size before that growth.
+    """
+    return rows.repartition(shuffle_partitions(rows), *keys)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal the rows of a small scan out to all cores before work that is costly per row.
 

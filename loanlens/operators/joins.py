@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, key: str | list[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to ``table`` such that a hot key of ``rows`` is split over many tasks.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A
@@ -12,7 +12,8 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     and sends all rows of a hot key to one task. Restating the key as an expression gives the
     table a shuffle of its own, and that shuffle's measured size decides on a broadcast.
     """
-    return rows.join(table.withColumn(key, F.greatest(key, key)), key, how)
+    keys = [key] if isinstance(key, str) else key
+    return rows.join(table.withColumns({name: F.greatest(name, name) for name in keys}), keys, how)
 
 
 def having_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:

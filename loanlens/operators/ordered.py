@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loanlens.functions.columns import ColumnOrName, as_column
+from loanlens.operators.frames import shuffle_partitions
 from loanlens.sinks.scratch import stage
 
 # A key with fewer rows than this is never worth slicing.
@@ -164,7 +165,8 @@ def _sliced_scan(
             ],
         )
     )
-    within = window_scan(sliced, [*keys, "_slice"], order, **figures)
+    one_slice_per_task = sliced.repartitionById(slices, "_slice")
+    within = window_scan(one_slice_per_task, [*keys, "_slice"], order, **figures)
     combined = {
         name: figure.combine(F.col(name), F.col(f"_carried_{name}")).cast(
             within.schema[name].dataType
@@ -185,9 +187,8 @@ def _hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
 
     The sample only decides by which route a key is computed; both routes give the same result.
     """
-    conf = rows.sparkSession.conf
-    most_slices = _SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
-    least_rows = int(conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    most_slices = _SLICES_PER_PARTITION * shuffle_partitions(rows)
+    least_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     total_rows = rows.count()
     if total_rows <= least_rows:
         return {}

@@ -9,6 +9,7 @@ rows than went in, where a range join would compare all pairs within a key.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanlens.operators.frames import partition_by
 from loanlens.operators.ordered import Scan, following, last_known, window_scan
 
 _NUMBERS_PER_CHUNK = 1_000
@@ -42,10 +43,9 @@ def each_number(pieces: DataFrame, key: str, name: str) -> DataFrame:
     """
     chunk_starts = F.sequence(F.col("start") + 1, "end", F.lit(_NUMBERS_PER_CHUNK))
     chunk_end = F.least(F.col("_chunk_start") + (_NUMBERS_PER_CHUNK - 1), "end")
-    partitions = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         pieces.withColumn("_chunk_start", F.explode(chunk_starts))
-        .repartition(partitions, key, "_chunk_start")
+        .transform(partition_by, key, "_chunk_start")
         .withColumn(name, F.explode(F.sequence("_chunk_start", chunk_end)))
         .drop("_chunk_start")
     )

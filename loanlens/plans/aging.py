@@ -6,9 +6,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlens.functions.clock import days_between, first_of_month, month_start
+from loanlens.functions.clock import (
+    calendar_months_between,
+    days_between,
+    first_of_month,
+    month_start,
+)
 from loanlens.functions.money import as_total, at_least_zero, or_zero
-from loanlens.operators.frames import union_all
+from loanlens.operators.frames import partition_by, union_all
 from loanlens.operators.ordered import so_far, whole
 from loanlens.plans.entries import daily_amounts, dated_before, instalment_entries, payment_entries
 from loanlens.plans.master import loan_ids, loan_master
@@ -38,13 +43,14 @@ def _aging_bucket() -> Column:
 
 
 def _positions(
-    snapshots: DataFrame,
+    loans: DataFrame,
     schedules: DataFrame,
     payments: DataFrame,
+    snapshot_dates: Column,
     last_snapshot: date,
     period_start: Column,
 ) -> DataFrame:
-    """Add ``POSITION_COLUMNS`` to rows of (loan_id, snapshot_date), keeping their other columns.
+    """Each loan on each of its ``snapshot_dates``, with ``POSITION_COLUMNS`` added to its own.
 
     The snapshots are sorted in among the loan's daily sums twice. In date order they pick up the
     totals so far. In order of amount they pick up the earliest due date whose cumulative
@@ -53,6 +59,7 @@ def _positions(
     All that matters of a payment is between which snapshots it came, so payments are summed by
     ``period_start``. Likewise, the instalments from ``last_snapshot`` on are summed as one.
     """
+    snapshots = partition_by(loans, "loan_id").withColumn("snapshot_date", F.explode(snapshot_dates))
     dues = (
         instalment_entries(schedules)
         .where(F.col("day").isNotNull())
@@ -61,10 +68,11 @@ def _positions(
     receipts = dated_before(payment_entries(payments), last_snapshot).withColumn(
         "day", period_start
     )
+    # Both sides are partitioned alike, which the union keeps, so no snapshot is ever shuffled.
     events = union_all(
         [
             snapshots.withColumn("day", F.col("snapshot_date")),
-            daily_amounts(dues.unionByName(receipts)),
+            partition_by(daily_amounts(dues.unionByName(receipts)), "loan_id"),
         ]
     )
 
@@ -110,10 +118,9 @@ def positions_on(
 
     ``loans`` must have one row per loan; its columns are kept.
     """
-    snapshots = loans.withColumn("snapshot_date", F.explode(F.lit(sorted(set(days)))))
     days_reached = [F.when(F.col("day") >= day, day) for day in days]
     period_start = F.greatest(F.date_sub(F.lit(min(days)), 1), *days_reached)
-    return _positions(snapshots, schedules, payments, max(days), period_start)
+    return _positions(loans, schedules, payments, F.lit(sorted(set(days))), max(days), period_start)
 
 
 def with_aging(
@@ -147,23 +154,31 @@ def monthly_positions(
     ``months_on_book`` is 1 at a loan's first snapshot. ``since`` leaves out the snapshots before
     it. ``loans`` must have one row per loan; its columns are kept.
     """
-    last_snapshot = first_of_month(today)
+    last = first_of_month(today)
     release_month = month_start("date_of_release")
-    months_since_release = F.months_between(F.lit(last_snapshot), release_month).cast("long")
-    snapshots = (
-        loans.where(F.col("date_of_release") < last_snapshot)
-        .withColumn("months_on_book", F.explode(F.sequence(F.lit(1), months_since_release)))
-        .withColumn("snapshot_date", F.add_months(release_month, "months_on_book"))
-    )
+    firsts = F.sequence(F.add_months(release_month, 1), F.lit(last), F.expr("INTERVAL 1 MONTH"))
     if since is not None:
-        snapshots = snapshots.where(F.col("snapshot_date") >= since)
-    return _positions(snapshots, schedules, payments, last_snapshot, month_start("day"))
+        firsts = F.filter(firsts, lambda first: first >= since)
+    released = loans.where(F.col("date_of_release") < last)
+    return _positions(released, schedules, payments, firsts, last, month_start("day")).withColumn(
+        "months_on_book", calendar_months_between("date_of_release", "snapshot_date")
+    )
 
 
-def book_history(book: LoanBook, today: date, since: date | None = None) -> DataFrame:
+def book_history(book: LoanBook, today: date) -> DataFrame:
     """``monthly_positions`` with all columns of the loan master."""
     loans = loan_master(book.borrowers, book.loans)
-    return monthly_positions(loans, book.schedules, book.payments, today, since)
+    return monthly_positions(loans, book.schedules, book.payments, today)
+
+
+def trailing_history(book: LoanBook, today: date) -> DataFrame:
+    """Like ``book_history``, but for today and the same day of each month since the release."""
+    loans = loan_master(book.borrowers, book.loans)
+    oldest = F.least("date_of_release", F.lit(today))
+    dates = F.sequence(F.lit(today), oldest, F.expr("INTERVAL -1 MONTH"))
+    return _positions(loans, book.schedules, book.payments, dates, today, F.col("day")).withColumn(
+        "months_ago", calendar_months_between("snapshot_date", F.lit(today))
+    )
 
 
 def arrears_changes(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from loanlens.functions.clock import SECONDS_PER_HOUR, utc_date, utc_instant
 from loanlens.functions.columns import computed_once, is_positive_finite
 from loanlens.schemas import RATES
+from loanlens.sinks.scratch import stage
 
 BASE_CURRENCY = "USD"
 # The local currencies of Nigeria, Ghana, Kenya, Uganda, Morocco, Ivory Coast and Egypt.
@@ -24,43 +25,41 @@ POLL_HOURS = (1, 23)
 # How far from 1 the product of a quote's two rates may lie.
 INVERSE_TOLERANCE = 0.001
 
+_QUOTE_LIST = "array<struct<currency: string, units_per_usd: variant, usd_per_unit: variant>>"
 
-def _with_body(responses: DataFrame) -> DataFrame:
-    """Add ``body``, the payload's fields, or null unless it is one complete JSON object.
+
+def _with_quote_list(responses: DataFrame) -> DataFrame:
+    """Add ``is_readable``, whether the payload is one whole JSON object, and its ``quote_list``.
 
     Spark's parser stops after the first value and ignores what follows. The payload is therefore
-    parsed inside a list, whose closing element is reached only if nothing trails it.
+    parsed inside a list, whose closing element is reached only if nothing trails it. It is read
+    as a variant so that one odd element does not spoil the others.
     """
+
+    def part(path: str, data_type: str) -> Column:
+        return F.try_variant_get("_listed", path, data_type)
+
     listed = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(',"end"]')))
-    stands_alone = (F.try_variant_get("_listed", "$[1]", "string") == "end") & F.isnull(
-        F.try_variant_get("_listed", "$[2]", "variant")
-    )
-    body = F.when(stands_alone, F.try_variant_get("_listed", "$[0]", "map<string, variant>"))
+    stands_alone = part("$[1]", "string").eqNullSafe("end") & part("$[2]", "variant").isNull()
     return (
         responses.withColumn("_listed", computed_once(listed))
-        .withColumn("body", body)
+        .withColumn("is_readable", stands_alone & part("$[0]", "struct<>").isNotNull())
+        .withColumn("quote_list", F.when(F.col("is_readable"), part("$[0].to", _QUOTE_LIST)))
         .drop("_listed")
     )
 
 
-def _elements() -> Column:
-    return F.try_variant_get(F.col("body")["to"], "$", "array<variant>")
-
-
-def _json_number(element: Column, field: str) -> Column:
-    """A field that is a JSON number. A string or a boolean gives null rather than being cast."""
-    return F.to_json(F.try_variant_get(element, f"$.{field}", "variant")).try_cast("double")
-
-
-def _currency(element: Column) -> Column:
-    return F.try_variant_get(element, "$.currency", "string")
+def _json_number(value: Column) -> Column:
+    """A JSON number as a double. A string or a boolean gives null rather than being cast."""
+    overflowed = F.when(F.schema_of_variant(value) == "DOUBLE", value.try_cast("double"))
+    return F.coalesce(F.to_json(value).try_cast("double"), overflowed)
 
 
-def _quote_fields(element: Column) -> list[Column]:
+def _rate_columns(quote: Column) -> list[Column]:
     return [
-        _json_number(element, "units_per_usd").alias("usd_to_currency_rate"),
-        _json_number(element, "usd_per_unit").alias("currency_to_usd_rate"),
-        _currency(element).alias("currency_to"),
+        _json_number(quote.units_per_usd).alias("usd_to_currency_rate"),
+        _json_number(quote.usd_per_unit).alias("currency_to_usd_rate"),
+        quote.currency.alias("currency_to"),
     ]
 
 
@@ -70,16 +69,16 @@ def fx_snapshot(responses: DataFrame, currencies: Sequence[str] = CURRENCIES) ->
     Both directions are as the provider sent them, plausible or not. A response that can't be
     read gives no rows.
     """
-    element = F.col("element")
+    quote = F.col("quote")
     return (
-        _with_body(responses)
-        .select("response_id", "fetched_at", F.explode(_elements()).alias("element"))
-        .where(_currency(element).isin(*currencies))
+        _with_quote_list(responses)
+        .select("response_id", "fetched_at", F.explode_outer("quote_list").alias("quote"))
+        .where(quote.currency.isin(*currencies))
         .select(
             "response_id",
             F.col("fetched_at").alias("rate_timestamp"),
             F.lit(BASE_CURRENCY).alias("currency_from"),
-            *_quote_fields(element),
+            *_rate_columns(quote),
         )
     )
 
@@ -95,18 +94,32 @@ def usable_quotes(responses: DataFrame, currencies: Sequence[str] = CURRENCIES)
     return best_quotes(quotes.where(is_positive_finite("rate")))
 
 
+def _at_end_of_day(rows: DataFrame, instant: str, tick: Column) -> DataFrame:
+    """The rows in the last ``tick`` of time that has any on their UTC day. Reads ``rows`` twice."""
+    last_ticks = rows.groupBy(utc_date(instant)).agg(F.max(tick).alias("last_tick"))
+    # There is one tick per calendar day, however many rows there are.
+    return rows.join(F.broadcast(last_ticks), tick == F.col("last_tick"), "left_semi")
+
+
 def newest_snapshot_per_day(rates: DataFrame) -> DataFrame:
     """The distinct rate rows at each UTC day's last instant. Reads ``rates`` twice."""
-    instants = (
-        rates.groupBy(utc_date("rate_timestamp"))
-        .agg(F.max("rate_timestamp").alias("rate_timestamp"))
-        .select("rate_timestamp")
-    )
-    # There is one instant per calendar day, however many rows there are.
-    newest = rates.join(F.broadcast(instants), "rate_timestamp", "left_semi")
+    newest = _at_end_of_day(rates, "rate_timestamp", F.col("rate_timestamp"))
     return newest.select(RATES.names).distinct()
 
 
+def closing_quotes(responses: DataFrame) -> DataFrame:
+    """Staged rate rows among which is the newest snapshot of every day that has quotes.
+
+    Parsing is what costs, so only each day's last minute with responses is parsed. The rest of a
+    day is parsed too only if that minute brought no quote.
+    """
+    minute = F.floor(F.unix_seconds("fetched_at") / 60)
+    closing = stage(fx_snapshot(_at_end_of_day(responses, "fetched_at", minute)), "quotes")
+    closed_days = F.broadcast(closing.select(utc_date("rate_timestamp").alias("day")).distinct())
+    of_other_days = responses.join(closed_days, utc_date("fetched_at") == F.col("day"), "left_anti")
+    return closing.unionByName(stage(fx_snapshot(of_other_days), "quotes")).select(RATES.names)
+
+
 def newest_snapshot(rates: DataFrame) -> DataFrame:
     """The distinct rate rows at the last instant of all. Reads ``rates`` twice."""
     last_instant = rates.agg(F.max("rate_timestamp")).scalar()
@@ -128,12 +141,12 @@ def fx_response_audit(responses: DataFrame, currencies: Sequence[str] = CURRENCI
     def size(items: Column | str) -> Column:
         return F.array_size(items).cast("long")
 
-    wanted = F.filter(_elements(), lambda element: _currency(element).isin(*currencies))
-    quotes = F.transform(wanted, lambda element: F.struct(*_quote_fields(element)))
+    wanted = F.filter("quote_list", lambda quote: quote.currency.isin(*currencies))
+    quotes = F.transform(wanted, lambda quote: F.struct(*_rate_columns(quote)))
     quoted = F.array_distinct("quotes.currency_to")
     missing = F.array_except(F.lit(sorted(currencies)), quoted)
     status = (
-        F.when(F.isnull("body"), "unreadable")
+        F.when(~F.col("is_readable"), "unreadable")
         .when(size("quotes") == 0, "no_quotes")
         .when(size(missing) > 0, "incomplete")
         .otherwise("complete")
@@ -147,7 +160,7 @@ def fx_response_audit(responses: DataFrame, currencies: Sequence[str] = CURRENCI
     }
     # Copies have equal findings, so the findings are shuffled rather than the payloads.
     return (
-        _with_body(responses)
+        _with_quote_list(responses)
         .withColumn("quotes", F.coalesce(quotes, F.array()))
         .withColumns(findings)
         .groupBy("response_id", "fetched_at", *findings)

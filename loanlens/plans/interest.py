@@ -1,79 +1,22 @@
 """Yield and interest per loan.
 
-Both are recurrences over a loan's days. Amounts are summed per day first, so the array that a
-loan folds over is bounded by the calendar, and the fold runs inside the JVM.
+Both need a loan's days together, as an array. Amounts are summed per day first, so the calendar
+bounds that array, however many rows the loan has.
 """
 
-import math
 from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.functions.columns import clamp
+from loanlens.functions.discounting import annual_factor
 from loanlens.functions.money import as_total, at_least_zero, or_zero, sum_money, sum_or_zero
 from loanlens.plans.entries import dated_before, instalment_entries, payment_entries
 from loanlens.plans.master import unique_loans
 
 DAYS_PER_YEAR = 365
 
-# A loan's annual factor, one plus its yield, is looked for between these.
-LOWEST_FACTOR = 0.01
-HIGHEST_FACTOR = 11.0
-
-_NEWTON_STEPS = 50
-_NEWTON_TOLERANCE = 1e-11
-
-
-def _newton_step(flows: Column, principal: Column, log_factor: Column) -> Column:
-    """The change to ``log_factor`` that brings the log of the present value to the principal's."""
-    # Valuing at the flow that is discounted least keeps every exponent at or below 0.
-    anchor = F.when(log_factor < 0, F.element_at(flows, -1)).otherwise(flows[0])["years"]
-
-    def add(sums: Column, flow: Column) -> Column:
-        value = flow.amount * F.exp(log_factor * (sums.anchor - flow.years))
-        return F.struct(
-            sums.anchor.alias("anchor"),
-            (sums.value + value).alias("value"),
-            (sums.timed_value + value * flow.years).alias("timed_value"),
-        )
-
-    def step(sums: Column) -> Column:
-        excess = F.log(sums.value / principal) - log_factor * sums.anchor
-        return excess * sums.value / sums.timed_value
-
-    zero = F.lit(0.0)
-    start = F.struct(anchor.alias("anchor"), zero.alias("value"), zero.alias("timed_value"))
-    return F.aggregate(flows, start, add, step)
-
-
-def _annual_factor(flows: Column, principal: Column) -> Column:
-    """Solve for the factor at which ``flows``, sorted (years, amount), are worth ``principal``.
-
-    The log of the present value is convex and falling in the log of the factor, so Newton's
-    method converges from any start. A search that is held at a bound never settles, which means
-    that no factor in the range fits.
-    """
-    lowest, highest = math.log(LOWEST_FACTOR), math.log(HIGHEST_FACTOR)
-
-    def is_settled(search: Column) -> Column:
-        return F.abs(search.step) < _NEWTON_TOLERANCE
-
-    def improve(search: Column, attempt: Column) -> Column:
-        guess = clamp(search.log_factor + search.step, lowest, highest)
-        improved = F.struct(
-            guess.alias("log_factor"), _newton_step(flows, principal, guess).alias("step")
-        )
-        return F.when((attempt > 1) & is_settled(search), search).otherwise(improved)
-
-    return F.aggregate(
-        F.sequence(F.lit(1), F.lit(_NEWTON_STEPS)),
-        F.struct(F.lit(0.0).alias("log_factor"), F.lit(0.0).alias("step")),
-        improve,
-        lambda search: F.when(is_settled(search), F.exp(search.log_factor + search.step)),
-    )
-
 
 def loan_effective_yield(loans: DataFrame, schedules: DataFrame) -> DataFrame:
     """The annual factor at which each loan's instalments are worth the sum lent.
@@ -92,8 +35,6 @@ def loan_effective_yield(loans: DataFrame, schedules: DataFrame) -> DataFrame:
         (F.datediff("day", "date_of_release") / DAYS_PER_YEAR).alias("years"),
         F.col("amount").cast("double").alias("amount"),
     )
-    is_solvable = (F.col("instalments") > 0) & (F.col("loan_amount") > 0)
-    annual_factor = _annual_factor(F.col("flows"), F.col("loan_amount").cast("double"))
     return (
         unique_loans(loans)
         .join(due_days, "loan_id", "left")
@@ -101,13 +42,13 @@ def loan_effective_yield(loans: DataFrame, schedules: DataFrame) -> DataFrame:
         .agg(
             F.sum(F.when(is_flow, F.col("rows")).otherwise(0)).alias("instalments"),
             sum_or_zero(F.when(is_flow, F.col("amount"))).alias("total_scheduled"),
-            F.sort_array(F.collect_list(F.when(is_flow, flow))).alias("flows"),
+            F.collect_list(F.when(is_flow, flow)).alias("flows"),
         )
         .select(
             "loan_id",
             "instalments",
             "total_scheduled",
-            F.when(is_solvable, annual_factor).alias("annual_factor"),
+            annual_factor("flows", F.col("loan_amount").cast("double")).alias("annual_factor"),
         )
     )
 

@@ -1,41 +1,57 @@
 """Each loan's instalments and payments, numbered and with running totals."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.money import as_total
-from loanlens.operators.joins import lookup
-from loanlens.operators.ordered import Scan, key_rows, position, route_by_key_size
+from loanlens.operators.frames import union_all
+from loanlens.operators.ordered import (
+    Scan,
+    key_rows,
+    key_total,
+    last_known,
+    position,
+    route_by_key_size,
+    running_sum,
+)
 from loanlens.plans.entries import instalment_entries, payment_entries
 
 # Within a day the id and then the amount decide, so numbering never depends on input order.
 LEDGER_ORDER = ("day", "entry_id", "amount")
 
 
-def _numbered(entries: DataFrame, scan: Scan) -> DataFrame:
-    return scan(entries, ["loan_id"], LEDGER_ORDER, number=position(), loan_rows=key_rows())
-
-
-def _with_closing_total(entries: DataFrame) -> DataFrame:
+def _closing_total(amount: Column) -> Column:
     through_day = (
         Window.partitionBy("loan_id")
         .orderBy("day")
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return entries.withColumn("closing_total", as_total(F.sum("amount").over(through_day)))
+    return as_total(F.sum(amount).over(through_day))
 
 
 def _ordinary_ledger(entries: DataFrame, scan: Scan) -> DataFrame:
-    return _with_closing_total(_numbered(entries, scan))
+    numbered = scan(entries, ["loan_id"], LEDGER_ORDER, number=position(), loan_rows=key_rows())
+    return numbered.withColumn("closing_total", _closing_total(F.col("amount")))
 
 
 def _hot_ledger(entries: DataFrame, scan: Scan) -> DataFrame:
-    """A hot loan's day may span slices, so its closing total is looked up from the daily sums."""
-    loan_day = F.struct("loan_id", "day").alias("loan_day")
-    daily = entries.groupBy("loan_id", "day").agg(F.sum("amount").alias("amount"))
-    closings = _with_closing_total(daily).select(loan_day, "closing_total")
-    numbered = _numbered(entries, scan).select("*", loan_day)
-    return lookup(numbered, closings, "loan_day").drop("loan_day")
+    """A hot loan's day may span slices, so a row with the day's total is sorted in ahead of it."""
+    headings = entries.groupBy("loan_id", "day").agg(
+        F.struct(_closing_total(F.sum("amount")).alias("closing_total")).alias("heading")
+    )
+    is_entry = F.isnull("heading").cast("int")
+    day, *within_day = LEDGER_ORDER
+    numbered = scan(
+        union_all([entries, headings]),
+        ["loan_id"],
+        [day, is_entry, *within_day],
+        number=running_sum(is_entry),
+        loan_rows=key_total(is_entry),
+        day_heading=last_known("heading"),
+    )
+    return numbered.where(is_entry == 1).select(
+        *entries.columns, "number", "loan_rows", "day_heading.closing_total"
+    )
 
 
 def _ledger(entries: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Audits of the loan book. They report what is wrong and change nothing."""
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from loanlens.plans.entries import all_entries, payment_entries
 from loanlens.plans.master import unique_loans
 from loanlens.plans.report import loan_figures
 from loanlens.schemas import LOAN_TABLES, TEXT, LoanTable
+from loanlens.session import run_together
+from loanlens.sinks.scratch import stage
 from loanlens.sources.tables import LoanBook
 
 # Each table whose rows belong to a row of another one, named by that table's key.
@@ -22,12 +25,16 @@ PARENT_TABLES = {"loans": "borrowers", "payment_schedules": "loans", "loan_payme
 
 
 def _broken_keys(table: LoanTable, rows: DataFrame) -> DataFrame:
+    """Counts the key column alone, and compares whole rows only where the key is broken."""
+    key = F.col(table.key)
+    repeated = stage(rows.groupBy(key).count().where(F.col("count") > 1).select(key), "keys")
     return (
-        rows.groupBy(table.schema.names)
+        rows.join(repeated, table.key, "left_semi")
+        .unionByName(rows.where(key.isNull()))
+        .groupBy(table.schema.names)
         .count()
-        .groupBy(F.lit(table.name).alias("table_name"), F.col(table.key).alias("key_value"))
+        .groupBy(F.lit(table.name).alias("table_name"), key.alias("key_value"))
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
-        .where((F.col("row_count") > 1) | F.isnull("key_value"))
     )
 
 
@@ -36,10 +43,15 @@ def check_primary_keys(book: LoanBook) -> DataFrame:
 
     One distinct row means that the repeats are mere copies; more mean that they conflict.
     """
-    return union_all(_broken_keys(LOAN_TABLES[name], rows) for name, rows in book.by_name().items())
+    checks = [
+        partial(_broken_keys, LOAN_TABLES[name], rows) for name, rows in book.by_name().items()
+    ]
+    return union_all(run_together(book.loans.sparkSession, checks))
 
 
 def _orphans(child: LoanTable, rows: DataFrame, key: str, parents: DataFrame) -> DataFrame:
+    # An anti join could be pushed below the sums, and would then shuffle a hot key's rows.
+    known = parents.select(key, F.lit(True).alias("has_parent")).distinct()
     return (
         rows.where(F.col(key).isNotNull())
         .groupBy(key)
@@ -47,7 +59,8 @@ def _orphans(child: LoanTable, rows: DataFrame, key: str, parents: DataFrame) ->
             F.count("*").alias("orphan_rows"),
             sum_money(to_cents(child.amount)).alias("orphan_amount"),
         )
-        .join(parents.select(key).distinct(), key, "left_anti")
+        .join(known, key, "left")
+        .where(F.isnull("has_parent"))
         .select(
             F.lit(child.name).alias("child_table"),
             F.col(key).alias("missing_key"),

@@ -7,9 +7,9 @@ from importlib import resources
 
 from pyspark.sql import DataFrame
 
-from loanlens.queries import audits, balances, fx, loading, reporting, streams, summaries
+from loanlens.queries import audits, balances, forecasts, fx, loading, reporting, streams, summaries
 
-AREAS = (loading, reporting, audits, balances, summaries, fx, streams)
+AREAS = (loading, reporting, audits, balances, summaries, forecasts, fx, streams)
 
 _SQL_FOLDER = resources.files("loanlens.queries") / "sql"
 

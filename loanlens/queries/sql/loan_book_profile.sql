@@ -16,10 +16,12 @@ WITH cells AS (
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 ),
 frequencies AS (SELECT table_name, column_name, cell, count(*) AS times FROM cells GROUP BY ALL)
-SELECT table_name, column_name, sum(times)::BIGINT AS row_count,
-       sum(if(cell IS NULL, times, 0))::BIGINT AS null_count,
+SELECT table_name, column_name, coalesce(sum(times), 0)::BIGINT AS row_count,
+       coalesce(sum(times) FILTER (cell IS NULL), 0)::BIGINT AS null_count,
        sum(if(trim(cell, ' ') = '', times, 0))::BIGINT AS blank_count,
        count(cell) AS distinct_count,
        max(if(cell IS NULL, 0, times)) AS top_count
-FROM frequencies
+FROM (SELECT DISTINCT table_name, column_name FROM information_schema.columns)
+LEFT JOIN frequencies USING (table_name, column_name)
+WHERE table_name IN ('borrowers', 'loans', 'payment_schedules', 'loan_payments')
 GROUP BY ALL

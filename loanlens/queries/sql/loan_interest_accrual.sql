@@ -1,44 +1,47 @@
--- Steps through each loan's payment days and then today, in whole cents.
+-- Folds over each loan's payment days and then today, in whole cents.
 -- uses: chosen_loans, receipts
-WITH RECURSIVE accruing AS (
+WITH accruing AS (
     SELECT loan_id, date_of_release, (loan_amount::DECIMAL(28, 2) * 100)::HUGEINT AS lent,
-           (interest_rate::VARCHAR::DECIMAL(18, 2) * 100)::HUGEINT AS basis_points
+           (TRY_CAST(interest_rate::VARCHAR AS DECIMAL(18, 2)) * 100)::HUGEINT AS basis_points
     FROM chosen_loans
     WHERE date_of_release < DATE '2022-06-15' AND loan_amount > 0
       AND interest_rate BETWEEN 0 AND 100
 ),
-steps AS (
-    SELECT loan_id, day, (sum(amount) * 100)::HUGEINT AS paid,
-           row_number() OVER (PARTITION BY loan_id ORDER BY day) AS step
-    FROM (
-        SELECT loan_id, greatest(day, date_of_release) AS day, amount
-        FROM accruing
-        JOIN receipts USING (loan_id)
-        WHERE amount IS NOT NULL AND receipts.day < DATE '2022-06-15'
-        UNION ALL
-        SELECT loan_id, DATE '2022-06-15', 0 FROM accruing
-    )
-    GROUP BY loan_id, day
-),
-account AS (
-    SELECT loan_id, basis_points, 0::BIGINT AS step, date_of_release AS day, lent AS principal,
-           0::HUGEINT AS owed, 0::HUGEINT AS interest, 0::HUGEINT AS total
+days AS (
+    SELECT loan_id, greatest(day, date_of_release) AS day, (sum(amount) * 100)::HUGEINT AS paid
     FROM accruing
+    JOIN receipts USING (loan_id)
+    WHERE amount IS NOT NULL AND receipts.day < DATE '2022-06-15'
+    GROUP BY ALL
     UNION ALL
-    SELECT loan_id, basis_points, step, day, principal - paid + to_interest,
-           accrued - to_interest, interest + to_interest, total + paid
-    FROM (
-        SELECT s.*, basis_points, principal, interest, total,
-               owed + (greatest(principal, 0) * basis_points * (s.day - a.day) + 1825000) // 3650000
-                   AS accrued,
-               least(greatest(paid, 0), accrued) AS to_interest
-        FROM account AS a
-        JOIN steps AS s ON s.loan_id = a.loan_id AND s.step = a.step + 1
-    )
+    SELECT loan_id, DATE '2022-06-15', 0 FROM accruing
+),
+-- The principal is always the sum lent, less the payments, plus the part of them that was interest.
+folded AS (
+    SELECT loan_id, lent, list_reduce(
+        list({'day': day, 'paid': paid, 'accrued': 0::HUGEINT, 'interest': 0::HUGEINT} ORDER BY day),
+        lambda so_far, step: [
+            {
+                'day': step.day,
+                'paid': so_far.paid + step.paid,
+                'accrued': accrued,
+                'interest': least(so_far.interest + greatest(step.paid, 0), accrued)
+            }
+            FOR accrued IN [
+                so_far.accrued + (
+                    greatest(lent - so_far.paid + so_far.interest, 0) * basis_points
+                        * (step.day - so_far.day) + 1825000
+                ) // 3650000
+            ]
+        ][1],
+        {'day': date_of_release, 'paid': 0::HUGEINT, 'accrued': 0::HUGEINT, 'interest': 0::HUGEINT}
+    ) AS totals
+    FROM accruing
+    JOIN days USING (loan_id)
+    GROUP BY loan_id, date_of_release, lent, basis_points
 )
-SELECT loan_id, total::DECIMAL(28, 0) * 0.01 AS total_paid,
-       interest::DECIMAL(28, 0) * 0.01 AS interest_paid,
-       owed::DECIMAL(28, 0) * 0.01 AS interest_owed,
-       principal::DECIMAL(28, 0) * 0.01 AS principal_left
-FROM account
-WHERE day = DATE '2022-06-15'
+SELECT loan_id, totals.paid::DECIMAL(28, 0) * 0.01 AS total_paid,
+       totals.interest::DECIMAL(28, 0) * 0.01 AS interest_paid,
+       (totals.accrued - totals.interest)::DECIMAL(28, 0) * 0.01 AS interest_owed,
+       (lent - totals.paid + totals.interest)::DECIMAL(28, 0) * 0.01 AS principal_left
+FROM folded

@@ -56,6 +56,8 @@ def export_csv(
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read an export back, failing on a row that doesn't fit. Empty text reads as null."""
-    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST")
-    return reader.csv(str(path))
+    """Read an export back exactly, failing on a row that doesn't fit the schema."""
+    # A bare empty cell is null under any null marker. With one that no text holds, a quoted
+    # empty cell stays empty text.
+    exactly = {"multiLine": True, "mode": "FAILFAST", "nullValue": "\uffff"}
+    return spark.read.schema(schema).options(**_DIALECT, **exactly).csv(str(path))

@@ -39,3 +39,11 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     path = join_path(scratch_folder(spark, label), "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``stage``, for rows whose order must be kept."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(scratch_folder(rows.sparkSession, "checkpoints"))
+    return rows.checkpoint()

@@ -44,6 +44,13 @@ class Table:
         conform(rows, self.schema).write.mode("append").parquet(self.path)
 
 
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` with ``rows``, and return it as read back."""
+    table = Table(rows.sparkSession, path, rows.schema)
+    table.overwrite(rows)
+    return table.read()
+
+
 class BatchTable:
     """A table that a stream appends to, one folder per batch, so that a replay adds nothing."""
 
