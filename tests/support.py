@@ -1,7 +1,11 @@
 """Helpers for building small tables and comparing results."""
 
+import io
+import json
 import math
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -9,10 +13,12 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loanlens import schemas
+from loanlens.queries.catalog import sql_definition
 
 SCHEMAS = {
     **{name: table.schema for name, table in schemas.LOAN_TABLES.items()},
@@ -28,6 +34,15 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+def response(response_id: int, fetched_at: str, **units_per_usd: float) -> tuple:
+    """A row of ``fx_responses`` that quotes the given currencies."""
+    quotes = [
+        {"currency": code, "units_per_usd": rate, "usd_per_unit": 1 / rate}
+        for code, rate in units_per_usd.items()
+    ]
+    return response_id, at(fetched_at), json.dumps({"from": "USD", "to": quotes})
+
+
 def arrow_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return pa.Table.from_pylist(records, to_arrow_schema(schema))
@@ -66,6 +81,20 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return tuples(result.toArrow())
 
 
+def final_plan(result: DataFrame) -> str:
+    """Run a query and give the physical plan that it ended up with."""
+    result.collect()
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue().partition("== Initial Plan ==")[0]
+
+
+def largest_partition(result: DataFrame) -> int:
+    """The most rows that any one task produces."""
+    tasks = result.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    return max(Counter(tasks.to_pylist()).values())
+
+
 def _sort_key(row: tuple) -> tuple:
     """Exact values decide the order, so that float noise can't pair the wrong rows."""
     exact = [(0, 0) if value is None or isinstance(value, float) else (1, value) for value in row]
@@ -101,7 +130,14 @@ def duckdb_over(folder: str | Path):
     return connection
 
 
-def assert_matches_sql(result: DataFrame, connection, sql: str) -> int:
-    expected = connection.sql(sql).to_arrow_table()
-    assert result.columns == expected.column_names
-    return assert_same_rows(result, tuples(expected))
+def defined_result(name: str, folder: str | Path) -> pa.Table:
+    """What a query's SQL definition gives on the tables in ``folder``."""
+    return duckdb_over(folder).sql(sql_definition(name)).to_arrow_table()
+
+
+def assert_matches_definition(result: DataFrame | pa.Table, name: str, folder: str | Path) -> int:
+    """Compare a result with a query's SQL definition. Returns the number of rows."""
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = defined_result(name, folder)
+    assert actual.column_names == expected.column_names
+    return assert_same_rows(tuples(actual), tuples(expected))
