@@ -3,19 +3,16 @@
 Spark has no root finder, so each task solves a whole Arrow batch of loans at once with NumPy.
 """
 
-import sys
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from loanlens.functions.columns import ColumnOrName
+from loanlens.session import ship_with_tasks
 
-# Tasks get this module's code with the job, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 # The annual factor, one plus the yield, is looked for between these.
 LOWEST_FACTOR = 0.01

@@ -11,7 +11,7 @@ from loanlens.operators.frames import union_all
 from loanlens.plans import intake
 from loanlens.schemas import COUNT, DATE, INSTANT, LOAN_TABLES, MONEY, TEXT, TEXTS, schema_of
 from loanlens.session import run_together
-from loanlens.sinks.scratch import stage
+from loanlens.sinks.scratch import scratch_scope, stage
 from loanlens.sinks.tables import Table
 from loanlens.sources.landing import Landing, landed_files
 from loanlens.sources.tables import load_mark, table_path
@@ -91,6 +91,7 @@ def quarantine_rows(spark: SparkSession, landing: Landing, target: str) -> DataF
     return table.read()
 
 
+@scratch_scope()
 def ingest_loan_book(
     spark: SparkSession, landing: Landing, target: str, strict: bool = False
 ) -> DataFrame:

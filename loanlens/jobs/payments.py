@@ -16,7 +16,7 @@ from loanlens.plans import feed as feed_plans
 from loanlens.plans.report import REPORT, loan_report
 from loanlens.schemas import COUNT, FLAG, INSTANT, LOAN_PAYMENTS, TEXT, extended, schema_of
 from loanlens.session import run_together
-from loanlens.sinks.scratch import stage
+from loanlens.sinks.scratch import scratch_scope, stage
 from loanlens.sinks.tables import PartitionedTable, Partitioning, Table
 from loanlens.sources.landing import Landing, landed_feed
 from loanlens.sources.tables import LoanBook, Tables, table_path
@@ -97,6 +97,7 @@ class MergedPayments:
             self._table.merge(changes, "payment_id")
 
 
+@scratch_scope()
 def upsert_payments(spark: SparkSession, tables: str, landing: Landing, target: str) -> DataFrame:
     """Merge the feed into the payments in ``target``, which start as those in ``tables``.
 
@@ -123,6 +124,7 @@ def _book_of(touched: DataFrame, book: LoanBook) -> LoanBook:
     )
 
 
+@scratch_scope()
 def refresh_loan_report(
     spark: SparkSession, tables: str, landing: Landing, target: str, as_of: datetime | None = None
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loanlens.functions.clock import utc_date, utc_today
 from loanlens.plans.fx_quotes import closing_quotes, newest_snapshot, newest_snapshot_per_day
 from loanlens.schemas import RATES
+from loanlens.sinks.scratch import scratch_scope
 from loanlens.sinks.tables import PartitionedTable, Partitioning, Table
 from loanlens.sources.landing import Landing, landed_responses
 from loanlens.sources.tables import Tables, table_path
@@ -64,6 +65,7 @@ def import_rates(spark: SparkSession, tables: str, target: str) -> DataFrame:
     return history.read()
 
 
+@scratch_scope()
 def refresh_rates(spark: SparkSession, landing: Landing, target: str) -> DataFrame:
     """Apply all landed responses: each day's newest snapshot replaces that day, others are kept."""
     history = RateHistory(spark, target)
@@ -78,6 +80,7 @@ def delete_rates_of_day(spark: SparkSession, target: str, day: date | None = Non
     return history.read()
 
 
+@scratch_scope()
 def overwrite_current_rates(spark: SparkSession, landing: Landing, target: str) -> DataFrame:
     """Replace the table ``current_rates`` with the newest landed snapshot that has quotes."""
     table = Table(spark, table_path(target, "current_rates"), RATES)

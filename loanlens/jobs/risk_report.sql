@@ -71,6 +71,20 @@ figures AS (
     FROM first_pairs
     GROUP BY loan_id
     HAVING bool_or(NOT is_payment)
+),
+
+-- Every loan finds a row here. That makes the join an inner one, which can split either side.
+borrowers_or_blanks AS (
+    SELECT * FROM borrowers WHERE borrower_id IS NOT NULL
+    UNION ALL
+    SELECT borrower_id, NULL, NULL, NULL, NULL
+    FROM (
+        SELECT borrower_id, false AS is_listed FROM loans
+        UNION ALL
+        SELECT borrower_id, true FROM borrowers WHERE borrower_id IS NOT NULL
+    )
+    GROUP BY borrower_id
+    HAVING NOT bool_or(is_listed)
 )
 
 SELECT l.loan_id, l.borrower_id, b.borrower_credit_score, l.date_of_release, l.term,
@@ -88,4 +102,4 @@ SELECT l.loan_id, l.borrower_id, b.borrower_credit_score, l.date_of_release, l.t
 FROM loans AS l
 -- Restating the key gives the figures a shuffle of their own, so a hot key can be split.
 LEFT JOIN figures AS f ON l.loan_id = greatest(f.loan_id, f.loan_id)
-LEFT JOIN borrowers AS b ON l.borrower_id = b.borrower_id
+JOIN borrowers_or_blanks AS b ON l.borrower_id <=> b.borrower_id

@@ -133,8 +133,9 @@ def _deviations(measure: str) -> dict[str, Column]:
     def blended(moment: str, own: Column) -> Column:
         return (loan.n * loan[moment] - own + peer.n * peer[moment]) / (loan.n - 1 + peer.n)
 
+    own_baseline = blended("mean", value), blended("mean_square", value**2)
     return {
-        f"{measure}_vs_loan": standardized(blended("mean", value), blended("mean_square", value**2)),
+        f"{measure}_vs_loan": standardized(*own_baseline),
         f"{measure}_vs_peers": standardized(peer.mean, peer.mean_square),
     }
 

@@ -1,19 +1,16 @@
 """The chance of default, with the monthly moves between aging buckets as a Markov chain."""
 
-import sys
-
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.plans.aging import BUCKETS_BEST_FIRST, DEFAULTED, OPEN_BUCKETS
 from loanlens.plans.cohorts import monthly_moves
 from loanlens.schemas import COUNT, NUMBER, TEXT, schema_of
+from loanlens.session import ship_with_tasks
 
-# Tasks get this module's code with the job, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 _ODDS = schema_of(
     credit_band=TEXT, aging_bucket=TEXT, moves=COUNT, default_within_12=NUMBER, default_ever=NUMBER

@@ -5,21 +5,19 @@ MapReduce and Beyond" (2014), which need few passes even for a very long chain.
 are reduced by ``min`` and joined back, never collected, so a hub of any degree is safe.
 """
 
-import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.operators.joins import lookup
+from loanlens.session import ship_with_tasks
 from loanlens.sinks.scratch import stage
 
-# Tasks get this module's code with the job, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
-# The most nodes that a task contracts at a time. Further ones follow in another portion.
+# The most nodes that a task merges at a time. Further ones follow in another portion.
 _NODES_IN_MEMORY = 500_000
 
 
@@ -35,7 +33,7 @@ def _stars(parents: dict, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([nodes, [_root(parents, node) for node in nodes]], schema=schema)
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the edges that one task holds by stars, which saves passes over the whole graph."""
     parents = {}
     for batch in batches:
@@ -92,7 +90,7 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
         .distinct()
     )
     while True:
-        edges = stage(edges.mapInArrow(_contract, edges.schema), "edges")
+        edges = stage(edges.mapInArrow(_merge_locally, edges.schema), "edges")
         if _are_stars(edges):
             return edges.withColumnRenamed("parent", "component")
         edges = _small_star(_large_star(edges))

@@ -5,19 +5,18 @@ group, so what is shuffled does not grow with the number of distinct items.
 """
 
 import math
-import sys
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Tasks get this module's code with the job, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from loanlens.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 _ROWS_IN_MEMORY = 500_000
 

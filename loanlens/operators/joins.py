@@ -1,19 +1,45 @@
-"""Joins of many rows to a table with one row per key, safe against a hot key."""
+"""Joins that are shaped so that adaptive execution can split a hot key over many tasks.
+
+It splits a skewed join only if both sides come straight from a shuffle, if nothing after the join
+relies on its partitioning, and never on the optional side of an outer join.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _forget_partitioning(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Restate the keys as equal expressions, by which Spark doesn't know the rows to be placed."""
+    return rows.withColumns({key: F.greatest(key, key) for key in keys})
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: str | list[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to ``table`` such that a hot key of ``rows`` is split over many tasks.
+    """Join ``rows``, in which a key may be hot, to a ``table`` with one row per key.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A
-    table that was just grouped by the key is normally joined where it lies, which rules that out
-    and sends all rows of a hot key to one task. Restating the key as an expression gives the
-    table a shuffle of its own, and that shuffle's measured size decides on a broadcast.
+    A table that was just grouped by the key would be joined where it lies. Here it gets a shuffle
+    of its own, whose measured size also decides whether it is broadcast.
     """
     keys = [key] if isinstance(key, str) else key
-    return rows.join(table.withColumns({name: F.greatest(name, name) for name in keys}), keys, how)
+    return _forget_partitioning(rows.join(_forget_partitioning(table, keys), keys, how), keys)
+
+
+def left_join(rows: DataFrame, others: DataFrame, key: str, row_keys: DataFrame) -> DataFrame:
+    """A left join in which a key may be hot on either side.
+
+    ``others`` gets a row of nulls for each key that it lacks, which makes the join an inner one.
+    ``row_keys`` is any table with all the keys of ``rows`` that is cheap to read.
+    """
+    others = others.where(F.isnotnull(key))
+    lacking = (
+        row_keys.select(key, F.lit(False).alias("_is_known"))
+        .unionByName(others.select(key, F.lit(True).alias("_is_known")))
+        .groupBy(key)
+        .agg(F.bool_or("_is_known").alias("_is_known"))
+        .where(~F.col("_is_known"))
+        .select(key)
+    )
+    padded = others.unionByName(lacking, allowMissingColumns=True).withColumnRenamed(key, "_key")
+    return rows.join(padded, F.col(key).eqNullSafe(F.col("_key"))).drop("_key")
 
 
 def having_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:

@@ -19,12 +19,13 @@ from loanlens.functions.columns import ColumnOrName, as_column
 from loanlens.operators.frames import shuffle_partitions
 from loanlens.sinks.scratch import stage
 
-# A key with fewer rows than this is never worth slicing.
+# A key is hot if it has more rows than an average shuffle partition, and more than this setting.
 HOT_KEY_ROWS_SETTING = "spark.loanlens.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 500_000
+DEFAULT_HOT_KEY_ROWS = 100_000
 
-_SLICES_PER_PARTITION = 4
-_SAMPLED_ROWS_PER_SLICE = 200
+# How many rows of a key that is just hot are expected in the sample, and how many slices it gets.
+_SAMPLED_ROWS = 1_000
+_SLICES = 2
 
 
 @dataclass(frozen=True)
@@ -187,23 +188,24 @@ def _hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
 
     The sample only decides by which route a key is computed; both routes give the same result.
     """
-    most_slices = _SLICES_PER_PARTITION * shuffle_partitions(rows)
+    partitions = shuffle_partitions(rows)
     least_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     total_rows = rows.count()
     if total_rows <= least_rows:
         return {}
-    slice_rows = max(least_rows, total_rows / most_slices)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / slice_rows)
-    largest = (
+    hot_rows = max(least_rows, total_rows / partitions)
+    fraction = min(1.0, _SAMPLED_ROWS / hot_rows)
+    # No more keys than there are partitions can each be larger than an average one.
+    hot_keys = (
         rows.select(key_hash.alias("key_hash"))
         .sample(fraction, seed=0)
         .groupBy("key_hash")
-        .agg((F.count("*") / (fraction * slice_rows)).alias("slices"))
-        .where(F.col("slices") > 1)
-        .orderBy(F.desc("slices"))
-        .take(most_slices)
+        .agg((F.count("*") / (fraction * hot_rows)).alias("heat"))
+        .where(F.col("heat") > 1)
+        .orderBy(F.desc("heat"))
+        .take(partitions)
     )
-    return {key.key_hash: math.ceil(key.slices) for key in largest}
+    return {key.key_hash: math.ceil(key.heat * _SLICES) for key in hot_keys}
 
 
 def route_by_key_size(

@@ -59,7 +59,8 @@ def _positions(
     All that matters of a payment is between which snapshots it came, so payments are summed by
     ``period_start``. Likewise, the instalments from ``last_snapshot`` on are summed as one.
     """
-    snapshots = partition_by(loans, "loan_id").withColumn("snapshot_date", F.explode(snapshot_dates))
+    loans = partition_by(loans, "loan_id")
+    snapshots = loans.withColumn("snapshot_date", F.explode(snapshot_dates))
     dues = (
         instalment_entries(schedules)
         .where(F.col("day").isNotNull())

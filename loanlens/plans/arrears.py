@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loanlens.functions.clock import days_between, days_until
 from loanlens.functions.money import as_total, at_least_zero, or_zero
 from loanlens.operators.ordered import so_far
-from loanlens.plans.entries import all_entries, dated_before
+from loanlens.plans.entries import all_entries, dated_before, owed_change
 from loanlens.plans.master import loan_ids
 
 
@@ -29,13 +29,12 @@ def arrears_timeline(schedules: DataFrame, payments: DataFrame, today: date) ->
     ``to_date`` is not part of an interval, and the last one ends today. A loan in credit shows 0,
     and its credit still counts against later instalments.
     """
-    change = F.when(F.col("is_payment"), -F.col("amount")).otherwise(F.col("amount"))
     intervals = _loan_intervals()
     return (
         dated_before(all_entries(schedules, payments), today)
         .where(F.col("loan_id").isNotNull())
         .groupBy("loan_id", F.col("day").alias("from_date"))
-        .agg(F.sum(change).alias("change"))
+        .agg(F.sum(owed_change()).alias("change"))
         .select(
             "loan_id",
             "from_date",

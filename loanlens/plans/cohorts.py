@@ -1,9 +1,11 @@
-"""How loans move through the aging buckets over time. All start from the monthly positions."""
+"""How groups of loans fare over time. ``positions`` are those of ``aging.monthly_positions``."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from loanlens.functions.clock import month_start
+from loanlens.functions.clock import days_between, month_start
 from loanlens.functions.columns import ratio
 from loanlens.functions.money import sum_money, sum_or_zero
 from loanlens.operators.ordered import before, so_far
@@ -57,6 +59,34 @@ def vintage_curves(positions: DataFrame) -> DataFrame:
     )
 
 
+def first_payment_defaults(
+    loans: DataFrame, settlement: DataFrame, today: date, grace_days: int = 30
+) -> DataFrame:
+    """The loans whose very first due stayed unpaid beyond ``grace_days``, by vintage and band.
+
+    It is the earliest sign of fraud or loose underwriting. ``loans`` is the loan master; only
+    those whose first due is old enough to tell are counted.
+    """
+    first_dues = (
+        settlement.where(F.col("cumulative_due") > 0)
+        .groupBy("loan_id")
+        .agg(F.min("due_date").alias("due_date"), F.min_by("days_late", "due_date").alias("late"))
+        .where(days_between("due_date", F.lit(today)) > grace_days)
+    )
+    is_default = F.col("late") > grace_days
+    return (
+        loans.where(F.isnotnull("date_of_release"))
+        .join(first_dues, "loan_id")
+        .groupBy(month_start("date_of_release").alias("vintage"), "credit_band")
+        .agg(
+            F.count("*").alias("loan_count"),
+            F.count_if(is_default).alias("defaulted_loans"),
+            sum_or_zero(F.when(is_default, F.col("loan_amount"))).alias("defaulted_principal"),
+        )
+        .withColumn("default_rate", ratio("defaulted_loans", "loan_count"))
+    )
+
+
 def default_survival(positions: DataFrame) -> DataFrame:
     """The Kaplan-Meier chance of reaching each age without default, by credit band.
 

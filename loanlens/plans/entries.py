@@ -6,7 +6,7 @@ They run over sums per loan and day, of which the calendar allows a loan only so
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.money import sum_or_zero, to_cents
@@ -39,6 +39,11 @@ def all_entries(schedules: DataFrame, payments: DataFrame) -> DataFrame:
     return instalment_entries(schedules).unionByName(payment_entries(payments))
 
 
+def owed_change() -> Column:
+    """What an entry adds to the sum owed: an instalment its amount, a payment the opposite."""
+    return F.when(F.col("is_payment"), -F.col("amount")).otherwise(F.col("amount"))
+
+
 def dated_before(entries: DataFrame, today: date) -> DataFrame:
     """The entries dated strictly before ``today``. Undated ones are left out."""
     return entries.where(F.col("day") < today)

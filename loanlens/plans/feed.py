@@ -7,7 +7,9 @@ from loanlens.functions.clock import days_between, utc_date, utc_hour_start
 from loanlens.functions.columns import computed_once
 from loanlens.functions.money import sum_or_zero
 from loanlens.functions.notation import blank_to_null, is_blank, parse_money, parse_us_date
+from loanlens.operators.ordered import previous, scan_in_order
 from loanlens.schemas import COUNT, DATE, INSTANT, MONEY, PAYMENT_FEED, TEXT, extended, schema_of
+from loanlens.sinks.scratch import stage
 
 ACCEPTED = schema_of(
     feed_id=COUNT,
@@ -84,6 +86,30 @@ def current_versions(feed: DataFrame) -> DataFrame:
     )
 
 
+def payment_corrections(feed: DataFrame) -> DataFrame:
+    """The accepted records that differ from the same payment's record before: an audit trail.
+
+    A merge keeps only the last version, so this is where a changed amount can still be seen.
+    Records that were merely sent again give no row.
+    """
+    details = ("loan_id", "date_paid", "amount_paid")
+    records = scan_in_order(
+        stage(accepted_records(feed), "accepted"),
+        ["payment_id"],
+        ["received_at", "feed_id"],
+        before=previous(version()),
+    ).where(F.isnotnull("before"))
+    changed = [F.when(~F.col(name).eqNullSafe(F.col(f"before.{name}")), name) for name in details]
+    return records.select(
+        "payment_id",
+        "feed_id",
+        "received_at",
+        F.concat_ws(",", *changed).alias("changed"),
+        *details,
+        *[F.col(f"before.{name}").alias(f"previous_{name}") for name in details],
+    ).where(F.col("changed") != "")
+
+
 def hourly_traffic(feed: DataFrame) -> DataFrame:
     """Records, rejects, misdated payments and money per UTC hour of receipt. Takes a stream too."""
     is_accepted = F.isnull("reject_reason")

@@ -1,4 +1,4 @@
-"""From the rate provider's responses to quotes, and checks on what the provider delivered.
+"""From the rate provider's responses to quotes.
 
 A payload is a JSON object whose list ``to`` has an element per currency::
 
@@ -6,12 +6,11 @@ A payload is a JSON object whose list ``to`` has an element per currency::
 """
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.functions.clock import SECONDS_PER_HOUR, utc_date, utc_instant
+from loanlens.functions.clock import utc_date
 from loanlens.functions.columns import computed_once, is_positive_finite
 from loanlens.schemas import RATES
 from loanlens.sinks.scratch import stage
@@ -19,16 +18,11 @@ from loanlens.sinks.scratch import stage
 BASE_CURRENCY = "USD"
 # The local currencies of Nigeria, Ghana, Kenya, Uganda, Morocco, Ivory Coast and Egypt.
 CURRENCIES = ("NGN", "GHS", "KES", "UGX", "MAD", "XOF", "EGP")
-# The UTC hours at which a poll is scheduled.
-POLL_HOURS = (1, 23)
-
-# How far from 1 the product of a quote's two rates may lie.
-INVERSE_TOLERANCE = 0.001
 
 _QUOTE_LIST = "array<struct<currency: string, units_per_usd: variant, usd_per_unit: variant>>"
 
 
-def _with_quote_list(responses: DataFrame) -> DataFrame:
+def with_quote_list(responses: DataFrame) -> DataFrame:
     """Add ``is_readable``, whether the payload is one whole JSON object, and its ``quote_list``.
 
     Spark's parser stops after the first value and ignores what follows. The payload is therefore
@@ -55,7 +49,8 @@ def _json_number(value: Column) -> Column:
     return F.coalesce(F.to_json(value).try_cast("double"), overflowed)
 
 
-def _rate_columns(quote: Column) -> list[Column]:
+def rate_columns(quote: Column) -> list[Column]:
+    """An element of a ``quote_list`` under the names that the rates table uses."""
     return [
         _json_number(quote.units_per_usd).alias("usd_to_currency_rate"),
         _json_number(quote.usd_per_unit).alias("currency_to_usd_rate"),
@@ -71,14 +66,14 @@ def fx_snapshot(responses: DataFrame, currencies: Sequence[str] = CURRENCIES) ->
     """
     quote = F.col("quote")
     return (
-        _with_quote_list(responses)
+        with_quote_list(responses)
         .select("response_id", "fetched_at", F.explode_outer("quote_list").alias("quote"))
         .where(quote.currency.isin(*currencies))
         .select(
             "response_id",
             F.col("fetched_at").alias("rate_timestamp"),
             F.lit(BASE_CURRENCY).alias("currency_from"),
-            *_rate_columns(quote),
+            *rate_columns(quote),
         )
     )
 
@@ -124,90 +119,3 @@ def newest_snapshot(rates: DataFrame) -> DataFrame:
     """The distinct rate rows at the last instant of all. Reads ``rates`` twice."""
     last_instant = rates.agg(F.max("rate_timestamp")).scalar()
     return rates.where(F.col("rate_timestamp") == last_instant).select(RATES.names).distinct()
-
-
-def fx_response_audit(responses: DataFrame, currencies: Sequence[str] = CURRENCIES) -> DataFrame:
-    """For each response: whether it is readable and complete, and how many quotes are faulty."""
-
-    def is_usable(quote: Column) -> Column:
-        return is_positive_finite(quote.usd_to_currency_rate) & is_positive_finite(
-            quote.currency_to_usd_rate
-        )
-
-    def is_mismatch(quote: Column) -> Column:
-        product = quote.usd_to_currency_rate * quote.currency_to_usd_rate
-        return is_usable(quote) & (F.abs(product - 1) > INVERSE_TOLERANCE)
-
-    def size(items: Column | str) -> Column:
-        return F.array_size(items).cast("long")
-
-    wanted = F.filter("quote_list", lambda quote: quote.currency.isin(*currencies))
-    quotes = F.transform(wanted, lambda quote: F.struct(*_rate_columns(quote)))
-    quoted = F.array_distinct("quotes.currency_to")
-    missing = F.array_except(F.lit(sorted(currencies)), quoted)
-    status = (
-        F.when(~F.col("is_readable"), "unreadable")
-        .when(size("quotes") == 0, "no_quotes")
-        .when(size(missing) > 0, "incomplete")
-        .otherwise("complete")
-    )
-    findings = {
-        "status": status,
-        "missing_currencies": F.array_join(missing, ","),
-        "repeated_quotes": size("quotes") - size(quoted),
-        "bad_quotes": size("quotes") - size(F.filter("quotes", is_usable)),
-        "inverse_mismatches": size(F.filter("quotes", is_mismatch)),
-    }
-    # Copies have equal findings, so the findings are shuffled rather than the payloads.
-    return (
-        _with_quote_list(responses)
-        .withColumn("quotes", F.coalesce(quotes, F.array()))
-        .withColumns(findings)
-        .groupBy("response_id", "fetched_at", *findings)
-        .agg(F.count("*").alias("copies"))
-        .select("response_id", "fetched_at", "copies", *findings)
-    )
-
-
-def fx_missed_polls(
-    responses: DataFrame,
-    as_of: datetime,
-    currencies: Sequence[str] = CURRENCIES,
-    poll_hours: Sequence[int] = POLL_HOURS,
-) -> DataFrame:
-    """The scheduled hours that ended without a usable quote for a currency.
-
-    They are counted from the day of the first response. ``responses`` is 0 if the poll never ran,
-    and positive if it ran and brought nothing usable.
-    """
-
-    def epoch_hour(instant: Column | str) -> Column:
-        return F.floor(F.unix_seconds(instant) / SECONDS_PER_HOUR)
-
-    hour = F.col("hour")
-    is_slot = F.pmod(hour, F.lit(24)).isin(*poll_hours)
-    last_full_hour = F.lit(int(utc_instant(as_of).timestamp()) // SECONDS_PER_HOUR - 1)
-    slots = (
-        responses.agg((F.unix_date(utc_date(F.min("fetched_at"))) * 24).alias("first_hour"))
-        .where(F.col("first_hour") <= last_full_hour)
-        .select(F.explode(F.sequence("first_hour", last_full_hour)).alias("hour"))
-        .where(is_slot)
-    )
-    polled = responses.withColumn("hour", epoch_hour("fetched_at")).where(is_slot)
-    answers = polled.groupBy("hour").agg(F.count_distinct("response_id").alias("responses"))
-    quoted = (
-        fx_snapshot(polled, currencies)
-        .where(is_positive_finite("usd_to_currency_rate"))
-        .select(epoch_hour("rate_timestamp").alias("hour"), "currency_to")
-        .distinct()
-    )
-    return (
-        slots.withColumn("currency_to", F.explode(F.lit(list(currencies))))
-        .join(quoted, ["hour", "currency_to"], "left_anti")
-        .join(answers, "hour", "left")
-        .select(
-            F.timestamp_seconds(hour.cast("long") * SECONDS_PER_HOUR).alias("slot_start"),
-            "currency_to",
-            F.coalesce("responses", F.lit(0)).alias("responses"),
-        )
-    )

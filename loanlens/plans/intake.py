@@ -33,7 +33,8 @@ _READERS = {
 def _per_table(value: Callable[[LoanTable], Column | int | str]) -> Column:
     """A value that depends on the row's target table; null for an unknown table."""
     target = F.col("target_table")
-    return F.coalesce(*[F.when(target == name, value(table)) for name, table in LOAN_TABLES.items()])
+    cases = [F.when(target == name, value(table)) for name, table in LOAN_TABLES.items()]
+    return F.coalesce(*cases)
 
 
 def _is_known_kind() -> Column:
@@ -106,6 +107,27 @@ def source_file_audit(files: DataFrame) -> DataFrame:
     )
 
 
+def landed_cells(files: DataFrame) -> DataFrame:
+    """Every cell of every readable file as it is stored, for seeing what a sender really sent.
+
+    Records count from 0, which is the header, and columns from 1. Files of the wrong width are
+    included. A workbook's empty cells give no rows.
+    """
+    return (
+        decode(files)
+        .select("file_id", "target_table", F.posexplode("records.cells").alias("record", "cells"))
+        .select("file_id", "target_table", "record", F.posexplode("cells").alias("column", "cell"))
+        .where(F.isnotnull("cell"))
+        .select(
+            "file_id",
+            "target_table",
+            F.col("record").cast("long").alias("record_num"),
+            (F.col("column") + 1).cast("long").alias("column_num"),
+            "cell",
+        )
+    )
+
+
 def _judged_records(decoded: DataFrame) -> DataFrame:
     """The records of the loaded files, each with the ``reason`` for rejecting it, if any."""
     payments = LOAN_TABLES["loan_payments"]
@@ -219,11 +241,8 @@ def infer_csv_schemas(files: DataFrame) -> DataFrame:
     is_filled = ~is_header & ~notation.is_blank(cell)
     cells = (
         with_delimited_records(spread(files.where(F.col("file_type") == "csv")))
-        .select(
-            "file_id",
-            F.array_size(_header()).alias("width"),
-            F.posexplode("records.cells").alias("record_index", "cells"),
-        )
+        .withColumn("width", F.array_size(_header()))
+        .select("file_id", "width", F.posexplode("records.cells").alias("record_index", "cells"))
         .where(F.array_size("cells") == F.col("width"))
         .select("file_id", "record_index", F.posexplode("cells").alias("column_index", "cell"))
     )

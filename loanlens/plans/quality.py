@@ -12,7 +12,7 @@ from loanlens.functions.notation import is_blank
 from loanlens.operators.frames import union_all
 from loanlens.operators.joins import lookup
 from loanlens.plans.arrears import arrears_timeline, loan_arrears
-from loanlens.plans.entries import all_entries, payment_entries
+from loanlens.plans.entries import all_entries, owed_change, payment_entries
 from loanlens.plans.master import unique_loans
 from loanlens.plans.report import loan_figures
 from loanlens.schemas import LOAN_TABLES, TEXT, LoanTable
@@ -79,6 +79,33 @@ def check_foreign_keys(book: LoanBook) -> DataFrame:
     )
 
 
+def _repairs(child: LoanTable, rows: DataFrame, key: str, parents: DataFrame) -> DataFrame:
+    def spelling(name: str) -> Column:
+        return F.lower(F.trim(name)).alias("spelling")
+
+    look_alikes = parents.groupBy(spelling(key)).agg(
+        F.count_distinct(key).alias("candidates"), F.min(key).alias("candidate")
+    )
+    orphans = _orphans(child, rows, key, parents)
+    return lookup(orphans.select("*", spelling("missing_key")), look_alikes, "spelling").select(
+        *orphans.columns,
+        F.coalesce("candidates", F.lit(0)).alias("candidates"),
+        F.when(F.col("candidates") == 1, F.col("candidate")).alias("suggested_key"),
+    )
+
+
+def orphan_key_repairs(book: LoanBook) -> DataFrame:
+    """``check_foreign_keys`` with the listed ids that differ only in case or surrounding spaces.
+
+    An id is suggested only if it is the single such candidate.
+    """
+    rows = book.by_name()
+    return union_all(
+        _repairs(LOAN_TABLES[child], rows[child], LOAN_TABLES[parent].key, rows[parent])
+        for child, parent in PARENT_TABLES.items()
+    )
+
+
 def _profile(table: LoanTable, rows: DataFrame) -> DataFrame:
     """Count the values of all columns in one scan, with a grouping set for each column."""
     names = table.schema.names
@@ -167,11 +194,10 @@ def duplicate_payment_suspects(schedules: DataFrame, payments: DataFrame) -> Dat
         .where(F.col("payment_ids") > 1)
         .withColumn("suspect_amount", as_total(F.col("amount_paid") * (F.col("payment_ids") - 1)))
     )
-    surplus = F.sum(F.when(F.col("is_payment"), F.col("amount")).otherwise(-F.col("amount")))
     overpaid = (
         all_entries(schedules, payments)
         .groupBy("loan_id")
-        .agg((surplus > 0).alias("loan_overpaid"))
+        .agg((F.sum(owed_change()) < 0).alias("loan_overpaid"))
     )
     return lookup(suspects, overpaid, "loan_id")
 

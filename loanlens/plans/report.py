@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from loanlens.functions.clock import fractional_days_since, utc_today
 from loanlens.functions.money import sum_money
 from loanlens.functions.notation import place_name
-from loanlens.operators.joins import lookup
+from loanlens.operators.joins import left_join, lookup
 from loanlens.plans.entries import dated_before, instalment_entries, payment_entries
 from loanlens.plans.pairing import amount_risk, paired_runs, par_days
 from loanlens.schemas import COUNT, DATE, MONEY, MONEY_TOTAL, NUMBER, TEXT, schema_of
@@ -125,10 +125,9 @@ def loan_report(book: LoanBook, as_of: datetime) -> DataFrame:
     Nothing is deduplicated: a repeated loan or borrower repeats the row, and the key checks in
     ``plans.quality`` say where. A loan without a borrower or a schedule keeps nulls there.
     """
-    figures = loan_figures(book.schedules, book.payments, as_of)
+    loans = lookup(book.loans, loan_figures(book.schedules, book.payments, as_of), "loan_id")
     return (
-        lookup(book.loans, figures, "loan_id")
-        .join(book.borrowers, "borrower_id", "left")
+        left_join(loans, book.borrowers, "borrower_id", row_keys=book.loans)
         .withColumn("payment_frequency", F.round("payment_frequency", 2))
         .select(REPORT.names)
     )

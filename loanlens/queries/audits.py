@@ -20,6 +20,11 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     return quality.check_foreign_keys(Tables(spark, folder).book)
 
 
+def orphan_key_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """For each unknown borrower or loan id, the listed id that it is a mistyping of, if any."""
+    return quality.orphan_key_repairs(Tables(spark, folder).book)
+
+
 def loan_master(spark: SparkSession, folder: str) -> DataFrame:
     """One row per loan with its borrower's cleaned details, and how many rows each stood for."""
     tables = Tables(spark, folder)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.functions.clock import utc_today
 from loanlens.jobs import histories
-from loanlens.plans import aging, arrears, interest, settlement
+from loanlens.plans import aging, arrears, interest, settlement, statements
 from loanlens.queries import AS_OF
 from loanlens.sinks.scratch import scratch_folder
 from loanlens.sources.tables import Tables
@@ -52,6 +52,18 @@ def monthly_positions(spark: SparkSession, folder: str, as_of: datetime = AS_OF)
     return histories.store_monthly_positions(spark, folder, target, as_of)
 
 
+def loan_statement(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Each loan's past instalments and payments line by line, with the balance after each."""
+    tables = Tables(spark, folder)
+    return statements.loan_statement(tables.schedules, tables.payments, utc_today(as_of))
+
+
+def loan_last_activity(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Each loan's latest payment, its latest due instalment and its next one."""
+    tables = Tables(spark, folder)
+    return statements.loan_last_activity(tables.schedules, tables.payments, utc_today(as_of))
+
+
 def allocate_payments(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """How much of each payment goes to each instalment when the oldest are settled first."""
     tables = Tables(spark, folder)

@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.functions.clock import utc_today
 from loanlens.jobs import rates
-from loanlens.plans import fx_quotes, fx_series, valuation
+from loanlens.plans import fx_quality, fx_quotes, fx_series, valuation
 from loanlens.queries import AS_OF
 from loanlens.sinks.scratch import scratch_folder
-from loanlens.sources.landing import Landing
+from loanlens.sources.landing import Landing, landed_responses
 from loanlens.sources.tables import Tables
 
 
 def fx_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The provider's quotes for the seven wanted currencies, both ways against the dollar."""
-    return fx_quotes.fx_snapshot(Tables(spark, folder).fx_responses)
+    return fx_quotes.fx_snapshot(landed_responses(spark, Landing.table(folder, "fx_responses")))
 
 
 def fx_replace_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,12 +40,17 @@ def fx_delete_day(spark: SparkSession, folder: str, as_of: datetime = AS_OF) ->
 
 def fx_response_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Each response's readability, missing currencies, bad rates and mismatched inverses."""
-    return fx_quotes.fx_response_audit(Tables(spark, folder).fx_responses)
+    return fx_quality.fx_response_audit(Tables(spark, folder).fx_responses)
 
 
 def fx_missed_polls(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The scheduled 01:00 and 23:00 polls that brought no usable quote for a currency."""
-    return fx_quotes.fx_missed_polls(Tables(spark, folder).fx_responses, as_of)
+    return fx_quality.fx_missed_polls(Tables(spark, folder).fx_responses, as_of)
+
+
+def fx_history_audit(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The days on which the stored rates are missing, doubled, incomplete or faulty."""
+    return fx_quality.fx_history_audit(Tables(spark, folder).rates, utc_today(as_of))
 
 
 def fx_rate_calendar(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:

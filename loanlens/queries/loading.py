@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.jobs import histories, ingest, payments, schedules
-from loanlens.plans import intake
+from loanlens.plans import feed, intake
 from loanlens.queries import AS_OF
 from loanlens.sinks.scratch import scratch_folder
 from loanlens.sources.landing import Landing
@@ -23,6 +23,11 @@ def source_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     return intake.source_file_audit(Tables(spark, folder).source_files)
 
 
+def landed_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """The untyped cells of every landed file, each file read by its declared type."""
+    return intake.landed_cells(Tables(spark, folder).source_files)
+
+
 def load_borrower_sheets(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the landed borrower sheets, every cell as it was typed."""
     return ingest.read_landed_table(spark, Landing.table(folder, "source_files"), "borrowers")
@@ -62,6 +67,11 @@ def validate_payment_feed(spark: SparkSession, folder: str) -> DataFrame:
     return payments.split_payment_feed(spark, landing, scratch_folder(spark, "feed"))
 
 
+def payment_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Each feed record that changed a payment's loan, date or amount, with the values before."""
+    return feed.payment_corrections(Tables(spark, folder).payment_feed)
+
+
 def upsert_payments(spark: SparkSession, folder: str) -> DataFrame:
     """The stored payments with the feed's new and corrected ones merged in by payment id."""
     landing = Landing.table(folder, "payment_feed")

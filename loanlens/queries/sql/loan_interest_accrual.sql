@@ -19,7 +19,9 @@ days AS (
 -- The principal is always the sum lent, less the payments, plus the part of them that was interest.
 folded AS (
     SELECT loan_id, lent, list_reduce(
-        list({'day': day, 'paid': paid, 'accrued': 0::HUGEINT, 'interest': 0::HUGEINT} ORDER BY day),
+        list(
+            {'day': day, 'paid': paid, 'accrued': 0::HUGEINT, 'interest': 0::HUGEINT} ORDER BY day
+        ),
         lambda so_far, step: [
             {
                 'day': step.day,

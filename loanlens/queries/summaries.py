@@ -25,6 +25,14 @@ def vintage_curves(spark: SparkSession, folder: str, as_of: datetime = AS_OF) ->
     return cohorts.vintage_curves(_monthly_positions(Tables(spark, folder), as_of))
 
 
+def first_payment_defaults(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The share of each vintage and credit band that left its first due unpaid for over 30 days."""
+    tables = Tables(spark, folder)
+    loans = master.loan_master(tables.borrowers, tables.loans)
+    settlement = balances.instalment_settlement(spark, folder, as_of)
+    return cohorts.first_payment_defaults(loans, settlement, utc_today(as_of))
+
+
 def default_survival(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The chance that a loan reaches each age without default, by credit band."""
     positions = aging.book_history(Tables(spark, folder).book, utc_today(as_of))

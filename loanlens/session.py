@@ -1,26 +1,21 @@
 """Spark sessions, and running independent actions side by side."""
 
+import sys
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# No result depends on these. They keep a skewed join split even where that costs a shuffle.
-RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
-
 
 def get_session(app_name: str = "loanlens") -> SparkSession:
-    """The session that ``spark-submit`` describes, with the recommended settings."""
-    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
+    """The session that ``spark-submit`` describes, showing and exporting times in UTC."""
+    builder = SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC")
+    return builder.getOrCreate()
 
 
 def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
@@ -36,8 +31,17 @@ def _can_copy(spark: SparkSession, key: str) -> bool:
     return spark.conf.isModifiable(key) or key.startswith(("spark.loanlens.", "fs."))
 
 
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with the tasks that run them.
+
+    Executors then need no copy of this package, provided those functions use no other module of it.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at once. Waits for all of them, then raises any error."""
+    with_job_settings = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, with_job_settings(action)) for action in actions]
     return [future.result() for future in futures]

@@ -6,13 +6,18 @@ true size statistics.
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.filesystem import Location, join_path
+from loanlens.filesystem import Location, WorkFolder, join_path
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
+_folders_in_scope: ContextVar[list[WorkFolder] | None] = ContextVar("scratch", default=None)
+
 
 def shared_folder(configured: str | None, master: str) -> str:
     """The folder for intermediate results. Only a single-machine session may leave it unset."""
@@ -23,13 +28,29 @@ def shared_folder(configured: str | None, master: str) -> str:
     raise RuntimeError(f"Set {CHECKPOINT_DIR_SETTING} to a folder that every executor can reach.")
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside a block or a decorated function when it ends."""
+    folders = []
+    token = _folders_in_scope.set(folders)
+    try:
+        yield
+    finally:
+        _folders_in_scope.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, empty folder that lasts until the application ends."""
+    """Make a new folder that lasts until the ``scratch_scope``, or else the application, ends."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or context.getCheckpointDir()
     root = Location(spark, shared_folder(configured, context.master))
     folder = root.new_work_folder(f"loanlens-{label}")
-    folder.remove_at_exit()
+    if (in_scope := _folders_in_scope.get()) is None:
+        folder.remove_at_exit()
+    else:
+        in_scope.append(folder)
     return folder.path
 
 

@@ -6,20 +6,18 @@ stored text of its cells and leave checking and typing to column expressions.
 
 import io
 import posixpath
-import sys
 import zipfile
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.columns import computed_once
+from loanlens.session import ship_with_tasks
 
-# Tasks get this module's code with the job, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 _RECORDS = "array<struct<cells: array<string>, is_numeric: array<boolean>>>"
 _ARROW_RECORDS = pa.list_(

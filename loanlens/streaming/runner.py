@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from loanlens.filesystem import join_path
+from loanlens.sinks.scratch import scratch_scope
 
 
 def drain(
@@ -20,7 +21,7 @@ def drain(
     checkpoint lies in ``target``, because batch ids only mean something to the tables beside it.
     """
     (
-        stream.writeStream.foreachBatch(handle_batch)
+        stream.writeStream.foreachBatch(scratch_scope()(handle_batch))
         .outputMode(output_mode)
         .option("checkpointLocation", join_path(target, "_checkpoints", name))
         .trigger(availableNow=True)

@@ -98,6 +98,7 @@ def _csv_bytes(random: Random, *pools) -> bytes:
 
 def _source_file(random: Random) -> tuple[str | None, str | None, bytes | None]:
     numbers, ids = _NUMBERS + _BAD_NUMBERS, ["K1", "K2", " K2", "", None]
+    borrower_cells = (_STATES, _CITIES, ids, _SCORES)
     loan_cells = (_ISO_DATES, *[numbers] * 5, _ISO_DATES)
     days, amounts = [44602, 44602.75, 44700, "44602", None], [100, 99.995, 1e-05, -2.5, None]
     instalments = _draw(
@@ -105,7 +106,7 @@ def _source_file(random: Random) -> tuple[str | None, str | None, bytes | None]:
     )
     table, file_type, content = random.choice(
         [
-            ("borrowers", "sheet", _csv_bytes(random, _BORROWER_IDS, _STATES, _CITIES, ids, _SCORES)),
+            ("borrowers", "sheet", _csv_bytes(random, _BORROWER_IDS, *borrower_cells)),
             ("loans", "csv", _csv_bytes(random, _BORROWER_IDS, _LOAN_IDS, *loan_cells)),
             ("payment_schedules", "xlsx", workbook([["a", "b", "c", "d"], *instalments])),
             (

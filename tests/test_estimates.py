@@ -73,7 +73,8 @@ def test_yield_discounts_the_instalments_to_the_sum_lent(spark, folder):
 
     for loan in loans:
         row, release = found[loan["loan_id"]], loan["date_of_release"] or date.max
-        flows = [((d - release).days, amount) for d, amount in instalments[row.loan_id] if d > release]
+        dues = instalments[row.loan_id]
+        flows = [((day - release).days, amount) for day, amount in dues if day > release]
         lent = float(loan["loan_amount"] or 0)
         assert row.instalments == len(flows)
         assert row.total_scheduled == sum(amount for _, amount in flows)

@@ -19,9 +19,9 @@ def read_cells(spark, reader, contents: list[bytes | None]) -> list:
 
 def test_every_short_text_splits_as_a_strict_csv_reader_splits_it(spark):
     texts = [bytes(text) for size in range(7) for text in product(b'a,"\r\n', repeat=size)]
-    well_formed = {text: records for text in texts if (records := csv_records(text)) is not None}
-    assert len(well_formed) > 10_000
-    assert read_cells(spark, with_delimited_records, list(well_formed)) == list(well_formed.values())
+    sound = {text: records for text in texts if (records := csv_records(text)) is not None}
+    assert len(sound) > 10_000
+    assert read_cells(spark, with_delimited_records, list(sound)) == list(sound.values())
 
 
 @pytest.mark.parametrize(
@@ -56,7 +56,8 @@ def test_workbook_cells_of_every_kind(spark):
         '<c r="D1" t="s"><v>1</v></c><c r="E1" s="3"/></row>'
         '<row><c r="A2" s="1"/></row>'
         '<row><c><f>1+1</f><v>2</v></c><c t="str"><f>A1</f><v>plain</v></c>'
-        '<c t="b"><v>1</v></c><c t="e"><v>#REF!</v></c><c t="d"><v>2022-02-10T08:00:00</v></c></row>'
+        '<c t="b"><v>1</v></c><c t="e"><v>#REF!</v></c>'
+        '<c t="d"><v>2022-02-10T08:00:00</v></c></row>'
         '<row><c r="AB9"><v>1</v></c></row>'
     )
     (records,) = read_cells(spark, with_workbook_records, [workbook_from_xml(rows, shared)])

@@ -157,7 +157,8 @@ def test_refresh_resumes_after_the_payments_were_merged(spark, odd_folder, tmp_p
 
 def test_an_older_workbook_never_displaces_a_newer_one(spark, tmp_path):
     def delivery(file_id: int, day: str, *rows: list) -> Landing:
-        file = (file_id, at(day), None, "payment_schedules", "xlsx", workbook([list("abcd"), *rows]))
+        content = workbook([["a", "b", "c", "d"], *rows])
+        file = (file_id, at(day), None, "payment_schedules", "xlsx", content)
         return landing_of(tmp_path / day, "source_files", [file])
 
     stored = [(loan, "stored", None, None) for loan in ("L1", "L1", "L3", None)]
@@ -199,7 +200,8 @@ def test_a_days_newest_snapshot_replaces_it_whatever_the_order(spark, tmp_path,
     columns = ["day(rate_date)", "currency_to", "usd_to_currency_rate"]
     for step, (batch, expected) in enumerate(steps):
         landing = landing_of(tmp_path / str(step), "fx_responses", batch)
-        assert_same_rows(rates.refresh_rates(spark, landing, tmp_path).selectExpr(columns), expected)
+        history = rates.refresh_rates(spark, landing, tmp_path)
+        assert_same_rows(history.selectExpr(columns), expected)
 
     with stop_at(PartitionedTable, "_publish"):
         rates.delete_rates_of_day(spark, tmp_path, date(2024, 1, 1))

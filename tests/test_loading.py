@@ -2,6 +2,7 @@
 
 import re
 from collections import defaultdict
+from decimal import Decimal
 from itertools import groupby
 
 import pytest
@@ -10,7 +11,13 @@ from loanlens.operators.ordered import HOT_KEY_ROWS_SETTING
 from loanlens.queries import loading, reporting
 from loanlens.schemas import LOAN_TABLES
 from tests import brute_force
-from tests.support import assert_matches_definition, assert_same_rows, stored_rows, write_tables
+from tests.support import (
+    assert_matches_definition,
+    assert_same_rows,
+    rows_of,
+    stored_rows,
+    write_tables,
+)
 
 LOADS = {
     "borrowers": loading.load_borrower_sheets,
@@ -27,7 +34,8 @@ def files(folder) -> list[brute_force.LandedFile]:
 
 @pytest.mark.parametrize("table", LOADS)
 def test_typed_rows(spark, folder, files, table):
-    expected = [(file.file_id, *row) for file in files if file.table == table for row in file.rows()]
+    own = [file for file in files if file.table == table]
+    expected = [(file.file_id, *row) for file in own for row in file.rows()]
     assert assert_same_rows(LOADS[table](spark, folder), expected) > 0
 
 
@@ -42,6 +50,21 @@ def test_file_audit(spark, folder, files):
     assert_same_rows(loading.source_file_audit(spark, folder), map(audit, files))
 
 
+def test_landed_cells(spark, folder, files):
+    expected = [
+        (file.file_id, file.table, record_num, column_num, cell)
+        for file in files
+        if file.width and file.records
+        for record_num, record in enumerate(file.records)
+        for column_num, cell in enumerate(record, 1)
+        if cell is not None
+    ]
+    numeric = {row[:4] for row in expected if isinstance(row[4], Decimal)}
+    cells = rows_of(loading.landed_cells(spark, folder))
+    read = [(*row[:4], Decimal(row[4])) if row[:4] in numeric else row for row in cells]
+    assert_same_rows(read, expected)
+
+
 def test_quarantine(spark, folder, files):
     expected = [
         (
@@ -77,7 +100,8 @@ def test_load_summary(spark, folder, files):
 
 def test_report_from_files(spark, folder, files, tmp_path):
     loaded = write_tables(tmp_path, {name: brute_force.table_rows(files, name) for name in LOADS})
-    assert_matches_definition(reporting.loan_report_from_files(spark, folder), "loan_report", loaded)
+    report = reporting.loan_report_from_files(spark, folder)
+    assert_matches_definition(report, "loan_report", loaded)
 
 
 def test_inferred_schemas(spark, folder, files):
@@ -115,7 +139,7 @@ def test_replaced_schedules(spark, folder, files):
     assert_same_rows(loading.replace_loan_schedules(spark, folder), expected)
 
 
-@pytest.mark.parametrize("hot_key_rows", ["500000", "2"])
+@pytest.mark.parametrize("hot_key_rows", ["100000", "2"])
 def test_borrower_history(spark, settings, folder, files, hot_key_rows):
     sightings = [(None, row) for row in stored_rows(folder, "borrowers")]
     for file in sorted(files, key=lambda file: file.landed_at):
@@ -134,5 +158,5 @@ def test_borrower_history(spark, settings, folder, files, hot_key_rows):
         starts = [next(times) for _, times in groupby(chosen, chosen.get)]
         for number, (start, end) in enumerate(zip(starts, [*starts[1:], None]), 1):
             expected.append((borrower_id, number, *chosen[start], start, end, end is None))
-    with settings({HOT_KEY_ROWS_SETTING: hot_key_rows}):
+    with settings({HOT_KEY_ROWS_SETTING: hot_key_rows, "spark.sql.shuffle.partitions": "60"}):
         assert_same_rows(loading.borrower_history(spark, folder), expected)

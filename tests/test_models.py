@@ -113,7 +113,8 @@ def test_segments_are_tight_and_ordered_by_delay(spark, folder, sample_folder):
 
 def test_credit_scores_are_filled_for_every_borrower(spark, folder, sample_folder):
     scores = by_id(forecasts.impute_credit_scores(spark, folder))
-    listed = by_id(defined_result("loan_master", folder)).groupby("borrower_id").credit_score.first()
+    loans = by_id(defined_result("loan_master", folder))
+    listed = loans.groupby("borrower_id").credit_score.first()
     pd.testing.assert_series_equal(scores.credit_score, listed)
     assert scores.predicted_score.between(300, 850).all()
     assert list(scores.is_imputed) == list(listed.isna())
@@ -167,7 +168,7 @@ def test_planted_posting_errors_are_put_up_for_review(spark, sample_folder, tmp_
     payments = stored_rows(sample_folder, "loan_payments")
     sound = [row for row in payments if None not in row and row[3] > 0][::300]
     planted = [(loan, "amount", day, amount * Decimal(100)) for loan, _, day, amount in sound]
-    planted += [(loan, "year", day - timedelta(days=3650), amount) for loan, _, day, amount in sound]
+    planted += [(loan, "year", day - timedelta(weeks=520), paid) for loan, _, day, paid in sound]
     book = altered_book(sample_folder, tmp_path, "loan_payments", lambda rows: rows + planted)
 
     scored = forecasts.payment_anomalies(spark, book).toArrow().to_pandas()

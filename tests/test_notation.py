@@ -18,7 +18,7 @@ READINGS = {
             "2/29/2020": date(2020, 2, 29),
             "1/1/0001": date(1, 1, 1),
         },
-        ["2/29/2022", "13/1/2022", "2/5/22", "1/1/0000", "2/5/2022 9:00", "2/5/2022\n", "2022-02-05"],
+        ["2/29/2022", "13/1/2022", "2/5/22", "1/1/0000", "2/5/2022 9:00", "2/5/2022\n", "2.5.2022"],
     ),
     "iso date": (
         notation.parse_iso_date,

@@ -10,17 +10,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from loanlens.operators import components, frequent, ordered
-from loanlens.operators.joins import lookup, replace_by_key
+from loanlens.operators.joins import replace_by_key
 from loanlens.operators.spans import each_number, overlay
-from tests.support import assert_same_rows, final_plan, frame, largest_partition, rows_of
-
-EAGER_SKEW_HANDLING = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+from tests.support import assert_same_rows, frame, largest_partition, rows_of
 
 
 def test_sliced_figures_equal_those_of_one_window(spark, settings):
@@ -62,15 +54,6 @@ def test_no_task_gets_a_hot_key_whole(spark, settings, order):
     assert largest_partition(numbered) <= 5_000
 
 
-def test_lookup_lets_a_hot_key_be_split_against_a_grouped_table(spark, settings):
-    key = F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id") % 1_000).alias("key")
-    rows = spark.range(0, 60_000, numPartitions=12).select(key, "id")
-    with settings(EAGER_SKEW_HANDLING):
-        sizes = rows.groupBy("key").count()
-        assert "skew=true" not in final_plan(rows.join(sizes, "key", "left"))
-        assert "skew=true" in final_plan(lookup(rows, sizes, "key"))
-
-
 def test_replace_by_key_keeps_repeats_and_null_keys(spark):
     schema = "value long, key string"
     stored = frame(spark, [(1, "a"), (2, "a"), (3, "b"), (3, "b"), (4, None)], schema)

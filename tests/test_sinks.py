@@ -8,10 +8,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from loanlens.filesystem import Location
 from loanlens.schemas import COUNT, DATE, TEXT, schema_of
+from loanlens.session import run_together
 from loanlens.sinks import tables
 from loanlens.sinks.export import export_csv, folder_name, read_export
-from loanlens.sinks.scratch import shared_folder, stage
+from loanlens.sinks.scratch import scratch_scope, shared_folder, stage
 from loanlens.sinks.tables import BatchTable, PartitionedTable, Partitioning, Table
 from tests.support import assert_same_rows, frame
 
@@ -63,8 +65,9 @@ def test_a_seed_that_stopped_halfway_is_done_again(spark, open_table):
 
 
 def test_a_failing_change_loses_nothing(table, open_table):
+    failing_rows = table.read().withColumn("key", F.raise_error("bad row"))
     with pytest.raises(Exception, match="bad row"):
-        table.replace_partitions(["2022-01"], table.read().withColumn("key", F.raise_error("bad row")))
+        table.replace_partitions(["2022-01"], failing_rows)
     assert_same_rows(open_table().read(), STORED)
 
 
@@ -128,6 +131,14 @@ def test_staged_rows_lie_in_the_folder_that_the_session_names(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_scope_removes_what_was_staged_in_it_and_nothing_else(spark):
+    outside = stage(spark.range(3), "numbers")
+    with scratch_scope():
+        (inside,) = run_together(spark, [lambda: stage(spark.range(3), "numbers")])
+    assert not any(Location(spark, file).exists() for file in inside.inputFiles())
+    assert outside.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://head:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     assert shared_folder("hdfs:///shared", master) == "hdfs:///shared"

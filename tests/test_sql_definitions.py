@@ -52,6 +52,8 @@ def test_other_query_runs_without_input(result_of, name, book):
         "schedule_ledger",
         "payment_ledger",
         "allocate_payments",
+        "loan_statement",
+        "payment_corrections",
         "exposure_concentration",
         "fx_daily_bars",
         "stream_fx_move_alerts",
@@ -59,5 +61,5 @@ def test_other_query_runs_without_input(result_of, name, book):
     ],
 )
 def test_result_is_the_same_when_keys_are_sliced(spark, settings, odd_folder, name):
-    with settings({HOT_KEY_ROWS_SETTING: "2", "spark.sql.shuffle.partitions": "12"}):
+    with settings({HOT_KEY_ROWS_SETTING: "2", "spark.sql.shuffle.partitions": "40"}):
         assert_matches_definition(QUERIES[name](spark, odd_folder), name, odd_folder)

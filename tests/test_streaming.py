@@ -18,7 +18,6 @@ from tests.support import (
     add_rows,
     assert_matches_definition,
     assert_same_rows,
-    at,
     response,
     rows_of,
     stored_rows,
