@@ -1,5 +1,6 @@
 """Paths on any file system that Spark can reach: local, HDFS or an object store."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -42,6 +43,13 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
+    def require_only_output(self, file_format: str) -> None:
+        """Refuse a folder that is about to be overwritten but holds more than earlier output."""
+        output = rf"part-.*\.{file_format}|\w+=.*|_.*|\..*\.crc|\.spark-staging-.*"
+        others = [name for name in self.child_names() if not re.fullmatch(output, name)]
+        if others and not (self.is_file() and self.path.endswith(f".{file_format}")):
+            raise FileExistsError(f"{self.path} holds {others[0]}, so it will not be replaced.")
+
     def make_folder(self) -> None:
         system, path = self._resolve()
         system.mkdirs(path)

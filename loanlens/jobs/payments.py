@@ -130,9 +130,10 @@ def refresh_loan_report(
 ) -> DataFrame:
     """Merge the feed as ``upsert_payments`` does, and recompute only the loans that it touches.
 
-    The report in ``target`` starts as the one on ``tables``. A payment that moves touches both
-    its loans. Other loans keep their rows, so pass the ``as_of`` that the report was made for.
-    Returns the whole report as read back, with the recomputed rows marked ``refreshed``.
+    The report in ``target`` starts as the one from before the feed. A payment that moves touches
+    both its loans. Other loans keep their rows, so pass the ``as_of`` that the report was made
+    for, and merge into this target with this job only. Returns the whole report as read back,
+    with the recomputed rows marked ``refreshed``.
     """
     as_of, book, feed = utc_instant(as_of), Tables(spark, tables).book, landed_feed(spark, landing)
     payments = MergedPayments(book.payments, target)
@@ -141,12 +142,13 @@ def refresh_loan_report(
         spark,
         table_path(target, "loan_report"),
         REFRESHED_REPORT,
-        Partitioning.by_month("release_month", "date_of_release"),
+        Partitioning.by_hash("loan_bucket", "loan_id"),
     ).open()
+    first_report = loan_report(book._replace(payments=payments.read()), as_of)
     *_, changes = run_together(
         spark,
         [
-            partial(report.seed, loan_report(book, as_of).withColumn("refreshed", F.lit(False))),
+            partial(report.seed, first_report.withColumn("refreshed", F.lit(False))),
             partial(_quarantine, spark, feed, target),
             partial(payments.changes_from, feed),
         ],

@@ -14,7 +14,6 @@ from loanlens.sources.tables import Tables, table_path
 MERGED_SCHEDULES = extended(PAYMENT_SCHEDULES, file_id=COUNT, landed_at=INSTANT)
 
 _TABLE = "payment_schedules"
-_LOAN_BUCKETS = 16
 
 
 def _newest_schedules(delivered: DataFrame, stored: DataFrame) -> DataFrame:
@@ -41,7 +40,7 @@ def replace_loan_schedules(
         spark,
         table_path(target, _TABLE),
         MERGED_SCHEDULES,
-        Partitioning.by_hash("loan_bucket", "loan_id", _LOAN_BUCKETS),
+        Partitioning.by_hash("loan_bucket", "loan_id"),
     ).open()
     landed = with_stored_types(load_rows(landed_files(spark, landing), _TABLE), _TABLE)
     delivered = stage(landed.where(F.isnotnull("loan_id")), "delivered")

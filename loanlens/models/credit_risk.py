@@ -7,6 +7,7 @@ the cutoff reaches the model or the features that it scores.
 
 from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from loanlens.operators.ordered import running_sum, scan_in_order, whole
 from loanlens.plans.aging import CLOSED, DEFAULTED, OPEN_BUCKETS, book_history, trailing_history
 from loanlens.plans.cohorts import loan_history
 from loanlens.plans.portfolio import coming_instalments
+from loanlens.session import run_together
 from loanlens.sinks.scratch import stage
 from loanlens.sources.tables import LoanBook
 
@@ -142,11 +144,17 @@ def _rated_open_loans(book: LoanBook, today: date) -> DataFrame:
     examples, features = _examples(
         trailing_history(book, today), labels, F.col("aging_bucket") != CLOSED, *balances
     )
-    chance = fit_prediction(examples, features, "defaulted", "binomial", without_examples=0.5)
-    loss = fit_prediction(examples, features, "lost_share", "binomial", without_examples=1.0)
     # How a performing loan would look once defaulted is unknown, so it gets the average loss.
     new_defaults = examples.where("is_new_default")
-    usual_loss = fit_prediction(new_defaults, [], "lost_share", "binomial", without_examples=1.0)
+    fit = partial(fit_prediction, family="binomial")
+    chance, loss, usual_loss = run_together(
+        examples.sparkSession,
+        [
+            partial(fit, examples, features, "defaulted", without_examples=0.5),
+            partial(fit, examples, features, "lost_share", without_examples=1.0),
+            partial(fit, new_defaults, [], "lost_share", without_examples=1.0),
+        ],
+    )
     return examples.where(F.col("snapshot_date") == today).select(
         "loan_id",
         *balances,

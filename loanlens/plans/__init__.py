@@ -1 +1,5 @@
-"""The business logic, as functions from DataFrames to a DataFrame."""
+"""The business logic, as functions from DataFrames to a DataFrame.
+
+Most only build a plan. Those that look for hot keys, or stage a result that they use more than
+once, run that part when they are called.
+"""

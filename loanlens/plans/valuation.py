@@ -20,9 +20,14 @@ QUOTE_LIFETIME = timedelta(hours=24)
 
 
 def _daily_rates(rates: DataFrame, today: date, currency: str) -> DataFrame:
-    """One currency's calendar, for broadcast: it has a row per day, however many rates exist."""
     calendar = fx_rate_calendar(rates.where(F.col("currency_to") == currency), today)
-    return F.broadcast(calendar.select("rate_date", "usd_to_currency_rate", "age_days"))
+    return calendar.select("rate_date", "usd_to_currency_rate", "age_days")
+
+
+def _with_rate_on(rows: DataFrame, day: str, calendar: DataFrame) -> DataFrame:
+    """A currency's calendar can be broadcast: it has one row per day, however many rates exist."""
+    is_that_day = F.col(day) == F.col("rate_date")
+    return rows.join(F.broadcast(calendar), is_that_day, "left").drop("rate_date")
 
 
 def _in_dollars(amount: str, rate: Column) -> Column:
@@ -36,8 +41,7 @@ def payments_in_usd(
     calendar = _daily_rates(rates, today, currency)
     return (
         payments.withColumn("amount_paid", to_cents("amount_paid"))
-        .join(calendar, F.col("date_paid") == F.col("rate_date"), "left")
-        .drop("rate_date")
+        .transform(_with_rate_on, "date_paid", calendar)
         .withColumn("amount_usd", _in_dollars("amount_paid", F.col("usd_to_currency_rate")))
     )
 
@@ -59,7 +63,7 @@ def loan_fx_revaluation(
     rate_today = calendar.agg(F.max_by(rate, "rate_date")).scalar()
     paid_in_dollars = (
         daily_amounts(dated_before(payment_entries(payments), today))
-        .join(calendar, F.col("day") == F.col("rate_date"), "left")
+        .transform(_with_rate_on, "day", calendar)
         .groupBy("loan_id")
         .agg(
             F.sum(_in_dollars("amount", rate)).alias("paid_usd"),
@@ -70,7 +74,7 @@ def loan_fx_revaluation(
     return (
         with_aging(unique_loans(loans), schedules, payments, today)
         .join(paid_in_dollars, "loan_id", "left")
-        .join(calendar, F.col("date_of_release") == F.col("rate_date"), "left")
+        .transform(_with_rate_on, "date_of_release", calendar)
         .select(
             "loan_id",
             "total_paid",
@@ -86,7 +90,7 @@ def loan_fx_revaluation(
 
 
 def valued_on_receipt(received: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Value fed payments at the last quote of the day before their ``received_at``.
+    """Value fed payments at the last quote in the 24 hours up to their ``received_at``.
 
     ``quotes`` are usable quotes of the book's currency. They are sorted in among the payments,
     and each payment picks up the last one before it, so no pairs are ever compared.

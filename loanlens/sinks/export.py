@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loanlens.filesystem import Location
 from loanlens.functions.columns import ColumnOrName, as_column
 
 WORKSHEET_ROWS = 1_048_576
@@ -42,6 +43,7 @@ def export_csv(
     Every file has a header and, with it, at most ``rows_per_file`` rows, so that it opens as one
     worksheet. With ``folder_column``, each of that column's values gets a folder of its own.
     """
+    Location(rows.sparkSession, str(path)).require_only_output("csv")
     if folder_column is None:
         writer = rows.write
     else:

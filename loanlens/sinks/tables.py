@@ -18,13 +18,22 @@ from loanlens.schemas import COUNT, TEXT, extended
 _UNDATED = "undated"
 
 
-class Table:
-    """A table without partitions."""
-
+class _ParquetFolder:
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.path = str(path)
         self.schema = schema
+        self._folder = Location(spark, self.path)
+
+    def _make_folder_split_by(self, name: str) -> None:
+        """Spark ignores files that lie beside partition folders, so the two must not be mixed."""
+        if any(child.endswith(".parquet") for child in self._folder.child_names()):
+            raise ValueError(f"{self.path} holds a table that is not split by {name}.")
+        self._folder.make_folder()
+
+
+class Table(_ParquetFolder):
+    """A table without partitions."""
 
     def open(self) -> Self:
         """Create the table, empty, if it is absent. An existing one is kept."""
@@ -33,10 +42,11 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows stored now. Read again after a write."""
-        return self.spark.read.schema(self.schema).parquet(self.path).select(self.schema.names)
+        return self.spark.read.schema(self.schema).parquet(self.path)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the table, schema included, with rows that are not computed from it."""
+        self._folder.require_only_output("parquet")
         conform(rows, self.schema).write.mode("overwrite").parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
@@ -51,17 +61,12 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
-class BatchTable:
+class BatchTable(_ParquetFolder):
     """A table that a stream appends to, one folder per batch, so that a replay adds nothing."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.spark = spark
-        self.path = str(path)
-        self.schema = schema
-
     def open(self) -> Self:
         """Create the table, empty, if it is absent. An existing one is kept."""
-        Location(self.spark, self.path).make_folder()
+        self._make_folder_split_by("batch")
         return self
 
     def read(self, before_batch: int | None = None) -> DataFrame:
@@ -73,8 +78,7 @@ class BatchTable:
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Store one batch, in place of whatever an earlier attempt at it left."""
-        folder = join_path(self.path, f"batch={batch_id}")
-        conform(rows, self.schema).write.mode("overwrite").parquet(folder)
+        Table(self.spark, join_path(self.path, f"batch={batch_id}"), self.schema).overwrite(rows)
 
 
 @dataclass(frozen=True)
@@ -94,11 +98,12 @@ class Partitioning:
         return cls(name, F.coalesce(month, F.lit(_UNDATED)))
 
     @classmethod
-    def by_hash(cls, name: str, key: str, buckets: int) -> Self:
+    def by_hash(cls, name: str, key: str, buckets: int = 16) -> Self:
+        """A large bucket is many files, so their number does not limit parallelism."""
         return cls(name, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string"))
 
 
-class PartitionedTable:
+class PartitionedTable(_ParquetFolder):
     """A table that is changed by rewriting only the partitions concerned.
 
     Spark replaces a partition by dropping its folder and moving a new one in. A stop between
@@ -111,20 +116,15 @@ class PartitionedTable:
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, partitioning: Partitioning
     ):
-        self.spark = spark
-        self.path = str(path)
-        self.schema = schema
+        super().__init__(spark, path, schema)
         self._partition = partitioning.name
         self._partition_value = partitioning.value
-        self._folder = Location(spark, self.path)
         self._pending = self._folder / "_pending"
         self._seeding = ProgressMark(self._folder / "_seeding")
 
     def open(self) -> Self:
         """Create the table if it is absent, and finish a change that a stop cut short."""
-        if any(name.endswith(".parquet") for name in self._folder.child_names()):
-            raise ValueError(f"{self.path} holds a table that is not split by {self._partition}.")
-        self._folder.make_folder()
+        self._make_folder_split_by(self._partition)
         for name in self._pending.child_names():
             self._publish(self._pending / name)
         return self
@@ -135,10 +135,10 @@ class PartitionedTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows stored now, in all partitions or in those named. Read again after a write."""
-        rows = self._scan(self._folder)
-        if partitions is not None:
-            rows = rows.where(F.col(self._partition).isin(sorted(partitions)))
-        return rows.select(self.schema.names)
+        if partitions is None:
+            return self._scan(self._folder).select(self.schema.names)
+        stored = sorted(self._partitions_in(self._folder).intersection(partitions))
+        return self.spark.read.schema(self.schema).parquet(*map(self._partition_path, stored))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions in which ``rows`` belong."""
@@ -146,6 +146,7 @@ class PartitionedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table with rows that are not computed from it."""
+        self._folder.require_only_output("parquet")
         self._writer(self._filed(rows), "static").parquet(self.path)
 
     def seed(self, rows: DataFrame) -> Self:
@@ -192,14 +193,16 @@ class PartitionedTable:
         self._writer(self._scan(change / "rows"), "dynamic").parquet(self.path)
         left_without_rows = partitions - self._partitions_in(change / "rows")
         for partition in left_without_rows & self._partitions_in(self._folder):
-            folder = self._folder / f"{self._partition}={partition}"
-            no_rows(self.spark, self.schema).write.mode("overwrite").parquet(folder.path)
+            store(no_rows(self.spark, self.schema), self._partition_path(partition))
         _note_unpublished(change, [])
 
     def _scan(self, folder: Location) -> DataFrame:
         schema = extended(self.schema, **{self._partition: TEXT})
         return self.spark.read.schema(schema).parquet(folder.path)
 
+    def _partition_path(self, partition: str) -> str:
+        return join_path(self.path, f"{self._partition}={partition}")
+
     def _partitions_in(self, folder: Location) -> set[str]:
         prefix = f"{self._partition}="
         return {

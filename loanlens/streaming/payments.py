@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loanlens.functions.clock import utc_date
 from loanlens.functions.money import as_total, at_least_zero, or_zero, sum_or_zero
 from loanlens.operators.frames import union_all
-from loanlens.operators.joins import having_key
+from loanlens.operators.joins import having_key, replace_by_key
 from loanlens.plans import feed as feed_plans
 from loanlens.plans.entries import all_entries, dated_before, payment_entries
 from loanlens.schemas import COUNT, DATE, FLAG, INSTANT, MONEY, MONEY_TOTAL, TEXT, schema_of
@@ -50,7 +50,6 @@ HOURLY_TRAFFIC = schema_of(
     amount_received=MONEY_TOTAL,
 )
 
-_LOAN_BUCKETS = 16
 # The monitor's state is one row per hour, and every task sums its own rows first.
 _MONITOR_STATE_PARTITIONS = 4
 
@@ -163,9 +162,17 @@ def _movements(feed: DataFrame, changes: DataFrame, booked: DataFrame, today: da
     )
 
 
-def _moved_balances(balances: DataFrame, movements: DataFrame, batch_id: int) -> DataFrame:
+def _moved_balances(
+    opening: DataFrame, balances: DataFrame, movements: DataFrame, batch_id: int
+) -> DataFrame:
+    """Apply the movements to their loans' stored balances, or else to their opening ones."""
+    standing = replace_by_key(
+        having_key(opening, movements, "loan_id"),
+        having_key(balances, movements, "loan_id"),
+        "loan_id",
+    )
     return _with_arrears(
-        movements.join(having_key(balances, movements, "loan_id"), "loan_id", "left")
+        movements.join(standing, "loan_id", "left")
         .where(~F.col("batch_id").eqNullSafe(batch_id))
         .withColumns(
             {
@@ -182,23 +189,26 @@ def _moved_balances(balances: DataFrame, movements: DataFrame, batch_id: int) ->
 def stream_loan_arrears(
     spark: SparkSession, tables: str, landing: Landing, target: str, today: date
 ) -> DataFrame:
-    """Keep every loan's arrears current as the feed adds to and corrects the book in ``tables``.
+    """Keep loans' arrears current as the feed adds to and corrects the book in ``tables``.
 
-    The book is summed once; after that a batch only moves the balances that it touches. The book
-    and ``today`` must therefore stay the same for the life of ``target``. Returns the balances of
-    the loans that the feed has named; ``cured`` marks those whose arrears it has cleared.
+    The book is summed once into opening balances, so it and ``today`` must stay the same for the
+    life of ``target``. Only loans that a batch has touched enter the table that is kept. Returns
+    those that the feed has named; ``cured`` marks the ones whose arrears it has cleared.
     """
     book = Tables(spark, tables)
     payments = _FedPayments(spark, target, "balance_payments")
-    by_loan = Partitioning.by_hash("loan_bucket", "loan_id", _LOAN_BUCKETS)
-    balances = PartitionedTable(spark, table_path(target, "loan_balances"), LOAN_BALANCES, by_loan)
-    balances.open().seed(_opening_balances(book.schedules, book.payments, today))
+    by_loan = Partitioning.by_hash("loan_bucket", "loan_id")
+    opening, balances = (
+        PartitionedTable(spark, table_path(target, name), LOAN_BALANCES, by_loan).open()
+        for name in ("opening_balances", "loan_balances")
+    )
+    opening.seed(_opening_balances(book.schedules, book.payments, today))
 
     def handle_batch(feed: DataFrame, batch_id: int) -> None:
         changes = payments.changes_from(feed, batch_id)
         movements = stage(_movements(feed, changes, book.payments, today), "movements")
         # Balances go first: once the new versions are stored, a replay can't see the old ones.
-        moved = _moved_balances(balances.read(), movements, batch_id)
+        moved = _moved_balances(opening.read(), balances.read(), movements, batch_id)
         balances.merge(stage(moved, "balances"), "loan_id")
         payments.apply(changes, feed, batch_id)
 

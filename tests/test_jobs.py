@@ -1,4 +1,7 @@
-"""The batch jobs: what they store, and that they can be stopped and run again."""
+"""The batch jobs: what they store, and that they can be stopped and run again.
+
+All deliveries here, the faulty ones included, are made up for the tests.
+"""
 
 import csv
 import os

@@ -1,4 +1,4 @@
-"""Strict reading of numbers, dates and links."""
+"""Strict reading of numbers, dates and links. The malformed cells are made up for the tests."""
 
 from datetime import date
 from decimal import Decimal

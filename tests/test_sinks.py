@@ -126,6 +126,15 @@ def test_export_files_fit_a_worksheet_and_leave_no_stale_folder(spark, settings,
     assert all(file[0] == ["label"] for file in files)
 
 
+@pytest.mark.parametrize("write", [export_csv, tables.store])
+@pytest.mark.parametrize("name", ["notes.csv", "loans.parquet"])
+def test_a_folder_with_other_content_is_never_replaced(spark, tmp_path, write, name):
+    (tmp_path / name).write_text("not written by a job")
+    with pytest.raises(FileExistsError, match=name):
+        write(spark.range(1), tmp_path)
+    assert (tmp_path / name).exists()
+
+
 def test_staged_rows_lie_in_the_folder_that_the_session_names(spark):
     (file,) = stage(spark.range(3).coalesce(1), "numbers").inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file
