@@ -15,6 +15,7 @@ from loanlens.session import get_session
 from loanlens.sinks.export import export_csv
 from loanlens.sinks.tables import store
 from loanlens.sources.landing import LAYOUTS, Landing
+from loanlens.sources.tables import IncompleteLoadError
 from loanlens.streaming import files as file_streams
 from loanlens.streaming import payments as payment_streams
 from loanlens.streaming import rates as rate_streams
@@ -37,31 +38,32 @@ def run_query(
     return export_csv(rows, output) if output_format == "csv" else store(rows, output)
 
 
+# Each command's job, and the line that lists it.
 COMMANDS = {
-    "ingest": ingest.ingest_loan_book,
-    "report": reports.export_loan_report,
-    "report-by-state": reports.export_report_by_state,
-    "sql-report": reports.export_sql_report,
-    "report-from-files": reports.report_from_files,
-    "split-feed": payments.split_payment_feed,
-    "upsert-payments": payments.upsert_payments,
-    "refresh-report": payments.refresh_loan_report,
-    "replace-schedules": schedules.replace_loan_schedules,
-    "borrower-history": histories.store_borrower_history,
-    "monthly-positions": histories.store_monthly_positions,
-    "backtest-defaults": backtests.backtest_default_model,
-    "import-rates": rates.import_rates,
-    "refresh-rates": rates.refresh_rates,
-    "delete-rates": rates.delete_rates_of_day,
-    "current-rates": rates.overwrite_current_rates,
-    "stream-files": file_streams.stream_file_ingest,
-    "stream-payments": payment_streams.stream_payment_upsert,
-    "stream-arrears": payment_streams.stream_loan_arrears,
-    "stream-feed-monitor": payment_streams.stream_feed_monitor,
-    "stream-rates": rate_streams.stream_rate_refresh,
-    "stream-rate-alerts": rate_streams.stream_fx_move_alerts,
-    "stream-payments-usd": rate_streams.stream_payments_usd,
-    "query": run_query,
+    "ingest": (ingest.ingest_loan_book, "load the landed files into the four loan tables"),
+    "report": (reports.export_loan_report, "export the loan risk report"),
+    "report-by-state": (reports.export_report_by_state, "export it with a folder per state"),
+    "sql-report": (reports.export_sql_report, "export what a SQL file selects from the book"),
+    "report-from-files": (reports.report_from_files, "load, check keys and export in one flow"),
+    "split-feed": (payments.split_payment_feed, "split the feed into accepted and rejected"),
+    "upsert-payments": (payments.upsert_payments, "merge the feed into the payments"),
+    "refresh-report": (payments.refresh_loan_report, "merge the feed and update a stored report"),
+    "replace-schedules": (schedules.replace_loan_schedules, "apply delivered schedules"),
+    "borrower-history": (histories.store_borrower_history, "store borrowers' dated versions"),
+    "monthly-positions": (histories.store_monthly_positions, "store loans' monthly positions"),
+    "backtest-defaults": (backtests.backtest_default_model, "back-test the default model"),
+    "import-rates": (rates.import_rates, "start a rate history from existing rates"),
+    "refresh-rates": (rates.refresh_rates, "replace the days that have landed responses"),
+    "delete-rates": (rates.delete_rates_of_day, "delete one day from the rate history"),
+    "current-rates": (rates.overwrite_current_rates, "store only the newest snapshot"),
+    "stream-files": (file_streams.stream_file_ingest, "append newly landed files"),
+    "stream-payments": (payment_streams.stream_payment_upsert, "keep payments' newest versions"),
+    "stream-arrears": (payment_streams.stream_loan_arrears, "keep loans' arrears current"),
+    "stream-feed-monitor": (payment_streams.stream_feed_monitor, "keep the feed's hourly figures"),
+    "stream-rates": (rate_streams.stream_rate_refresh, "apply newly landed rate responses"),
+    "stream-rate-alerts": (rate_streams.stream_fx_move_alerts, "keep alerts on jumps in a rate"),
+    "stream-payments-usd": (rate_streams.stream_payments_usd, "value fed payments in dollars"),
+    "query": (run_query, "run a named query"),
 }
 
 _OPTIONS = {
@@ -83,10 +85,6 @@ _OPTIONS = {
 }
 
 
-def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).splitlines()[0].replace("``", "")
-
-
 def _parameters(job: Callable) -> list[inspect.Parameter]:
     """A job's parameters after the session."""
     return list(inspect.signature(job).parameters.values())[1:]
@@ -116,10 +114,10 @@ def build_parser() -> argparse.ArgumentParser:
         prog="loanlens", description="Loan-portfolio and exchange-rate analytics on Apache Spark."
     )
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, job in COMMANDS.items():
-        command = commands.add_parser(name, help=_summary(job), description=inspect.getdoc(job))
-        _add_options(command, job)
-    commands.add_parser("list", help="List the named queries.")
+    for name, (job, summary) in COMMANDS.items():
+        description = inspect.getdoc(job).replace("``", "")
+        _add_options(commands.add_parser(name, help=summary, description=description), job)
+    commands.add_parser("list", help="list the named queries")
     return parser
 
 
@@ -135,12 +133,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     if options.command == "list":
         for name, query in all_queries().items():
-            print(f"{name:28}{_summary(query)}")
+            print(f"{name:28}{inspect.getdoc(query)}")
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("loanlens").setLevel(logging.INFO)
-    job = COMMANDS[options.command]
+    job, _ = COMMANDS[options.command]
     values = [_argument(parameter, options) for parameter in _parameters(job)]
-    result = job(get_session(f"loanlens {options.command}"), *values)
+    try:
+        result = job(get_session(f"loanlens {options.command}"), *values)
+    except (ingest.RejectedInputError, IncompleteLoadError, FileExistsError) as refusal:
+        raise SystemExit(f"loanlens {options.command}: {refusal}") from None
     if isinstance(result, DataFrame):
         result.show()

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.models.credit_risk import default_model_quality, default_risk_model
-from loanlens.sinks.scratch import scratch_scope
+from loanlens.scratch import scratch_scope
 from loanlens.sinks.tables import store
 from loanlens.sources.tables import Tables, table_path
 

@@ -10,7 +10,7 @@ from loanlens.plans.borrowers import HISTORY, borrower_history
 from loanlens.plans.intake import load_rows
 from loanlens.plans.master import unique_loans
 from loanlens.schemas import COUNT, DATE, MONEY_TOTAL, TEXT, schema_of
-from loanlens.sinks.scratch import scratch_scope
+from loanlens.scratch import scratch_scope
 from loanlens.sinks.tables import PartitionedTable, Partitioning, Table
 from loanlens.sources.landing import Landing, landed_files
 from loanlens.sources.tables import Tables, table_path

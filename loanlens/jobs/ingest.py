@@ -10,8 +10,8 @@ from loanlens.functions.money import sum_money
 from loanlens.operators.frames import union_all
 from loanlens.plans import intake
 from loanlens.schemas import COUNT, DATE, INSTANT, LOAN_TABLES, MONEY, TEXT, TEXTS, schema_of
+from loanlens.scratch import scratch_scope, stage
 from loanlens.session import run_together
-from loanlens.sinks.scratch import scratch_scope, stage
 from loanlens.sinks.tables import Table
 from loanlens.sources.landing import Landing, landed_files
 from loanlens.sources.tables import load_mark, table_path

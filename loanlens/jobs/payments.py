@@ -15,8 +15,8 @@ from loanlens.operators.joins import having_key, replace_by_key
 from loanlens.plans import feed as feed_plans
 from loanlens.plans.report import REPORT, loan_report
 from loanlens.schemas import COUNT, FLAG, INSTANT, LOAN_PAYMENTS, TEXT, extended, schema_of
+from loanlens.scratch import scratch_scope, stage
 from loanlens.session import run_together
-from loanlens.sinks.scratch import scratch_scope, stage
 from loanlens.sinks.tables import PartitionedTable, Partitioning, Table
 from loanlens.sources.landing import Landing, landed_feed
 from loanlens.sources.tables import LoanBook, Tables, table_path

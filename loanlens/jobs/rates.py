@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loanlens.functions.clock import utc_date, utc_today
 from loanlens.plans.fx_quotes import closing_quotes, newest_snapshot, newest_snapshot_per_day
 from loanlens.schemas import RATES
-from loanlens.sinks.scratch import scratch_scope
+from loanlens.scratch import scratch_scope
 from loanlens.sinks.tables import PartitionedTable, Partitioning, Table
 from loanlens.sources.landing import Landing, landed_responses
 from loanlens.sources.tables import Tables, table_path

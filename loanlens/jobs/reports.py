@@ -13,9 +13,9 @@ from loanlens.functions.notation import place_name
 from loanlens.jobs.ingest import ingest_loan_book
 from loanlens.plans.quality import check_foreign_keys, check_primary_keys
 from loanlens.plans.report import REPORT, control_totals, loan_report
+from loanlens.scratch import checkpoint
 from loanlens.session import run_together
 from loanlens.sinks.export import export_csv, folder_name, read_export
-from loanlens.sinks.scratch import checkpoint
 from loanlens.sinks.tables import store
 from loanlens.sources.landing import Landing
 from loanlens.sources.tables import LoanBook, Tables, table_path

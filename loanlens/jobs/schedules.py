@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loanlens.operators.joins import lookup, replace_by_key
 from loanlens.plans.intake import load_rows, with_stored_types
 from loanlens.schemas import COUNT, INSTANT, PAYMENT_SCHEDULES, extended
-from loanlens.sinks.scratch import scratch_scope, stage
+from loanlens.scratch import scratch_scope, stage
 from loanlens.sinks.tables import PartitionedTable, Partitioning
 from loanlens.sources.landing import Landing, landed_files
 from loanlens.sources.tables import Tables, table_path

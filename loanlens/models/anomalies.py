@@ -16,7 +16,7 @@ from loanlens.operators.joins import lookup
 from loanlens.operators.ordered import so_far
 from loanlens.plans.entries import all_entries, payment_entries
 from loanlens.plans.master import unique_loans
-from loanlens.sinks.scratch import stage
+from loanlens.scratch import stage
 
 MEASURES = ("size", "timing")
 

@@ -21,8 +21,8 @@ from loanlens.operators.ordered import running_sum, scan_in_order, whole
 from loanlens.plans.aging import CLOSED, DEFAULTED, OPEN_BUCKETS, book_history, trailing_history
 from loanlens.plans.cohorts import loan_history
 from loanlens.plans.portfolio import coming_instalments
+from loanlens.scratch import stage
 from loanlens.session import run_together
-from loanlens.sinks.scratch import stage
 from loanlens.sources.tables import LoanBook
 
 DEFAULT_HORIZON_MONTHS = 6

@@ -14,8 +14,8 @@ from loanlens.models.features import term_features
 from loanlens.models.regression import fit_prediction
 from loanlens.plans.master import HIGHEST_CREDIT_SCORE, LOWEST_CREDIT_SCORE, loan_master
 from loanlens.plans.settlement import instalment_settlement
+from loanlens.scratch import stage
 from loanlens.session import run_together
-from loanlens.sinks.scratch import stage
 from loanlens.sources.tables import LoanBook
 
 HABITS = ("late_share", "early_share", "unsettled_share", "delay_index")

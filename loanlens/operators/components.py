@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.operators.joins import lookup
+from loanlens.scratch import stage
 from loanlens.session import ship_with_tasks
-from loanlens.sinks.scratch import stage
 
 ship_with_tasks(__name__)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.columns import ColumnOrName, as_column
 from loanlens.operators.frames import shuffle_partitions
-from loanlens.sinks.scratch import stage
+from loanlens.scratch import stage
 
 # A key is hot if it has more rows than an average shuffle partition, and more than this setting.
 HOT_KEY_ROWS_SETTING = "spark.loanlens.hotKeyRows"

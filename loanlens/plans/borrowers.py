@@ -10,7 +10,7 @@ from loanlens.operators.frames import union_all
 from loanlens.operators.joins import lookup
 from loanlens.operators.ordered import Scan, following, position, previous, route_by_key_size
 from loanlens.schemas import COUNT, FLAG, INSTANT, TEXT, schema_of
-from loanlens.sinks.scratch import stage
+from loanlens.scratch import stage
 
 DETAILS = ("state", "city", "zip_code", "borrower_credit_score")
 

@@ -9,7 +9,7 @@ from loanlens.functions.money import sum_or_zero
 from loanlens.functions.notation import blank_to_null, is_blank, parse_money, parse_us_date
 from loanlens.operators.ordered import previous, scan_in_order
 from loanlens.schemas import COUNT, DATE, INSTANT, MONEY, PAYMENT_FEED, TEXT, extended, schema_of
-from loanlens.sinks.scratch import stage
+from loanlens.scratch import stage
 
 ACCEPTED = schema_of(
     feed_id=COUNT,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from loanlens.functions.clock import utc_date
 from loanlens.functions.columns import computed_once, is_positive_finite
 from loanlens.schemas import RATES
-from loanlens.sinks.scratch import stage
+from loanlens.scratch import stage
 
 BASE_CURRENCY = "USD"
 # The local currencies of Nigeria, Ghana, Kenya, Uganda, Morocco, Ivory Coast and Egypt.

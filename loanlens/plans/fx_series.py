@@ -17,7 +17,7 @@ from loanlens.operators.ordered import (
     so_far,
 )
 from loanlens.plans.fx_quotes import BASE_CURRENCY
-from loanlens.sinks.scratch import stage
+from loanlens.scratch import stage
 
 DAYS_PER_YEAR = 365
 

@@ -15,7 +15,7 @@ from loanlens.plans.aging import arrears_aging, with_aging
 from loanlens.plans.entries import all_entries, dated_before, instalment_entries
 from loanlens.plans.master import loan_master, unique_loans
 from loanlens.plans.report import loan_figures
-from loanlens.sinks.scratch import stage
+from loanlens.scratch import stage
 from loanlens.sources.tables import LoanBook
 
 

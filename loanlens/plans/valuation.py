@@ -12,6 +12,7 @@ from loanlens.plans.aging import with_aging
 from loanlens.plans.entries import daily_amounts, dated_before, payment_entries
 from loanlens.plans.fx_series import fx_rate_calendar
 from loanlens.plans.master import unique_loans
+from loanlens.scratch import stage
 
 BOOK_CURRENCY = "NGN"
 
@@ -103,7 +104,8 @@ def valued_on_receipt(received: DataFrame, quotes: DataFrame) -> DataFrame:
                 F.struct("rate_timestamp", "rate").alias("quote"),
             ),
         ]
-    ).withColumn("currency", F.lit(BOOK_CURRENCY))
+    )
+    events = stage(events.withColumn("currency", F.lit(BOOK_CURRENCY)), "events")
     quotes_first = ["instant", F.isnull("quote"), "quote"]
     is_fresh = F.unix_micros("received_at") - F.unix_micros("last_quote.rate_timestamp") <= (
         QUOTE_LIFETIME // timedelta(microseconds=1)

@@ -8,7 +8,7 @@ from loanlens.functions.clock import utc_today
 from loanlens.jobs import histories
 from loanlens.plans import aging, arrears, interest, settlement, statements
 from loanlens.queries import AS_OF
-from loanlens.sinks.scratch import scratch_folder
+from loanlens.scratch import scratch_folder
 from loanlens.sources.tables import Tables
 
 

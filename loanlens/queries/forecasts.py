@@ -9,7 +9,7 @@ from loanlens.jobs import backtests
 from loanlens.models import anomalies, credit_risk, habits, markov
 from loanlens.plans import aging
 from loanlens.queries import AS_OF, balances
-from loanlens.sinks.scratch import scratch_folder
+from loanlens.scratch import scratch_folder
 from loanlens.sources.tables import Tables
 
 

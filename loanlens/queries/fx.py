@@ -8,7 +8,7 @@ from loanlens.functions.clock import utc_today
 from loanlens.jobs import rates
 from loanlens.plans import fx_quality, fx_quotes, fx_series, valuation
 from loanlens.queries import AS_OF
-from loanlens.sinks.scratch import scratch_folder
+from loanlens.scratch import scratch_folder
 from loanlens.sources.landing import Landing, landed_responses
 from loanlens.sources.tables import Tables
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanlens.jobs import histories, ingest, payments, schedules
 from loanlens.plans import feed, intake
 from loanlens.queries import AS_OF
-from loanlens.sinks.scratch import scratch_folder
+from loanlens.scratch import scratch_folder
 from loanlens.sources.landing import Landing
 from loanlens.sources.tables import Tables
 

@@ -8,7 +8,7 @@ from loanlens.functions.clock import utc_today
 from loanlens.jobs import reports
 from loanlens.plans import ledgers, pairing, report
 from loanlens.queries import AS_OF
-from loanlens.sinks.scratch import scratch_folder
+from loanlens.scratch import scratch_folder
 from loanlens.sources.landing import Landing
 from loanlens.sources.tables import Tables
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.functions.clock import utc_today
 from loanlens.queries import AS_OF
-from loanlens.sinks.scratch import scratch_folder
+from loanlens.scratch import scratch_folder
 from loanlens.sources.landing import Landing
 from loanlens.streaming import files, payments, rates
 

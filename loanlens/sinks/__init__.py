@@ -1 +1 @@
-"""Writers of Parquet tables, CSV exports and intermediate results."""
+"""Writers of Parquet tables and CSV exports."""

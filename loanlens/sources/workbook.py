@@ -6,6 +6,7 @@ stored text of its cells and leave checking and typing to column expressions.
 
 import io
 import posixpath
+import string
 import zipfile
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
@@ -63,8 +64,8 @@ def _cell_value(cell: Element, namespace: str, shared_strings: list[str]) -> str
 def _column_number(address: str) -> int:
     """The column of a cell address, from 1: ``AB7`` is in column 28."""
     number = 0
-    for letter in address.rstrip("0123456789"):
-        number = number * 26 + ord(letter) - ord("A") + 1
+    for letter in address.rstrip(string.digits):
+        number = number * 26 + string.ascii_uppercase.index(letter) + 1
     if not 1 <= number <= _WORKSHEET_COLUMNS:
         raise ValueError(f"No worksheet has a cell {address!r}.")
     return number

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from loanlens.jobs.ingest import OUTPUT_SCHEMAS, load_summary, output_rows
 from loanlens.plans.intake import LOADED, decode_all
+from loanlens.scratch import stage
 from loanlens.session import run_together
-from loanlens.sinks.scratch import stage
 from loanlens.sinks.tables import BatchTable
 from loanlens.sources.landing import Landing, landed_files
 from loanlens.sources.tables import table_path

@@ -12,8 +12,8 @@ from loanlens.operators.joins import having_key, replace_by_key
 from loanlens.plans import feed as feed_plans
 from loanlens.plans.entries import all_entries, dated_before, payment_entries
 from loanlens.schemas import COUNT, DATE, FLAG, INSTANT, MONEY, MONEY_TOTAL, TEXT, schema_of
+from loanlens.scratch import stage
 from loanlens.session import side_session
-from loanlens.sinks.scratch import stage
 from loanlens.sinks.tables import BatchTable, PartitionedTable, Partitioning
 from loanlens.sources.landing import Landing, landed_feed
 from loanlens.sources.tables import Tables, table_path

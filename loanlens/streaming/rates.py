@@ -17,8 +17,8 @@ from loanlens.plans.fx_quotes import best_quotes, usable_quotes
 from loanlens.plans.fx_series import fx_move_alerts
 from loanlens.plans.valuation import BOOK_CURRENCY, valued_on_receipt
 from loanlens.schemas import COUNT, INSTANT, MONEY, NUMBER, TEXT, extended, schema_of
+from loanlens.scratch import stage
 from loanlens.session import run_together
-from loanlens.sinks.scratch import stage
 from loanlens.sinks.tables import PartitionedTable, Partitioning, Table
 from loanlens.sources.landing import Landing, landed_feed, landed_responses
 from loanlens.sources.tables import table_path

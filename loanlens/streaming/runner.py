@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from loanlens.filesystem import join_path
-from loanlens.sinks.scratch import scratch_scope
+from loanlens.scratch import scratch_scope
 
 
 def drain(

@@ -48,3 +48,9 @@ def test_a_streams_target_is_a_folder_of_tables(spark, run, odd_folder, tmp_path
     run("stream-rates", "--landing", table_path(odd_folder, "fx_responses"), "--target", tmp_path)
     expected = defined_result("fx_incremental_refresh", odd_folder)
     assert Tables(spark, tmp_path).rates.count() == expected.num_rows
+
+
+def test_a_refused_load_ends_with_its_reason(run, odd_folder, tmp_path):
+    landing = table_path(odd_folder, "source_files")
+    with pytest.raises(SystemExit, match=r"loanlens ingest: File \d+"):
+        run("ingest", "--landing", landing, "--target", tmp_path, "--strict")

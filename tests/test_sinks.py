@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from loanlens.filesystem import Location
 from loanlens.schemas import COUNT, DATE, TEXT, schema_of
+from loanlens.scratch import scratch_scope, shared_folder, stage
 from loanlens.session import run_together
 from loanlens.sinks import tables
 from loanlens.sinks.export import export_csv, folder_name, read_export
-from loanlens.sinks.scratch import scratch_scope, shared_folder, stage
 from loanlens.sinks.tables import BatchTable, PartitionedTable, Partitioning, Table
 from tests.support import assert_same_rows, frame
 
