@@ -5,6 +5,7 @@ from typing import Literal, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import BinaryType, StructType
 
 from loanlens import schemas
@@ -41,32 +42,32 @@ class Landing:
         return cls(table_path(folder, name))
 
 
+def _stream_reader(spark: SparkSession, landing: Landing) -> DataStreamReader:
+    # By default a stream silently skips a file that is a week older than the newest one.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if landing.files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", landing.files_per_batch)
+    return reader
+
+
 def _load(
-    spark: SparkSession,
-    landing: Landing,
-    file_format: str,
-    schema: StructType,
-    streaming: bool,
+    spark: SparkSession, landing: Landing, file_format: str, schema: StructType, streaming: bool
 ) -> DataFrame:
     path = str(landing.path)
-    reader = spark.readStream if streaming else spark.read
-    reader = reader.format(file_format).schema(schema).option("recursiveFileLookup", True)
-    if file_format == "json":
-        reader = reader.option("mode", "FAILFAST").option("timeZone", "UTC")
-    if streaming and landing.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", landing.files_per_batch)
     if streaming and Location(spark, path).is_file():
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return reader.load(path)
+    reader = _stream_reader(spark, landing) if streaming else spark.read
+    options = {"mode": "FAILFAST", "timeZone": "UTC"} if file_format == "json" else {}
+    return reader.load(path, file_format, schema, recursiveFileLookup=True, **options)
 
 
 def landed_files(spark: SparkSession, landing: Landing, streaming: bool = False) -> DataFrame:
     """One row per landed sheet export, CSV file or workbook, with its bytes.
 
     In a folder, a file lies at ``<target_table>/<name>.<file_type>``. Sheet exports are the
-    ``.csv`` files under ``borrowers``.
+    ``.csv`` files under ``borrowers``. Spark does not list hidden or zero-length files.
     """
     if landing.layout == "table":
         return _load(spark, landing, "parquet", schemas.SOURCE_FILES, streaming)

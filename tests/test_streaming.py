@@ -1,6 +1,7 @@
 """Streams give the same tables whatever the arrival order, the batches and the restarts."""
 
 import json
+import os
 from collections.abc import Callable
 from pathlib import Path
 from random import Random
@@ -143,6 +144,17 @@ def test_payments_in_dollars(spark, odd_folder, landing, target, run_roughly):
     assert_matches_definition(valued, "stream_payments_usd", odd_folder)
 
 
+def test_a_file_is_taken_however_old_it_is(spark, tmp_path, target):
+    answers = tmp_path / "answers"
+    answers.mkdir()
+    for days_stored, day in enumerate(["2022-06-01", "2022-06-02", "2021-01-01"], 1):
+        _, fetched_at, payload = response(0, day, NGN=400)
+        (answers / day).write_text(payload)
+        os.utime(answers / day, (0, fetched_at.timestamp()))
+        history = rates.stream_rate_refresh(spark, Landing(str(answers), "files"), target)
+        assert history.count() == days_stored
+
+
 def test_a_late_quote_withdraws_an_alert_of_weeks_later(spark, tmp_path, landing, target):
     def alerts_after(*responses: tuple) -> list[tuple]:
         add_rows(tmp_path / "landing", "fx_responses", responses)
