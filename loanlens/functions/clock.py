@@ -14,6 +14,7 @@ from loanlens.functions.columns import ColumnOrName
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 MICROS_PER_DAY = SECONDS_PER_DAY * 1_000_000
+DAYS_PER_YEAR = 365
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 

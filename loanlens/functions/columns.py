@@ -1,5 +1,7 @@
 """Small helpers for building column expressions."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,6 +43,11 @@ def first_row(*names: str) -> Column:
     return F.min(F.struct(*fields))
 
 
+def passed_to(value: Column, function: Callable[[Column], Column]) -> Column:
+    """``function(value)``, with ``value`` evaluated once however often the function uses it."""
+    return F.transform(F.array(value), function)[0]
+
+
 def computed_once(value: Column) -> Column:
     """Select a costly expression such that later filters use its result.
 

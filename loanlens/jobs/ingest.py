@@ -77,9 +77,9 @@ def read_landed_table(
 
     With ``strict``, a rejected file or record of that table is an error and not left out.
     """
-    decoded = intake.decode(landed_files(spark, landing), [table_name])
+    decoded = intake.decode(landed_files(spark, landing), table_name)
     if strict:
-        decoded = stage(decoded.drop("file_bytes"), "decoded")
+        decoded = stage(decoded, "decoded")
         fail_on_rejects(decoded)
     return intake.typed_rows(decoded, table_name).drop("landed_at")
 
@@ -106,7 +106,7 @@ def ingest_loan_book(
         for name, schema in OUTPUT_SCHEMAS.items()
     }
     run_together(spark, [tables[name].open for name in LOAN_TABLES])
-    decoded = stage(intake.decode_all(landed_files(spark, landing)), "decoded")
+    decoded = stage(intake.decode(landed_files(spark, landing)), "decoded")
     if strict:
         fail_on_rejects(decoded)
 

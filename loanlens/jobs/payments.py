@@ -5,6 +5,7 @@ The jobs keep their tables in a ``target`` folder. The book they start from is n
 
 from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +49,13 @@ def split_payment_feed(spark: SparkSession, landing: Landing, target: str) -> Da
     return union_all([accepted.read(), feed_plans.validate_feed(rejected.read())])
 
 
+class PaymentChanges(NamedTuple):
+    """New versions of payments, and the stored rows that they replace."""
+
+    rows: DataFrame
+    replaced: DataFrame
+
+
 class MergedPayments:
     """The book's payments with the feed merged in by payment id.
 
@@ -69,32 +77,31 @@ class MergedPayments:
         """The payments as they stand; the original ones until the first merge."""
         return self._original if self._table.is_new() else self._table.read()
 
-    def changes_from(self, feed: DataFrame) -> DataFrame:
+    def changes_from(self, feed: DataFrame) -> PaymentChanges:
         """The feed's current versions that are newer than the stored ones, ready to ``apply``."""
         versions = stage(feed_plans.current_versions(feed), "versions")
+        stored = stage(having_key(self.read(), versions, "payment_id"), "stored")
         receipt = F.struct("received_at", "feed_id")
-        stored = (
-            having_key(self.read(), versions, "payment_id")
-            .groupBy("payment_id")
-            .agg(
-                F.max(receipt).alias("stored_receipt"),
-                F.bool_or(F.col("change_kind") != "inserted").alias("is_original"),
-            )
+        per_payment = stored.groupBy("payment_id").agg(
+            F.max(receipt).alias("stored_receipt"),
+            F.bool_or(F.col("change_kind") != "inserted").alias("is_original"),
         )
         change_kind = F.when(F.col("is_original"), "updated").otherwise("inserted")
-        changes = (
-            versions.join(stored, "payment_id", "left")
+        newer = stage(
+            versions.join(per_payment, "payment_id", "left")
             .where(F.isnull("stored_receipt") | (receipt > F.col("stored_receipt")))
             .withColumn("change_kind", change_kind)
+            .transform(conform, MERGED_PAYMENTS),
+            "changes",
         )
-        return stage(conform(changes, MERGED_PAYMENTS), "changes")
+        return PaymentChanges(newer, having_key(stored, newer, "payment_id"))
 
-    def apply(self, changes: DataFrame) -> None:
-        """Store each change in place of all rows with its payment id."""
+    def apply(self, changes: PaymentChanges) -> None:
+        """Store each new version in place of all rows with its payment id."""
         if self._table.is_new():
-            self._table.seed(replace_by_key(self._original, changes, "payment_id"))
+            self._table.seed(replace_by_key(self._original, changes.rows, "payment_id"))
         else:
-            self._table.merge(changes, "payment_id")
+            self._table.merge(changes.rows, "payment_id", changes.replaced)
 
 
 @scratch_scope()
@@ -156,8 +163,7 @@ def refresh_loan_report(
 
     # The merge forgets which loan a payment came from, so the touched loans are stored first and
     # stay stored until their report rows are replaced. A run that stops in between resumes there.
-    replaced = having_key(payments.read(), changes, "payment_id")
-    stale_loans.append(changes.unionByName(replaced).select("loan_id").distinct())
+    stale_loans.append(changes.rows.unionByName(changes.replaced).select("loan_id").distinct())
     payments.apply(changes)
 
     touched_book = _book_of(stale_loans.read(), book._replace(payments=payments.read()))

@@ -25,8 +25,10 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of partitions that the session gives a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions that the session gives a shuffle, before any are merged."""
+    conf = rows.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or conf.get("spark.sql.shuffle.partitions"))
 
 
 def partition_by(rows: DataFrame, *keys: str) -> DataFrame:

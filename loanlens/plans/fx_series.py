@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlens.functions.clock import days_between, days_until, utc_date
+from loanlens.functions.clock import DAYS_PER_YEAR, days_between, days_until, utc_date
 from loanlens.functions.columns import is_positive_finite
 from loanlens.operators.ordered import (
     key_rows,
@@ -19,8 +19,6 @@ from loanlens.operators.ordered import (
 from loanlens.plans.fx_quotes import BASE_CURRENCY
 from loanlens.scratch import stage
 
-DAYS_PER_YEAR = 365
-
 # A rate that leaves this range, relative to the poll before, raises an alert.
 CALM_RATIOS = (0.98, 1.02)
 

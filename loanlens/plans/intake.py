@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from loanlens.functions import notation
-from loanlens.operators.frames import spread, union_all
+from loanlens.functions.columns import computed_once
+from loanlens.operators.frames import spread
 from loanlens.operators.joins import lookup
 from loanlens.schemas import DATE, LOAN_TABLES, MONEY, NUMBER, TEXT, LoanTable
-from loanlens.sources.delimited import with_delimited_records
-from loanlens.sources.workbook import with_workbook_records
+from loanlens.scratch import stage
+from loanlens.sources.delimited import delimited_records
+from loanlens.sources.workbook import workbook_records
 
 LOADED = "loaded"
 UNKNOWN_TYPE = "unknown_type"
@@ -23,11 +25,7 @@ UNREADABLE = "unreadable"
 WRONG_WIDTH = "wrong_width"
 BAD_DATE = "bad_date"
 
-_READERS = {
-    "sheet": with_delimited_records,
-    "csv": with_delimited_records,
-    "xlsx": with_workbook_records,
-}
+_READERS = {"sheet": delimited_records, "csv": delimited_records, "xlsx": workbook_records}
 
 
 def _per_table(value: Callable[[LoanTable], Column | int | str]) -> Column:
@@ -37,9 +35,10 @@ def _per_table(value: Callable[[LoanTable], Column | int | str]) -> Column:
     return F.coalesce(*cases)
 
 
-def _is_known_kind() -> Column:
-    expected_type = _per_table(lambda table: table.file_type)
-    return F.coalesce(F.col("file_type") == expected_type, F.lit(False))
+def _is_proper(file_type: Column | str) -> Column:
+    """Whether a file has the given type, and that is the one its target table is fed by."""
+    expected = _per_table(lambda table: table.file_type)
+    return F.coalesce((F.col("file_type") == file_type) & (expected == file_type), F.lit(False))
 
 
 def _table_width() -> Column:
@@ -59,46 +58,47 @@ def _records_after_header() -> Column:
     return F.slice("records", 2, F.array_size("records"))
 
 
-def decode(files: DataFrame, table_names: Collection[str] = tuple(LOAN_TABLES)) -> DataFrame:
-    """Read the proper files of the named tables, each by its declared type.
-
-    Adds ``records``, ``status`` and ``data_rows``, the number of records after the header of a
-    loaded file. A file that can't be read gets a status that says so and stops no other.
-    """
-    names_by_reader = {}
-    for name in table_names:
-        names_by_reader.setdefault(_READERS[LOAN_TABLES[name].file_type], []).append(name)
+def _decode(files: DataFrame, file_types: Collection[str]) -> DataFrame:
+    """Each reader is given only the bytes of its own type, so one scan serves all of them."""
+    records = F.coalesce(
+        *[
+            _READERS[file_type](F.when(_is_proper(file_type), F.col("file_bytes")))
+            for file_type in file_types
+        ]
+    )
     status = (
-        F.when(_header().isNull(), UNREADABLE)
+        F.when(~_is_proper(F.col("file_type")), UNKNOWN_TYPE)
+        .when(_header().isNull(), UNREADABLE)
         .when(F.array_size(_header()) != _table_width(), WRONG_WIDTH)
         .otherwise(LOADED)
     )
     return (
-        union_all(
-            read(spread(files.where(F.col("target_table").isin(names) & _is_known_kind())))
-            for read, names in names_by_reader.items()
-        )
+        spread(files)
+        .withColumn("digest", F.sha2("file_bytes", 256))
+        .withColumn("records", computed_once(records))
         .withColumn("status", status)
         .withColumn("data_rows", F.when(F.col("status") == LOADED, F.array_size("records") - 1))
+        .drop("file_bytes")
     )
 
 
-def decode_all(files: DataFrame) -> DataFrame:
-    """Like ``decode`` for every landed file, with a ``digest`` of its bytes in their place."""
-    unknown = files.where(~_is_known_kind()).withColumn("status", F.lit(UNKNOWN_TYPE))
-    return (
-        union_all([decode(files), unknown])
-        .withColumn("digest", F.sha2("file_bytes", 256))
-        .drop("file_bytes")
-    )
+def decode(files: DataFrame, table_name: str | None = None) -> DataFrame:
+    """Read all files, or those of one table, each by its declared type.
+
+    The bytes give way to their ``digest``, their ``records``, a ``status`` and, for a loaded file,
+    the number of ``data_rows`` after the header. A file that can't be read stops no other.
+    """
+    if table_name is None:
+        return _decode(files, list(_READERS))
+    own_files = files.where(F.col("target_table") == table_name)
+    return _decode(own_files, [LOAN_TABLES[table_name].file_type])
 
 
 def source_file_audit(files: DataFrame) -> DataFrame:
     """Each file's share id, status and row count, and the earlier file that it is a copy of."""
-    originals = files.groupBy(F.sha2("file_bytes", 256).alias("digest")).agg(
-        F.min("file_id").alias("original")
-    )
-    return lookup(decode_all(files), originals, "digest").select(
+    checked = stage(decode(files).drop("records"), "files")
+    originals = checked.groupBy("digest").agg(F.min("file_id").alias("original"))
+    return lookup(checked, originals, "digest").select(
         "file_id",
         notation.share_id("source_url").alias("share_id"),
         "status",
@@ -206,7 +206,7 @@ def with_stored_types(rows: DataFrame, table_name: str) -> DataFrame:
 
 def load_rows(files: DataFrame, table_name: str) -> DataFrame:
     """``typed_rows`` straight from the landed files, reading only those of that table."""
-    return typed_rows(decode(files, [table_name]), table_name)
+    return typed_rows(decode(files, table_name), table_name)
 
 
 def rejected_records(decoded: DataFrame) -> DataFrame:
@@ -240,7 +240,8 @@ def infer_csv_schemas(files: DataFrame) -> DataFrame:
     is_header = F.col("record_index") == 0
     is_filled = ~is_header & ~notation.is_blank(cell)
     cells = (
-        with_delimited_records(spread(files.where(F.col("file_type") == "csv")))
+        spread(files.where(F.col("file_type") == "csv"))
+        .withColumn("records", computed_once(delimited_records(F.col("file_bytes"))))
         .withColumn("width", F.array_size(_header()))
         .select("file_id", "width", F.posexplode("records.cells").alias("record_index", "cells"))
         .where(F.array_size("cells") == F.col("width"))

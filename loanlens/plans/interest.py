@@ -10,13 +10,13 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanlens.functions.clock import DAYS_PER_YEAR
+from loanlens.functions.columns import passed_to
 from loanlens.functions.discounting import annual_factor
 from loanlens.functions.money import as_total, at_least_zero, or_zero, sum_money, sum_or_zero
 from loanlens.plans.entries import dated_before, instalment_entries, payment_entries
 from loanlens.plans.master import unique_loans
 
-DAYS_PER_YEAR = 365
-
 
 def loan_effective_yield(loans: DataFrame, schedules: DataFrame) -> DataFrame:
     """The annual factor at which each loan's instalments are worth the sum lent.
@@ -92,9 +92,7 @@ def _pay(account: Column, amount: Column) -> Column:
 
 
 def _accrue_and_pay(account: Column, payment: Column) -> Column:
-    """Passing the accrued account through a lambda evaluates it once, not at each of its uses."""
-    accrued = F.array(_accrue(account, payment.day))
-    return F.transform(accrued, lambda due: _pay(due, payment.amount))[0]
+    return passed_to(_accrue(account, payment.day), lambda accrued: _pay(accrued, payment.amount))
 
 
 def loan_interest_accrual(loans: DataFrame, payments: DataFrame, today: date) -> DataFrame:

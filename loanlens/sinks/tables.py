@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from loanlens.filesystem import Location, ProgressMark, join_path
 from loanlens.functions.columns import ColumnOrName, as_column
-from loanlens.operators.frames import conform, no_rows
+from loanlens.operators.frames import conform, no_rows, union_all
 from loanlens.operators.joins import having_key, replace_by_key
 from loanlens.schemas import COUNT, TEXT, extended
 
@@ -177,13 +177,16 @@ class PartitionedTable(_ParquetFolder):
         self._publish(change)
         change.remove()
 
-    def merge(self, rows: DataFrame, key: str) -> None:
+    def merge(self, rows: DataFrame, key: str, replaced: DataFrame | None = None) -> None:
         """Store ``rows`` in place of all stored rows that share a ``key`` with one of them.
 
-        ``rows`` is read several times, so stage it if it is costly to compute.
+        The whole table is searched for those, unless ``replaced`` gives rows from each partition
+        that holds any. ``rows`` is read several times, so stage it if it is costly to compute.
         """
         rows = conform(rows, self.schema)
-        partitions = self.partitions_of(rows.unionByName(having_key(self.read(), rows, key)))
+        if replaced is None:
+            replaced = having_key(self.read(), rows, key)
+        partitions = self.partitions_of(union_all([rows, replaced]))
         self.replace_partitions(partitions, replace_by_key(self.read(partitions), rows, key))
 
     def _publish(self, change: Location) -> None:

@@ -5,10 +5,10 @@ file end inside a quoted cell. The load has to see those faults, so the text is
 column expressions instead.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loanlens.functions.columns import computed_once
+from loanlens.functions.columns import passed_to
 
 # Possessive quantifiers never backtrack, so matching is linear in a cell of any length.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -33,21 +33,20 @@ def _record(line: Column) -> Column:
     )
 
 
-def with_delimited_records(files: DataFrame) -> DataFrame:
-    """Add ``records``, the cells of each record in ``file_bytes``, header included.
+def _records(text: Column) -> Column:
+    is_whole = ~text.contains('"') | text.rlike(_ALL_QUOTES_CLOSED)
+    return F.when(is_whole, F.transform(F.regexp_extract_all(text, F.lit(_RECORD), 0), _record))
 
-    Empty lines are no records. ``records`` is null if the bytes are null or not UTF-8, or if the
+
+def _without_mark(text: Column) -> Column:
+    return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+
+
+def delimited_records(content: Column) -> Column:
+    """The records in a file's bytes, header included, each with its ``cells``.
+
+    Empty lines are no records. The result is null if the bytes are null or not UTF-8, or if the
     file ends inside a quoted cell.
     """
-    text = F.col("_text")
-    unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    lines = F.when(
-        ~text.contains('"') | text.rlike(_ALL_QUOTES_CLOSED),
-        F.regexp_extract_all(text, F.lit(_RECORD), 0),
-    )
-    return (
-        files.withColumn("_text", F.try_validate_utf8(F.col("file_bytes").cast("string")))
-        .withColumn("_text", unmarked)
-        .withColumn("records", computed_once(F.transform(lines, _record)))
-        .drop("_text")
-    )
+    text = F.try_validate_utf8(content.cast("string"))
+    return passed_to(passed_to(text, _without_mark), _records)

@@ -12,10 +12,9 @@ from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loanlens.functions.columns import computed_once
 from loanlens.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -116,7 +115,7 @@ def _records_or_none(content: bytes | None) -> list[Record] | None:
     Running out of memory says nothing about the file, so that fails the task.
     """
     try:
-        return _first_worksheet(content or b"")
+        return _first_worksheet(content) if content else None
     except MemoryError:
         raise
     except Exception:
@@ -129,11 +128,11 @@ def _unpack(contents: pa.Array) -> pa.Array:
     return pa.chunked_array(unpacked, _ARROW_RECORDS).combine_chunks()
 
 
-def with_workbook_records(files: DataFrame) -> DataFrame:
-    """Add ``records``, the rows with values on the first worksheet of ``file_bytes``.
+def workbook_records(content: Column) -> Column:
+    """The rows with values on a workbook's first worksheet, each with its ``cells``.
 
-    A record reaches to its last value, with null for the empty cells before it. Formulas give
-    their stored value. ``records`` is null if the archive or its XML is damaged.
+    A record reaches to its last value, with null for the empty cells before it, and says of each
+    cell whether it ``is_numeric``. Formulas give their stored value. The result is null if the
+    bytes are null, or if the archive or its XML is damaged.
     """
-    unpack = F.arrow_udf(_unpack, _RECORDS)
-    return files.withColumn("records", computed_once(unpack("file_bytes")))
+    return F.arrow_udf(_unpack, _RECORDS)(content)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.jobs.ingest import OUTPUT_SCHEMAS, load_summary, output_rows
-from loanlens.plans.intake import LOADED, decode_all
+from loanlens.plans.intake import LOADED, decode
 from loanlens.scratch import stage
 from loanlens.session import run_together
 from loanlens.sinks.tables import BatchTable
@@ -30,7 +30,7 @@ def _without_copies(decoded: DataFrame, loaded_before: DataFrame) -> DataFrame:
 
 
 def _append_files(tables: Mapping[str, BatchTable], files: DataFrame, batch_id: int) -> None:
-    decoded = stage(decode_all(files), "decoded")
+    decoded = stage(decode(files), "decoded")
     fresh = _without_copies(decoded, tables["loaded_files"].read(before_batch=batch_id))
 
     def append(name: str) -> None:

@@ -95,7 +95,8 @@ class _FedPayments:
 
     def apply(self, changes: DataFrame, feed: DataFrame, batch_id: int) -> None:
         self._quarantine.write_batch(feed_plans.rejected_records(feed), batch_id)
-        self.table.merge(changes, "payment_id")
+        replaced = changes.where(F.isnotnull("stored")).select("stored.first_received_at")
+        self.table.merge(changes, "payment_id", replaced)
 
 
 def stream_payment_upsert(spark: SparkSession, landing: Landing, target: str) -> DataFrame:

@@ -4,8 +4,8 @@ from itertools import product
 
 import pytest
 
-from loanlens.sources.delimited import with_delimited_records
-from loanlens.sources.workbook import with_workbook_records
+from loanlens.sources.delimited import delimited_records
+from loanlens.sources.workbook import workbook_records
 from tests.brute_force import csv_records
 from tests.support import frame
 from tests.workbooks import row_xml, workbook, workbook_from_xml
@@ -13,7 +13,7 @@ from tests.workbooks import row_xml, workbook, workbook_from_xml
 
 def read_cells(spark, reader, contents: list[bytes | None]) -> list:
     files = frame(spark, enumerate(contents), "file_id long, file_bytes binary")
-    cells = dict(reader(files).select("file_id", "records.cells").collect())
+    cells = dict(files.select("file_id", reader(files.file_bytes)["cells"]).collect())
     return [cells[file_id] for file_id in range(len(contents))]
 
 
@@ -21,7 +21,7 @@ def test_every_short_text_splits_as_a_strict_csv_reader_splits_it(spark):
     texts = [bytes(text) for size in range(7) for text in product(b'a,"\r\n', repeat=size)]
     sound = {text: records for text in texts if (records := csv_records(text)) is not None}
     assert len(sound) > 10_000
-    assert read_cells(spark, with_delimited_records, list(sound)) == list(sound.values())
+    assert read_cells(spark, delimited_records, list(sound)) == list(sound.values())
 
 
 @pytest.mark.parametrize(
@@ -37,13 +37,13 @@ def test_every_short_text_splits_as_a_strict_csv_reader_splits_it(spark):
     ],
 )
 def test_delimited_edge_cases(spark, content, records):
-    assert read_cells(spark, with_delimited_records, [content]) == [records]
+    assert read_cells(spark, delimited_records, [content]) == [records]
 
 
 def test_a_very_long_quoted_cell_is_read_whole(spark):
     cell = 'a "word", and\na line ' * 20_000
     content = ('id,"' + cell.replace('"', '""') + '"\n') * 2
-    assert read_cells(spark, with_delimited_records, [content.encode()]) == [[["id", cell]] * 2]
+    assert read_cells(spark, delimited_records, [content.encode()]) == [[["id", cell]] * 2]
 
 
 def test_workbook_cells_of_every_kind(spark):
@@ -60,7 +60,7 @@ def test_workbook_cells_of_every_kind(spark):
         '<c t="d"><v>2022-02-10T08:00:00</v></c></row>'
         '<row><c r="AB9"><v>1</v></c></row>'
     )
-    (records,) = read_cells(spark, with_workbook_records, [workbook_from_xml(rows, shared)])
+    (records,) = read_cells(spark, workbook_records, [workbook_from_xml(rows, shared)])
     assert records == [
         ["plain", None, "rich"],
         ["2", "plain", "TRUE", "#REF!", "2022-02-10"],
@@ -79,6 +79,6 @@ def test_a_damaged_workbook_stops_no_other(spark):
         b"",
         None,
     ]
-    *of_damaged, of_sound = read_cells(spark, with_workbook_records, [*damaged, sound])
+    *of_damaged, of_sound = read_cells(spark, workbook_records, [*damaged, sound])
     assert of_damaged == [None] * len(damaged)
     assert of_sound == [["a", "1"]]

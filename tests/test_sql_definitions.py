@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from loanlens.operators.ordered import HOT_KEY_ROWS_SETTING
+from loanlens.queries import streams
 from loanlens.queries.catalog import all_queries, sql_definition
 from tests.support import assert_matches_definition
 
@@ -20,15 +21,14 @@ def result_of(spark, request):
     def run(name: str, folder: str):
         return QUERIES[name](spark, folder).toArrow()
 
-    tests = request.session.items
-    cases = [test.callspec.params for test in tests if "result_of" in test.fixturenames]
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        results = {
-            (case["name"], case["book"]): pool.submit(
-                run, case["name"], request.getfixturevalue(f"{case['book']}_folder")
-            )
-            for case in cases
-        }
+    tests = [test for test in request.session.items if "result_of" in test.fixturenames]
+    results = {}
+    # A session's first streams must not start at the same moment, so streams take turns.
+    with ThreadPoolExecutor(3) as batch_pool, ThreadPoolExecutor(1) as stream_pool:
+        for test in tests:
+            name, book = test.callspec.params["name"], test.callspec.params["book"]
+            pool = stream_pool if hasattr(streams, name) else batch_pool
+            results[name, book] = pool.submit(run, name, request.getfixturevalue(f"{book}_folder"))
     return lambda name, book: results[name, book].result()
 
 
