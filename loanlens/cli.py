@@ -77,7 +77,6 @@ _OPTIONS = {
     "query_file": {"help": "a file with one Spark SQL query"},
     "name": {"choices": list(all_queries()), "metavar": "NAME", "help": "see the command 'list'"},
     "as_of": {"type": datetime.fromisoformat, "help": "ISO time, UTC unless given; default: now"},
-    "today": {"type": date.fromisoformat, "help": "the ISO date on which balances are taken"},
     "day": {"type": date.fromisoformat, "help": "an ISO date; default: today"},
     "month": {"type": date.fromisoformat, "help": "an ISO date in the only month to recompute"},
     "cutoff": {"type": date.fromisoformat, "help": "an ISO date, six months ago or earlier"},

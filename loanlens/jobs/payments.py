@@ -10,8 +10,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlens.filesystem import Location
 from loanlens.functions.clock import utc_instant
-from loanlens.operators.frames import conform, no_rows, union_all
+from loanlens.operators.frames import conform, union_all
 from loanlens.operators.joins import having_key, replace_by_key
 from loanlens.plans import feed as feed_plans
 from loanlens.plans.report import REPORT, loan_report
@@ -104,6 +105,59 @@ class MergedPayments:
             self._table.merge(changes.rows, "payment_id", changes.replaced)
 
 
+def _book_of(touched: DataFrame, book: LoanBook) -> LoanBook:
+    """The part of the book that the report needs for the ``touched`` loans."""
+    loans = having_key(book.loans, touched, "loan_id")
+    return LoanBook(
+        having_key(book.borrowers, loans, "borrower_id"),
+        loans,
+        having_key(book.schedules, touched, "loan_id"),
+        having_key(book.payments, touched, "loan_id"),
+    )
+
+
+class StoredReport:
+    """The risk report on the merged payments, with a list of the loans whose rows are stale.
+
+    A merge forgets which loan a payment came from. So its loans are listed before it, and stay
+    listed until their rows are replaced; a run that stops in between resumes from the list.
+    """
+
+    def __init__(self, spark: SparkSession, target: str):
+        by_loan = Partitioning.by_hash("loan_bucket", "loan_id")
+        path = table_path(target, "loan_report")
+        self._table = PartitionedTable(spark, path, REFRESHED_REPORT, by_loan)
+        self._stale_loans = Table(spark, table_path(target, "stale_loans"), schema_of(loan_id=TEXT))
+        self._as_of_file = Location(spark, path) / "_as_of"
+
+    def open(self, book: LoanBook, as_of: datetime | None) -> None:
+        """Store the report on ``book`` unless there is one, which must then be for ``as_of``."""
+        if self._table.open().is_new():
+            self._as_of_file.write_text(utc_instant(as_of).isoformat())
+            self._table.seed(self._rows(book, refreshed=False))
+        elif as_of is not None and utc_instant(as_of) != self._as_of():
+            raise ValueError(f"{self._table.path} is the report as of {self._as_of()}.")
+
+    def mark_stale(self, changes: PaymentChanges) -> None:
+        """List the loans that ``changes`` touch, if a report is stored."""
+        if not self._table.is_new():
+            touched = changes.rows.unionByName(changes.replaced)
+            self._stale_loans.append(touched.select("loan_id").distinct())
+
+    def refresh(self, book: LoanBook) -> DataFrame:
+        """Recompute the listed loans from ``book``, and return the whole report."""
+        fresh_rows = self._rows(_book_of(self._stale_loans.open().read(), book), refreshed=True)
+        self._table.merge(stage(fresh_rows, "report"), "loan_id")
+        self._stale_loans.clear()
+        return self._table.read()
+
+    def _as_of(self) -> datetime:
+        return datetime.fromisoformat(self._as_of_file.read_text())
+
+    def _rows(self, book: LoanBook, refreshed: bool) -> DataFrame:
+        return loan_report(book, self._as_of()).withColumn("refreshed", F.lit(refreshed))
+
+
 @scratch_scope()
 def upsert_payments(spark: SparkSession, tables: str, landing: Landing, target: str) -> DataFrame:
     """Merge the feed into the payments in ``target``, which start as those in ``tables``.
@@ -116,58 +170,31 @@ def upsert_payments(spark: SparkSession, tables: str, landing: Landing, target:
     _, changes = run_together(
         spark, [partial(_quarantine, spark, feed, target), partial(payments.changes_from, feed)]
     )
+    StoredReport(spark, target).mark_stale(changes)
     payments.apply(changes)
     return payments.read()
 
 
-def _book_of(touched: DataFrame, book: LoanBook) -> LoanBook:
-    """The part of the book that the report needs for the ``touched`` loans."""
-    loans = having_key(book.loans, touched, "loan_id")
-    return LoanBook(
-        having_key(book.borrowers, loans, "borrower_id"),
-        loans,
-        having_key(book.schedules, touched, "loan_id"),
-        having_key(book.payments, touched, "loan_id"),
-    )
-
-
 @scratch_scope()
 def refresh_loan_report(
     spark: SparkSession, tables: str, landing: Landing, target: str, as_of: datetime | None = None
 ) -> DataFrame:
     """Merge the feed as ``upsert_payments`` does, and recompute only the loans that it touches.
 
-    The report in ``target`` starts as the one from before the feed. A payment that moves touches
-    both its loans. Other loans keep their rows, so pass the ``as_of`` that the report was made
-    for, and merge into this target with this job only. Returns the whole report as read back,
-    with the recomputed rows marked ``refreshed``.
+    The report in ``target`` starts as the one from before the feed, and keeps the ``as_of`` that
+    it was first made for. A payment that moves touches both its loans. Returns the whole report
+    as read back, with the recomputed rows marked ``refreshed``.
     """
-    as_of, book, feed = utc_instant(as_of), Tables(spark, tables).book, landed_feed(spark, landing)
-    payments = MergedPayments(book.payments, target)
-    stale_loans = Table(spark, table_path(target, "stale_loans"), schema_of(loan_id=TEXT))
-    report = PartitionedTable(
-        spark,
-        table_path(target, "loan_report"),
-        REFRESHED_REPORT,
-        Partitioning.by_hash("loan_bucket", "loan_id"),
-    ).open()
-    first_report = loan_report(book._replace(payments=payments.read()), as_of)
+    book, feed = Tables(spark, tables).book, landed_feed(spark, landing)
+    payments, report = MergedPayments(book.payments, target), StoredReport(spark, target)
     *_, changes = run_together(
         spark,
         [
-            partial(report.seed, first_report.withColumn("refreshed", F.lit(False))),
+            partial(report.open, book._replace(payments=payments.read()), as_of),
             partial(_quarantine, spark, feed, target),
             partial(payments.changes_from, feed),
         ],
     )
-
-    # The merge forgets which loan a payment came from, so the touched loans are stored first and
-    # stay stored until their report rows are replaced. A run that stops in between resumes there.
-    stale_loans.append(changes.rows.unionByName(changes.replaced).select("loan_id").distinct())
+    report.mark_stale(changes)
     payments.apply(changes)
-
-    touched_book = _book_of(stale_loans.read(), book._replace(payments=payments.read()))
-    fresh_rows = loan_report(touched_book, as_of).withColumn("refreshed", F.lit(True))
-    report.merge(stage(fresh_rows, "report"), "loan_id")
-    stale_loans.overwrite(no_rows(spark, stale_loans.schema))
-    return report.read()
+    return report.refresh(book._replace(payments=payments.read()))

@@ -35,10 +35,10 @@ def _per_table(value: Callable[[LoanTable], Column | int | str]) -> Column:
     return F.coalesce(*cases)
 
 
-def _is_proper(file_type: Column | str) -> Column:
-    """Whether a file has the given type, and that is the one its target table is fed by."""
-    expected = _per_table(lambda table: table.file_type)
-    return F.coalesce((F.col("file_type") == file_type) & (expected == file_type), F.lit(False))
+def _has_proper_type() -> Column:
+    """Whether a file is declared to be of the type that its target table is fed by."""
+    proper_type = _per_table(lambda table: table.file_type)
+    return F.coalesce(F.col("file_type") == proper_type, F.lit(False))
 
 
 def _table_width() -> Column:
@@ -60,14 +60,14 @@ def _records_after_header() -> Column:
 
 def _decode(files: DataFrame, file_types: Collection[str]) -> DataFrame:
     """Each reader is given only the bytes of its own type, so one scan serves all of them."""
-    records = F.coalesce(
-        *[
-            _READERS[file_type](F.when(_is_proper(file_type), F.col("file_bytes")))
-            for file_type in file_types
-        ]
-    )
+
+    def read_as(file_type: str) -> Column:
+        is_of_type = _has_proper_type() & (F.col("file_type") == file_type)
+        return _READERS[file_type](F.when(is_of_type, F.col("file_bytes")))
+
+    records = F.coalesce(*map(read_as, file_types))
     status = (
-        F.when(~_is_proper(F.col("file_type")), UNKNOWN_TYPE)
+        F.when(~_has_proper_type(), UNKNOWN_TYPE)
         .when(_header().isNull(), UNREADABLE)
         .when(F.array_size(_header()) != _table_width(), WRONG_WIDTH)
         .otherwise(LOADED)

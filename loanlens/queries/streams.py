@@ -4,7 +4,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.functions.clock import utc_today
 from loanlens.queries import AS_OF
 from loanlens.scratch import scratch_folder
 from loanlens.sources.landing import Landing
@@ -29,7 +28,7 @@ def stream_payment_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def stream_loan_arrears(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The arrears of the loans in the feed, after its payments, reversals and corrections."""
     landing, target = Landing.table(folder, "payment_feed"), scratch_folder(spark, "balances")
-    return payments.stream_loan_arrears(spark, folder, landing, target, utc_today(as_of))
+    return payments.stream_loan_arrears(spark, folder, landing, target, as_of)
 
 
 def stream_feed_monitor(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,6 +53,10 @@ class Table(_ParquetFolder):
         """Add rows. A rerun adds them again, so this suits tables where repeats do no harm."""
         conform(rows, self.schema).write.mode("append").parquet(self.path)
 
+    def clear(self) -> None:
+        """Leave the table without rows."""
+        self.overwrite(no_rows(self.spark, self.schema))
+
 
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``rows``, and return it as read back."""
@@ -196,7 +200,7 @@ class PartitionedTable(_ParquetFolder):
         self._writer(self._scan(change / "rows"), "dynamic").parquet(self.path)
         left_without_rows = partitions - self._partitions_in(change / "rows")
         for partition in left_without_rows & self._partitions_in(self._folder):
-            store(no_rows(self.spark, self.schema), self._partition_path(partition))
+            Table(self.spark, self._partition_path(partition), self.schema).clear()
         _note_unpublished(change, [])
 
     def _scan(self, folder: Location) -> DataFrame:

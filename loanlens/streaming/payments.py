@@ -1,11 +1,12 @@
 """Streams over the payment feed: current payments, loan balances and hourly traffic."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.functions.clock import utc_date
+from loanlens.filesystem import join_path
+from loanlens.functions.clock import utc_date, utc_today
 from loanlens.functions.money import as_total, at_least_zero, or_zero, sum_or_zero
 from loanlens.operators.frames import union_all
 from loanlens.operators.joins import having_key, replace_by_key
@@ -188,15 +189,17 @@ def _moved_balances(
 
 
 def stream_loan_arrears(
-    spark: SparkSession, tables: str, landing: Landing, target: str, today: date
+    spark: SparkSession, tables: str, landing: Landing, target: str, as_of: datetime | None = None
 ) -> DataFrame:
     """Keep loans' arrears current as the feed adds to and corrects the book in ``tables``.
 
-    The book is summed once into opening balances, so it and ``today`` must stay the same for the
-    life of ``target``. Only loans that a batch has touched enter the table that is kept. Returns
-    those that the feed has named; ``cured`` marks the ones whose arrears it has cleared.
+    What is due changes with the day, so each day has its own folder in ``target``. The day's
+    first run sums the book, which must then stand still, and takes in the whole feed; later runs
+    take only what is new. Returns the balances of the loans that the feed has named, where
+    ``cured`` marks those whose arrears it has cleared.
     """
-    book = Tables(spark, tables)
+    book, today = Tables(spark, tables), utc_today(as_of)
+    target = join_path(target, f"arrears_{today}")
     payments = _FedPayments(spark, target, "balance_payments")
     by_loan = Partitioning.by_hash("loan_bucket", "loan_id")
     opening, balances = (

@@ -158,6 +158,18 @@ def test_refresh_resumes_after_the_payments_were_merged(spark, odd_folder, tmp_p
     assert sorted(tmp_path.glob("loan_report.parquet/*/*.parquet")) == files
 
 
+def test_a_stored_report_keeps_its_instant_and_notices_plain_merges(spark, odd_folder, tmp_path):
+    def refresh(as_of=None):
+        return payments.refresh_loan_report(spark, odd_folder, no_feed, tmp_path, as_of)
+
+    no_feed = landing_of(tmp_path / "nothing", "payment_feed", [])
+    refresh(AS_OF)
+    payments.upsert_payments(spark, odd_folder, Landing.table(odd_folder, "payment_feed"), tmp_path)
+    with pytest.raises(ValueError, match="as of 2022-06-15"):
+        refresh(at("2022-07-01"))
+    assert_matches_definition(refresh(), "refresh_loan_report", odd_folder)
+
+
 def test_an_older_workbook_never_displaces_a_newer_one(spark, tmp_path):
     def delivery(file_id: int, day: str, *rows: list) -> Landing:
         content = workbook([["a", "b", "c", "d"], *rows])

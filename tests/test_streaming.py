@@ -3,6 +3,7 @@
 import json
 import os
 from collections.abc import Callable
+from datetime import timedelta
 from pathlib import Path
 from random import Random
 
@@ -58,7 +59,7 @@ def run_roughly(odd_folder, tmp_path, target, stop_at):
             job()
         job()
         # As after a stop between a batch's last write and the record that it is done.
-        commits = list(target.glob("_checkpoints/*/commits/*2*"))
+        commits = list(target.glob("**/_checkpoints/*/commits/*2*"))
         assert commits
         for commit in commits:
             commit.unlink()
@@ -98,9 +99,11 @@ def test_payment_upsert(spark, odd_folder, landing, target, run_roughly):
 
 
 def test_loan_arrears(spark, odd_folder, landing, target, run_roughly):
-    feed, today = landing("payment_feed"), AS_OF.date()
+    """The target already holds an earlier day's balances, which must not carry over."""
+    feed, whole_feed = landing("payment_feed"), Landing.table(odd_folder, "payment_feed")
+    payments.stream_loan_arrears(spark, odd_folder, whole_feed, target, AS_OF - timedelta(weeks=2))
     balances = run_roughly(
-        lambda: payments.stream_loan_arrears(spark, odd_folder, feed, target, today),
+        lambda: payments.stream_loan_arrears(spark, odd_folder, feed, target, AS_OF),
         ["payment_feed"],
         failure=(PartitionedTable, "merge", 2),
     )
