@@ -25,6 +25,12 @@ RISK_REPORT_SQL_FILE = f"file:{Path(__file__).resolve().with_name('risk_report.s
 
 _FINAL_SEMICOLON = re.compile(r";(?=(?:\s|--[^\n]*+)*+\Z)")
 
+# Reports written for other databases often count days as differences of Julian day numbers.
+_JULIAN_DAY_FUNCTION = """
+CREATE OR REPLACE TEMPORARY FUNCTION julianday(moment TIMESTAMP_NTZ) RETURNS DOUBLE
+RETURN 2440587.5 + timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', moment) / 86400e6
+"""
+
 
 def _deliver(rows: DataFrame, output: str) -> DataFrame:
     """Compute the rows before touching the output, so that a failing query leaves it as it was."""
@@ -53,14 +59,16 @@ def export_report_by_state(
 def query_book(book: LoanBook, query: str, as_of: datetime) -> DataFrame:
     """Evaluate one Spark SQL query over the four loan tables, which it sees under their names.
 
-    It may use the timestamp ``:as_of`` and its UTC date ``:today``. It runs as a subquery, so a
-    statement that would change something is refused, and no view is left in the session.
+    It may use the timestamp ``:as_of``, its UTC date ``:today`` and the function ``julianday``.
+    It runs as a subquery, so a statement that would change something is refused, and no view is
+    left in the session.
     """
     tables = book.by_name()
     named = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
     body = _FINAL_SEMICOLON.sub("", query).replace("{", "{{").replace("}", "}}")
     parameters = {"as_of": utc_instant(as_of), "today": utc_today(as_of)}
     spark = book.loans.sparkSession
+    spark.sql(_JULIAN_DAY_FUNCTION)
     return spark.sql(f"WITH {named} SELECT * FROM ({body}\n)", parameters, **tables)
 
 

@@ -86,8 +86,11 @@ def default_model_quality(scored: DataFrame) -> DataFrame:
     """
     probability, outcome = F.col("default_probability"), F.col("defaulted").cast("int")
     bad, good = F.col("bad"), F.col("good")
-    levels = scored.groupBy(F.lit("all").alias("population"), probability).agg(
-        F.sum(outcome).alias("bad"), F.sum(1 - outcome).alias("good")
+    levels = stage(
+        scored.groupBy(F.lit("all").alias("population"), probability).agg(
+            F.sum(outcome).alias("bad"), F.sum(1 - outcome).alias("good")
+        ),
+        "levels",
     )
     ranked = scan_in_order(levels, ["population"], [probability], good_so_far=running_sum(good))
     loans = F.sum(bad + good)

@@ -1,9 +1,10 @@
 """Regressions that are fitted with MLlib and applied as plain column expressions.
 
-Both solvers reduce each pass over the examples to a small matrix, and need few passes. Since a
+The solver reduces each pass over the examples to a small matrix, and needs few passes. Since a
 fitted model is an expression, scoring stays in generated code.
 """
 
+import math
 from collections.abc import Sequence
 from typing import Literal
 
@@ -36,18 +37,16 @@ def fit_prediction(
     labelled = examples.where(F.isnotnull(label)).select(
         [F.col(name).cast("double") for name in (label, *features)]
     )
-    lowest, highest, (label_mean, *means) = labelled.agg(
-        F.min(label), F.max(label), F.array([F.avg(name) for name in labelled.columns])
-    ).first()
-    inputs = [
-        F.coalesce(F.col(name) - mean, F.lit(0.0))
-        for name, mean in zip(features, means)
-        if mean is not None
-    ]
-    if label_mean is None:
-        return F.lit(without_examples)
-    if not inputs or lowest == highest:
-        return F.lit(label_mean)
+    names = labelled.columns
+    summary = labelled.agg(F.array(*map(F.avg, names)), F.array(*map(F.max, names))).first()
+    means, highest = (dict(zip(names, values)) for values in summary)
+
+    def varies(name: str) -> bool:
+        return means[name] is not None and not math.isclose(means[name], highest[name])
+
+    inputs = [F.zeroifnull(F.col(name) - means[name]) for name in features if varies(name)]
+    if not inputs or not varies(label):
+        return F.lit(without_examples if means[label] is None else means[label])
 
     model = GeneralizedLinearRegression(
         labelCol=label, family=family, regParam=_RIDGE, maxIter=_MOST_PASSES, tol=_TOLERANCE

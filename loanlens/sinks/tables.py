@@ -139,10 +139,11 @@ class PartitionedTable(_ParquetFolder):
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows stored now, in all partitions or in those named. Read again after a write."""
-        if partitions is None:
-            return self._scan(self._folder).select(self.schema.names)
-        stored = sorted(self._partitions_in(self._folder).intersection(partitions))
-        return self.spark.read.schema(self.schema).parquet(*map(self._partition_path, stored))
+        stored = self._partitions_in(self._folder)
+        wanted = sorted(stored if partitions is None else stored.intersection(partitions))
+        if not wanted:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*map(self._partition_path, wanted))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions in which ``rows`` belong."""
@@ -197,16 +198,14 @@ class PartitionedTable(_ParquetFolder):
         partitions = _unpublished(change)
         if not partitions:
             return
-        self._writer(self._scan(change / "rows"), "dynamic").parquet(self.path)
-        left_without_rows = partitions - self._partitions_in(change / "rows")
+        written = change / "rows"
+        reader = self.spark.read.schema(extended(self.schema, **{self._partition: TEXT}))
+        self._writer(reader.parquet(written.path), "dynamic").parquet(self.path)
+        left_without_rows = partitions - self._partitions_in(written)
         for partition in left_without_rows & self._partitions_in(self._folder):
             Table(self.spark, self._partition_path(partition), self.schema).clear()
         _note_unpublished(change, [])
 
-    def _scan(self, folder: Location) -> DataFrame:
-        schema = extended(self.schema, **{self._partition: TEXT})
-        return self.spark.read.schema(schema).parquet(folder.path)
-
     def _partition_path(self, partition: str) -> str:
         return join_path(self.path, f"{self._partition}={partition}")
 

@@ -124,6 +124,21 @@ def test_sql_file_is_exported_in_its_own_order(spark, sample_folder, tmp_path):
     assert spark.catalog.listTables() == []
 
 
+def test_sql_file_may_nest_subqueries_and_count_in_julian_days(spark, odd_folder):
+    query = """
+        /* A block comment; with a semicolon. */
+        WITH oldest AS (
+            WITH past AS (SELECT date(date_paid) AS day FROM loan_payments)
+            SELECT min(day) AS day FROM past WHERE day < DATE('now')
+        )
+        SELECT julianday(day), julianday('2021-01-06 12:00') - julianday(day),
+               julianday('now') > julianday(:today)
+        FROM oldest WHERE day == '2021-01-01'
+    """
+    (row,) = reports.query_book(Tables(spark, odd_folder).book, query, AS_OF).collect()
+    assert tuple(row) == (2459215.5, 5.5, True)
+
+
 def test_sql_file_cannot_change_the_book(spark, odd_folder):
     statement = "INSERT OVERWRITE loans SELECT * FROM loans LIMIT 0"
     with pytest.raises(ParseException):
