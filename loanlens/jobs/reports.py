@@ -68,7 +68,8 @@ def query_book(book: LoanBook, query: str, as_of: datetime) -> DataFrame:
     body = _FINAL_SEMICOLON.sub("", query).replace("{", "{{").replace("}", "}}")
     parameters = {"as_of": utc_instant(as_of), "today": utc_today(as_of)}
     spark = book.loans.sparkSession
-    spark.sql(_JULIAN_DAY_FUNCTION)
+    if "julianday" in query.lower():
+        spark.sql(_JULIAN_DAY_FUNCTION)
     return spark.sql(f"WITH {named} SELECT * FROM ({body}\n)", parameters, **tables)
 
 

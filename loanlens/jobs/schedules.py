@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.operators.joins import lookup, replace_by_key
-from loanlens.plans.intake import load_rows, with_stored_types
+from loanlens.operators.joins import replace_by_key
+from loanlens.plans.rescheduling import newest_schedules
 from loanlens.schemas import COUNT, INSTANT, PAYMENT_SCHEDULES, extended
 from loanlens.scratch import scratch_scope, stage
 from loanlens.sinks.tables import PartitionedTable, Partitioning
@@ -13,19 +13,6 @@ from loanlens.sources.tables import Tables, table_path
 
 MERGED_SCHEDULES = extended(PAYMENT_SCHEDULES, file_id=COUNT, landed_at=INSTANT)
 
-_TABLE = "payment_schedules"
-
-
-def _newest_schedules(delivered: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each loan's rows from its newest file, unless the stored ones come from a newer file."""
-    delivery = F.struct("landed_at", "file_id")
-    newest = (
-        delivered.unionByName(stored.where(F.isnotnull("file_id")))
-        .groupBy("loan_id")
-        .agg(F.max(delivery).alias("newest"))
-    )
-    return lookup(delivered, newest, "loan_id").where(delivery >= F.col("newest")).drop("newest")
-
 
 @scratch_scope()
 def replace_loan_schedules(
@@ -36,19 +23,15 @@ def replace_loan_schedules(
     The schedules in ``target`` start as those in ``tables``, which are not changed. Applying a
     file again, or an older one later, changes nothing. Returns the table as read back.
     """
-    table = PartitionedTable(
-        spark,
-        table_path(target, _TABLE),
-        MERGED_SCHEDULES,
-        Partitioning.by_hash("loan_bucket", "loan_id"),
-    ).open()
-    landed = with_stored_types(load_rows(landed_files(spark, landing), _TABLE), _TABLE)
-    delivered = stage(landed.where(F.isnotnull("loan_id")), "delivered")
+    path = table_path(target, "payment_schedules")
+    by_loan = Partitioning.by_hash("loan_bucket", "loan_id")
+    table = PartitionedTable(spark, path, MERGED_SCHEDULES, by_loan).open()
+    files = landed_files(spark, landing)
     if table.is_new():
-        original = Tables(spark, tables).schedules.withColumns(
-            {"file_id": F.lit(None).cast(COUNT), "landed_at": F.lit(None).cast(INSTANT)}
-        )
-        table.seed(replace_by_key(original, _newest_schedules(delivered, original), "loan_id"))
+        undelivered = {"file_id": F.lit(None), "landed_at": F.lit(None)}
+        original = Tables(spark, tables).schedules.withColumns(undelivered)
+        table.seed(replace_by_key(original, newest_schedules(files), "loan_id"))
     else:
-        table.merge(stage(_newest_schedules(delivered, table.read()), "schedules"), "loan_id")
+        applied = table.read().where(F.isnotnull("file_id"))
+        table.merge(stage(newest_schedules(files, applied), "schedules"), "loan_id")
     return table.read()

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.jobs import histories, ingest, payments, schedules
-from loanlens.plans import feed, intake
+from loanlens.plans import feed, intake, rescheduling
 from loanlens.queries import AS_OF
 from loanlens.scratch import scratch_folder
 from loanlens.sources.landing import Landing
@@ -91,6 +91,12 @@ def replace_loan_schedules(spark: SparkSession, folder: str) -> DataFrame:
     return schedules.replace_loan_schedules(spark, folder, landing, target).drop("landed_at")
 
 
+def schedule_restructurings(spark: SparkSession, folder: str) -> DataFrame:
+    """How each delivered schedule differs from the stored one, and whether it eases the terms."""
+    tables = Tables(spark, folder)
+    return rescheduling.schedule_restructurings(tables.schedules, tables.source_files)
+
+
 def borrower_history(spark: SparkSession, folder: str) -> DataFrame:
     """Dated versions of each borrower's address and score, from the stored and landed sheets."""
     landing, target = Landing.table(folder, "source_files"), scratch_folder(spark, "history")

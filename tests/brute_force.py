@@ -40,7 +40,7 @@ def us_date(text: str) -> date | None:
     return _real_day(re.fullmatch(r" *(?P<m>[0-9]{1,2})/(?P<d>[0-9]{1,2})/(?P<y>[0-9]{4}) *", text))
 
 
-def _cents(cell: str | Decimal | None) -> Decimal | None:
+def cents(cell: str | Decimal | None) -> Decimal | None:
     number = cell if isinstance(cell, Decimal) else plain_number(cell)
     return None if number is None else number.quantize(Decimal("0.01"), ROUND_HALF_UP)
 
@@ -130,13 +130,13 @@ class LandedFile:
         ids = (first or None, second or None)
         if self.table == "loans":
             term, rate, amount, down_payment, frequency, maturity = rest
-            numbers = (_double(term), _double(rate), _cents(amount), _cents(down_payment))
+            numbers = (_double(term), _double(rate), cents(amount), cents(down_payment))
             return (*ids, iso_date(day), *numbers, _double(frequency), iso_date(maturity))
         if self.table == "loan_payments":
-            return (*ids, us_date(day), _cents(rest[0]))
+            return (*ids, us_date(day), cents(rest[0]))
         if isinstance(day, Decimal):
-            return (*ids, date(1899, 12, 30) + timedelta(days=int(day)), _cents(rest[0]))
-        return (*ids, iso_date(day, "( [0-9:]+)?"), _cents(rest[0]))
+            return (*ids, date(1899, 12, 30) + timedelta(days=int(day)), cents(rest[0]))
+        return (*ids, iso_date(day, "( [0-9:]+)?"), cents(rest[0]))
 
 
 def landed_files(folder: str) -> list[LandedFile]:

@@ -2,6 +2,7 @@
 
 import re
 from collections import defaultdict
+from datetime import date
 from decimal import Decimal
 from itertools import groupby
 
@@ -127,18 +128,40 @@ def test_inferred_schemas(spark, folder, files):
     assert_same_rows(loading.infer_csv_schemas(spark, folder), expected)
 
 
-def test_replaced_schedules(spark, folder, files):
-    schedules = defaultdict(list)
-    for row in stored_rows(folder, "payment_schedules"):
-        schedules[row[0]].append((*row, None))
+@pytest.fixture(scope="module")
+def delivered(files) -> dict[str, list[tuple]]:
+    """Each loan's rows in its newest workbook, with that file's id."""
+    schedules = {}
     for file in sorted(files, key=lambda file: (file.landed_at, file.file_id)):
         rows = brute_force.table_rows([file], "payment_schedules")
         for loan_id in {row[0] for row in rows} - {None}:
             schedules[loan_id] = [(*row, file.file_id) for row in rows if row[0] == loan_id]
-    expected = [row for rows in schedules.values() for row in rows]
+    return schedules
+
+
+def test_replaced_schedules(spark, folder, delivered):
+    stored = stored_rows(folder, "payment_schedules")
+    expected = [(*row, None) for row in stored if row[0] not in delivered]
+    expected += [row for rows in delivered.values() for row in rows]
     assert_same_rows(loading.replace_loan_schedules(spark, folder), expected)
 
 
+def test_restructurings(spark, folder, delivered):
+    def outline(rows: list[tuple]) -> tuple:
+        last_due = max((row[2] for row in rows if row[2]), default=None)
+        return len(rows), sum(brute_force.cents(row[3]) or 0 for row in rows), last_due
+
+    stored = defaultdict(list)
+    for row in stored_rows(folder, "payment_schedules"):
+        stored[row[0]].append(row)
+    expected = []
+    for loan_id in stored.keys() & delivered.keys():
+        before, after = outline(stored[loan_id]), outline(delivered[loan_id])
+        is_eased = after[1] < before[1] or (after[2] or date.min) > (before[2] or date.max)
+        expected.append((loan_id, *before, *after, is_eased))
+    assert assert_same_rows(loading.schedule_restructurings(spark, folder), expected) > 0
+
+
 @pytest.mark.parametrize("hot_key_rows", ["100000", "2"])
 def test_borrower_history(spark, settings, folder, files, hot_key_rows):
     sightings = [(None, row) for row in stored_rows(folder, "borrowers")]
