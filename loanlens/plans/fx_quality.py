@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.clock import SECONDS_PER_HOUR, utc_date, utc_instant
 from loanlens.functions.columns import is_positive_finite
+from loanlens.operators.frames import spread
 from loanlens.plans.fx_quotes import CURRENCIES, fx_snapshot, rate_columns, with_quote_list
 
 # The UTC hours at which a poll is scheduled.
@@ -52,7 +53,7 @@ def fx_response_audit(responses: DataFrame, currencies: Sequence[str] = CURRENCI
     }
     # Copies have equal findings, so the findings are shuffled rather than the payloads.
     return (
-        with_quote_list(responses)
+        with_quote_list(spread(responses))
         .withColumn("quotes", F.coalesce(quotes, F.array()))
         .withColumns(findings)
         .groupBy("response_id", "fetched_at", *findings)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.clock import utc_date
 from loanlens.functions.columns import computed_once, is_positive_finite
+from loanlens.operators.frames import spread
 from loanlens.schemas import RATES
 from loanlens.scratch import stage
 
@@ -85,8 +86,11 @@ def best_quotes(quotes: DataFrame) -> DataFrame:
 
 def usable_quotes(responses: DataFrame, currencies: Sequence[str] = CURRENCIES) -> DataFrame:
     """One finite, positive ``rate`` in units per dollar for each currency and instant."""
-    quotes = fx_snapshot(responses, currencies).withColumnRenamed("usd_to_currency_rate", "rate")
-    return best_quotes(quotes.where(is_positive_finite("rate")))
+    return best_quotes(
+        fx_snapshot(spread(responses), currencies)
+        .withColumnRenamed("usd_to_currency_rate", "rate")
+        .where(is_positive_finite("rate"))
+    )
 
 
 def _at_end_of_day(rows: DataFrame, instant: str, tick: Column) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.functions.clock import utc_today
 from loanlens.jobs import rates
+from loanlens.operators.frames import spread
 from loanlens.plans import fx_quality, fx_quotes, fx_series, valuation
 from loanlens.queries import AS_OF
 from loanlens.scratch import scratch_folder
@@ -15,7 +16,8 @@ from loanlens.sources.tables import Tables
 
 def fx_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The provider's quotes for the seven wanted currencies, both ways against the dollar."""
-    return fx_quotes.fx_snapshot(landed_responses(spark, Landing.table(folder, "fx_responses")))
+    responses = landed_responses(spark, Landing.table(folder, "fx_responses"))
+    return fx_quotes.fx_snapshot(spread(responses))
 
 
 def fx_replace_day(spark: SparkSession, folder: str) -> DataFrame:
