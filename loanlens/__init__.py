@@ -2,6 +2,7 @@
 
 The layers, from the bottom up:
 
+- ``schemas``, ``session``, ``filesystem`` and ``scratch``: what all other layers stand on.
 - ``functions``: column expressions for money, dates and landed text.
 - ``operators``: general DataFrame operators that stay parallel when one key is very large.
 - ``sources`` and ``sinks``: readers of landed files and tables, writers of tables and exports.

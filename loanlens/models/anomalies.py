@@ -22,6 +22,9 @@ MEASURES = ("size", "timing")
 
 # A payment is put up for review from this score on.
 REVIEW_SCORE = 4.0
+# Reversals and equal postings on one day are often honest, so they need a second signal.
+_REVERSAL_SCORE = 3.0
+_REPEATED_POSTING_SCORE = 2.5
 
 # A loan's own baseline is blended with this many typical payments of its peers.
 _PEER_WEIGHT = 3
@@ -154,8 +157,8 @@ def _signals(today: date) -> dict[str, Column]:
         "before_release": F.when(day < F.col("date_of_release"), REVIEW_SCORE),
         "unknown_loan": F.when(~F.col("is_listed").eqNullSafe(True), REVIEW_SCORE),
         "incomplete": F.when(day.isNull() | amount.isNull() | (amount == 0), REVIEW_SCORE),
-        "reversal": F.when(amount < 0, 3.0),
-        "repeated_posting": F.when(F.col("is_repeated"), 2.5),
+        "reversal": F.when(amount < 0, _REVERSAL_SCORE),
+        "repeated_posting": F.when(F.col("is_repeated"), _REPEATED_POSTING_SCORE),
     }
 
 

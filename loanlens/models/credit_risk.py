@@ -189,7 +189,8 @@ def expected_credit_loss(book: LoanBook, today: date) -> DataFrame:
         }
     )
     at_stake = defaults_within(months + MONTHS_TO_DEFAULT)
-    discount = F.pow(1 + F.col("interest_rate") / 1200, -months)
+    monthly_rate = F.col("interest_rate") / 100 / 12
+    discount = F.pow(1 + monthly_rate, -months)
     loss = F.sum(F.col("amount") * at_stake * F.col("loss_given_default") * discount)
     return (
         overdue.unionByName(coming.select(overdue.columns))
