@@ -48,7 +48,9 @@ def _parcels(shards: np.ndarray, buckets: np.ndarray, keys: np.ndarray) -> pa.Re
     return pa.record_batch([shards[offsets[:-1]], *lists], ["shard", "buckets", "keys"])
 
 
-def _address(bands: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _address(
+    bands: int, shards: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Send one member of each bucket to the bucket's home shard.
 
     Members that already meet here travel together to a shard that differs from batch to batch, so

@@ -123,7 +123,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     """One row per doc_id that is not null, with the ``options`` and the rules of ``find_leaks``.
 
     Returns doc_id, ``contaminated``, ``n_items``, and the item_id, coverage and tiles of the item
-    that is covered most (ties go to the smaller item_id). These three are null for a clean document.
+    that is covered most (ties go to the smaller item_id), which are null for a clean document.
     """
     worst = F.min(F.struct(-F.col("coverage"), "item_id", "coverage", "tiles"))
     leaks = (

@@ -77,7 +77,6 @@ def with_probabilities(counts: DataFrame, classes: Sequence[str], order: int) ->
         F.struct(*[F.col(f"p_{name}").alias(name) for name in classes]).alias("backoff"),
     )
     joined = counts.withColumn("shortened", shortened).join(backoff, "shortened")
-    return joined.select(
-        *counts.columns,
-        *[_interpolated(F.col(name), F.col("backoff")[name]).alias(f"p_{name}") for name in classes],
-    )
+    return joined.withColumns(
+        {f"p_{name}": _interpolated(F.col(name), F.col("backoff")[name]) for name in classes}
+    ).drop("shortened", "backoff")

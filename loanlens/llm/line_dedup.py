@@ -51,7 +51,9 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.withColumn("text", F.btrim("text", F.lit(" \t\r"))).where(F.col("text") != "")
 
 
-def _repeated_lines(docs: DataFrame, similarity: Similarity, bands: int, band_size: int) -> DataFrame:
+def _repeated_lines(
+    docs: DataFrame, similarity: Similarity, bands: int, band_size: int
+) -> DataFrame:
     """The (doc_id, line_no) of every line that is not the first of its component."""
     lines = _lines(docs)
     places = settle(lines.select("doc_id", "line_no", text_node("text")), "lines")

@@ -84,8 +84,9 @@ def _confirm(similarity: Similarity, pairs: Iterator[pa.RecordBatch]) -> Iterato
 
 def _pivot_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     pivots = members.groupBy("bucket").agg(F.min("key").alias("pivot"))
-    pairs = lookup(members, pivots, "bucket").where("key != pivot").select("key", "pivot").distinct()
-    with_pivot = lookup(pairs, texts.toDF("pivot", "pivot_node", "pivot_text"), "pivot", "inner")
+    pairs = lookup(members, pivots, "bucket").where("key != pivot").select("key", "pivot")
+    pivot_texts = texts.toDF("pivot", "pivot_node", "pivot_text")
+    with_pivot = lookup(pairs.distinct(), pivot_texts, "pivot", "inner")
     return (
         lookup(with_pivot, texts, "key", "inner")
         .select("node", "text", "pivot_node", "pivot_text")
@@ -169,7 +170,7 @@ def _link_blocks(similarity: Similarity, rows: pa.Table) -> pa.Table:
 
 
 def _pool_links(pools: DataFrame, similarity: Similarity) -> DataFrame:
-    """Outer blocks meet every block. Inner blocks, numbered after them, need not meet each other."""
+    """Outer blocks meet every block. Inner blocks, numbered after them, meet only those."""
     outer, inner, lot = F.col("outer_blocks"), F.col("inner_blocks"), F.xxhash64("node")
     is_inside = F.col("component") == F.col("pool")
     block = F.when(is_inside, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))

@@ -99,7 +99,8 @@ def _with_offsets(rows: DataFrame, order: list[str], amount: Column) -> DataFram
 
 def _van_der_corput(index: Column, bits: int) -> Column:
     """The radical inverse of ``index`` in base 2, times 2^bits."""
-    mirrored = (F.getbit(index, F.lit(bit)).cast("long") * (1 << bits - 1 - bit) for bit in range(bits))
+    digits = [F.getbit(index, F.lit(bit)).cast("long") for bit in range(bits)]
+    mirrored = (F.shiftleft(digit, place) for place, digit in enumerate(reversed(digits)))
     return sum(mirrored, F.lit(0).cast("long"))
 
 

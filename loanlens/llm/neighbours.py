@@ -10,7 +10,6 @@ shared by many tasks, and a task passes on only its best few vectors for each qu
 
 import logging
 import math
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from loanlens.llm.arrays import matrix_rows, ranges, run_offsets
 from loanlens.llm.corpus import one_row_per_id, settle
@@ -105,13 +105,13 @@ def _search(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
         )
         return partition_by(placed.select(*tile, "vec_id", "embedding"), *tile).groupBy(*tile)
 
-    best = partial(_best_in_block, k)
+    scores = from_arrow_schema(_SCORES)
     # A vector that several tables offer ties with itself, and so takes one dense rank.
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return (
         in_tiles(queries, "query_block", "vector_block")
         .cogroup(in_tiles(vectors, "vector_block", "query_block"))
-        .applyInArrow(lambda left, right: best(left, right), "query_id long, vec_id long, score double")
+        .applyInArrow(lambda left, right: _best_in_block(k, left, right), scores)
         .select("query_id", rank.alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
         .distinct()

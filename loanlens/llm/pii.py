@@ -31,7 +31,7 @@ _IPV6 = re.compile(r"[0-9A-Fa-f:]{3,39}(?![0-9A-Za-z:])")
 _URL_REST = re.compile(r"[^\s<>\"']++")
 # A login before the host, a profile path, or a query parameter that names a person.
 _PERSONAL_URL = re.compile(
-    r"^[^/@]+@|/(?:~|@|(?:users?|profiles?|people)/)\w|[?&](?:e?mail|user(?:name)?|phone)=[^&]", re.I
+    r"^[^/@]+@|/(?:~|@|(?:users?|profiles?|people)/)\w|[?&](?:e?mail|user(?:name)?|phone)=[^&]"
 )
 _IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}")
 _SSN = re.compile(r"(?!000|666|9)[0-9]{3}([ -]?)(?!00)[0-9]{2}\1(?!0000)[0-9]{4}(?![0-9])")

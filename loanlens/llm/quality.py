@@ -35,7 +35,11 @@ def _features(text: Reading) -> tuple[Ragged, np.ndarray]:
     shape with the shape before.
     """
     shapes = text.shapes
-    hashes = (text.words.values, mix(shapes.values + text.is_repeat), mix(shapes.lagged()) ^ shapes.values)
+    hashes = (
+        text.words.values,
+        mix(shapes.values + text.is_repeat),
+        mix(shapes.lagged()) ^ shapes.values,
+    )
     rows = text.words.owners() << _FEATURE_BITS
     cells = [rows | (values >> np.uint64(64 - _FEATURE_BITS)).view(np.int64) for values in hashes]
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
@@ -74,7 +78,8 @@ def _fit_shard(labeller: LabelModel, most: int, shard: pa.Table) -> pa.Table:
     for portion in portions(texts):
         text = Reading.of(texts[portion])
         features, values = _features(text)
-        parts.append((features.values, features.sizes, values, labeller.posterior(cast_votes(text))))
+        labels = labeller.posterior(cast_votes(text))
+        parts.append((features.values, features.sizes, values, labels))
     features, sizes, values, labels = map(np.concatenate, zip(*parts))
     weights = _fit_logistic(Ragged(features, offsets_of(sizes)), values, labels)
     return pa.table({"feature": np.arange(_WEIGHTS), "weight": weights})
@@ -117,7 +122,9 @@ class QualityModel:
 
 def _vote_patterns(texts: DataFrame) -> pa.Table:
     """The documents and bytes of each pattern of votes: at most 3 to the power of the labellers."""
-    votes = map_texts(lambda part: matrix_rows(cast_votes(Reading.of(part))), "array<tinyint>", "text")
+    votes = map_texts(
+        lambda part: matrix_rows(cast_votes(Reading.of(part))), "array<tinyint>", "text"
+    )
     return (
         texts.select(votes.alias("votes"), F.octet_length("text").alias("bytes"))
         .groupBy("votes")

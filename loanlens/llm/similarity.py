@@ -36,7 +36,7 @@ class Similarity(ABC):
         """The same shingles hashed to 64 bits, with repeats, for many texts at once."""
 
     def is_enough(self, shared, size, other_size):
-        """Whether sets of these sizes with ``shared`` common members are alike. Takes arrays too."""
+        """Whether sets of these sizes with ``shared`` common members are alike."""
         return 100 * shared >= self.percent * (size + other_size - shared)
 
     def are_alike(self, shingles: set, others: set) -> bool:

@@ -149,7 +149,7 @@ class LikelihoodRatio:
         siblings = Ragged(contexts, run_offsets(contexts))
         self._contexts = KeyIndex(contexts[siblings.starts])
         self._of_ngram = np.log(toxic / ordinary)
-        left = [np.maximum(1 - siblings.sum(kept), np.finfo(float).eps) for kept in (toxic, ordinary)]
+        left = [np.maximum(1 - siblings.sum(kept), 1e-15) for kept in (toxic, ordinary)]
         self._of_context = np.log(left[0] / left[1])
 
     def _per_character(self, texts: pa.Array) -> pa.Array:

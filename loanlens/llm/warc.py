@@ -112,7 +112,8 @@ class _Recorder:
     def record(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for portion in portions(batch["html"]):
-                records = [one for page in batch[portion].to_pylist() for one in self._records(page)]
+                pages = batch[portion].to_pylist()
+                records = [record for page in pages for record in self._records(page)]
                 yield pa.record_batch({"record": pa.array(records, pa.binary())})
 
 
