@@ -103,7 +103,9 @@ def _search(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
             .withColumn(own, F.pmod(F.xxhash64("vec_id"), f"{own}s"))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
         )
-        return partition_by(placed.select(*tile, "vec_id", "embedding"), *tile).groupBy(*tile)
+        # Both sides may stem from one table, and fresh aliases let Spark tell them apart.
+        columns = [F.col(name).alias(name) for name in (*tile, "vec_id", "embedding")]
+        return partition_by(placed.select(columns), *tile).groupBy(*tile)
 
     scores = from_arrow_schema(_SCORES)
     # A vector that several tables offer ties with itself, and so takes one dense rank.
