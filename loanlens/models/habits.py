@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.columns import clamp
 from loanlens.models.features import term_features
-from loanlens.models.regression import fit_prediction
+from loanlens.models.regression import SAFETY_LIMIT, fit_prediction, require_convergence
 from loanlens.plans.master import HIGHEST_CREDIT_SCORE, LOWEST_CREDIT_SCORE, loan_master
 from loanlens.plans.settlement import instalment_settlement
 from loanlens.scratch import stage
@@ -23,7 +23,6 @@ HABITS = ("late_share", "early_share", "unsettled_share", "delay_index")
 # Beyond this many days, one delay is as bad as another.
 LONGEST_DELAY = 90
 
-_GRID_STEPS = 40
 _RESTARTS = 4
 
 
@@ -44,20 +43,25 @@ def repayment_habits(settlement: DataFrame) -> DataFrame:
 def _centres(habits: DataFrame, segments: int) -> list[Sequence[float]]:
     """The best k-means centres of several starts, from the least delay to the most.
 
-    Loans are first pooled in the cells of a fine grid, each weighted by its loans. The many
-    passes of k-means then cost the same for a book of any size.
+    Loans with equal habits are one point, weighted by their number. Where there are no more points
+    than segments, each is a centre of its own.
     """
-    cells = stage(
-        habits.groupBy([F.round(F.col(name) * _GRID_STEPS) for name in HABITS])
-        .agg(F.array([F.avg(name) for name in HABITS]).alias("mean"), F.count("*").alias("n"))
-        .select("mean", "n"),
-        "cells",
-    ).withColumn("features", array_to_vector("mean"))
-    starts = [KMeans(k=segments, weightCol="n", maxIter=50, seed=seed) for seed in range(_RESTARTS)]
-    models = run_together(habits.sparkSession, [partial(start.fit, cells) for start in starts])
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    delay = HABITS.index("delay_index")
-    return sorted((centre.tolist() for centre in best.clusterCenters()), key=lambda c: c[delay])
+    points = stage(habits.groupBy(F.array(*HABITS).alias("point")).count(), "points")
+    centres = [row.point for row in points.take(segments + 1)]
+    if len(centres) > segments:
+        examples = points.withColumn("features", array_to_vector("point"))
+        fits = [partial(_fit_centres, examples, segments, seed) for seed in range(_RESTARTS)]
+        _, centres = min(run_together(habits.sparkSession, fits))
+    return sorted(centres, key=lambda centre: (centre[HABITS.index("delay_index")], centre))
+
+
+def _fit_centres(examples: DataFrame, segments: int, seed: int) -> tuple[float, list[list[float]]]:
+    """The cost and the centres at which k-means comes to rest from one start."""
+    model = KMeans(
+        k=segments, weightCol="count", initSteps=5, maxIter=SAFETY_LIMIT, seed=seed
+    ).fit(examples)
+    require_convergence("The segments", model.summary.numIter)
+    return model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
 
 
 def repayment_segments(settlement: DataFrame, segments: int = 5) -> DataFrame:

@@ -15,9 +15,20 @@ from pyspark.sql import functions as F
 
 # A slight ridge penalty keeps the fit stable where features overlap or separate the outcomes.
 _RIDGE = 2e-4
-_MOST_PASSES = 12
-# The solver converges quadratically, so a step this small leaves a far smaller error.
-_TOLERANCE = 0.1
+# A fit has converged when no coefficient moves further than this in a pass.
+_TOLERANCE = 1e-3
+
+# Fits run until they converge. One that reaches this many passes is an error.
+SAFETY_LIMIT = 500
+
+
+class ConvergenceError(RuntimeError):
+    """A fit reached the safety limit."""
+
+
+def require_convergence(subject: str, passes: int) -> None:
+    if passes >= SAFETY_LIMIT:
+        raise ConvergenceError(f"{subject} did not converge in {passes} passes.")
 
 
 def fit_prediction(
@@ -49,8 +60,9 @@ def fit_prediction(
         return F.lit(without_examples if means[label] is None else means[label])
 
     model = GeneralizedLinearRegression(
-        labelCol=label, family=family, regParam=_RIDGE, maxIter=_MOST_PASSES, tol=_TOLERANCE
+        labelCol=label, family=family, regParam=_RIDGE, maxIter=SAFETY_LIMIT, tol=_TOLERANCE
     ).fit(labelled.select(label, array_to_vector(F.array(inputs)).alias("features")))
+    require_convergence(f"The model of {label}", model.summary.numIterations)
     terms = [float(weight) * value for weight, value in zip(model.coefficients, inputs)]
     linear = sum(terms, F.lit(model.intercept))
     return 1 / (1 + F.exp(-linear)) if family == "binomial" else linear

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from loanlens.jobs.backtests import backtest_default_model
+from loanlens.models import regression
 from loanlens.models.habits import HABITS
 from loanlens.queries import forecasts
 from loanlens.schemas import LOAN_TABLES
@@ -178,3 +179,25 @@ def test_planted_posting_errors_are_put_up_for_review(spark, sample_folder, tmp_
     assert slipped_point.needs_review.mean() >= 0.85
     assert scored[scored.payment_id == "year"].needs_review.mean() >= 0.95
     assert scored[~is_planted].needs_review.mean() <= 0.05
+
+
+@pytest.mark.parametrize("loans, delays, segments", [(1200, 9, 5), (3, 1, 1), (6, 3, 3)])
+def test_a_well_behaved_book_has_segments_too(spark, tmp_path, loans, delays, segments):
+    """Each loan pays its first of twelve instalments a few days late, and the others on time."""
+    dues = [(n, month) for n in range(loans) for month in range(1, 13)]
+    tables = {
+        "payment_schedules": [(f"L{n}", "S", date(2021, month, 1), 9) for n, month in dues],
+        "loan_payments": [
+            (f"L{n}", "P", date(2021, month, 1 + (month == 1) * (n % delays)), 9)
+            for n, month in dues
+        ],
+    }
+    found = by_id(forecasts.repayment_segments(spark, write_tables(tmp_path, tables)))
+    assert len(found) == loans and set(found.segment) == set(range(segments))
+
+
+@pytest.mark.parametrize("query", [forecasts.repayment_segments, forecasts.default_risk_model])
+def test_a_fit_that_reaches_the_safety_limit_is_an_error(spark, odd_folder, monkeypatch, query):
+    monkeypatch.setattr(regression, "SAFETY_LIMIT", 1)
+    with pytest.raises(regression.ConvergenceError):
+        query(spark, odd_folder)
