@@ -8,8 +8,10 @@ import io
 import posixpath
 import string
 import zipfile
+from collections.abc import Iterator
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
+from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -29,12 +31,35 @@ _WORKSHEET_COLUMNS = 16_384
 Record = tuple[list[str | None], list[bool]]
 
 
-def _linked_parts(parts: dict[str, Element], owner: str, kind: str) -> dict[str, str]:
+def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element]:
+    """The elements of a part that have a tag, one at a time. No other element stays in memory."""
+    with archive.open(part) as stream:
+        open_elements, wanted_depth = [], 0
+        for event, element in ElementTree.iterparse(stream, ("start", "end")):
+            if event == "start":
+                open_elements.append(element)
+                wanted_depth += element.tag == tag
+                continue
+            open_elements.pop()
+            if element.tag == tag:
+                wanted_depth -= 1
+                yield element
+            if open_elements and not wanted_depth:
+                open_elements[-1].clear()
+
+
+def _require_whole_xml(archive: zipfile.ZipFile, part: str) -> None:
+    with archive.open(part) as stream:
+        expat.ParserCreate(namespace_separator="}").ParseFile(stream)
+
+
+def _linked_parts(archive: zipfile.ZipFile, owner: str, kind: str) -> dict[str, str]:
     """The archive paths of the parts of one kind that ``owner`` links to, by link id."""
     folder, name = posixpath.split(owner)
+    links = ElementTree.fromstring(archive.read(posixpath.join(folder, "_rels", f"{name}.rels")))
     return {
         link.get("Id"): posixpath.normpath(posixpath.join(folder, link.get("Target"))).lstrip("/")
-        for link in parts[posixpath.join(folder, "_rels", f"{name}.rels")]
+        for link in links
         if link.get("Type").endswith(f"/{kind}")
     }
 
@@ -84,29 +109,30 @@ def _record(row: Element, namespace: str, shared_strings: list[str]) -> Record:
 
 
 def _first_worksheet(content: bytes) -> list[Record]:
+    """Parts are inflated as they are parsed, and unused ones are only checked for being whole."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        parts = {
-            name: ElementTree.fromstring(archive.read(name))
-            for name in archive.namelist()
-            if name.endswith((".xml", ".rels"))
-        }
-    (workbook,) = _linked_parts(parts, "", "officeDocument").values()
-    namespace = parts[workbook].tag.removesuffix("workbook")
-    worksheets = _linked_parts(parts, workbook, "worksheet")
-    in_workbook_order = [
-        worksheets[link_id]
-        for sheet in parts[workbook].iter(f"{namespace}sheet")
-        for attribute, link_id in sheet.items()
-        if attribute.endswith("}id") and link_id in worksheets
-    ]
-    shared_strings = [
-        _text(item, namespace)
-        for path in _linked_parts(parts, workbook, "sharedStrings").values()
-        for item in parts.get(path, ())
-    ]
-    rows = parts[in_workbook_order[0]].iter(f"{namespace}row")
-    records = (_record(row, namespace, shared_strings) for row in rows)
-    return [(cells, is_numeric) for cells, is_numeric in records if cells]
+        (workbook,) = _linked_parts(archive, "", "officeDocument").values()
+        contents = ElementTree.fromstring(archive.read(workbook))
+        namespace = contents.tag.removesuffix("workbook")
+        worksheets = _linked_parts(archive, workbook, "worksheet")
+        first, *_ = (
+            worksheets[link_id]
+            for sheet in contents.iter(f"{namespace}sheet")
+            for attribute, link_id in sheet.items()
+            if attribute.endswith("}id") and link_id in worksheets
+        )
+        parts = {name for name in archive.namelist() if name.endswith((".xml", ".rels"))}
+        string_parts = parts & set(_linked_parts(archive, workbook, "sharedStrings").values())
+        for part in parts - string_parts - {workbook, first}:
+            _require_whole_xml(archive, part)
+        shared_strings = [
+            _text(item, namespace)
+            for part in sorted(string_parts)
+            for item in _elements(archive, part, f"{namespace}si")
+        ]
+        rows = _elements(archive, first, f"{namespace}row")
+        records = (_record(row, namespace, shared_strings) for row in rows)
+        return [(cells, is_numeric) for cells, is_numeric in records if cells]
 
 
 def _records_or_none(content: bytes | None) -> list[Record] | None:
