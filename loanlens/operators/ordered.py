@@ -24,7 +24,7 @@ HOT_KEY_ROWS_SETTING = "spark.loanlens.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
 # How many rows of a key that is just hot are expected in the sample, and how many slices it gets.
-_SAMPLED_ROWS = 1_000
+_SAMPLED_ROWS = 200
 _SLICES = 2
 
 
@@ -190,22 +190,22 @@ def _hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     """
     partitions = shuffle_partitions(rows)
     least_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    total_rows = rows.count()
-    if total_rows <= least_rows:
-        return {}
-    hot_rows = max(least_rows, total_rows / partitions)
-    fraction = min(1.0, _SAMPLED_ROWS / hot_rows)
-    # No more keys than there are partitions can each be larger than an average one.
-    hot_keys = (
+    fraction = min(1.0, _SAMPLED_ROWS / least_rows)
+    # The row for all keys comes first. No more keys than there are partitions can each be larger
+    # than an average one.
+    largest = (
         rows.select(key_hash.alias("key_hash"))
         .sample(fraction, seed=0)
-        .groupBy("key_hash")
-        .agg((F.count("*") / (fraction * hot_rows)).alias("heat"))
-        .where(F.col("heat") > 1)
-        .orderBy(F.desc("heat"))
-        .take(partitions)
+        .rollup("key_hash")
+        .agg((F.count("*") / fraction).alias("rows"))
+        .orderBy(F.desc("rows"), "key_hash")
+        .take(partitions + 1)
     )
-    return {key.key_hash: math.ceil(key.heat * _SLICES) for key in hot_keys}
+    if not largest:
+        return {}
+    hot_rows = max(least_rows, largest[0].rows / partitions)
+    hot_keys = [key for key in largest[1:] if key.rows > hot_rows]
+    return {key.key_hash: math.ceil(key.rows / hot_rows * _SLICES) for key in hot_keys}
 
 
 def route_by_key_size(
@@ -218,7 +218,8 @@ def route_by_key_size(
 
     ``compute`` may scan several times, by ``keys`` or by finer keys; the ordinary keys are still
     shuffled only once. ``compute_hot`` stands in for it on the hot keys if they need another
-    plan. ``rows`` is read several times, so stage it if it is costly to compute.
+    plan. ``rows`` is read for a sample of its keys, for the ordinary keys and for a copy of the
+    hot ones, so stage it if it is costly to compute.
     """
     key_hash = F.xxhash64(*keys)
     hot_keys = _hot_keys(rows, key_hash)
@@ -227,7 +228,7 @@ def route_by_key_size(
     is_hot = key_hash.isin(list(hot_keys))
     slices = max(sum(hot_keys.values()), rows.sparkSession.sparkContext.defaultParallelism)
     ordinary = compute(rows.where(~is_hot).repartition(*keys), window_scan)
-    hot = (compute_hot or compute)(rows.where(is_hot), partial(_sliced_scan, slices))
+    hot = (compute_hot or compute)(stage(rows.where(is_hot), "hot"), partial(_sliced_scan, slices))
     return ordinary.unionByName(hot)
 
 
