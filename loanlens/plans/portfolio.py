@@ -25,22 +25,30 @@ def aged_loans(book: LoanBook, today: date) -> DataFrame:
 
 
 def risk_by_region(book: LoanBook, today: date) -> DataFrame:
-    """Balances and portfolio at risk over 30 and 90 days for each city, each state and the book."""
+    """Balances and portfolio at risk over 30 and 90 days for each city, each state and the book.
+
+    A book without loans has its one row too.
+    """
 
     def outstanding_over(days: int) -> Column:
         return sum_or_zero(F.when(F.col("days_overdue") > days, F.col("outstanding")))
 
     level = F.when(F.isnull("state"), "book").when(F.isnull("city"), "state").otherwise("city")
+    counts = {"loan_count": F.count("*"), "open_loans": F.count_if(F.col("outstanding") > 0)}
+    sums = {
+        "outstanding": sum_or_zero("outstanding"),
+        "arrears_amount": sum_or_zero("arrears_amount"),
+        "outstanding_over_30": outstanding_over(30),
+        "outstanding_over_90": outstanding_over(90),
+    }
+    figures = [figure.alias(name) for name, figure in (counts | sums).items()]
+    loans = aged_loans(book, today)
     regions = (
-        aged_loans(book, today)
-        .rollup("state", "city")
+        union_all([loans.rollup("state", "city").agg(*figures), loans.limit(0).agg(*figures)])
+        .groupBy("state", "city")
         .agg(
-            F.count("*").alias("loan_count"),
-            F.count_if(F.col("outstanding") > 0).alias("open_loans"),
-            sum_money("outstanding").alias("outstanding"),
-            sum_money("arrears_amount").alias("arrears_amount"),
-            outstanding_over(30).alias("outstanding_over_30"),
-            outstanding_over(90).alias("outstanding_over_90"),
+            *[F.sum(name).alias(name) for name in counts],
+            *[sum_money(name).alias(name) for name in sums],
         )
     )
     return regions.select(

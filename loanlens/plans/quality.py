@@ -15,28 +15,40 @@ from loanlens.plans.entries import all_entries, owed_change, payment_entries
 from loanlens.plans.master import unique_loans
 from loanlens.plans.report import loan_figures
 from loanlens.schemas import LOAN_TABLES, TEXT, LoanTable
+from loanlens.scratch import stage
 from loanlens.sources.tables import LoanBook
 
 # Each table whose rows belong to a row of another one, named by that table's key.
 PARENT_TABLES = {"loans": "borrowers", "payment_schedules": "loans", "loan_payments": "loans"}
 
 
-def _broken_keys(table: LoanTable, rows: DataFrame) -> DataFrame:
+def _repeated_keys(table: LoanTable, rows: DataFrame) -> DataFrame:
     return (
-        rows.groupBy(table.schema.names)
-        .count()
-        .groupBy(F.lit(table.name).alias("table_name"), F.col(table.key).alias("key_value"))
-        .agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
+        rows.groupBy(F.lit(table.name).alias("table_name"), F.col(table.key).alias("key_value"))
+        .agg(F.count("*").alias("row_count"))
         .where((F.col("row_count") > 1) | F.isnull("key_value"))
     )
 
 
+def _with_distinct_rows(table: LoanTable, rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    own = repeated.where(F.col("table_name") == table.name)
+    return (
+        rows.join(own, F.col(table.key).eqNullSafe(F.col("key_value")))
+        .distinct()
+        .groupBy(repeated.columns)
+        .agg(F.count("*").alias("distinct_rows"))
+    )
+
+
 def check_primary_keys(book: LoanBook) -> DataFrame:
     """The key values that are repeated or null in each table.
 
-    One distinct row means that the repeats are mere copies; more mean that they conflict.
+    One distinct row means that the repeats are mere copies; more mean that they conflict. Whole
+    rows are compared only for these keys.
     """
-    return union_all(_broken_keys(LOAN_TABLES[name], rows) for name, rows in book.by_name().items())
+    tables = [(LOAN_TABLES[name], rows) for name, rows in book.by_name().items()]
+    repeated = stage(union_all(_repeated_keys(*table) for table in tables), "keys")
+    return union_all(_with_distinct_rows(*table, repeated) for table in tables)
 
 
 def _orphans(child: LoanTable, rows: DataFrame, key: str, parents: DataFrame) -> DataFrame:
