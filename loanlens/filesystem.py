@@ -1,9 +1,11 @@
 """Paths on any file system that Spark can reach: local, HDFS or an object store."""
 
+import json
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -14,6 +16,14 @@ def join_path(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+class FileEntry(NamedTuple):
+    """A file as a listing shows it. ``modified`` is in milliseconds since 1970."""
+
+    path: str
+    length: int
+    modified: int
+
+
 @dataclass(frozen=True)
 class Location:
     """A file or folder, reached with the session's Hadoop settings and credentials."""
@@ -43,6 +53,26 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
+    def qualified_path(self) -> str:
+        """The path with its scheme, as listings give it."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toString()
+
+    def files(self) -> Iterator[FileEntry]:
+        """Every file in this folder and below it, whatever its name."""
+        system, path = self._resolve()
+        for status in system.listStatus(path):
+            child = status.getPath().toString()
+            if status.isDirectory():
+                yield from Location(self.spark, child).files()
+            else:
+                yield FileEntry(child, status.getLen(), status.getModificationTime())
+
+    def move_to(self, destination: "Location") -> None:
+        system, path = self._resolve()
+        if not system.rename(path, destination._resolve()[1]):
+            raise OSError(f"{self.path} could not be moved to {destination.path}.")
+
     def require_only_output(self, file_format: str) -> None:
         """Refuse a folder that is about to be overwritten but holds more than earlier output."""
         output = rf"part-.*\.{file_format}|\w+=.*|_.*|\..*\.crc|\.spark-staging-.*"
@@ -105,3 +135,25 @@ class ProgressMark:
 
     def is_unfinished(self) -> bool:
         return self.file.exists() and self.file.read_text() != "finished"
+
+
+@dataclass(frozen=True)
+class Journal:
+    """Numbered JSON entries, of which the last whole one holds.
+
+    An entry is never rewritten, so readers see the state before a change or after it, on any file
+    system and whenever the writer stops.
+    """
+
+    folder: Location
+
+    def latest(self) -> dict | None:
+        for name in reversed(self.folder.child_names()):
+            with suppress(json.JSONDecodeError):
+                return json.loads((self.folder / name).read_text())
+        return None
+
+    def append(self, entry: dict) -> None:
+        names = self.folder.child_names()
+        number = int(names[-1].removesuffix(".json")) + 1 if names else 0
+        (self.folder / f"{number:012}.json").write_text(json.dumps(entry))

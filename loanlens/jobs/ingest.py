@@ -50,9 +50,9 @@ class RejectedInputError(ValueError):
 def output_rows(decoded: DataFrame, name: str) -> DataFrame:
     """What the decoded files contribute to one of the tables in ``OUTPUT_SCHEMAS``."""
     if name == "loaded_files":
-        return decoded.where(F.col("status") == intake.LOADED)
+        return decoded.where(F.col("destination") != intake.REJECTED)
     if name == "rejected_files":
-        return decoded.where(F.col("status") != intake.LOADED)
+        return decoded.where(F.col("destination") == intake.REJECTED)
     if name == "rejected_rows":
         return intake.rejected_records(decoded)
     return intake.with_stored_types(intake.typed_rows(decoded, name), name)
@@ -97,16 +97,16 @@ def ingest_loan_book(
 ) -> DataFrame:
     """Replace the tables in ``target`` with what the landed files hold; return ``load_summary``.
 
-    Rejected files and records are quarantined with their reasons. With ``strict`` they fail the
-    load before any table is replaced. While the tables are being replaced the folder is marked,
-    and readers refuse it until a run has finished. A rerun gives the same tables.
+    Absent tables are created. Rejected files and records are quarantined with their reasons; with
+    ``strict`` they fail the load before any table is replaced. While the tables are being replaced
+    the folder is marked, and readers refuse it until a run has finished. A rerun gives the same
+    tables.
     """
     tables = {
         name: Table(spark, table_path(target, name), schema)
         for name, schema in OUTPUT_SCHEMAS.items()
     }
-    run_together(spark, [tables[name].open for name in LOAN_TABLES])
-    decoded = stage(intake.decode(landed_files(spark, landing)), "decoded")
+    decoded = intake.stage_decoded(landed_files(spark, landing))
     if strict:
         fail_on_rejects(decoded)
 

@@ -10,7 +10,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.filesystem import Location
 from loanlens.functions.clock import utc_instant
 from loanlens.operators.frames import conform, union_all
 from loanlens.operators.joins import having_key, replace_by_key
@@ -19,7 +18,8 @@ from loanlens.plans.report import REPORT, loan_report
 from loanlens.schemas import COUNT, FLAG, INSTANT, LOAN_PAYMENTS, TEXT, extended, schema_of
 from loanlens.scratch import scratch_scope, stage
 from loanlens.session import run_together
-from loanlens.sinks.tables import PartitionedTable, Partitioning, Table
+from loanlens.sinks.keyed import KeyedTable
+from loanlens.sinks.tables import Table
 from loanlens.sources.landing import Landing, landed_feed
 from loanlens.sources.tables import LoanBook, Tables, table_path
 
@@ -61,16 +61,11 @@ class MergedPayments:
     """The book's payments with the feed merged in by payment id.
 
     ``change_kind`` says how a row relates to the original payments: kept, updated or inserted.
-    The table is split by month of payment, so a batch rewrites only the months it reaches into.
     """
 
     def __init__(self, original: DataFrame, target: str):
-        self._table = PartitionedTable(
-            original.sparkSession,
-            table_path(target, "loan_payments"),
-            MERGED_PAYMENTS,
-            Partitioning.by_month("paid_month", "date_paid"),
-        ).open()
+        path = table_path(target, "loan_payments")
+        self._table = KeyedTable(original.sparkSession, path, MERGED_PAYMENTS, "payment_id").open()
         unfed = {"change_kind": F.lit("kept"), "feed_id": F.lit(None), "received_at": F.lit(None)}
         self._original = conform(original.withColumns(unfed), MERGED_PAYMENTS)
 
@@ -78,10 +73,15 @@ class MergedPayments:
         """The payments as they stand; the original ones until the first merge."""
         return self._original if self._table.is_new() else self._table.read()
 
+    def _rows_of(self, wanted: DataFrame) -> DataFrame:
+        if self._table.is_new():
+            return having_key(self._original, wanted, "payment_id")
+        return self._table.find(wanted)
+
     def changes_from(self, feed: DataFrame) -> PaymentChanges:
         """The feed's current versions that are newer than the stored ones, ready to ``apply``."""
         versions = stage(feed_plans.current_versions(feed), "versions")
-        stored = stage(having_key(self.read(), versions, "payment_id"), "stored")
+        stored = stage(self._rows_of(versions), "stored")
         receipt = F.struct("received_at", "feed_id")
         per_payment = stored.groupBy("payment_id").agg(
             F.max(receipt).alias("stored_receipt"),
@@ -100,9 +100,10 @@ class MergedPayments:
     def apply(self, changes: PaymentChanges) -> None:
         """Store each new version in place of all rows with its payment id."""
         if self._table.is_new():
-            self._table.seed(replace_by_key(self._original, changes.rows, "payment_id"))
+            merged = replace_by_key(self._original, changes.rows, "payment_id")
+            self._table.seed(merged, sized_like=self._original)
         else:
-            self._table.merge(changes.rows, "payment_id", changes.replaced)
+            self._table.merge(changes.rows)
 
 
 def _book_of(touched: DataFrame, book: LoanBook) -> LoanBook:
@@ -124,17 +125,16 @@ class StoredReport:
     """
 
     def __init__(self, spark: SparkSession, target: str):
-        by_loan = Partitioning.by_hash("loan_bucket", "loan_id")
         path = table_path(target, "loan_report")
-        self._table = PartitionedTable(spark, path, REFRESHED_REPORT, by_loan)
+        self._table = KeyedTable(spark, path, REFRESHED_REPORT, "loan_id")
         self._stale_loans = Table(spark, table_path(target, "stale_loans"), schema_of(loan_id=TEXT))
-        self._as_of_file = Location(spark, path) / "_as_of"
 
     def open(self, book: LoanBook, as_of: datetime | None) -> None:
         """Store the report on ``book`` unless there is one, which must then be for ``as_of``."""
         if self._table.open().is_new():
-            self._as_of_file.write_text(utc_instant(as_of).isoformat())
-            self._table.seed(self._rows(book, refreshed=False))
+            as_of = utc_instant(as_of)
+            rows = loan_report(book, as_of).withColumn("refreshed", F.lit(False))
+            self._table.seed(rows, sized_like=book.loans, label=as_of.isoformat())
         elif as_of is not None and utc_instant(as_of) != self._as_of():
             raise ValueError(f"{self._table.path} is the report as of {self._as_of()}.")
 
@@ -146,16 +146,15 @@ class StoredReport:
 
     def refresh(self, book: LoanBook) -> DataFrame:
         """Recompute the listed loans from ``book``, and return the whole report."""
-        fresh_rows = self._rows(_book_of(self._stale_loans.open().read(), book), refreshed=True)
-        self._table.merge(stage(fresh_rows, "report"), "loan_id")
-        self._stale_loans.clear()
+        stale = self._stale_loans.open().read()
+        if not stale.isEmpty():
+            rows = loan_report(_book_of(stale, book), self._as_of())
+            self._table.merge(rows.withColumn("refreshed", F.lit(True)))
+            self._stale_loans.clear()
         return self._table.read()
 
     def _as_of(self) -> datetime:
-        return datetime.fromisoformat(self._as_of_file.read_text())
-
-    def _rows(self, book: LoanBook, refreshed: bool) -> DataFrame:
-        return loan_report(book, self._as_of()).withColumn("refreshed", F.lit(refreshed))
+        return datetime.fromisoformat(self._table.label)
 
 
 @scratch_scope()

@@ -1,36 +1,73 @@
 """Keep the stored exchange rates current. Each job returns its table as read back."""
 
+import logging
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.functions.clock import utc_date, utc_today
-from loanlens.plans.fx_quotes import closing_quotes, newest_snapshot, newest_snapshot_per_day
+from loanlens.operators.frames import spread, union_all
+from loanlens.plans.fx_quotes import (
+    CURRENCIES,
+    QUOTE_FIELDS,
+    ClosingQuotes,
+    closing_quotes,
+    is_on,
+    judged_polls,
+    newest_snapshot,
+    with_days_replaced,
+)
 from loanlens.schemas import RATES
-from loanlens.scratch import scratch_scope
-from loanlens.sinks.tables import PartitionedTable, Partitioning, Table
+from loanlens.scratch import scratch_scope, stage
+from loanlens.sinks.tables import PartitionedTable, Partitioning, Table, store
 from loanlens.sources.landing import Landing, landed_responses
 from loanlens.sources.tables import Tables, table_path
 
+logger = logging.getLogger(__name__)
+
+
+class FailedPollError(ValueError):
+    """A strict run met a response without a list of quotes, or with other fields."""
+
 
 def _rate_date() -> Column:
     return utc_date("rate_timestamp")
 
 
-def _is_on(days: list[date]) -> Column:
-    return F.isnotnull("rate_timestamp") & _rate_date().isin(days)
+def _month_of(day: date) -> str:
+    return f"{day.year}-{day.month:02}"
+
+
+def _refuse_failures(polls: DataFrame) -> None:
+    if failed := polls.where(F.isnotnull("failure")).select("response_id", "failure").first():
+        raise FailedPollError(f"Response {failed.response_id}: {failed.failure}")
+
+
+def read_closing_quotes(
+    responses: DataFrame, currencies: Sequence[str], fields: Sequence[str], strict: bool
+) -> ClosingQuotes:
+    """``closing_quotes``, with a warning of fruitless polls. ``strict`` checks every poll first."""
+    if strict:
+        _refuse_failures(judged_polls(responses, currencies, fields))
+    quotes = closing_quotes(responses, currencies, fields)
+    if quotes.fruitless:
+        logger.warning("%d of the responses that were read had no wanted quote.", quotes.fruitless)
+    return quotes
 
 
 class RateHistory:
     """The table ``rates`` in a target folder, created if it is absent.
 
-    A day holds only a handful of rows, so the table is split by month and not by day.
+    A day holds only a handful of rows, so the table is split by month and not by day. An existing
+    table in another layout keeps its rows and is filed by month.
     """
 
     def __init__(self, spark: SparkSession, target: str):
         by_month = Partitioning.by_month("rate_month", _rate_date())
-        self._table = PartitionedTable(spark, table_path(target, "rates"), RATES, by_month).open()
+        table = PartitionedTable(spark, table_path(target, "rates"), RATES, by_month)
+        self._table = table.adopt(derived=["rate_date"])
 
     def read(self) -> DataFrame:
         """All rows, with the UTC day of each as ``rate_date``."""
@@ -40,22 +77,18 @@ class RateHistory:
         """Start a new table from existing rates. A table that is already in use is kept."""
         self._table.seed(rates)
 
-    def replace_days(self, responses: DataFrame) -> None:
+    def replace_days(self, quotes: ClosingQuotes) -> None:
         """Leave each day that has new quotes with only its newest snapshot, stored or new.
 
         A late or repeated response therefore changes nothing, and neither does an empty batch.
         """
-        quotes = closing_quotes(responses)
-        days = [row[0] for row in quotes.select(_rate_date()).distinct().collect()]
-        months = self._table.partitions_of(quotes)
-        stored = self._table.read(months)
-        newest = newest_snapshot_per_day(quotes.unionByName(stored.where(_is_on(days))))
-        self._table.replace_partitions(months, stored.where(~_is_on(days)).unionByName(newest))
+        months = set(map(_month_of, quotes.days))
+        self._table.replace_partitions(months, with_days_replaced(self._table.read(months), quotes))
 
     def delete_day(self, day: date) -> None:
         """Remove the rows of one UTC day, if it has any."""
-        months = self._table.partitions_of(self._table.read().where(_is_on([day])))
-        self._table.replace_partitions(months, self._table.read(months).where(~_is_on([day])))
+        months = {_month_of(day)} & self._table.partitions()
+        self._table.replace_partitions(months, self._table.read(months).where(~is_on([day])))
 
 
 def import_rates(spark: SparkSession, tables: str, target: str) -> DataFrame:
@@ -66,10 +99,21 @@ def import_rates(spark: SparkSession, tables: str, target: str) -> DataFrame:
 
 
 @scratch_scope()
-def refresh_rates(spark: SparkSession, landing: Landing, target: str) -> DataFrame:
-    """Apply all landed responses: each day's newest snapshot replaces that day, others are kept."""
+def refresh_rates(
+    spark: SparkSession,
+    landing: Landing,
+    target: str,
+    currencies: Sequence[str] = CURRENCIES,
+    fields: Sequence[str] = QUOTE_FIELDS,
+    strict: bool = False,
+) -> DataFrame:
+    """Apply all landed responses: each day's newest snapshot replaces that day, others are kept.
+
+    With ``strict``, a failed poll fails the run before anything is written.
+    """
+    quotes = read_closing_quotes(landed_responses(spark, landing), currencies, fields, strict)
     history = RateHistory(spark, target)
-    history.replace_days(landed_responses(spark, landing))
+    history.replace_days(quotes)
     return history.read()
 
 
@@ -81,8 +125,51 @@ def delete_rates_of_day(spark: SparkSession, target: str, day: date | None = Non
 
 
 @scratch_scope()
-def overwrite_current_rates(spark: SparkSession, landing: Landing, target: str) -> DataFrame:
+def overwrite_current_rates(
+    spark: SparkSession,
+    landing: Landing,
+    target: str,
+    currencies: Sequence[str] = CURRENCIES,
+    fields: Sequence[str] = QUOTE_FIELDS,
+    strict: bool = False,
+) -> DataFrame:
     """Replace the table ``current_rates`` with the newest landed snapshot that has quotes."""
+    quotes = read_closing_quotes(landed_responses(spark, landing), currencies, fields, strict)
     table = Table(spark, table_path(target, "current_rates"), RATES)
-    table.overwrite(newest_snapshot(closing_quotes(landed_responses(spark, landing))))
+    table.overwrite(newest_snapshot(quotes.rows))
     return table.read()
+
+
+@scratch_scope()
+def take_in_polls(
+    spark: SparkSession,
+    landing: Landing,
+    target: str,
+    currencies: Sequence[str] = CURRENCIES,
+    fields: Sequence[str] | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Store every poll's wanted quotes, whatever the provider calls their three fields.
+
+    Unless ``fields`` names them, they are taken in their written order: the currency, its dollars
+    per unit and its units per dollar. Failed polls are counted in the log and kept in the table
+    ``failed_polls`` with their payloads. With ``strict`` they fail the run, and ``poll_quotes``
+    stays as it was. Returns both tables as read back; a poll without quotes is one row of nulls.
+    """
+    responses = spread(landed_responses(spark, landing))
+    polls = stage(judged_polls(responses, currencies, fields), "polls")
+    has_failed = F.isnotnull("failure")
+    failed = store(polls.where(has_failed).drop("quotes"), table_path(target, "failed_polls"))
+    if count := failed.count():
+        logger.warning("%d polls failed and were quarantined.", count)
+    if strict:
+        _refuse_failures(failed)
+    quotes = polls.where(~has_failed).select("response_id", "fetched_at", F.inline_outer("quotes"))
+    return union_all([failed, store(quotes, table_path(target, "poll_quotes"))]).select(
+        "response_id",
+        "fetched_at",
+        "failure",
+        "currency_to",
+        "currency_to_usd_rate",
+        "usd_to_currency_rate",
+    )

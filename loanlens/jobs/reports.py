@@ -13,7 +13,7 @@ from loanlens.functions.notation import place_name
 from loanlens.jobs.ingest import ingest_loan_book
 from loanlens.plans.quality import check_foreign_keys, check_primary_keys
 from loanlens.plans.report import REPORT, control_totals, loan_report
-from loanlens.scratch import checkpoint
+from loanlens.scratch import stage, stage_in_order
 from loanlens.session import run_together
 from loanlens.sinks.export import export_csv, folder_name, read_export
 from loanlens.sinks.tables import store
@@ -32,18 +32,18 @@ RETURN 2440587.5 + timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', moment
 """
 
 
-def _deliver(rows: DataFrame, output: str) -> DataFrame:
-    """Compute the rows before touching the output, so that a failing query leaves it as it was."""
-    rows = checkpoint(rows)
-    export_csv(rows, output)
-    return rows
+def _deliver(staged: DataFrame, output: str) -> DataFrame:
+    """The rows are computed before the output is touched, so a failing query leaves it alone."""
+    export_csv(staged, output)
+    return staged
 
 
 def export_loan_report(
     spark: SparkSession, tables: str, output: str, as_of: datetime | None = None
 ) -> DataFrame:
     """Replace the export at ``output`` with the report on ``tables``, and return its rows."""
-    return _deliver(loan_report(Tables(spark, tables).book, utc_instant(as_of)), output)
+    report = loan_report(Tables(spark, tables).book, utc_instant(as_of))
+    return _deliver(stage(report, "report"), output)
 
 
 def export_report_by_state(
@@ -81,7 +81,8 @@ def export_sql_report(
     If the query sorts its rows, the files hold them in that order.
     """
     query = Location(spark, str(query_file)).read_text()
-    return _deliver(query_book(Tables(spark, tables).book, query, utc_instant(as_of)), output)
+    rows = query_book(Tables(spark, tables).book, query, utc_instant(as_of))
+    return _deliver(stage_in_order(rows, "report"), output)
 
 
 def store_key_findings(spark: SparkSession, tables: str) -> None:

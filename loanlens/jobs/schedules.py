@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.operators.joins import replace_by_key
+from loanlens.operators.joins import lookup, replace_by_key
 from loanlens.plans.rescheduling import newest_schedules
-from loanlens.schemas import COUNT, INSTANT, PAYMENT_SCHEDULES, extended
-from loanlens.scratch import scratch_scope, stage
-from loanlens.sinks.tables import PartitionedTable, Partitioning
+from loanlens.schemas import COUNT, DELIVERED_SCHEDULES, INSTANT, extended
+from loanlens.scratch import scratch_scope
+from loanlens.sinks.keyed import KeyedTable
 from loanlens.sources.landing import Landing, landed_files
 from loanlens.sources.tables import Tables, table_path
 
-MERGED_SCHEDULES = extended(PAYMENT_SCHEDULES, file_id=COUNT, landed_at=INSTANT)
+MERGED_SCHEDULES = extended(DELIVERED_SCHEDULES, file_id=COUNT, landed_at=INSTANT)
 
 
 @scratch_scope()
@@ -24,14 +24,15 @@ def replace_loan_schedules(
     file again, or an older one later, changes nothing. Returns the table as read back.
     """
     path = table_path(target, "payment_schedules")
-    by_loan = Partitioning.by_hash("loan_bucket", "loan_id")
-    table = PartitionedTable(spark, path, MERGED_SCHEDULES, by_loan).open()
-    files = landed_files(spark, landing)
+    table = KeyedTable(spark, path, MERGED_SCHEDULES, "loan_id").open()
+    delivered = newest_schedules(landed_files(spark, landing))
     if table.is_new():
         undelivered = {"file_id": F.lit(None), "landed_at": F.lit(None)}
         original = Tables(spark, tables).schedules.withColumns(undelivered)
-        table.seed(replace_by_key(original, newest_schedules(files), "loan_id"))
+        table.seed(replace_by_key(original, delivered, "loan_id"), sized_like=original)
     else:
-        applied = table.read().where(F.isnotnull("file_id"))
-        table.merge(stage(newest_schedules(files, applied), "schedules"), "loan_id")
+        delivery = F.struct("landed_at", "file_id")
+        applied = table.find(delivered).groupBy("loan_id").agg(F.max(delivery).alias("applied"))
+        is_newer = F.isnull("applied") | (delivery > F.col("applied"))
+        table.merge(lookup(delivered, applied, "loan_id").where(is_newer))
     return table.read()

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,6 +19,11 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select([F.col(field.name).cast(field.dataType) for field in schema])
 
 
+def column_or(rows: DataFrame, name: str, default) -> Column:
+    """A column that only some sources supply."""
+    return F.col(name) if name in rows.columns else F.lit(default)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name. A column that one of them lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

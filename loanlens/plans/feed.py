@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.clock import days_between, utc_date, utc_hour_start
 from loanlens.functions.columns import computed_once
-from loanlens.functions.money import sum_or_zero
+from loanlens.functions.money import sum_or_zero, to_cents
 from loanlens.functions.notation import blank_to_null, is_blank, parse_money, parse_us_date
+from loanlens.operators.frames import column_or
+from loanlens.operators.joins import lookup
 from loanlens.operators.ordered import previous, scan_in_order
 from loanlens.schemas import COUNT, DATE, INSTANT, MONEY, PAYMENT_FEED, TEXT, extended, schema_of
 from loanlens.scratch import stage
@@ -19,7 +21,9 @@ ACCEPTED = schema_of(
     date_paid=DATE,
     amount_paid=MONEY,
 )
-REJECTED = extended(PAYMENT_FEED, reject_reason=TEXT)
+REJECTED = extended(PAYMENT_FEED, reject_reason=TEXT, unreadable_line=TEXT)
+
+_DETAILS = ("loan_id", "date_paid", "amount_paid")
 
 # A payment that arrives more than this many days after its date counts as backdated.
 BACKDATED_AFTER_DAYS = 3
@@ -32,19 +36,24 @@ def _judged(feed: DataFrame) -> DataFrame:
         parse_money("amount_paid").alias("amount_paid"),
     )
     reject_reason = (
-        F.when(is_blank("payment_id"), "no_payment_id")
+        F.when(F.isnotnull("unreadable_line"), "unreadable")
+        .when(is_blank("payment_id"), "no_payment_id")
         .when(is_blank("loan_id"), "no_loan_id")
         .when(F.isnull("typed.date_paid") & ~is_blank("date_paid"), "bad_date")
         .when(F.isnull("typed.amount_paid") & ~is_blank("amount_paid"), "bad_amount")
     )
-    return feed.withColumn("typed", computed_once(typed)).withColumn("reject_reason", reject_reason)
+    return (
+        feed.withColumn("unreadable_line", column_or(feed, "unreadable_line", None).cast(TEXT))
+        .withColumn("typed", computed_once(typed))
+        .withColumn("reject_reason", reject_reason)
+    )
 
 
 def validate_feed(feed: DataFrame) -> DataFrame:
     """Every record typed as far as it can be, with a ``reject_reason`` unless it is accepted.
 
-    A record is rejected for a blank id or a malformed date or amount. Blank dates and amounts,
-    reversals, future dates, unknown loans and repeated ids are accepted.
+    A record is rejected for an unreadable line, a blank id or a malformed date or amount. Blank
+    dates and amounts, reversals, future dates, unknown loans and repeated ids are accepted.
     """
     return _judged(feed).select(
         "feed_id",
@@ -69,7 +78,7 @@ def rejected_records(feed: DataFrame) -> DataFrame:
 
 def version() -> Column:
     """An accepted record as a struct. Versions of a payment sort by receipt, then by feed id."""
-    return F.struct("received_at", "feed_id", "loan_id", "date_paid", "amount_paid")
+    return F.struct("received_at", "feed_id", *_DETAILS)
 
 
 def current_versions(feed: DataFrame) -> DataFrame:
@@ -86,28 +95,50 @@ def current_versions(feed: DataFrame) -> DataFrame:
     )
 
 
-def payment_corrections(feed: DataFrame) -> DataFrame:
-    """The accepted records that differ from the same payment's record before: an audit trail.
+def _changed_since(before: Column) -> Column:
+    """The names of the details in which a record differs from an earlier version."""
+    return F.array_compact(
+        F.array([F.when(~F.col(name).eqNullSafe(before[name]), name) for name in _DETAILS])
+    )
 
-    A merge keeps only the last version, so this is where a changed amount can still be seen.
-    Records that were merely sent again give no row.
+
+def payment_corrections(payments: DataFrame, feed: DataFrame) -> DataFrame:
+    """The accepted records that differ from the same payment's version before: an audit trail.
+
+    A merge keeps only the last version, so this is where a changed amount can still be seen. The
+    version before a payment's first record is its stored row, rounded to cents; of several stored
+    rows, the one that differs least. New payments and mere resends give no row.
     """
-    details = ("loan_id", "date_paid", "amount_paid")
     records = scan_in_order(
         stage(accepted_records(feed), "accepted"),
         ["payment_id"],
         ["received_at", "feed_id"],
-        before=previous(version()),
-    ).where(F.isnotnull("before"))
-    changed = [F.when(~F.col(name).eqNullSafe(F.col(f"before.{name}")), name) for name in details]
-    return records.select(
-        "payment_id",
-        "feed_id",
-        "received_at",
-        F.concat_ws(",", *changed).alias("changed"),
-        *details,
-        *[F.col(f"before.{name}").alias(f"previous_{name}") for name in details],
-    ).where(F.col("changed") != "")
+        before=previous(F.struct(*_DETAILS)),
+    )
+    records = stage(records, "versions")
+    stored = payments.withColumn("amount_paid", to_cents("amount_paid")).select(
+        "payment_id", F.struct(*_DETAILS).alias("before")
+    )
+    before = F.col("before")
+    nearest = F.min(F.struct(F.array_size(_changed_since(before)), before))["before"]
+    firsts = (
+        lookup(stored, records.where(before.isNull()).drop("before"), "payment_id", "inner")
+        .groupBy(ACCEPTED.names)
+        .agg(nearest.alias("before"))
+    )
+    return (
+        records.where(before.isNotNull())
+        .unionByName(firsts)
+        .select(
+            "payment_id",
+            "feed_id",
+            "received_at",
+            F.array_join(_changed_since(before), ",").alias("changed"),
+            *_DETAILS,
+            *[before[name].alias(f"previous_{name}") for name in _DETAILS],
+        )
+        .where(F.col("changed") != "")
+    )
 
 
 def hourly_traffic(feed: DataFrame) -> DataFrame:

@@ -3,13 +3,20 @@
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.clock import SECONDS_PER_HOUR, utc_date, utc_instant
 from loanlens.functions.columns import is_positive_finite
 from loanlens.operators.frames import spread
-from loanlens.plans.fx_quotes import CURRENCIES, fx_snapshot, rate_columns, with_quote_list
+from loanlens.operators.joins import lookup
+from loanlens.plans.fx_quotes import (
+    BASE_CURRENCY,
+    CURRENCIES,
+    fx_snapshot,
+    rate_columns,
+    with_quote_list,
+)
 
 # The UTC hours at which a poll is scheduled.
 POLL_HOURS = (1, 23)
@@ -17,6 +24,11 @@ POLL_HOURS = (1, 23)
 # How far from 1 the product of a quote's two rates may lie.
 INVERSE_TOLERANCE = 0.001
 
+# A rate is compared with those of this many quoted days before and after it.
+NEIGHBOURING_DAYS = 5
+# It counts as swapped if its inverse lies this many times nearer to them, on a log scale.
+SWAP_FACTOR = 4
+
 
 def _is_usable(quote: Column) -> Column:
     outward, back = quote.usd_to_currency_rate, quote.currency_to_usd_rate
@@ -106,20 +118,53 @@ def fx_missed_polls(
     )
 
 
+def _usual_rates(rates: DataFrame) -> DataFrame:
+    """Per currency and quoted day, the middle one of the daily median rates around that day."""
+    around = (
+        Window.partitionBy("currency_to")
+        .orderBy("rate_date")
+        .rowsBetween(-NEIGHBOURING_DAYS, NEIGHBOURING_DAYS)
+    )
+    middle = F.get("around", F.shiftright(F.array_size("around"), 1))
+    return (
+        rates.where(is_positive_finite("usd_to_currency_rate"))
+        .groupBy("currency_to", "rate_date")
+        .agg(F.median("usd_to_currency_rate").alias("rate"))
+        .withColumn("around", F.sort_array(F.collect_list("rate").over(around)))
+        .select("currency_to", "rate_date", middle.alias("usual_rate"))
+    )
+
+
+def _is_swapped() -> Column:
+    """Rates stored the wrong way round still multiply to 1, so only other days can show it."""
+    own, usual = F.log("usd_to_currency_rate"), F.log("usual_rate")
+    is_nearer_inverted = SWAP_FACTOR * F.abs(own + usual) < F.abs(own - usual)
+    return is_positive_finite("usd_to_currency_rate") & is_nearer_inverted
+
+
 def fx_history_audit(
     rates: DataFrame, today: date, currencies: Sequence[str] = CURRENCIES
 ) -> DataFrame:
     """The days of the stored history that are not one snapshot with one sound row per currency.
 
-    Days are checked from the first stored one through today, those without any rows included.
+    Days are checked from the first stored one through today, those without any rows included. A
+    row is faulty if a rate is unusable, if its rates are no inverses or are swapped, or if its base
+    is not the dollar.
     """
     quote = F.struct("usd_to_currency_rate", "currency_to_usd_rate")
     wanted_code = F.when(F.col("currency_to").isin(*currencies), F.col("currency_to"))
-    stored = rates.groupBy(utc_date("rate_timestamp").alias("rate_date")).agg(
+    faults = {
+        "bad_quotes": ~_is_usable(quote),
+        "inverse_mismatches": _is_mismatch(quote),
+        "swapped_quotes": _is_swapped(),
+        "other_bases": ~F.col("currency_from").eqNullSafe(BASE_CURRENCY),
+    }
+    dated = rates.withColumn("rate_date", utc_date("rate_timestamp"))
+    compared = lookup(dated, _usual_rates(dated), ["currency_to", "rate_date"])
+    stored = compared.groupBy("rate_date").agg(
         F.count("*").alias("stored_rows"),
         (F.min("rate_timestamp") < F.max("rate_timestamp")).alias("several_snapshots"),
-        F.count_if(~_is_usable(quote)).alias("bad_quotes"),
-        F.count_if(_is_mismatch(quote)).alias("inverse_mismatches"),
+        *[F.count_if(is_faulty).alias(name) for name, is_faulty in faults.items()],
         F.collect_set(wanted_code).alias("quoted"),
     )
     calendar = (
@@ -129,7 +174,7 @@ def fx_history_audit(
     )
     missing = F.array_except(F.lit(sorted(currencies)), F.coalesce("quoted", F.array()))
     is_complete = (F.col("stored_rows") == len(currencies)) & (F.col("missing_currencies") == "")
-    faulty_quotes = F.col("bad_quotes") + F.col("inverse_mismatches")
+    faulty_quotes = sum(map(F.col, faults))
     return (
         calendar.join(stored, "rate_date", "left")
         .fillna(0)

@@ -6,8 +6,10 @@ A payload is a JSON object whose list ``to`` has an element per currency::
 """
 
 from collections.abc import Sequence
+from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.clock import utc_date
@@ -20,30 +22,49 @@ BASE_CURRENCY = "USD"
 # The local currencies of Nigeria, Ghana, Kenya, Uganda, Morocco, Ivory Coast and Egypt.
 CURRENCIES = ("NGN", "GHS", "KES", "UGX", "MAD", "XOF", "EGP")
 
-_QUOTE_LIST = "array<struct<currency: string, units_per_usd: variant, usd_per_unit: variant>>"
+# What the provider calls a quote's currency, its dollars per unit and its units per dollar.
+QUOTE_FIELDS = ("currency", "usd_per_unit", "units_per_usd")
 
+NO_QUOTE_LIST = "no_quote_list"
+WRONG_FIELDS = "wrong_fields"
 
-def with_quote_list(responses: DataFrame) -> DataFrame:
+
+def _quote_list_type(fields: Sequence[str]) -> str:
+    code, back, outward = (f"`{name.replace('`', '``')}`" for name in fields)
+    return f"array<struct<{code}: string, {back}: variant, {outward}: variant>>"
+
+
+def _with_list(responses: DataFrame, list_type: str) -> DataFrame:
     """Add ``is_readable``, whether the payload is one whole JSON object, and its ``quote_list``.
 
     Spark's parser stops after the first value and ignores what follows. The payload is therefore
-    parsed inside a list, whose closing element is reached only if nothing trails it. It is read
-    as a variant so that one odd element does not spoil the others.
+    parsed inside a list, whose closing element is reached only if nothing trails it. That element
+    is the payload's own hash, which the payload can't supply. It is read as a variant so that one
+    odd element does not spoil the others.
     """
 
     def part(path: str, data_type: str) -> Column:
         return F.try_variant_get("_listed", path, data_type)
 
-    listed = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(',"end"]')))
-    stands_alone = part("$[1]", "string").eqNullSafe("end") & part("$[2]", "variant").isNull()
+    # JSON lets a name repeat, and the last value counts. Only the session can allow that.
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    end = F.md5("payload")
+    listed = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(',"'), end, F.lit('"]')))
+    is_object = part("$[1]", "string").eqNullSafe(end) & part("$[0]", "struct<>").isNotNull()
     return (
         responses.withColumn("_listed", computed_once(listed))
-        .withColumn("is_readable", stands_alone & part("$[0]", "struct<>").isNotNull())
-        .withColumn("quote_list", F.when(F.col("is_readable"), part("$[0].to", _QUOTE_LIST)))
+        .withColumn("is_readable", is_object)
+        .withColumn("quote_list", F.when(F.col("is_readable"), part("$[0].to", list_type)))
         .drop("_listed")
     )
 
 
+def with_quote_list(responses: DataFrame, fields: Sequence[str] = QUOTE_FIELDS) -> DataFrame:
+    """Add ``is_readable`` and ``quote_list``, in which ``fields`` are named as ``QUOTE_FIELDS``."""
+    listed = _with_list(responses, _quote_list_type(fields))
+    return listed.withColumn("quote_list", F.col("quote_list").cast(_quote_list_type(QUOTE_FIELDS)))
+
+
 def _json_number(value: Column) -> Column:
     """A JSON number as a double. A string or a boolean gives null rather than being cast."""
     overflowed = F.when(F.schema_of_variant(value) == "DOUBLE", value.try_cast("double"))
@@ -59,23 +80,79 @@ def rate_columns(quote: Column) -> list[Column]:
     ]
 
 
-def fx_snapshot(responses: DataFrame, currencies: Sequence[str] = CURRENCIES) -> DataFrame:
+def _rate_row() -> list[Column]:
+    return [
+        F.col("fetched_at").alias("rate_timestamp"),
+        F.lit(BASE_CURRENCY).alias("currency_from"),
+        *rate_columns(F.col("quote")),
+    ]
+
+
+def fx_snapshot(
+    responses: DataFrame,
+    currencies: Sequence[str] = CURRENCIES,
+    fields: Sequence[str] = QUOTE_FIELDS,
+) -> DataFrame:
     """One rate row per response and quote of a wanted currency. Takes a stream too.
 
     Both directions are as the provider sent them, plausible or not. A response that can't be
     read gives no rows.
     """
-    quote = F.col("quote")
     return (
-        with_quote_list(responses)
+        with_quote_list(responses, fields)
         .select("response_id", "fetched_at", F.explode_outer("quote_list").alias("quote"))
-        .where(quote.currency.isin(*currencies))
+        .where(F.col("quote.currency").isin(*currencies))
+        .select("response_id", *_rate_row())
+    )
+
+
+def _first_quote_names() -> Column:
+    """The distinct names in the first quote as they were written, which a variant doesn't keep."""
+    first_quote = F.get_json_object(F.from_json("payload", "`to` string")["to"], "$[0]")
+    return F.array_distinct(F.json_object_keys(first_quote))
+
+
+def judged_polls(
+    responses: DataFrame, currencies: Sequence[str], fields: Sequence[str] | None
+) -> DataFrame:
+    """One row per poll: its ``failure`` and ``payload`` if it failed, or else its ``quotes``.
+
+    Without ``fields``, a poll's three names are those of its first quote, in the order of
+    ``QUOTE_FIELDS``. A poll fails if it has no list of quotes, or if the list doesn't begin with an
+    object that has those three names, the first for a string. Copies of a poll count once.
+    """
+    names, first = F.col("names"), F.get("quote_list", 0)
+
+    def value(quote: Column, place: int) -> Column:
+        return F.try_element_at(quote, F.get(names, place))
+
+    def named(quote: Column) -> Column:
+        code, *rates = (value(quote, place) for place in range(3))
+        values = zip(QUOTE_FIELDS, [code.try_cast("string"), *rates])
+        return F.struct(*[one.alias(name) for name, one in values])
+
+    has_fields = (
+        (F.array_size(names) == 3)
+        & (F.array_size(F.array_except(names, F.map_keys(first))) == 0)
+        & (F.schema_of_variant(value(first, 0)) == "STRING")
+    )
+    failure = F.when(F.isnull("quote_list"), NO_QUOTE_LIST).when(
+        ~has_fields.eqNullSafe(True), WRONG_FIELDS
+    )
+    wanted = F.filter(F.transform("quote_list", named), lambda one: one.currency.isin(*currencies))
+    quotes = F.transform(wanted, lambda quote: F.struct(*rate_columns(quote)))
+    return (
+        _with_list(responses, "array<map<string, variant>>")
+        .withColumn("names", _first_quote_names() if fields is None else F.lit(list(fields)))
+        .withColumn("failure", failure)
         .select(
             "response_id",
-            F.col("fetched_at").alias("rate_timestamp"),
-            F.lit(BASE_CURRENCY).alias("currency_from"),
-            *rate_columns(quote),
+            "fetched_at",
+            "failure",
+            F.when(F.isnotnull("failure"), F.col("payload")).alias("payload"),
+            F.when(F.isnull("failure"), quotes).alias("quotes"),
         )
+        .distinct()
     )
 
 
@@ -93,30 +170,65 @@ def usable_quotes(responses: DataFrame, currencies: Sequence[str] = CURRENCIES)
     )
 
 
-def _at_end_of_day(rows: DataFrame, instant: str, tick: Column) -> DataFrame:
-    """The rows in the last ``tick`` of time that has any on their UTC day. Reads ``rows`` twice."""
-    last_ticks = rows.groupBy(utc_date(instant)).agg(F.max(tick).alias("last_tick"))
-    # There is one tick per calendar day, however many rows there are.
-    return rows.join(F.broadcast(last_ticks), tick == F.col("last_tick"), "left_semi")
+def newest_snapshot_per_day(rates: DataFrame) -> DataFrame:
+    """The distinct rate rows at each UTC day's last instant."""
+    newest_first = Window.partitionBy(utc_date("rate_timestamp")).orderBy(F.desc("rate_timestamp"))
+    ranked = rates.withColumn("rank", F.rank().over(newest_first))
+    return ranked.where(F.col("rank") == 1).select(RATES.names).distinct()
+
 
+class ClosingQuotes(NamedTuple):
+    """Staged rate ``rows`` among which is the newest snapshot of each of the ``days`` with quotes.
 
-def newest_snapshot_per_day(rates: DataFrame) -> DataFrame:
-    """The distinct rate rows at each UTC day's last instant. Reads ``rates`` twice."""
-    newest = _at_end_of_day(rates, "rate_timestamp", F.col("rate_timestamp"))
-    return newest.select(RATES.names).distinct()
+    ``fruitless`` counts the responses that were parsed and brought no wanted quote.
+    """
+
+    rows: DataFrame
+    days: list[date]
+    fruitless: int
 
 
-def closing_quotes(responses: DataFrame) -> DataFrame:
-    """Staged rate rows among which is the newest snapshot of every day that has quotes.
+def closing_quotes(
+    responses: DataFrame,
+    currencies: Sequence[str] = CURRENCIES,
+    fields: Sequence[str] = QUOTE_FIELDS,
+) -> ClosingQuotes:
+    """Parsing is what costs, so only each day's last minute with responses is parsed.
 
-    Parsing is what costs, so only each day's last minute with responses is parsed. The rest of a
-    day is parsed too only if that minute brought no quote.
+    The rest of a day is parsed too only if that minute brought no quote. What is collected has one
+    row per calendar day.
     """
-    minute = F.floor(F.unix_seconds("fetched_at") / 60)
-    closing = stage(fx_snapshot(_at_end_of_day(responses, "fetched_at", minute)), "quotes")
-    closed_days = F.broadcast(closing.select(utc_date("rate_timestamp").alias("day")).distinct())
-    of_other_days = responses.join(closed_days, utc_date("fetched_at") == F.col("day"), "left_anti")
-    return closing.unionByName(stage(fx_snapshot(of_other_days), "quotes")).select(RATES.names)
+
+    def parse(is_chosen: Column) -> ClosingQuotes:
+        wanted = F.filter("quote_list", lambda quote: quote.currency.isin(*currencies))
+        listed = with_quote_list(responses.where(is_chosen), fields)
+        rows = listed.withColumn("quote", F.explode_outer(wanted)).select(_rate_row())
+        rows, is_quote = stage(rows, "quotes"), F.isnotnull("currency_to")
+        counts = dict(rows.groupBy(F.when(is_quote, utc_date("rate_timestamp"))).count().collect())
+        fruitless = counts.pop(None, 0)
+        return ClosingQuotes(rows.where(is_quote), list(counts), fruitless)
+
+    day, minute = utc_date("fetched_at"), F.floor(F.unix_seconds("fetched_at") / 60)
+    last_minutes = dict(responses.groupBy(day).agg(F.max(minute)).collect())
+    is_closing = minute.isin(list(last_minutes.values()))
+    closing = parse(is_closing)
+    if not (open_days := last_minutes.keys() - closing.days):
+        return closing
+    rows, days, fruitless = parse(day.isin(list(open_days)) & ~is_closing)
+    return ClosingQuotes(
+        closing.rows.union(rows), closing.days + days, closing.fruitless + fruitless
+    )
+
+
+def is_on(days: list[date]) -> Column:
+    """Whether a rate row falls on one of some UTC days. Never null."""
+    return F.isnotnull("rate_timestamp") & utc_date("rate_timestamp").isin(days)
+
+
+def with_days_replaced(rates: DataFrame, quotes: ClosingQuotes) -> DataFrame:
+    """``rates`` with each day that has new quotes reduced to its newest snapshot, stored or new."""
+    newest = newest_snapshot_per_day(quotes.rows.unionByName(rates.where(is_on(quotes.days))))
+    return rates.where(~is_on(quotes.days)).unionByName(newest)
 
 
 def newest_snapshot(rates: DataFrame) -> DataFrame:

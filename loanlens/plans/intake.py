@@ -12,7 +12,7 @@ from pyspark.sql.types import DataType
 
 from loanlens.functions import notation
 from loanlens.functions.columns import computed_once
-from loanlens.operators.frames import spread
+from loanlens.operators.frames import column_or, spread
 from loanlens.operators.joins import lookup
 from loanlens.schemas import DATE, LOAN_TABLES, MONEY, NUMBER, TEXT, LoanTable
 from loanlens.scratch import stage
@@ -20,10 +20,13 @@ from loanlens.sources.delimited import delimited_records
 from loanlens.sources.workbook import workbook_records
 
 LOADED = "loaded"
+HIDDEN_NAME = "hidden_name"
 UNKNOWN_TYPE = "unknown_type"
 UNREADABLE = "unreadable"
 WRONG_WIDTH = "wrong_width"
 BAD_DATE = "bad_date"
+# The destination of every file that is not loaded.
+REJECTED = "rejected"
 
 _READERS = {"sheet": delimited_records, "csv": delimited_records, "xlsx": workbook_records}
 
@@ -58,26 +61,32 @@ def _records_after_header() -> Column:
     return F.slice("records", 2, F.array_size("records"))
 
 
-def _decode(files: DataFrame, file_types: Collection[str]) -> DataFrame:
+def _records(file_types: Collection[str], is_wanted: Column) -> Column:
     """Each reader is given only the bytes of its own type, so one scan serves all of them."""
 
     def read_as(file_type: str) -> Column:
-        is_of_type = _has_proper_type() & (F.col("file_type") == file_type)
+        is_of_type = is_wanted & (F.col("file_type") == file_type)
         return _READERS[file_type](F.when(is_of_type, F.col("file_bytes")))
 
-    records = F.coalesce(*map(read_as, file_types))
+    return computed_once(F.coalesce(*map(read_as, file_types)))
+
+
+def _decode(files: DataFrame, file_types: Collection[str]) -> DataFrame:
     status = (
-        F.when(~_has_proper_type(), UNKNOWN_TYPE)
+        F.when(column_or(files, "is_hidden", False), HIDDEN_NAME)
+        .when(~_has_proper_type(), UNKNOWN_TYPE)
         .when(_header().isNull(), UNREADABLE)
         .when(F.array_size(_header()) != _table_width(), WRONG_WIDTH)
         .otherwise(LOADED)
     )
+    is_loaded = F.col("status") == LOADED
     return (
         spread(files)
         .withColumn("digest", F.sha2("file_bytes", 256))
-        .withColumn("records", computed_once(records))
+        .withColumn("records", _records(file_types, _has_proper_type()))
         .withColumn("status", status)
-        .withColumn("data_rows", F.when(F.col("status") == LOADED, F.array_size("records") - 1))
+        .withColumn("data_rows", F.when(is_loaded, F.array_size("records") - 1))
+        .withColumn("destination", F.when(is_loaded, F.col("target_table")).otherwise(REJECTED))
         .drop("file_bytes")
     )
 
@@ -85,8 +94,9 @@ def _decode(files: DataFrame, file_types: Collection[str]) -> DataFrame:
 def decode(files: DataFrame, table_name: str | None = None) -> DataFrame:
     """Read all files, or those of one table, each by its declared type.
 
-    The bytes give way to their ``digest``, their ``records``, a ``status`` and, for a loaded file,
-    the number of ``data_rows`` after the header. A file that can't be read stops no other.
+    The bytes give way to their ``digest``, their ``records``, a ``status``, a ``destination`` and,
+    for a loaded file, the number of ``data_rows`` after the header. A file that can't be read stops
+    no other.
     """
     if table_name is None:
         return _decode(files, list(_READERS))
@@ -94,6 +104,11 @@ def decode(files: DataFrame, table_name: str | None = None) -> DataFrame:
     return _decode(own_files, [LOAN_TABLES[table_name].file_type])
 
 
+def stage_decoded(files: DataFrame) -> DataFrame:
+    """``decode`` all files once, such that reading one table's rows skips the other files."""
+    return stage(decode(files), "decoded", split_by=["destination"])
+
+
 def source_file_audit(files: DataFrame) -> DataFrame:
     """Each file's share id, status and row count, and the earlier file that it is a copy of."""
     checked = stage(decode(files).drop("records"), "files")
@@ -110,11 +125,12 @@ def source_file_audit(files: DataFrame) -> DataFrame:
 def landed_cells(files: DataFrame) -> DataFrame:
     """Every cell of every readable file as it is stored, for seeing what a sender really sent.
 
-    Records count from 0, which is the header, and columns from 1. Files of the wrong width are
-    included. A workbook's empty cells give no rows.
+    Records count from 0, which is the header, and columns from 1. Files of the wrong width or for
+    an unknown table are included. A workbook's empty cells give no rows.
     """
     return (
-        decode(files)
+        spread(files)
+        .withColumn("records", _records(list(_READERS), F.lit(True)))
         .select("file_id", "target_table", F.posexplode("records.cells").alias("record", "cells"))
         .select("file_id", "target_table", "record", F.posexplode("cells").alias("column", "cell"))
         .where(F.isnotnull("cell"))
@@ -186,7 +202,7 @@ def typed_rows(decoded: DataFrame, table_name: str) -> DataFrame:
     """
     table = LOAN_TABLES[table_name]
     return (
-        _judged_records(decoded.where(F.col("target_table") == table_name))
+        _judged_records(decoded.where(F.col("destination") == table_name))
         .where(F.isnull("reason"))
         .select(
             "file_id",
@@ -197,13 +213,20 @@ def typed_rows(decoded: DataFrame, table_name: str) -> DataFrame:
 
 
 def with_stored_types(rows: DataFrame, table_name: str) -> DataFrame:
-    """Give typed rows the stored table's types. An amount too large for it is null."""
+    """Give typed rows the stored table's types, which hold every value that can be delivered."""
     schema = LOAN_TABLES[table_name].schema
     return rows.withColumns(
-        {field.name: F.col(field.name).try_cast(field.dataType) for field in schema}
+        {field.name: F.col(field.name).cast(field.dataType) for field in schema}
     )
 
 
+def from_newest_file(delivered: DataFrame, key: str) -> DataFrame:
+    """Each key's typed rows in the last file that has any for it. Reads ``delivered`` twice."""
+    delivery = F.struct("landed_at", "file_id")
+    newest = delivered.groupBy(key).agg(F.max(delivery).alias("newest"))
+    return lookup(delivered, newest, key).where(delivery == F.col("newest")).drop("newest")
+
+
 def load_rows(files: DataFrame, table_name: str) -> DataFrame:
     """``typed_rows`` straight from the landed files, reading only those of that table."""
     return typed_rows(decode(files, table_name), table_name)

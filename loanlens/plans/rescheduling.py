@@ -4,24 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.money import sum_or_zero
-from loanlens.operators.frames import union_all
-from loanlens.operators.joins import lookup
 from loanlens.plans.entries import instalment_entries
-from loanlens.plans.intake import load_rows, with_stored_types
+from loanlens.plans.intake import from_newest_file, load_rows, with_stored_types
 from loanlens.scratch import stage
 
 
-def newest_schedules(files: DataFrame, applied: DataFrame | None = None) -> DataFrame:
-    """Each loan's rows in the last workbook that names it, with its ``file_id`` and ``landed_at``.
-
-    ``applied`` are the rows of earlier deliveries. A loan is left out if those are newer still.
-    """
+def newest_schedules(files: DataFrame) -> DataFrame:
+    """Each loan's rows in the last workbook that names it, with ``file_id`` and ``landed_at``."""
     rows = with_stored_types(load_rows(files, "payment_schedules"), "payment_schedules")
-    delivered = stage(rows.where(F.isnotnull("loan_id")), "delivered")
-    delivery = F.struct("landed_at", "file_id")
-    contenders = delivered if applied is None else union_all([delivered, applied])
-    newest = contenders.groupBy("loan_id").agg(F.max(delivery).alias("newest"))
-    return lookup(delivered, newest, "loan_id").where(delivery >= F.col("newest")).drop("newest")
+    return from_newest_file(stage(rows.where(F.isnotnull("loan_id")), "delivered"), "loan_id")
 
 
 def _outline(schedules: DataFrame, suffix: str) -> DataFrame:

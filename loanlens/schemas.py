@@ -32,6 +32,8 @@ FLAG = BooleanType()
 # Money is decimal throughout, so that no sum depends on the order in which rows are added.
 MONEY = DecimalType(18, 2)
 UNROUNDED_MONEY = DecimalType(18, 4)
+# Holds both of the above. It is slower to compute with, so it is used only where both occur.
+WIDE_MONEY = DecimalType(20, 4)
 MONEY_TOTAL = DecimalType(28, 2)
 
 
@@ -68,6 +70,9 @@ PAYMENT_SCHEDULES = schema_of(
     expected_payment_amount=UNROUNDED_MONEY,
 )
 
+# A workbook's numeric cell, unlike a number in text, can have up to 16 whole digits.
+DELIVERED_SCHEDULES = extended(PAYMENT_SCHEDULES[:-1], expected_payment_amount=WIDE_MONEY)
+
 LOAN_PAYMENTS = schema_of(
     loan_id=TEXT, payment_id=TEXT, date_paid=DATE, amount_paid=UNROUNDED_MONEY
 )
@@ -100,6 +105,12 @@ PAYMENT_FEED = schema_of(
 
 FX_RESPONSES = schema_of(response_id=COUNT, fetched_at=INSTANT, payload=TEXT)
 
+PAYMENT_REVIEWS = schema_of(review_id=COUNT, reviewed_at=INSTANT, payment_id=TEXT, verdict=TEXT)
+
+LOAN_LOSSES = schema_of(
+    entry_id=COUNT, loan_id=TEXT, entry_date=DATE, entry_type=TEXT, amount=MONEY
+)
+
 
 @dataclass(frozen=True)
 class LoanTable:
@@ -126,7 +137,7 @@ LOAN_TABLES = {
         ),
         LoanTable(
             "payment_schedules",
-            PAYMENT_SCHEDULES,
+            DELIVERED_SCHEDULES,
             "xlsx",
             key="schedule_id",
             amount="expected_payment_amount",

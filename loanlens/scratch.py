@@ -6,11 +6,12 @@ true size statistics.
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanlens.filesystem import Location, WorkFolder, join_path
 
@@ -54,17 +55,18 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder.path
 
 
-def stage(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once, now, and return them as a table without lineage."""
+def stage(rows: DataFrame, label: str, split_by: Sequence[str] = ()) -> DataFrame:
+    """Compute ``rows`` once, now, and return them as a table without lineage.
+
+    A reader that filters on the columns in ``split_by`` skips the other rows' files.
+    """
     spark = rows.sparkSession
     path = join_path(scratch_folder(spark, label), "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(split_by) or None)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
+def stage_in_order(rows: DataFrame, label: str) -> DataFrame:
     """Like ``stage``, for rows whose order must be kept."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(scratch_folder(rows.sparkSession, "checkpoints"))
-    return rows.checkpoint()
+    numbered = stage(rows.withColumn("_row", F.monotonically_increasing_id()), label)
+    return numbered.orderBy("_row").drop("_row")

@@ -11,12 +11,19 @@ from pyspark.sql.types import StructType
 
 from loanlens.filesystem import Location, ProgressMark, join_path
 from loanlens.functions.columns import ColumnOrName, as_column
-from loanlens.operators.frames import conform, no_rows, union_all
-from loanlens.operators.joins import having_key, replace_by_key
+from loanlens.operators.frames import conform, no_rows
+from loanlens.operators.joins import replace_by_key
 from loanlens.schemas import COUNT, TEXT, extended
 
 _UNDATED = "undated"
 
+# The batch that holds what a table had before a stream first wrote to it.
+OPENING_BATCH = -1
+
+
+class LayoutError(ValueError):
+    """A stored table is laid out in a way that writing to it would damage."""
+
 
 class _ParquetFolder:
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
@@ -25,10 +32,18 @@ class _ParquetFolder:
         self.schema = schema
         self._folder = Location(spark, self.path)
 
+    def _unsplit_parts(self, name: str) -> list[str]:
+        """The data files and the partitions that a table split by ``name`` would not have."""
+        return [
+            child
+            for child in self._folder.child_names()
+            if not child.startswith(("_", ".", f"{name}="))
+        ]
+
     def _make_folder_split_by(self, name: str) -> None:
-        """Spark ignores files that lie beside partition folders, so the two must not be mixed."""
-        if any(child.endswith(".parquet") for child in self._folder.child_names()):
-            raise ValueError(f"{self.path} holds a table that is not split by {name}.")
+        """Spark can't read a folder in which layouts are mixed, so any other one is refused."""
+        if self._unsplit_parts(name):
+            raise LayoutError(f"{self.path} holds a table that is not split by {name}.")
         self._folder.make_folder()
 
 
@@ -69,16 +84,24 @@ class BatchTable(_ParquetFolder):
     """A table that a stream appends to, one folder per batch, so that a replay adds nothing."""
 
     def open(self) -> Self:
-        """Create the table, empty, if it is absent. An existing one is kept."""
+        """Create the table, empty, if it is absent. A plain table becomes ``OPENING_BATCH``."""
+        plain = self._unsplit_parts("batch")
+        if plain and not self._folder.is_file() and not any("=" in name for name in plain):
+            opening = self._folder / f"batch={OPENING_BATCH}"
+            opening.make_folder()
+            for name in plain:
+                (self._folder / name).move_to(opening / name)
         self._make_folder_split_by("batch")
         return self
 
+    def read_numbered(self, before_batch: int | None = None) -> DataFrame:
+        """The rows of all batches, or of those before ``before_batch``, with their ``batch``."""
+        rows = self.spark.read.schema(extended(self.schema, batch=COUNT)).parquet(self.path)
+        return rows if before_batch is None else rows.where(F.col("batch") < before_batch)
+
     def read(self, before_batch: int | None = None) -> DataFrame:
         """The rows of all batches, or of those before ``before_batch``."""
-        rows = self.spark.read.schema(extended(self.schema, batch=COUNT)).parquet(self.path)
-        if before_batch is not None:
-            rows = rows.where(F.col("batch") < before_batch)
-        return rows.select(self.schema.names)
+        return self.read_numbered(before_batch).select(self.schema.names)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Store one batch, in place of whatever an earlier attempt at it left."""
@@ -102,7 +125,7 @@ class Partitioning:
         return cls(name, F.coalesce(month, F.lit(_UNDATED)))
 
     @classmethod
-    def by_hash(cls, name: str, key: str, buckets: int = 16) -> Self:
+    def by_hash(cls, name: str, key: str, buckets: int) -> Self:
         """A large bucket is many files, so their number does not limit parallelism."""
         return cls(name, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string"))
 
@@ -133,18 +156,48 @@ class PartitionedTable(_ParquetFolder):
             self._publish(self._pending / name)
         return self
 
+    def adopt(self, derived: Collection[str] = ()) -> Self:
+        """Like ``open``, but a table with the same columns in any other layout is filed anew.
+
+        It may also have the ``derived`` columns, which are not kept. Its rows are first copied
+        beside it, and the next run goes on from that copy if this one stops.
+        """
+        parent, _, name = self._folder.qualified_path().rpartition("/")
+        copies = Location(self.spark, join_path(parent, f"_{name}.adopting"))
+        for earlier in copies.child_names():
+            if ProgressMark(copies / earlier / "mark").is_unfinished():
+                self._refile(copies / earlier)
+        if self._unsplit_parts(self._partition):
+            self._folder.require_only_output("parquet")
+            stored = self.spark.read.parquet(self.path)
+            if set(stored.columns) - set(derived) != set(self.schema.names):
+                raise LayoutError(f"{self.path} holds a table with the columns {stored.columns}.")
+            copy = copies.new_work_folder("copy")
+            conform(stored, self.schema).write.parquet((copy / "rows").path)
+            self._refile(copy)
+            copy.remove()
+        return self.open()
+
+    def _refile(self, copy: Location) -> None:
+        with ProgressMark(copy / "mark").in_progress():
+            self.overwrite(Table(self.spark, (copy / "rows").path, self.schema).read())
+
     def is_new(self) -> bool:
         """Whether the table has yet to be filled, or was being filled when a run stopped."""
-        return not self._partitions_in(self._folder) or self._seeding.is_unfinished()
+        return not self.partitions() or self._seeding.is_unfinished()
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows stored now, in all partitions or in those named. Read again after a write."""
-        stored = self._partitions_in(self._folder)
+        stored = self.partitions()
         wanted = sorted(stored if partitions is None else stored.intersection(partitions))
         if not wanted:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*map(self._partition_path, wanted))
 
+    def partitions(self) -> set[str]:
+        """The partitions that are stored."""
+        return self._partitions_in(self._folder)
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions in which ``rows`` belong."""
         return {row[0] for row in rows.select(self._partition_value).distinct().collect()}
@@ -169,7 +222,7 @@ class PartitionedTable(_ParquetFolder):
         """Make ``rows`` the whole content of ``partitions``. They may be read from the table."""
         if not partitions:
             return
-        if self._partitions_in(self._folder).isdisjoint(partitions):
+        if self.partitions().isdisjoint(partitions):
             self._writer(self._filed(rows), "dynamic").parquet(self.path)
             return
         change = self._pending.new_work_folder("change")
@@ -182,16 +235,11 @@ class PartitionedTable(_ParquetFolder):
         self._publish(change)
         change.remove()
 
-    def merge(self, rows: DataFrame, key: str, replaced: DataFrame | None = None) -> None:
-        """Store ``rows`` in place of all stored rows that share a ``key`` with one of them.
-
-        The whole table is searched for those, unless ``replaced`` gives rows from each partition
-        that holds any. ``rows`` is read several times, so stage it if it is costly to compute.
-        """
+    def merge(self, rows: DataFrame, key: str) -> None:
+        """Store ``rows`` in place of the stored rows with the same ``key``, which decides their
+        partition. This suits small tables, and ``rows`` is read several times."""
         rows = conform(rows, self.schema)
-        if replaced is None:
-            replaced = having_key(self.read(), rows, key)
-        partitions = self.partitions_of(union_all([rows, replaced]))
+        partitions = self.partitions_of(rows)
         self.replace_partitions(partitions, replace_by_key(self.read(partitions), rows, key))
 
     def _publish(self, change: Location) -> None:
@@ -202,7 +250,7 @@ class PartitionedTable(_ParquetFolder):
         reader = self.spark.read.schema(extended(self.schema, **{self._partition: TEXT}))
         self._writer(reader.parquet(written.path), "dynamic").parquet(self.path)
         left_without_rows = partitions - self._partitions_in(written)
-        for partition in left_without_rows & self._partitions_in(self._folder):
+        for partition in left_without_rows & self.partitions():
             Table(self.spark, self._partition_path(partition), self.schema).clear()
         _note_unpublished(change, [])
 

@@ -1,6 +1,8 @@
 """Landing areas: where files, rate responses and the payment feed arrive."""
 
-from dataclasses import dataclass
+import re
+from dataclasses import dataclass, replace
+from datetime import UTC, datetime
 from typing import Literal, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +11,8 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import BinaryType, StructType
 
 from loanlens import schemas
-from loanlens.filesystem import Location
+from loanlens.filesystem import Location, join_path
+from loanlens.operators.frames import column_or, no_rows, union_all
 from loanlens.sources.tables import table_path
 
 LAYOUTS = ("table", "files")
@@ -17,6 +20,11 @@ LAYOUTS = ("table", "files")
 _BINARY_FILES = schemas.schema_of(
     path=schemas.TEXT, modificationTime=schemas.INSTANT, length=schemas.COUNT, content=BinaryType()
 )
+_UNLISTED = schemas.extended(_BINARY_FILES[:2], is_hidden=schemas.FLAG)
+
+_HIDDEN = re.compile(r"/(\.|_[^/=]*(/|$))")
+# What writers and file systems leave beside deliveries, and deliveries that are still arriving.
+_MARKER = re.compile(r"/(_SUCCESS|\.DS_Store|\..*\.crc|.*\._COPYING_|_temporary/.*)$")
 
 
 @dataclass(frozen=True)
@@ -41,6 +49,11 @@ class Landing:
         """The table ``name`` in a folder of tables, as a landing area."""
         return cls(table_path(folder, name))
 
+    def part(self, name: str) -> Self:
+        """The landing area ``name`` in a folder that holds several."""
+        locate = table_path if self.layout == "table" else join_path
+        return replace(self, path=locate(self.path, name))
+
 
 def _stream_reader(spark: SparkSession, landing: Landing) -> DataStreamReader:
     # By default a stream silently skips a file that is a week older than the newest one.
@@ -59,39 +72,69 @@ def _load(
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
     reader = _stream_reader(spark, landing) if streaming else spark.read
-    options = {"mode": "FAILFAST", "timeZone": "UTC"} if file_format == "json" else {}
-    return reader.load(path, file_format, schema, recursiveFileLookup=True, **options)
+    return reader.load(path, file_format, schema, recursiveFileLookup=True)
 
 
-def landed_files(spark: SparkSession, landing: Landing, streaming: bool = False) -> DataFrame:
-    """One row per landed sheet export, CSV file or workbook, with its bytes.
+def _unlisted(spark: SparkSession, landing: Landing) -> DataFrame:
+    """The files that Spark's readers pass over, without content: empty ones and hidden ones."""
+    folder = Location(spark, str(landing.path))
+    root, rows = folder.qualified_path(), []
+    for path, length, modified in folder.files():
+        below_root = path.removeprefix(root)
+        is_hidden = bool(_HIDDEN.search(below_root))
+        if (is_hidden or length == 0) and not _MARKER.search(below_root):
+            rows.append((path, datetime.fromtimestamp(modified / 1000, UTC), is_hidden))
+    return spark.createDataFrame(rows, _UNLISTED) if rows else no_rows(spark, _UNLISTED)
 
-    In a folder, a file lies at ``<target_table>/<name>.<file_type>``. Sheet exports are the
-    ``.csv`` files under ``borrowers``. Spark does not list hidden or zero-length files.
-    """
-    if landing.layout == "table":
-        return _load(spark, landing, "parquet", schemas.SOURCE_FILES, streaming)
+
+def _deliveries(spark: SparkSession, landing: Landing, streaming: bool) -> DataFrame:
+    listed = _load(spark, landing, "binaryFile", _BINARY_FILES, streaming)
+    return listed if streaming else union_all([listed, _unlisted(spark, landing)])
+
+
+def _as_source_files(deliveries: DataFrame) -> DataFrame:
     target_table = F.regexp_extract("path", r"([^/]*)/[^/]*$", 1)
     extension = F.lower(F.regexp_extract("path", r"\.([^./]+)$", 1))
     is_sheet = (target_table == "borrowers") & (extension == "csv")
-    return _load(spark, landing, "binaryFile", _BINARY_FILES, streaming).select(
+    return deliveries.select(
         F.xxhash64("path").alias("file_id"),
         F.col("modificationTime").alias("landed_at"),
         F.col("path").alias("source_url"),
         target_table.alias("target_table"),
         F.when(is_sheet, "sheet").otherwise(extension).alias("file_type"),
-        F.col("content").alias("file_bytes"),
+        column_or(deliveries, "content", None).cast("binary").alias("file_bytes"),
+        column_or(deliveries, "is_hidden", False).alias("is_hidden"),
     )
 
 
+def landed_files(spark: SparkSession, landing: Landing, streaming: bool = False) -> DataFrame:
+    """One row per landed sheet export, CSV file or workbook, with its bytes.
+
+    In a folder, a file lies at ``<target_table>/<name>.<file_type>``. Sheet exports are the
+    ``.csv`` files under ``borrowers``. A stream lacks the ``unlisted_files``.
+    """
+    if landing.layout == "table":
+        return _load(spark, landing, "parquet", schemas.SOURCE_FILES, streaming)
+    return _as_source_files(_deliveries(spark, landing, streaming))
+
+
+def unlisted_files(spark: SparkSession, landing: Landing) -> DataFrame:
+    """The landed files in a folder that are empty, or have a name that begins with _ or a dot.
+
+    Spark does not open such names, so these files have no bytes, and a load quarantines them.
+    """
+    return _as_source_files(_unlisted(spark, landing))
+
+
 def landed_responses(spark: SparkSession, landing: Landing, streaming: bool = False) -> DataFrame:
     """One row per answer of the rate provider.
 
-    In a folder, each file is one answer as it was sent, fetched when the file was written.
+    In a folder, each file is one answer as it was sent, fetched when the file was written. Except
+    in a stream, an empty or hidden file is an answer without a payload.
     """
     if landing.layout == "table":
         return _load(spark, landing, "parquet", schemas.FX_RESPONSES, streaming)
-    return _load(spark, landing, "binaryFile", _BINARY_FILES, streaming).select(
+    return _deliveries(spark, landing, streaming).select(
         F.xxhash64("path").alias("response_id"),
         F.col("modificationTime").alias("fetched_at"),
         F.col("content").cast("string").alias("payload"),
@@ -99,6 +142,25 @@ def landed_responses(spark: SparkSession, landing: Landing, streaming: bool = Fa
 
 
 def landed_feed(spark: SparkSession, landing: Landing, streaming: bool = False) -> DataFrame:
-    """The raw records of the payment feed. In a folder, they are JSON lines."""
-    file_format = "parquet" if landing.layout == "table" else "json"
-    return _load(spark, landing, file_format, schemas.PAYMENT_FEED, streaming)
+    """The raw records of the payment feed.
+
+    In a folder, they are JSON lines. A line that is no record with a feed id and a time of receipt
+    is given as ``unreadable_line``, received when its file was written.
+    """
+    if landing.layout == "table":
+        return _load(spark, landing, "parquet", schemas.PAYMENT_FEED, streaming)
+    lines = _load(spark, landing, "text", schemas.schema_of(value=schemas.TEXT), streaming)
+    with_fault = schemas.extended(schemas.PAYMENT_FEED, fault=schemas.TEXT)
+    options = {"timeZone": "UTC", "columnNameOfCorruptRecord": "fault"}
+    is_unreadable = F.isnotnull("fault") | F.isnull("feed_id") | F.isnull("received_at")
+    return (
+        lines.where(F.col("value").rlike(r"\S"))
+        .select(
+            "value",
+            F.col("_metadata.file_modification_time").alias("written_at"),
+            F.inline(F.array(F.from_json("value", with_fault, options))),
+        )
+        .withColumn("unreadable_line", F.when(is_unreadable, F.col("value")))
+        .withColumn("received_at", F.coalesce("received_at", "written_at"))
+        .select(*schemas.PAYMENT_FEED.names, "unreadable_line")
+    )

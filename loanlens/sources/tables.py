@@ -1,13 +1,14 @@
 """A folder of stored tables, each a Parquet file or folder named ``<table>.parquet``."""
 
-from dataclasses import dataclass
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loanlens import schemas
-from loanlens.filesystem import Location, ProgressMark, join_path
+from loanlens.filesystem import Journal, Location, ProgressMark, join_path
+from loanlens.sinks.keyed import KeyedTable
 
 
 class IncompleteLoadError(RuntimeError):
@@ -42,22 +43,33 @@ def load_mark(spark: SparkSession, folder: str) -> ProgressMark:
     return ProgressMark(Location(spark, join_path(folder, "_load")))
 
 
-@dataclass(frozen=True)
+def require_finished_load(spark: SparkSession, folder: str) -> None:
+    if load_mark(spark, folder).is_unfinished():
+        raise IncompleteLoadError(f"The load into {folder} did not finish; run it again.")
+
+
+def editions(spark: SparkSession, folder: str) -> Journal:
+    """The journal whose last entry names the subfolder that holds a folder's published tables."""
+    return Journal(Location(spark, join_path(folder, "_editions")))
+
+
 class Tables:
     """Reads tables with their declared schemas. Only the tables asked for need to exist.
 
     A folder whose last load did not finish is refused, so nothing is reported from half a book.
+    Where whole books are published in editions, all tables come from the one that is current now.
     """
 
-    spark: SparkSession
-    folder: str
-
-    def __post_init__(self):
-        if load_mark(self.spark, self.folder).is_unfinished():
-            raise IncompleteLoadError(f"The load into {self.folder} did not finish; run it again.")
+    def __init__(self, spark: SparkSession, folder: str):
+        require_finished_load(spark, folder)
+        edition = editions(spark, folder).latest()
+        self.spark = spark
+        self.folder = join_path(folder, edition["name"]) if edition else str(folder)
 
     def read(self, name: str, schema: StructType) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(table_path(self.folder, name))
+        path = table_path(self.folder, name)
+        keyed = KeyedTable.at(self.spark, path)
+        rows = keyed.read() if keyed else self.spark.read.schema(schema).parquet(path)
         return rows.select(schema.names)
 
     @property
@@ -70,7 +82,13 @@ class Tables:
 
     @property
     def schedules(self) -> DataFrame:
-        return self.read("payment_schedules", schemas.PAYMENT_SCHEDULES)
+        """Amounts are read as wide decimals unless they are known to be stored as narrow ones."""
+        try:
+            stored = self.spark.read.parquet(table_path(self.folder, "payment_schedules")).schema
+        except AnalysisException:
+            stored = None
+        is_narrow = stored == schemas.PAYMENT_SCHEDULES
+        return self.read("payment_schedules", stored if is_narrow else schemas.DELIVERED_SCHEDULES)
 
     @property
     def payments(self) -> DataFrame:
@@ -92,6 +110,14 @@ class Tables:
     def fx_responses(self) -> DataFrame:
         return self.read("fx_responses", schemas.FX_RESPONSES)
 
+    @property
+    def payment_reviews(self) -> DataFrame:
+        return self.read("payment_reviews", schemas.PAYMENT_REVIEWS)
+
+    @property
+    def losses(self) -> DataFrame:
+        return self.read("loan_losses", schemas.LOAN_LOSSES)
+
     @property
     def book(self) -> LoanBook:
         return LoanBook(self.borrowers, self.loans, self.schedules, self.payments)

@@ -4,6 +4,6 @@ Each job takes what has landed and then stops, which suits a scheduler. Its prog
 its target folder, so the next run continues where this one ended or was stopped.
 
 No row is ever dropped for being late, so nothing a job has seen can expire. State that grows with
-the data therefore lives in the job's own tables and not in executor memory. A batch rewrites
-only the partitions that it reaches, and replaying a batch changes nothing.
+the data therefore lives in the job's own tables and not in executor memory. Of a large table, a
+batch writes only the rows that it changes. Replaying a batch changes nothing.
 """

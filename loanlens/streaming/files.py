@@ -7,17 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.jobs.ingest import OUTPUT_SCHEMAS, load_summary, output_rows
-from loanlens.plans.intake import LOADED, decode
-from loanlens.scratch import stage
+from loanlens.plans.intake import LOADED, decode, stage_decoded
+from loanlens.scratch import scratch_scope, stage
 from loanlens.session import run_together
-from loanlens.sinks.tables import BatchTable
-from loanlens.sources.landing import Landing, landed_files
-from loanlens.sources.tables import table_path
+from loanlens.sinks.tables import OPENING_BATCH, BatchTable
+from loanlens.sources.landing import Landing, landed_files, unlisted_files
+from loanlens.sources.tables import require_finished_load, table_path
 from loanlens.streaming.runner import drain
 
+# The batch of the quarantine that lists the files which a stream can't see.
+_UNLISTED_BATCH = OPENING_BATCH - 1
 
-def _without_copies(decoded: DataFrame, loaded_before: DataFrame) -> DataFrame:
-    """All rejected files, and the first file of each content that its table has not had yet."""
+
+def _without_copies(
+    decoded: DataFrame, loaded_before: DataFrame, rejected_before: DataFrame
+) -> DataFrame:
+    """Newly rejected files, and the first file of each content that its table has not had yet."""
     content, is_loaded = ["target_table", "digest"], F.col("status") == LOADED
     originals = (
         decoded.where(is_loaded)
@@ -25,13 +30,16 @@ def _without_copies(decoded: DataFrame, loaded_before: DataFrame) -> DataFrame:
         .agg(F.min("file_id").alias("file_id"))
         .join(loaded_before.select(content), content, "left_anti")
     )
-    wanted = originals.select("file_id").unionByName(decoded.where(~is_loaded).select("file_id"))
+    delivery = ["file_id", "landed_at"]
+    rejected = decoded.where(~is_loaded).join(rejected_before, delivery, "left_anti")
+    wanted = originals.select("file_id").unionByName(rejected.select("file_id"))
     return decoded.join(stage(wanted, "files"), "file_id", "left_semi")
 
 
 def _append_files(tables: Mapping[str, BatchTable], files: DataFrame, batch_id: int) -> None:
-    decoded = stage(decode(files), "decoded")
-    fresh = _without_copies(decoded, tables["loaded_files"].read(before_batch=batch_id))
+    decoded = stage_decoded(files)
+    logs = [tables[name].read(before_batch=batch_id) for name in ("loaded_files", "rejected_files")]
+    fresh = _without_copies(decoded, *logs)
 
     def append(name: str) -> None:
         tables[name].write_batch(output_rows(fresh, name), batch_id)
@@ -39,16 +47,26 @@ def _append_files(tables: Mapping[str, BatchTable], files: DataFrame, batch_id:
     run_together(files.sparkSession, [partial(append, name) for name in tables])
 
 
+@scratch_scope()
+def _quarantine_unlisted(quarantine: BatchTable, landing: Landing) -> None:
+    noted = quarantine.read_numbered().where(F.col("batch") != _UNLISTED_BATCH)
+    unlisted = unlisted_files(quarantine.spark, landing).join(noted, "file_id", "left_anti")
+    quarantine.write_batch(stage(decode(unlisted), "unlisted"), _UNLISTED_BATCH)
+
+
 def stream_file_ingest(spark: SparkSession, landing: Landing, target: str) -> DataFrame:
     """Append newly landed files to the tables in ``target``, and return their ``load_summary``.
 
     A content is loaded once per table, however often and however late it is resent. Rejected
-    files and records are quarantined as in the batch load.
+    files and records are quarantined as in the batch load, whose book the stream can continue.
     """
+    require_finished_load(spark, target)
     tables = {
         name: BatchTable(spark, table_path(target, name), schema).open()
         for name, schema in OUTPUT_SCHEMAS.items()
     }
     files = landed_files(spark, landing, streaming=True)
     drain(files, partial(_append_files, tables), target, "file_ingest")
+    if landing.layout == "files":
+        _quarantine_unlisted(tables["rejected_files"], landing)
     return load_summary({name: table.read() for name, table in tables.items()})

@@ -4,17 +4,28 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from loanlens.filesystem import join_path
 from loanlens.functions.clock import utc_date, utc_today
-from loanlens.functions.money import as_total, at_least_zero, or_zero, sum_or_zero
-from loanlens.operators.frames import union_all
-from loanlens.operators.joins import having_key, replace_by_key
+from loanlens.functions.money import at_least_zero, sum_or_zero
+from loanlens.operators.frames import no_rows, union_all
+from loanlens.operators.joins import replace_by_key
 from loanlens.plans import feed as feed_plans
-from loanlens.plans.entries import all_entries, dated_before, payment_entries
-from loanlens.schemas import COUNT, DATE, FLAG, INSTANT, MONEY, MONEY_TOTAL, TEXT, schema_of
-from loanlens.scratch import stage
+from loanlens.plans.entries import dated_before, instalment_entries, payment_entries
+from loanlens.schemas import (
+    COUNT,
+    DATE,
+    FLAG,
+    INSTANT,
+    LOAN_PAYMENTS,
+    MONEY,
+    MONEY_TOTAL,
+    TEXT,
+    schema_of,
+)
+from loanlens.scratch import scratch_scope, stage
 from loanlens.session import side_session
+from loanlens.sinks.keyed import KeyedTable
 from loanlens.sinks.tables import BatchTable, PartitionedTable, Partitioning
 from loanlens.sources.landing import Landing, landed_feed
 from loanlens.sources.tables import Tables, table_path
@@ -56,15 +67,11 @@ _MONITOR_STATE_PARTITIONS = 4
 
 
 class _FedPayments:
-    """The current version of every fed payment, and the quarantine of rejected records.
-
-    A payment stays in the month of its first delivery, so new ones never touch older months.
-    """
+    """The current version of every fed payment, and the quarantine of rejected records."""
 
     def __init__(self, spark: SparkSession, target: str, name: str):
-        by_month = Partitioning.by_month("first_month", utc_date("first_received_at"))
         path = table_path(target, name)
-        self.table = PartitionedTable(spark, path, CURRENT_PAYMENTS, by_month).open()
+        self.table = KeyedTable(spark, path, CURRENT_PAYMENTS, "payment_id").open()
         self._quarantine = BatchTable(
             spark, table_path(target, f"{name}_rejected"), feed_plans.REJECTED
         )
@@ -75,9 +82,7 @@ class _FedPayments:
         stored_row = F.struct(
             feed_plans.version().alias("version"), "deliveries", "first_received_at", "batch_id"
         )
-        stored = having_key(self.table.read(), delivered, "payment_id").select(
-            "payment_id", stored_row.alias("stored")
-        )
+        stored = self.table.find(delivered).select("payment_id", stored_row.alias("stored"))
         deliveries = F.col("deliveries") + F.coalesce("stored.deliveries", F.lit(0))
         return stage(
             delivered.join(stored, "payment_id", "left")
@@ -96,8 +101,7 @@ class _FedPayments:
 
     def apply(self, changes: DataFrame, feed: DataFrame, batch_id: int) -> None:
         self._quarantine.write_batch(feed_plans.rejected_records(feed), batch_id)
-        replaced = changes.where(F.isnotnull("stored")).select("stored.first_received_at")
-        self.table.merge(changes, "payment_id", replaced)
+        self.table.merge(changes)
 
 
 def stream_payment_upsert(spark: SparkSession, landing: Landing, target: str) -> DataFrame:
@@ -114,110 +118,114 @@ def stream_payment_upsert(spark: SparkSession, landing: Landing, target: str) ->
     return payments.table.read().drop("batch_id")
 
 
-def _with_arrears(balances: DataFrame) -> DataFrame:
+def _totals(*parts: DataFrame) -> DataFrame:
+    """Add up rows that each have a loan id and some of the columns of ``LOAN_BALANCES``."""
     arrears = at_least_zero(F.col("total_due") - F.col("total_paid"))
     was_in_arrears = F.col("total_due") > F.col("paid_before")
-    return balances.withColumns(
-        {"arrears_amount": arrears, "cured": was_in_arrears & (arrears == 0)}
-    )
-
-
-def _opening_balances(schedules: DataFrame, payments: DataFrame, today: date) -> DataFrame:
-    is_payment, amount = F.col("is_payment"), F.col("amount")
-    return _with_arrears(
-        dated_before(all_entries(schedules, payments), today)
+    return (
+        union_all([no_rows(parts[0].sparkSession, LOAN_BALANCES), *parts])
         .where(F.isnotnull("loan_id"))
         .groupBy("loan_id")
         .agg(
-            sum_or_zero(F.when(~is_payment, amount)).alias("total_due"),
-            sum_or_zero(F.when(is_payment, amount)).alias("paid_before"),
-        )
-        .withColumns(
-            {"total_paid": F.col("paid_before"), "in_feed": F.lit(False), "batch_id": F.lit(None)}
+            *[sum_or_zero(name).alias(name) for name in ("total_due", "paid_before", "total_paid")],
+            F.bool_or(F.col("in_feed").eqNullSafe(True)).alias("in_feed"),
+            F.max("batch_id").alias("batch_id"),
         )
+        .withColumns({"arrears_amount": arrears, "cured": was_in_arrears & (arrears == 0)})
     )
 
 
-def _movements(feed: DataFrame, changes: DataFrame, booked: DataFrame, today: date) -> DataFrame:
-    """Per loan, how a batch changes the total paid, and whether the batch names the loan.
+def _adding(entries: DataFrame, sign: int, *totals: str) -> DataFrame:
+    return entries.select("loan_id", *[(F.col("amount") * sign).alias(name) for name in totals])
 
-    A payment's new version counts and its previous one is taken back. That is the version fed
-    before or, on its first delivery, its rows in the book.
-    """
 
-    def paid(payments: DataFrame, sign: int) -> DataFrame:
-        counted = dated_before(payment_entries(payments), today)
-        return counted.select("loan_id", (F.col("amount") * sign).alias("change"))
+class _Balances:
+    """Every loan's totals at the start of one day, and the booked payments filed by their ids."""
 
-    return (
-        union_all(
-            [
-                paid(changes, 1),
-                paid(changes.select("payment_id", "stored.version.*"), -1),
-                paid(having_key(booked, changes.where(F.isnull("stored")), "payment_id"), -1),
-                feed_plans.accepted_records(feed).select("loan_id", "feed_id"),
-            ]
-        )
-        .where(F.isnotnull("loan_id"))
-        .groupBy("loan_id")
-        .agg(sum_or_zero("change").alias("change"), (F.count("feed_id") > 0).alias("is_named"))
-    )
+    def __init__(self, book: Tables, target: str, today: date):
+        def table(name: str, schema: StructType, key: str) -> KeyedTable:
+            return KeyedTable(book.spark, table_path(target, name), schema, key).open()
 
+        self._book = book
+        self._booked = table("booked_payments", LOAN_PAYMENTS, "payment_id")
+        self.table = table("loan_balances", LOAN_BALANCES, "loan_id")
+        self._booked.seed(book.payments, sized_like=book.payments)
+        if self.table.is_new():
+            dues, paid = instalment_entries(book.schedules), payment_entries(book.payments)
+            opening = _totals(
+                _adding(dated_before(dues, today), 1, "total_due"),
+                _adding(dated_before(paid, today), 1, "paid_before", "total_paid"),
+            )
+            self.table.merge(stage(opening, "balances"), today.isoformat())
 
-def _moved_balances(
-    opening: DataFrame, balances: DataFrame, movements: DataFrame, batch_id: int
-) -> DataFrame:
-    """Apply the movements to their loans' stored balances, or else to their opening ones."""
-    standing = replace_by_key(
-        having_key(opening, movements, "loan_id"),
-        having_key(balances, movements, "loan_id"),
-        "loan_id",
-    )
-    return _with_arrears(
-        movements.join(standing, "loan_id", "left")
-        .where(~F.col("batch_id").eqNullSafe(batch_id))
-        .withColumns(
-            {
-                "total_due": or_zero("total_due"),
-                "paid_before": or_zero("paid_before"),
-                "total_paid": as_total(or_zero("total_paid") + F.col("change")),
-                "in_feed": F.col("is_named") | F.coalesce("in_feed", F.lit(False)),
-                "batch_id": F.lit(batch_id),
-            }
+    @property
+    def _day(self) -> date:
+        return date.fromisoformat(self.table.label)
+
+    def take_in(self, feed: DataFrame, changes: DataFrame, batch_id: int) -> None:
+        """Count each payment's new version, and take back its previous one.
+
+        That is the version fed before or, on its first delivery, its rows in the book.
+        """
+
+        def paid(payments: DataFrame, sign: int) -> DataFrame:
+            return _adding(dated_before(payment_entries(payments), self._day), sign, "total_paid")
+
+        movements = _totals(
+            paid(changes, 1),
+            paid(changes.select("payment_id", "stored.version.*"), -1),
+            paid(self._booked.find(changes.where(F.isnull("stored"))), -1),
+            feed_plans.accepted_records(feed).select("loan_id", F.lit(True).alias("in_feed")),
         )
-    )
+        movements = stage(movements.withColumn("batch_id", F.lit(batch_id)), "movements")
+        standing = self.table.find(movements)
+        moved_already = standing.where(F.col("batch_id") == batch_id).select("loan_id")
+        self.table.merge(_totals(standing, movements.join(moved_already, "loan_id", "left_anti")))
+
+    def roll_to(self, today: date, fed: DataFrame) -> None:
+        """Add the entries of the days up to ``today``, or take off those since an earlier one."""
+        first, end = sorted((self._day, today))
+        if first == end:
+            return
+
+        def between(entries: DataFrame, total: str) -> DataFrame:
+            counted = dated_before(entries, end).where(F.col("day") >= first)
+            return _adding(counted, 1 if today == end else -1, total)
+
+        booked = self._book.payments
+        movements = _totals(
+            between(instalment_entries(self._book.schedules), "total_due"),
+            between(payment_entries(booked), "paid_before"),
+            between(payment_entries(replace_by_key(booked, fed, "payment_id")), "total_paid"),
+        )
+        movements = stage(movements, "movements")
+        self.table.merge(_totals(self.table.find(movements), movements), today.isoformat())
 
 
+@scratch_scope()
 def stream_loan_arrears(
     spark: SparkSession, tables: str, landing: Landing, target: str, as_of: datetime | None = None
 ) -> DataFrame:
     """Keep loans' arrears current as the feed adds to and corrects the book in ``tables``.
 
-    What is due changes with the day, so each day has its own folder in ``target``. The day's
-    first run sums the book, which must then stand still, and takes in the whole feed; later runs
-    take only what is new. Returns the balances of the loans that the feed has named, where
-    ``cured`` marks those whose arrears it has cleared.
+    The first run sums the book, which must then stand still. A batch reads only the buckets of the
+    payments and loans that it names, and a run on another day adds only the days in between.
+    Returns the balances of the loans that the feed has named, where ``cured`` marks those whose
+    arrears it has cleared.
     """
-    book, today = Tables(spark, tables), utc_today(as_of)
-    target = join_path(target, f"arrears_{today}")
+    today = utc_today(as_of)
     payments = _FedPayments(spark, target, "balance_payments")
-    by_loan = Partitioning.by_hash("loan_bucket", "loan_id")
-    opening, balances = (
-        PartitionedTable(spark, table_path(target, name), LOAN_BALANCES, by_loan).open()
-        for name in ("opening_balances", "loan_balances")
-    )
-    opening.seed(_opening_balances(book.schedules, book.payments, today))
+    balances = _Balances(Tables(spark, tables), target, today)
 
     def handle_batch(feed: DataFrame, batch_id: int) -> None:
         changes = payments.changes_from(feed, batch_id)
-        movements = stage(_movements(feed, changes, book.payments, today), "movements")
         # Balances go first: once the new versions are stored, a replay can't see the old ones.
-        moved = _moved_balances(opening.read(), balances.read(), movements, batch_id)
-        balances.merge(stage(moved, "balances"), "loan_id")
+        balances.take_in(feed, changes, batch_id)
         payments.apply(changes, feed, batch_id)
 
     drain(landed_feed(spark, landing, streaming=True), handle_batch, target, "loan_arrears")
-    return balances.read().where("in_feed").drop("in_feed", "batch_id")
+    balances.roll_to(today, payments.table.read())
+    return balances.table.read().where("in_feed").drop("in_feed", "batch_id")
 
 
 def stream_feed_monitor(spark: SparkSession, landing: Landing, target: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Streams over the rate provider's responses: the history, jump alerts and payments in dollars."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date, timedelta
 from functools import partial
 
@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanlens.functions.clock import utc_date
-from loanlens.jobs.rates import RateHistory
+from loanlens.jobs.rates import RateHistory, read_closing_quotes
 from loanlens.operators.frames import union_all
 from loanlens.operators.joins import replace_by_key
 from loanlens.plans.feed import accepted_records
-from loanlens.plans.fx_quotes import best_quotes, usable_quotes
+from loanlens.plans.fx_quotes import CURRENCIES, QUOTE_FIELDS, best_quotes, usable_quotes
 from loanlens.plans.fx_series import fx_move_alerts
 from loanlens.plans.valuation import BOOK_CURRENCY, valued_on_receipt
 from loanlens.schemas import COUNT, INSTANT, MONEY, NUMBER, TEXT, extended, schema_of
 from loanlens.scratch import stage
 from loanlens.session import run_together
+from loanlens.sinks.keyed import KeyedTable
 from loanlens.sinks.tables import PartitionedTable, Partitioning, Table
 from loanlens.sources.landing import Landing, landed_feed, landed_responses
 from loanlens.sources.tables import table_path
@@ -49,14 +50,25 @@ def _shifted(days: Collection[str], by: int) -> set[str]:
     return {(date.fromisoformat(day) + timedelta(days=by)).isoformat() for day in days}
 
 
-def stream_rate_refresh(spark: SparkSession, landing: Landing, target: str) -> DataFrame:
+def stream_rate_refresh(
+    spark: SparkSession,
+    landing: Landing,
+    target: str,
+    currencies: Sequence[str] = CURRENCIES,
+    fields: Sequence[str] = QUOTE_FIELDS,
+    strict: bool = False,
+) -> DataFrame:
     """Apply newly landed responses to the rate history in ``target``, and return it.
 
-    Meant to be scheduled after each poll. A day's later snapshot supersedes its earlier one.
+    Meant to be scheduled after each poll. A day's later snapshot supersedes its earlier one. With
+    ``strict``, a batch that holds a failed poll fails every run until one without that option.
     """
     history = RateHistory(spark, target)
-    responses = landed_responses(spark, landing, streaming=True)
-    drain(responses, lambda batch, batch_id: history.replace_days(batch), target, "rate_refresh")
+
+    def handle_batch(responses: DataFrame, batch_id: int) -> None:
+        history.replace_days(read_closing_quotes(responses, currencies, fields, strict))
+
+    drain(landed_responses(spark, landing, streaming=True), handle_batch, target, "rate_refresh")
     return history.read()
 
 
@@ -106,35 +118,46 @@ def stream_fx_move_alerts(spark: SparkSession, landing: Landing, target: str) ->
     return alerts.read()
 
 
+def _open_to_revaluation(valued: DataFrame, new_quotes: DataFrame) -> DataFrame:
+    """The payments that came after a new quote, and whose rate is not newer than all of those."""
+    first, last = (new_quotes.agg(end("rate_timestamp")).scalar() for end in (F.min, F.max))
+    may_be_outdated = F.isnull("rate_timestamp") | (F.col("rate_timestamp") <= last)
+    return valued.where((F.col("received_at") >= first) & may_be_outdated)
+
+
 def stream_payments_usd(
     spark: SparkSession, feed_landing: Landing, response_landing: Landing, target: str
 ) -> DataFrame:
     """Keep a table of the accepted feed records in dollars at the rate on receipt, and return it.
 
     A quote counts even if it arrives after the payment. It is good for 24 hours, so a batch
-    revalues the days of its payments, the days of its quotes and the days after those.
+    also looks at the stored payments of its quotes' days and of the days after those, and writes
+    the rows that change.
     """
     quotes = _table_by_day(spark, target, "valuation_quotes", QUOTES, "rate_timestamp")
-    valued = _table_by_day(spark, target, "valued_payments", VALUED_PAYMENTS, "received_at")
+    path = table_path(target, "valued_payments")
+    valued = KeyedTable(spark, path, VALUED_PAYMENTS, "feed_id", day_of="received_at").open()
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         is_payment = F.isnotnull("feed_id")
         new_quotes = stage(usable_quotes(batch.where(~is_payment), [BOOK_CURRENCY]), "quotes")
         new_payments = accepted_records(batch.where(is_payment)).select(_RECEIVED.names)
         new_payments = stage(new_payments, "received")
+        receipts = F.col("received_at").alias("rate_timestamp")
         quote_days, payment_days, _ = run_together(
             spark,
             [
                 partial(quotes.partitions_of, new_quotes),
-                partial(valued.partitions_of, new_payments),
+                partial(quotes.partitions_of, new_payments.select(receipts)),
                 partial(quotes.append, new_quotes),
             ],
         )
-        days = payment_days | quote_days | _shifted(quote_days, 1)
-        stored = valued.read(days).select(_RECEIVED.names)
-        received = replace_by_key(stored, new_payments, "feed_id")
+        quoted_days = quote_days | _shifted(quote_days, 1)
+        stored = _open_to_revaluation(valued.read(quoted_days), new_quotes)
+        received = replace_by_key(stored.select(_RECEIVED.names), new_payments, "feed_id")
+        days = payment_days | quoted_days
         in_reach = best_quotes(quotes.read(days | _shifted(days, -1)))
-        valued.replace_partitions(days, valued_on_receipt(received, in_reach))
+        valued.merge(stage(valued_on_receipt(received, in_reach).subtract(stored), "valued"))
 
     both = union_all(
         [

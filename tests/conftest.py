@@ -55,6 +55,8 @@ def settings(spark):
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
     """A realistic book of about two thousand loans."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of sample tables.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

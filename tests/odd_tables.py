@@ -49,6 +49,10 @@ def _draw(random: Random, count: int, *pools) -> list[tuple]:
     return [tuple(random.choice(pool) for pool in pools) for _ in range(count)]
 
 
+def _numbered(rows: list[tuple]) -> list[tuple]:
+    return [(number, *row) for number, row in enumerate(rows)]
+
+
 def _decimals(texts: list[str | None]) -> list[Decimal | None]:
     return [text and Decimal(text) for text in texts]
 
@@ -70,8 +74,7 @@ def _loans(random: Random) -> list[tuple]:
 def _feed(random: Random) -> list[tuple]:
     ids = [*(f"P{number}" for number in range(25)), *(f"N{n}" for n in range(25)), "P1 ", " ", None]
     dates, amounts = _US_DATES * 6 + _BAD_DATES + [None], _NUMBERS * 6 + _BAD_NUMBERS + [None]
-    records = _draw(random, 160, _INSTANTS, _LOAN_IDS, ids, dates, amounts)
-    return [(feed_id, *record) for feed_id, record in enumerate(records)]
+    return _numbered(_draw(random, 160, _INSTANTS, _LOAN_IDS, ids, dates, amounts))
 
 
 def _payload(random: Random) -> str | None:
@@ -140,8 +143,12 @@ def _rates(random: Random) -> list[tuple]:
 
 
 def generate(seed: int) -> dict[str, list[tuple]]:
-    """The rows of all eight tables."""
+    """The rows of all tables."""
     random = Random(seed)
+    kinds = ["write_off", "write_off", "recovery", "recovery", "Recovery", None]
+    cents = ["100", "100", "250.55", "0", "-100", None]
+    reviewed = [*(f"P{number}" for number in range(200)), "p1", None]
+    verdicts = ["genuine", "genuine", "posting_error", "fraud", "undecided", None]
     zip_codes = ["00123", " 1", "", None]
     responses = [(number, random.choice(_INSTANTS), _payload(random)) for number in range(70)]
     return {
@@ -155,4 +162,6 @@ def generate(seed: int) -> dict[str, list[tuple]]:
         "source_files": _source_files(random),
         "fx_responses": _with_repeats(random, responses),
         "rates": _rates(random),
+        "loan_losses": _numbered(_draw(random, 150, _LOAN_IDS, _DAYS, kinds, _decimals(cents))),
+        "payment_reviews": _numbered(_draw(random, 300, _INSTANTS, reviewed, verdicts)),
     }

@@ -4,8 +4,8 @@ import io
 import json
 import math
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from loanlens import schemas
 from loanlens.queries.catalog import sql_definition
+from loanlens.sources.landing import Landing
 
 SCHEMAS = {
     **{name: table.schema for name, table in schemas.LOAN_TABLES.items()},
@@ -26,6 +27,8 @@ SCHEMAS = {
     "source_files": schemas.SOURCE_FILES,
     "fx_responses": schemas.FX_RESPONSES,
     "rates": schemas.RATES,
+    "payment_reviews": schemas.PAYMENT_REVIEWS,
+    "loan_losses": schemas.LOAN_LOSSES,
 }
 
 
@@ -68,6 +71,19 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
     return str(folder)
 
 
+def land(folder: Path, files: Mapping[str, bytes]) -> Landing:
+    """Put files into a landing folder."""
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return Landing(str(folder), "files")
+
+
+def landing_of(folder: Path, name: str, rows: Iterable[Sequence]) -> Landing:
+    """A landing table with these rows."""
+    return Landing.table(write_tables(folder, {name: rows}), name)
+
+
 def tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
@@ -95,6 +111,20 @@ def largest_partition(result: DataFrame) -> int:
     return max(Counter(tasks.to_pylist()).values())
 
 
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[Counter]:
+    """Counts the rows that all tasks within a block have ``read`` from and ``written`` to files."""
+    context, work = spark.sparkContext._jsc.sc(), Counter()
+    first_job = context.dagScheduler().numTotalJobs()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    jobs = range(first_job, context.dagScheduler().numTotalJobs())
+    tracker = spark.sparkContext.statusTracker()
+    for stage_id in {one for job in jobs for one in tracker.getJobInfo(job).stageIds}:
+        stage = context.statusStore().lastStageAttempt(stage_id)
+        work.update(read=stage.inputRecords(), written=stage.outputRecords())
+
+
 def _sort_key(row: tuple) -> tuple:
     """Exact values decide the order, so that float noise can't pair the wrong rows."""
     exact = [(0, 0) if value is None or isinstance(value, float) else (1, value) for value in row]

@@ -12,9 +12,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import ParseException
 
+from loanlens.filesystem import Journal
 from loanlens.jobs import histories, ingest, payments, rates, reports, schedules
 from loanlens.plans.report import REPORT
 from loanlens.queries import AS_OF
+from loanlens.sinks.keyed import KeyedTable
 from loanlens.sinks.tables import PartitionedTable, Table
 from loanlens.sources.landing import Landing
 from loanlens.sources.tables import IncompleteLoadError, Tables
@@ -22,6 +24,8 @@ from tests.support import (
     assert_matches_definition,
     assert_same_rows,
     at,
+    land,
+    landing_of,
     response,
     rows_of,
     stored_rows,
@@ -37,22 +41,11 @@ DELIVERIES = {
 }
 
 
-def land(folder: Path, files: dict[str, bytes]) -> Landing:
-    for name, content in files.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes(content)
-    return Landing(str(folder), "files")
-
-
 def exported(folder: Path) -> list[list[list[str]]]:
     files = sorted(folder.glob("*.csv"))
     return [list(csv.reader(file.open(encoding="utf-8", newline=""))) for file in files]
 
 
-def landing_of(folder: Path, name: str, rows: list[tuple]) -> Landing:
-    return Landing.table(write_tables(folder, {name: rows}), name)
-
-
 def test_flow_from_a_folder_of_files_survives_a_stop(spark, tmp_path, stop_at):
     faulty = {"loans/scan.pdf": b"%PDF", "loan_payments/may.csv": b"a,b,c,d\nL1,P3,2/30/2022,1\n"}
     landing = land(tmp_path / "landing", DELIVERIES | faulty)
@@ -154,7 +147,7 @@ def test_feed_merged_in_parts_out_of_order_and_again(spark, odd_folder, tmp_path
         return payments.upsert_payments(spark, odd_folder, landing, tmp_path / "target")
 
     merge(second)
-    with stop_at(PartitionedTable, "_publish"):
+    with stop_at(Journal, "append"):
         merge(first)
     merge(first)
     assert_matches_definition(merge(second).drop("received_at"), "upsert_payments", odd_folder)
@@ -165,12 +158,12 @@ def test_refresh_resumes_after_the_payments_were_merged(spark, odd_folder, tmp_p
         landing = Landing.table(odd_folder, "payment_feed")
         return payments.refresh_loan_report(spark, odd_folder, landing, tmp_path, AS_OF)
 
-    with stop_at(PartitionedTable, "merge"):
+    with stop_at(KeyedTable, "merge"):
         refresh()
     assert_matches_definition(refresh(), "refresh_loan_report", odd_folder)
-    files = sorted(tmp_path.glob("loan_report.parquet/*/*.parquet"))
+    files = sorted(tmp_path.glob("loan_report.parquet/**/*.parquet"))
     assert_matches_definition(refresh(), "refresh_loan_report", odd_folder)
-    assert sorted(tmp_path.glob("loan_report.parquet/*/*.parquet")) == files
+    assert sorted(tmp_path.glob("loan_report.parquet/**/*.parquet")) == files
 
 
 def test_a_stored_report_keeps_its_instant_and_notices_plain_merges(spark, odd_folder, tmp_path):

@@ -55,7 +55,7 @@ def test_landed_cells(spark, folder, files):
     expected = [
         (file.file_id, file.table, record_num, column_num, cell)
         for file in files
-        if file.width and file.records
+        if file.file_type in ("sheet", "csv", "xlsx") and file.records
         for record_num, record in enumerate(file.records)
         for column_num, cell in enumerate(record, 1)
         if cell is not None

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanlens.filesystem import Location
+from loanlens.operators.joins import replace_by_key
 from loanlens.schemas import COUNT, DATE, TEXT, schema_of
 from loanlens.scratch import scratch_scope, shared_folder, stage
 from loanlens.session import run_together
@@ -44,9 +45,15 @@ def test_open_creates_a_typed_table_and_keeps_an_existing_one(spark, tmp_path):
     assert_same_rows(table.open().read(), STORED)
 
 
-def test_merge_moves_a_row_and_rewrites_only_its_partitions(spark, table):
+def move_first_row(table: PartitionedTable, day: date) -> None:
+    months = ["2022-01", "2022-02"]
+    moved = frame(table.spark, [("a", day)], SCHEMA)
+    table.replace_partitions(months, replace_by_key(table.read(months), moved, "key"))
+
+
+def test_moving_a_row_rewrites_only_its_partitions(table):
     untouched = sorted(Path(table.path).glob("month=2022-03/*"))
-    table.merge(frame(spark, [("a", FEBRUARY)], SCHEMA), "key")
+    move_first_row(table, FEBRUARY)
     assert_same_rows(table.read(), MOVED)
     assert sorted(Path(table.path).glob("month=2022-03/*")) == untouched
     assert list(Path(table.path, "_pending").iterdir()) == []
@@ -71,26 +78,27 @@ def test_a_failing_change_loses_nothing(table, open_table):
     assert_same_rows(open_table().read(), STORED)
 
 
-def test_a_stop_before_a_change_is_whole_leaves_the_table(spark, table, open_table, stop_at):
+def test_a_stop_before_a_change_is_whole_leaves_the_table(table, open_table, stop_at):
     with stop_at(tables, "_note_unpublished"):
-        table.merge(frame(spark, [("a", FEBRUARY)], SCHEMA), "key")
+        move_first_row(table, FEBRUARY)
     assert_same_rows(open_table().read(), STORED)
 
 
-def test_a_stop_while_partitions_are_swapped_is_finished_once(spark, table, open_table, stop_at):
+def test_a_stop_while_partitions_are_swapped_is_finished_once(table, open_table, stop_at):
     with stop_at(PartitionedTable, "_publish"):
-        table.merge(frame(spark, [("a", FEBRUARY)], SCHEMA), "key")
+        move_first_row(table, FEBRUARY)
     # As after a stop between dropping a partition and moving its successor in.
     for file in Path(table.path).glob("month=2022-02/*.parquet"):
         file.unlink()
     assert_same_rows(open_table().read(), MOVED)
 
-    table.merge(frame(spark, [("a", JANUARY)], SCHEMA), "key")
+    move_first_row(table, JANUARY)
     assert_same_rows(open_table().read(), STORED)
 
 
-def test_a_table_with_another_layout_is_refused(spark, tmp_path, open_table):
-    Table(spark, tmp_path / "table", SCHEMA).overwrite(frame(spark, STORED, SCHEMA))
+@pytest.mark.parametrize("split_by", [None, "day"])
+def test_a_table_with_another_layout_is_refused(spark, tmp_path, open_table, split_by):
+    frame(spark, STORED, SCHEMA).write.parquet(str(tmp_path / "table"), partitionBy=split_by)
     with pytest.raises(ValueError, match="not split by month"):
         open_table()
 

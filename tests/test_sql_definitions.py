@@ -1,5 +1,6 @@
 """Every query that SQL can state gives the rows of its statement, on three very different books."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -27,6 +28,8 @@ def result_of(spark, request):
     with ThreadPoolExecutor(3) as batch_pool, ThreadPoolExecutor(1) as stream_pool:
         for test in tests:
             name, book = test.callspec.params["name"], test.callspec.params["book"]
+            if book == "sample" and "TEST_DATA_DIR" not in os.environ:
+                continue
             pool = stream_pool if hasattr(streams, name) else batch_pool
             results[name, book] = pool.submit(run, name, request.getfixturevalue(f"{book}_folder"))
     return lambda name, book: results[name, book].result()

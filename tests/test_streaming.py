@@ -9,8 +9,10 @@ from random import Random
 
 import pytest
 
+from loanlens.filesystem import Journal
 from loanlens.queries import AS_OF
 from loanlens.schemas import LOAN_TABLES
+from loanlens.sinks.keyed import KeyedTable
 from loanlens.sinks.tables import BatchTable, PartitionedTable
 from loanlens.sources.landing import Landing
 from loanlens.sources.tables import Tables, table_path
@@ -59,9 +61,8 @@ def run_roughly(odd_folder, tmp_path, target, stop_at):
             job()
         job()
         # As after a stop between a batch's last write and the record that it is done.
-        commits = list(target.glob("**/_checkpoints/*/commits/*2*"))
-        assert commits
-        for commit in commits:
+        last = max(target.glob("_checkpoints/*/commits/[0-9]"))
+        for commit in last.parent.glob(f"*{last.name}*"):
             commit.unlink()
         return job()
 
@@ -90,7 +91,7 @@ def test_payment_upsert(spark, odd_folder, landing, target, run_roughly):
     current = run_roughly(
         lambda: payments.stream_payment_upsert(spark, landing("payment_feed"), target),
         ["payment_feed"],
-        failure=(PartitionedTable, "_publish"),
+        failure=(Journal, "append"),
     )
     assert_matches_definition(current, "stream_payment_upsert", odd_folder)
     rejected = spark.read.parquet(table_path(target, "current_payments_rejected")).count()
@@ -99,13 +100,12 @@ def test_payment_upsert(spark, odd_folder, landing, target, run_roughly):
 
 
 def test_loan_arrears(spark, odd_folder, landing, target, run_roughly):
-    """The target already holds an earlier day's balances, which must not carry over."""
-    feed, whole_feed = landing("payment_feed"), Landing.table(odd_folder, "payment_feed")
-    payments.stream_loan_arrears(spark, odd_folder, whole_feed, target, AS_OF - timedelta(weeks=2))
+    """Each run is for another day, so the balances are rolled forwards and back."""
+    feed, days = landing("payment_feed"), (AS_OF + timedelta(weeks=n) for n in (-2, -1, 3, 0))
     balances = run_roughly(
-        lambda: payments.stream_loan_arrears(spark, odd_folder, feed, target, AS_OF),
+        lambda: payments.stream_loan_arrears(spark, odd_folder, feed, target, next(days)),
         ["payment_feed"],
-        failure=(PartitionedTable, "merge", 2),
+        failure=(KeyedTable, "merge", 2),
     )
     assert_matches_definition(balances, "stream_loan_arrears", odd_folder)
 
@@ -142,7 +142,7 @@ def test_payments_in_dollars(spark, odd_folder, landing, target, run_roughly):
     valued = run_roughly(
         lambda: rates.stream_payments_usd(spark, feed, responses, target),
         ["payment_feed", "fx_responses"],
-        failure=(PartitionedTable, "_publish"),
+        failure=(Journal, "append"),
     )
     assert_matches_definition(valued, "stream_payments_usd", odd_folder)
 
