@@ -9,11 +9,21 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.functions.clock import utc_instant
-from loanlens.jobs import backtests, histories, ingest, payments, rates, reports, schedules
+from loanlens.jobs import (
+    backtests,
+    close,
+    histories,
+    ingest,
+    payments,
+    rates,
+    reports,
+    schedules,
+    upkeep,
+)
 from loanlens.queries.catalog import all_queries
 from loanlens.session import get_session
 from loanlens.sinks.export import export_csv
-from loanlens.sinks.tables import store
+from loanlens.sinks.tables import LayoutError, store
 from loanlens.sources.landing import LAYOUTS, Landing
 from loanlens.sources.tables import IncompleteLoadError
 from loanlens.streaming import files as file_streams
@@ -45,6 +55,7 @@ COMMANDS = {
     "report-by-state": (reports.export_report_by_state, "export it with a folder per state"),
     "sql-report": (reports.export_sql_report, "export what a SQL file selects from the book"),
     "report-from-files": (reports.report_from_files, "load, check keys and export in one flow"),
+    "close-day": (close.close_business_day, "merge all that landed and publish the book whole"),
     "split-feed": (payments.split_payment_feed, "split the feed into accepted and rejected"),
     "upsert-payments": (payments.upsert_payments, "merge the feed into the payments"),
     "refresh-report": (payments.refresh_loan_report, "merge the feed and update a stored report"),
@@ -56,6 +67,7 @@ COMMANDS = {
     "refresh-rates": (rates.refresh_rates, "replace the days that have landed responses"),
     "delete-rates": (rates.delete_rates_of_day, "delete one day from the rate history"),
     "current-rates": (rates.overwrite_current_rates, "store only the newest snapshot"),
+    "take-in-polls": (rates.take_in_polls, "store all quotes and quarantine failed polls"),
     "stream-files": (file_streams.stream_file_ingest, "append newly landed files"),
     "stream-payments": (payment_streams.stream_payment_upsert, "keep payments' newest versions"),
     "stream-arrears": (payment_streams.stream_loan_arrears, "keep loans' arrears current"),
@@ -63,6 +75,7 @@ COMMANDS = {
     "stream-rates": (rate_streams.stream_rate_refresh, "apply newly landed rate responses"),
     "stream-rate-alerts": (rate_streams.stream_fx_move_alerts, "keep alerts on jumps in a rate"),
     "stream-payments-usd": (rate_streams.stream_payments_usd, "value fed payments in dollars"),
+    "compact": (upkeep.compact_tables, "fold merged batches into their tables"),
     "query": (run_query, "run a named query"),
 }
 
@@ -80,9 +93,23 @@ _OPTIONS = {
     "day": {"type": date.fromisoformat, "help": "an ISO date; default: today"},
     "month": {"type": date.fromisoformat, "help": "an ISO date in the only month to recompute"},
     "cutoff": {"type": date.fromisoformat, "help": "an ISO date, six months ago or earlier"},
+    "currencies": {"nargs": "+", "metavar": "CODE", "help": "default: the seven local ones"},
+    "fields": {
+        "nargs": 3,
+        "metavar": ("CURRENCY", "USD_PER_UNIT", "UNITS_PER_USD"),
+        "help": "what the provider calls a quote's three fields",
+    },
     "strict": {"action": "store_true", "help": "fail on input that would be quarantined"},
 }
 
+_REFUSALS = (
+    ingest.RejectedInputError,
+    rates.FailedPollError,
+    IncompleteLoadError,
+    LayoutError,
+    FileExistsError,
+)
+
 
 def _parameters(job: Callable) -> list[inspect.Parameter]:
     """A job's parameters after the session."""
@@ -140,7 +167,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     values = [_argument(parameter, options) for parameter in _parameters(job)]
     try:
         result = job(get_session(f"loanlens {options.command}"), *values)
-    except (ingest.RejectedInputError, IncompleteLoadError, FileExistsError) as refusal:
+    except _REFUSALS as refusal:
         raise SystemExit(f"loanlens {options.command}: {refusal}") from None
     if isinstance(result, DataFrame):
         result.show()

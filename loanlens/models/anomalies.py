@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.clock import days_between
+from loanlens.functions.columns import ratio
 from loanlens.operators.joins import lookup
-from loanlens.operators.ordered import so_far
+from loanlens.operators.ordered import so_far, whole
 from loanlens.plans.entries import all_entries, payment_entries
 from loanlens.plans.master import unique_loans
 from loanlens.scratch import stage
@@ -25,6 +26,8 @@ REVIEW_SCORE = 4.0
 # Reversals and equal postings on one day are often honest, so they need a second signal.
 _REVERSAL_SCORE = 3.0
 _REPEATED_POSTING_SCORE = 2.5
+# Scores from this one on are not told apart when their yield is measured.
+_TOP_SCORE = 10
 
 # A loan's own baseline is blended with this many typical payments of its peers.
 _PEER_WEIGHT = 3
@@ -59,7 +62,6 @@ def _loan_days(schedules: DataFrame, payments: DataFrame) -> DataFrame:
             F.count(_log_amount()).alias("amounts"),
             F.sum(_log_amount()).alias("log_sum"),
             F.sum(_log_amount() ** 2).alias("log_squares"),
-            ((F.count("amount") > 1) & (F.min("amount") == F.max("amount"))).alias("is_repeated"),
         )
         .withColumn("days_from_due", F.when(is_early, since_next).otherwise(since_last))
     )
@@ -172,11 +174,12 @@ def payment_anomalies(
     """
     day_key = F.coalesce(F.unix_date("day"), F.lit(_UNDATED)).alias("day_key")
     loan_days = stage(_loan_days(schedules, payments), "days")
-    payment_days = loan_days.where("is_payment").select(
-        "loan_id", day_key, "days_from_due", "is_repeated"
-    )
+    payment_days = loan_days.where("is_payment").select("loan_id", day_key, "days_from_due")
     context = payment_days.join(_baselines(loan_days, loans), "loan_id")
     entries = payment_entries(payments).select("*", day_key)
+    posting = ["loan_id", "day_key", "amount"]
+    repeats = entries.groupBy(posting).agg((F.count("*") > 1).alias("is_repeated"))
+    entries = lookup(entries, repeats.where("is_repeated"), posting)
     deviations = _deviations("size") | _deviations("timing")
     signals = {name: F.coalesce(value, F.lit(0.0)) for name, value in _signals(today).items()}
     score = F.sqrt(sum(F.col(name) * F.col(name) for name in signals))
@@ -193,9 +196,48 @@ def payment_anomalies(
             F.col("day").alias("date_paid"),
             F.col("amount").alias("amount_paid"),
             "days_from_due",
+            F.isnotnull("is_repeated").alias("is_repeated"),
             *deviations,
             score.alias("anomaly_score"),
             main_reason.alias("main_reason"),
             (score >= REVIEW_SCORE).alias("needs_review"),
         )
     )
+
+
+def anomaly_review_yield(scored: DataFrame, reviews: DataFrame) -> DataFrame:
+    """What putting payments up for review from each whole score on would cost and find.
+
+    ``scored`` is the result of ``payment_anomalies``. A payment id counts once, with its highest
+    score, and its last decided review says whether it is faulty. ``precision`` and ``recall`` are
+    among the decided ones, which are no random sample of the book.
+    """
+    is_faulty = F.col("verdict") != "genuine"
+    verdicts = (
+        reviews.where(F.col("verdict").isin("genuine", "posting_error", "fraud"))
+        .groupBy("payment_id")
+        .agg(F.max_by(is_faulty, F.struct("reviewed_at", "review_id")).alias("is_faulty"))
+    )
+    counts = {
+        "payments": F.count("*"),
+        "decided": F.count("is_faulty"),
+        "faulty": F.count_if("is_faulty"),
+    }
+    # There is one row per whole score, so a single window is safe.
+    falling = Window.orderBy(F.desc("min_score"))
+    return (
+        scored.where(F.isnotnull("payment_id"))
+        .groupBy("payment_id")
+        .agg(F.least(F.floor(F.max("anomaly_score")), F.lit(_TOP_SCORE)).alias("min_score"))
+        .join(verdicts, "payment_id", "left")
+        .groupBy("min_score")
+        .agg(*[count.alias(name) for name, count in counts.items()])
+        .withColumns({name: F.sum(name).over(so_far(falling)) for name in counts})
+        .withColumns(
+            {
+                "share_of_book": ratio("payments", F.max("payments").over(whole(falling))),
+                "precision": ratio("faulty", "decided"),
+                "recall": ratio("faulty", F.max("faulty").over(whole(falling))),
+            }
+        )
+    )

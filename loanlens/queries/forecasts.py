@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.functions.clock import first_of_month, utc_today
 from loanlens.jobs import backtests
-from loanlens.models import anomalies, credit_risk, habits, markov
-from loanlens.plans import aging
+from loanlens.models import anomalies, credit_risk, habits, markov, value_at_risk
+from loanlens.plans import aging, portfolio
 from loanlens.queries import AS_OF, balances
 from loanlens.scratch import scratch_folder
 from loanlens.sources.tables import Tables
@@ -49,6 +49,12 @@ def eventual_default_odds(spark: SparkSession, folder: str, as_of: datetime = AS
     return markov.eventual_default_odds(positions)
 
 
+def default_value_at_risk(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """How much of each state's balance, and of the book's, could default in a bad year."""
+    aged = portfolio.aged_loans(Tables(spark, folder).book, utc_today(as_of))
+    return value_at_risk.default_value_at_risk(aged, eventual_default_odds(spark, folder, as_of))
+
+
 def repayment_segments(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The loans clustered into five repayment habits, from punctual to stopped."""
     return habits.repayment_segments(balances.instalment_settlement(spark, folder, as_of))
@@ -63,3 +69,9 @@ def payment_anomalies(spark: SparkSession, folder: str, as_of: datetime = AS_OF)
     """How unusual each payment's amount and timing are for its loan and for similar loans."""
     tables, today = Tables(spark, folder), utc_today(as_of)
     return anomalies.payment_anomalies(tables.loans, tables.schedules, tables.payments, today)
+
+
+def anomaly_review_yield(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """For each score threshold, the payments it flags and the confirmed faults among them."""
+    scored = payment_anomalies(spark, folder, as_of)
+    return anomalies.anomaly_review_yield(scored, Tables(spark, folder).payment_reviews)

@@ -20,6 +20,12 @@ def fx_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return fx_quotes.fx_snapshot(spread(responses))
 
 
+def fx_provider_intake(spark: SparkSession, folder: str) -> DataFrame:
+    """Each poll's wanted quotes, whatever their fields are called, or why the poll failed."""
+    landing = Landing.table(folder, "fx_responses")
+    return rates.take_in_polls(spark, landing, scratch_folder(spark, "polls"))
+
+
 def fx_replace_day(spark: SparkSession, folder: str) -> DataFrame:
     """The stored rates after each day's newest landed snapshot has replaced that day."""
     target = scratch_folder(spark, "rates")

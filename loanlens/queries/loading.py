@@ -4,7 +4,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.jobs import histories, ingest, payments, schedules
+from loanlens.functions.clock import utc_today
+from loanlens.jobs import close, histories, ingest, payments, schedules
 from loanlens.plans import feed, intake, rescheduling
 from loanlens.queries import AS_OF
 from loanlens.scratch import scratch_folder
@@ -69,7 +70,8 @@ def validate_payment_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def payment_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Each feed record that changed a payment's loan, date or amount, with the values before."""
-    return feed.payment_corrections(Tables(spark, folder).payment_feed)
+    tables = Tables(spark, folder)
+    return feed.payment_corrections(tables.payments, tables.payment_feed)
 
 
 def upsert_payments(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,3 +103,10 @@ def borrower_history(spark: SparkSession, folder: str) -> DataFrame:
     """Dated versions of each borrower's address and score, from the stored and landed sheets."""
     landing, target = Landing.table(folder, "source_files"), scratch_folder(spark, "history")
     return histories.store_borrower_history(spark, folder, landing, target)
+
+
+def close_business_day(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Each loan's arrears, also in dollars, after all files, payments and rates are merged in."""
+    target, output = scratch_folder(spark, "book"), scratch_folder(spark, "export")
+    day = utc_today(as_of)
+    return close.close_business_day(spark, Landing(folder), folder, target, output, day)

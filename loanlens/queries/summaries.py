@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.functions.clock import utc_today
-from loanlens.plans import aging, borrowers, cohorts, estimates, master, portfolio
+from loanlens.plans import accounts, aging, borrowers, cohorts, estimates, master, portfolio
 from loanlens.queries import AS_OF, balances
 from loanlens.sources.tables import Tables
 
@@ -64,6 +64,25 @@ def monthly_collections(spark: SparkSession, folder: str, as_of: datetime = AS_O
     return portfolio.monthly_collections(Tables(spark, folder).book, utc_today(as_of))
 
 
+def collections_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """How late payments and corrections changed each month's collections, day by day."""
+    tables = Tables(spark, folder)
+    return accounts.collections_restatements(tables.payments, tables.payment_feed)
+
+
+def receivables_rollforward(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The book's balance month by month: new loans, collections, write-offs and net losses."""
+    tables = Tables(spark, folder)
+    return accounts.receivables_rollforward(
+        tables.loans, tables.schedules, tables.payments, tables.losses, utc_today(as_of)
+    )
+
+
+def write_off_recoveries(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """How much of each month's write-offs had been recovered after each later month."""
+    return accounts.write_off_recoveries(Tables(spark, folder).losses, utc_today(as_of))
+
+
 def future_cash_flows(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The instalments still to come, net of prepayments, by month and today's aging bucket."""
     tables, today = Tables(spark, folder), utc_today(as_of)
