@@ -1,22 +1,31 @@
-"""Regressions that are fitted with MLlib and applied as plain column expressions.
+"""Ridge regressions that are fitted over all examples and applied as plain column expressions.
 
-The solver reduces each pass over the examples to a small matrix, and needs few passes. Since a
-fitted model is an expression, scoring stays in generated code.
+The solver is Newton's method, with a step halved for as long as it would raise the loss, so it
+converges on any data. Each pass reduces the examples to a small matrix, and few passes are needed.
+Since a fitted model is an expression, scoring stays in generated code.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import count
 from typing import Literal
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanlens.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+Family = Literal["gaussian", "binomial"]
+
 # A slight ridge penalty keeps the fit stable where features overlap or separate the outcomes.
-_RIDGE = 2e-4
-# A fit has converged when no coefficient moves further than this in a pass.
-_TOLERANCE = 1e-3
+_RIDGE = 2e-5
+# A fit has converged when its next step would lower the mean loss by less than this share.
+_TOLERANCE = 1e-7
 
 # Fits run until they converge. One that reaches this many passes is an error.
 SAFETY_LIMIT = 500
@@ -31,11 +40,50 @@ def require_convergence(subject: str, passes: int) -> None:
         raise ConvergenceError(f"{subject} did not converge in {passes} passes.")
 
 
+def _sum_terms(
+    family: Family, weights: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A task's share of the loss, of its gradient and of its curvature, as one run of numbers."""
+    sums = np.zeros(1 + len(weights) + len(weights) ** 2)
+    for batch in batches:
+        labels, *columns = (column.to_numpy() for column in batch.columns)
+        inputs = np.stack(columns)
+        linear = weights @ inputs
+        if family == "binomial":
+            predicted = 0.5 + 0.5 * np.tanh(linear / 2)
+            losses, slopes = np.logaddexp(0, linear) - labels * linear, predicted * (1 - predicted)
+        else:
+            predicted, losses, slopes = linear, (linear - labels) ** 2 / 2, 1.0
+        curvature = inputs * slopes @ inputs.T
+        sums += np.hstack([losses.sum(), inputs @ (predicted - labels), curvature.ravel()])
+    yield pa.record_batch({"place": np.arange(len(sums)), "term": sums})
+
+
+def _solve(examples: DataFrame, rows: int, family: Family) -> np.ndarray:
+    """The best weights for ``examples`` of a label, the constant 1 and standardised inputs."""
+    size = len(examples.columns) - 1
+    ridge = np.diag([0.0, *[_RIDGE] * (size - 1)])
+    best, lowest_loss, step = np.zeros(size), math.inf, np.zeros(size)
+    for passes in count():
+        require_convergence("A regression", passes)
+        weights = best + step
+        terms = examples.mapInArrow(partial(_sum_terms, family, weights), "place long, term double")
+        means = np.array(sorted(terms.groupBy("place").sum("term").collect()))[:, 1] / rows
+        loss = means[0] + weights @ ridge @ weights / 2
+        if not loss <= lowest_loss:
+            step /= 2
+            continue
+        best, lowest_loss, gradient = weights, loss, means[1 : size + 1] + ridge @ weights
+        step = -np.linalg.solve(means[size + 1 :].reshape(size, size) + ridge, gradient)
+        if -gradient @ step / 2 <= _TOLERANCE * loss:
+            return best + step
+
+
 def fit_prediction(
     examples: DataFrame,
     features: Sequence[str],
     label: str,
-    family: Literal["gaussian", "binomial"],
+    family: Family,
     without_examples: float,
 ) -> Column:
     """Learn ``label`` from the examples that have one, and return its prediction as a column.
@@ -49,20 +97,24 @@ def fit_prediction(
         [F.col(name).cast("double") for name in (label, *features)]
     )
     names = labelled.columns
-    summary = labelled.agg(F.array(*map(F.avg, names)), F.array(*map(F.max, names))).first()
-    means, highest = (dict(zip(names, values)) for values in summary)
+    rows, *summary = labelled.agg(
+        F.count("*"), F.array(*map(F.avg, names)), F.array(*map(F.stddev_pop, names))
+    ).first()
+    means, spreads = (dict(zip(names, values)) for values in summary)
 
     def varies(name: str) -> bool:
-        return means[name] is not None and not math.isclose(means[name], highest[name])
+        return means[name] is not None and spreads[name] > 1e-9 * abs(means[name])
 
-    inputs = [F.zeroifnull(F.col(name) - means[name]) for name in features if varies(name)]
+    inputs = [
+        F.zeroifnull((F.col(name) - means[name]) / spreads[name])
+        for name in features
+        if varies(name)
+    ]
     if not inputs or not varies(label):
         return F.lit(without_examples if means[label] is None else means[label])
 
-    model = GeneralizedLinearRegression(
-        labelCol=label, family=family, regParam=_RIDGE, maxIter=SAFETY_LIMIT, tol=_TOLERANCE
-    ).fit(labelled.select(label, array_to_vector(F.array(inputs)).alias("features")))
-    require_convergence(f"The model of {label}", model.summary.numIterations)
-    terms = [float(weight) * value for weight, value in zip(model.coefficients, inputs)]
-    linear = sum(terms, F.lit(model.intercept))
+    inputs = [F.lit(1.0), *inputs]
+    numbered = [value.alias(f"input_{place}") for place, value in enumerate(inputs)]
+    weights = _solve(labelled.select(label, *numbered), rows, family)
+    linear = sum(weight * value for weight, value in zip(weights.tolist(), inputs))
     return 1 / (1 + F.exp(-linear)) if family == "binomial" else linear
