@@ -20,7 +20,7 @@ from loanlens.plans.intake import from_newest_file, stage_decoded
 from loanlens.plans.master import loan_ids
 from loanlens.plans.portfolio import aged_loans
 from loanlens.plans.valuation import BOOK_CURRENCY
-from loanlens.schemas import LOAN_TABLES
+from loanlens.schemas import LOAN_PAYMENTS, LOAN_TABLES
 from loanlens.scratch import scratch_scope, stage
 from loanlens.session import run_together
 from loanlens.sinks.tables import store
@@ -57,7 +57,7 @@ def _write_edition(current: Tables, landing: Landing, folder: str) -> None:
         [
             partial(stage_decoded, landed_files(spark, landing.part("source_files"))),
             partial(closing_quotes, landed_responses(spark, landing.part("fx_responses"))),
-            partial(stage, feed_plans.current_versions(feed), "versions"),
+            partial(stage, conform(feed_plans.current_versions(feed), LOAN_PAYMENTS), "versions"),
         ],
     )
     book = current.book.by_name()
