@@ -10,14 +10,20 @@ import pyarrow as pa
 # The base of polynomial hashes: 2^64 over the golden ratio, which is odd.
 HASH_BASE = 0x9E3779B97F4A7C15
 
+# The shifts and factors of the finalisers of SplitMix64 and of MurmurHash3, by bytes per integer.
+_FINALISERS = {
+    8: ((30, 27, 31), (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)),
+    4: ((16, 13, 16), (0x85EBCA6B, 0xC2B2AE35)),
+}
+
 
 def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit integers one to one, with the finaliser of SplitMix64."""
-    values = values ^ (values >> np.uint64(30))
-    values *= np.uint64(0xBF58476D1CE4E5B9)
-    values ^= values >> np.uint64(27)
-    values *= np.uint64(0x94D049BB133111EB)
-    values ^= values >> np.uint64(31)
+    """Scramble unsigned integers of 64 or 32 bits one to one."""
+    (first, *shifts), factors = _FINALISERS[values.itemsize]
+    values = values ^ (values >> first)
+    for factor, shift in zip(factors, shifts):
+        values *= factor
+        values ^= values >> shift
     return values
 
 
@@ -120,14 +126,15 @@ def matrix_rows(matrix: np.ndarray) -> pa.ListArray:
 def window_hashes(rows: Ragged, width: int) -> Ragged:
     """Hash every ``width`` consecutive values of each row. A shorter row is hashed whole.
 
-    The values must be 64-bit and not 0, which stands for the places after the end of a row.
+    The values must be unsigned and not 0, which stands for the places after the end of a row.
     """
-    padded = np.concatenate([rows.values, np.zeros(width, np.uint64)])
+    padded = np.concatenate([rows.values, np.zeros(width, rows.values.dtype)])
+    base = np.uint64(HASH_BASE).astype(padded.dtype)
     hashes = rows.values.copy()
     is_window = np.ones(len(hashes), bool)
     sizes, ends = rows.sizes, rows.offsets[1:]
     for step in range(1, width):
-        hashes *= np.uint64(HASH_BASE)
+        hashes *= base
         hashes += padded[step : step + len(hashes)]
         overrun = rows.starts[(sizes > 0) & (sizes <= step)]
         hashes[overrun] -= padded[overrun + step]

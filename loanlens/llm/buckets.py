@@ -1,96 +1,148 @@
 """Banding: from signatures to the buckets that at least two texts share.
 
 Nearly all buckets hold a single text, and there are many times more of them than texts. They cross
-the shuffle as a few long arrays per task, and only the shared ones ever become rows.
+the shuffle as a few packed arrays per task, and only the shared ones ever become rows.
+
+A text is known here by its key, a 64-bit hash. Texts that happen to share a key or a bucket are
+compared in vain, which costs time but causes no error.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from loanlens.llm.arrays import Ragged, matrix_rows, mix, random_words, run_offsets
+from loanlens.llm.arrays import KeyIndex, Ragged, mix, random_words, run_offsets
 from loanlens.operators.frames import shuffle_partitions
 
 # How many bucket memberships a task sorts at a time, on either side of the shuffle.
 _MEMBERSHIPS_IN_MEMORY = 1 << 19
 
+# A bucket's upper half decides its shard, so only the lower half is sent.
+_MEMBERSHIP = np.dtype([("bucket", "<u4"), ("key", "<i8")])
 
-def band_buckets(signatures: np.ndarray, bands: int) -> pa.ListArray:
-    """Cut each row of a matrix into ``bands`` equal parts, and hash each part to a bucket."""
-    factors = random_words(signatures.shape[1], seed=1) | np.uint64(1)
-    weighted = signatures.astype(np.uint64) * factors
-    return matrix_rows(mix(weighted.reshape(len(signatures), bands, -1).sum(axis=2)))
+# Gives for a batch of rows, part by part, the keys of texts and a row of buckets for each.
+Sketcher = Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, np.ndarray]]]
 
 
-def _flat(lists: pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy()
+def band_buckets(signatures: np.ndarray, bands: int) -> np.ndarray:
+    """Cut each row of a matrix into ``bands`` equal parts, and hash each part to a bucket."""
+    factors = random_words(signatures.shape[1], seed=1).reshape(bands, -1) | np.uint64(1)
+    parts = signatures.reshape(-1, *factors.shape).astype(np.uint64, copy=False)
+    return mix(np.einsum("tbr,br->tb", parts, factors))
 
 
-def _gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
-    waiting = []
+def _gathered(
+    sketch: Sketcher, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[np.ndarray, ...]]:
+    waiting, size = [], 0
     for batch in batches:
-        waiting.append(batch)
-        if sum(map(len, waiting)) >= rows:
-            yield pa.Table.from_batches(waiting)
-            waiting = []
-    if waiting:
-        yield pa.Table.from_batches(waiting)
-
-
-def _parcels(shards: np.ndarray, buckets: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
-    offsets = run_offsets(shards)
-    lists = [Ragged(values, offsets).to_arrow() for values in (buckets, keys)]
-    return pa.record_batch([shards[offsets[:-1]], *lists], ["shard", "buckets", "keys"])
+        for keys, buckets in sketch(batch):
+            waiting.append((keys, buckets))
+            if (size := size + buckets.size) >= _MEMBERSHIPS_IN_MEMORY:
+                yield tuple(map(np.concatenate, zip(*waiting)))
+                waiting, size = [], 0
+    if size:
+        yield tuple(map(np.concatenate, zip(*waiting)))
+
+
+def _parcels(buckets: np.ndarray, keys: np.ndarray, detour: int, shards: int) -> pa.RecordBatch:
+    """One row for the memberships of each home shard, addressed ``detour`` shards further on."""
+    memberships = np.empty(len(keys), _MEMBERSHIP)
+    memberships["bucket"], memberships["key"] = buckets, keys
+    offsets = run_offsets(buckets >> 32)
+    homes = buckets[offsets[:-1]] >> 32
+    buffers = map(pa.py_buffer, [(offsets * _MEMBERSHIP.itemsize).astype(np.int32), memberships])
+    packed = pa.Array.from_buffers(pa.binary(), len(homes), [None, *buffers])
+    return pa.record_batch({"shard": (homes + detour) % shards, "home": homes, "packed": packed})
 
 
 def _address(
-    bands: int, shards: int, batches: Iterator[pa.RecordBatch]
+    sketch: Sketcher, shards: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Send one member of each bucket to the bucket's home shard.
 
     Members that already meet here travel together to a shard that differs from batch to batch, so
-    a bucket of any size puts only one entry per batch on its home.
+    a bucket of any size puts only one entry per batch on its home. Copies of a text are sent once,
+    but for a second entry in its first bucket, which is marked by being odd.
     """
-    for table in _gathered(batches, _MEMBERSHIPS_IN_MEMORY // bands):
-        keys, rows = np.unique(table["key"].to_numpy(), return_index=True)
+    for keys, hashes in _gathered(sketch, batches):
+        keys, rows, copies = np.unique(keys.view(np.int64), return_index=True, return_counts=True)
+        hashes = hashes[rows].view(np.int64)
+        buckets = ((hashes >> 32) + (1 << 31)) * shards & -(1 << 32) | hashes & 0xFFFFFFFE
+        buckets[:, 0] |= 1
         detour = int(keys.sum()) % shards
-        buckets = _flat(table["buckets"]).reshape(-1, bands)[rows].ravel()
+        keys = np.concatenate([np.repeat(keys, buckets.shape[1]), keys[copies > 1]])
+        buckets = np.concatenate([buckets.ravel(), buckets[copies > 1, 0]])
         order = np.argsort(buckets)
-        buckets, keys = buckets[order], keys[order // bands]
-        homes = ((buckets >> 32) + (1 << 31)) * shards >> 32
+        buckets, keys = buckets[order], keys[order]
         runs = Ragged(buckets, run_offsets(buckets))
-        yield _parcels(homes[runs.starts], buckets[runs.starts], keys[runs.starts])
+        yield _parcels(buckets[runs.starts], keys[runs.starts], 0, shards)
         met = np.repeat(runs.sizes > 1, runs.sizes)
-        yield _parcels((homes[met] + detour) % shards, buckets[met], keys[met])
+        yield _parcels(buckets[met], keys[met], detour, shards)
 
 
 def _keep_shared(parcels: pa.Table) -> pa.Table:
-    buckets = _flat(parcels["buckets"])
-    order = np.argsort(buckets)
-    buckets = buckets[order]
-    keys = Ragged(_flat(parcels["keys"])[order], run_offsets(buckets))
-    differs = keys.values != np.repeat(keys.values[keys.starts], keys.sizes)
-    is_shared = np.repeat(np.logical_or.reduceat(differs, keys.starts), keys.sizes)
+    parts = [np.frombuffer(packed.as_buffer(), _MEMBERSHIP) for packed in parcels["packed"]]
+    halves = np.concatenate([part["bucket"] for part in parts])
+    # Sorting bare numbers is far faster than sorting rows, and shows which few rows need it.
+    ordered = np.sort(halves)
+    repeated = KeyIndex(np.unique(ordered[1:][ordered[1:] == ordered[:-1]]).astype(np.uint64))
+    rows, _ = repeated.find(halves.astype(np.uint64))
+    homes = np.repeat(parcels["home"].to_numpy(), list(map(len, parts)))
+    rows = rows[np.lexsort((halves[rows], homes[rows]))]
+    buckets = homes[rows] << 32 | halves[rows]
+    keys = Ragged(np.concatenate([part["key"] for part in parts])[rows], run_offsets(buckets))
+    is_second = np.diff(buckets, prepend=-1) == 0
+    counts = is_second & ((keys.values != keys.lagged()) | (buckets % 2 == 1))
+    is_shared = np.repeat(keys.sum(counts) > 0, keys.sizes)
     return pa.table({"bucket": buckets[is_shared], "key": keys.values[is_shared]})
 
 
-def shared_buckets(sketches: DataFrame, rows: int, bands: int) -> DataFrame:
-    """The distinct (bucket, key) of all buckets that hold more than one key.
+def shared_buckets(rows: DataFrame, sketch: Sketcher, memberships: float) -> DataFrame:
+    """Each ``key`` that shares buckets with other keys, with those ``buckets``.
 
-    ``sketches`` has about ``rows`` rows, each with a ``key`` and an array of ``bands`` ``buckets``.
+    A key that occurs more than once is listed in any case, with its first bucket. ``memberships``
+    is about how many buckets ``sketch`` gives for all ``rows``, and only sizes the tasks.
     """
-    shards = max(math.ceil(rows * bands / _MEMBERSHIPS_IN_MEMORY), 4 * shuffle_partitions(sketches))
+    shards = max(math.ceil(memberships / _MEMBERSHIPS_IN_MEMORY), 4 * shuffle_partitions(rows))
     return (
-        sketches.select("key", "buckets")
-        .mapInArrow(
-            partial(_address, bands, shards), "shard long, buckets array<long>, keys array<long>"
-        )
+        rows.mapInArrow(partial(_address, sketch, shards), "shard long, home long, packed binary")
         .groupBy("shard")
         .applyInArrow(_keep_shared, "bucket long, key long")
-        .distinct()
+        .repartition("key")
+        .groupBy("key")
+        .agg(F.collect_set("bucket").alias("buckets"))
     )
+
+
+class KeySieve:
+    """A bitmap of bounded size that lets all keys of a table pass, and few others.
+
+    It spares a join most of its shuffle. The more keys there are, the more others slip through.
+    """
+
+    _MOST_BITS = 27
+
+    def __init__(self, keys: DataFrame):
+        self._mask = (1 << min(keys.count().bit_length() + 6, self._MOST_BITS)) - 1
+        place = F.col("key").bitwiseAND(self._mask)
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+        words, bits = keys.groupBy(F.shiftright(place, 6)).agg(F.bit_or(bit)).toArrow().columns
+        self._words = np.zeros((self._mask >> 6) + 1, np.int64)
+        self._words[words.to_numpy()] = bits.to_numpy()
+
+    def passes(self, keys: np.ndarray) -> np.ndarray:
+        return self._words[(keys & self._mask) >> 6] >> (keys & 63) & 1 == 1
+
+    def sift(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``key`` passes."""
+
+        def passes(keys: pa.Array) -> pa.Array:
+            return pa.array(self.passes(keys.to_numpy()))
+
+        return rows.where(F.arrow_udf(passes, "boolean")("key"))

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.functions.columns import first_row
@@ -11,6 +11,8 @@ from loanlens.sources.tables import table_path
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+BROADCAST_BYTES = 64 << 20
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -77,3 +79,12 @@ def settle(rows: DataFrame, label: str) -> DataFrame:
         return stage(rows, label)
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)
+
+
+def broadcast_if_small(rows: DataFrame, row_bytes: Column | int = 32) -> DataFrame:
+    """Mark settled rows for broadcast if they measure at most ``BROADCAST_BYTES``.
+
+    That spares a corpus its shuffle in a join. Larger tables are joined by a shuffle.
+    """
+    (size,) = rows.agg(F.sum(F.lit(row_bytes))).first()
+    return F.broadcast(rows) if (size or 0) <= BROADCAST_BYTES else rows

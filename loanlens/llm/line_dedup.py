@@ -2,72 +2,120 @@
 
 Lines get MinHash signatures over their character shingles. Banding proposes candidates, the exact
 Jaccard similarity confirms them, and a distributed union-find joins them into components, of each
-of which the first line stays.
+of which the first line stays. The corpus is read three times: to sign its lines, to fetch the
+candidates, and to leave out the repeats.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from loanlens.functions.columns import passed_to
-from loanlens.llm.arrays import Ragged, random_words
-from loanlens.llm.buckets import band_buckets, shared_buckets
-from loanlens.llm.corpus import one_row_per_id, settle
-from loanlens.llm.linking import link_texts, text_key, text_node, with_first_of_class
-from loanlens.llm.similarity import CharacterSimilarity, Similarity
-from loanlens.llm.texts import map_texts, portions
+from loanlens.llm.arrays import Ragged, random_words, ranges
+from loanlens.llm.buckets import KeySieve, band_buckets, shared_buckets
+from loanlens.llm.corpus import broadcast_if_small, one_row_per_id, settle
+from loanlens.llm.linking import later_copies, link_texts, text_digest
+from loanlens.llm.similarity import CharacterSimilarity
+from loanlens.llm.texts import or_empty, portions
 
-# Every permutation passes over all shingles, so these are few enough to stay in the cache.
-_PORTION_BYTES = 1 << 16
+_EMPTY = np.uint32(2**32 - 1)
 
 
-def minhash_signatures(sets: Ragged, size: int) -> np.ndarray:
-    """The smallest member of each set, none of them empty, under ``size`` permutations.
+class MinHash:
+    """Signatures by one permutation with optimal densification (Shrivastava, 2017).
 
-    The members are cut to odd 32-bit numbers, and a permutation multiplies by another such number.
+    The hashed members of a set are dealt out to ``size`` bins, of which each keeps its smallest. An
+    empty bin copies the first filled one in a random order of its own. Two signatures agree in a
+    coordinate with a probability equal to the Jaccard similarity, at one hash per member.
     """
-    members = sets.values.astype(np.uint32) | np.uint32(1)
-    permuted, starts = np.empty_like(members), sets.starts
-    signatures = np.empty((size, len(sets)), np.uint32)
-    for factor, minima in zip(random_words(size).astype(np.uint32) | np.uint32(1), signatures):
-        np.minimum.reduceat(np.multiply(members, factor, out=permuted), starts, out=minima)
-    return np.ascontiguousarray(signatures.T)
 
-
-def _buckets(similarity: Similarity, bands: int, band_size: int, lines: pa.Array) -> pa.Array:
-    signatures = [
-        minhash_signatures(similarity.hashes(lines[portion]), bands * band_size)
-        for portion in portions(lines, _PORTION_BYTES)
-    ]
-    return band_buckets(np.concatenate(signatures), bands)
-
-
-def _lines(docs: DataFrame) -> DataFrame:
-    """The lines that are not blank, without the spaces, tabs and carriage returns around them."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-    return lines.withColumn("text", F.btrim("text", F.lit(" \t\r"))).where(F.col("text") != "")
-
-
-def _repeated_lines(
-    docs: DataFrame, similarity: Similarity, bands: int, band_size: int
+    def __init__(self, size: int):
+        self._size = size
+        self._donors = np.argsort(random_words(size * size).reshape(size, size), axis=0)
+
+    def __call__(self, sets: Ragged) -> np.ndarray:
+        members = sets.values.astype(np.uint32, copy=False)
+        cells = np.repeat(np.arange(len(sets)) * self._size, sets.sizes)
+        cells += (members >> 16) * self._size >> 16
+        minima = np.full(len(sets) * self._size, _EMPTY)
+        np.minimum.at(minima, cells, members)
+        signatures, empty = minima.copy(), np.flatnonzero(minima == _EMPTY)
+        bins = empty % self._size
+        for donors in self._donors:
+            if not len(empty):
+                break
+            signatures[empty] = offered = minima[empty - bins + donors[bins]]
+            empty, bins = empty[offered == _EMPTY], bins[offered == _EMPTY]
+        return signatures.reshape(-1, self._size)
+
+
+class _Lines:
+    """The lines of some documents that are not blank, without the white space around them."""
+
+    def __init__(self, docs: pa.RecordBatch):
+        split = [text.split(b"\n") for text in docs["text"].cast(pa.binary()).to_pylist()]
+        counts = np.array(list(map(len, split)))
+        stripped = np.array([line.strip() for lines in split for line in lines], object)
+        is_filled = stripped.astype(bool)
+        self._lines = stripped[is_filled]
+        self._doc_ids = np.repeat(docs["doc_id"].to_numpy(), counts)[is_filled]
+        self._numbers = ranges(0, counts).astype(np.int32)[is_filled]
+        self.keys = np.fromiter(map(xxh3_64_intdigest, self._lines), np.uint64).view(np.int64)
+
+    def texts(self, chosen: np.ndarray | slice = slice(None)) -> pa.Array:
+        return pa.array(self._lines[chosen], pa.binary()).view(pa.string())
+
+    def rows(self, chosen: np.ndarray) -> pa.RecordBatch:
+        columns = [column[chosen] for column in (self._doc_ids, self._numbers, self.keys)]
+        return pa.record_batch([*columns, self.texts(chosen)], ["doc_id", "line_no", "key", "text"])
+
+
+def _lines(docs: pa.RecordBatch) -> Iterator[_Lines]:
+    return (_Lines(docs[portion]) for portion in portions(docs["text"]))
+
+
+def _later_lines(
+    docs: DataFrame, similarity: CharacterSimilarity, bands: int, band_size: int
 ) -> DataFrame:
     """The (doc_id, line_no) of every line that is not the first of its component."""
-    lines = _lines(docs)
-    places = settle(lines.select("doc_id", "line_no", text_node("text")), "lines")
-    buckets = map_texts(partial(_buckets, similarity, bands, band_size), "array<long>", "text")
-    sketches = lines.select(text_key("text"), buckets.alias("buckets"))
-    components = link_texts(lines, shared_buckets(sketches, places.count(), bands), similarity)
-    place = F.struct("doc_id", "line_no")
-    return with_first_of_class(places, components, place).where(F.col("first") != place)
+    minhash = MinHash(bands * band_size)
+
+    def sketch(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for lines in _lines(batch):
+            signatures = minhash(similarity.hashes(lines.texts(), np.uint32))
+            yield lines.keys, band_buckets(signatures, bands)
+
+    def fetch(sieve: KeySieve, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [lines.rows(sieve.passes(lines.keys)) for lines in _lines(batch)]
+            yield pa.concat_batches(found)
+
+    docs = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
+    shared = settle(shared_buckets(docs, sketch, _estimated_lines(docs) * bands), "buckets")
+    fetched = docs.mapInArrow(
+        partial(fetch, KeySieve(shared)), "doc_id long, line_no int, key long, text string"
+    )
+    lines = settle(fetched.withColumn("digest", text_digest("text")), "lines")
+    return later_copies(lines, link_texts(lines, shared, similarity), F.struct("doc_id", "line_no"))
+
+
+def _estimated_lines(docs: DataFrame) -> float:
+    """A guess from the first documents, which decides nothing but the number of tasks."""
+    first = docs.select(F.size(F.split("text", "\n"))).take(1000)
+    return docs.count() * sum(lines for (lines,) in first) / max(len(first), 1)
 
 
-def _without(lines: Column, numbers: Column) -> Column:
-    """The lines in the gaps between sorted line ``numbers``."""
-    after, before = F.array_prepend(numbers, -1), F.array_append(numbers, F.size(lines))
-    return F.flatten(F.zip_with(after, before, lambda a, b: F.slice(lines, a + 2, b - a - 1)))
+def _cleaned(lines: Column, numbers: Column) -> Column:
+    """The text of the lines in the gaps between sorted line ``numbers``, and the count of all."""
+    count = F.zeroifnull(F.array_size(lines))
+    after, before = F.array_prepend(numbers, -1), F.array_append(numbers, count)
+    kept = F.flatten(F.zip_with(after, before, lambda a, b: F.slice(lines, a + 2, b - a - 1)))
+    return F.struct(F.array_join(kept, "\n").alias("text"), count.alias("n_lines"))
 
 
 def dedup_lines(
@@ -92,18 +140,18 @@ def dedup_lines(
     with its first text. No rows give no rows.
     """
     docs = one_row_per_id(docs, "doc_id", "text", *carry)
-    removed = (
-        _repeated_lines(docs, CharacterSimilarity(shingle_chars, min_percent), bands, band_size)
+    removed = settle(
+        _later_lines(docs, CharacterSimilarity(shingle_chars, min_percent), bands, band_size)
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list("line_no")).alias("numbers"))
+        .agg(F.sort_array(F.collect_list("line_no")).alias("numbers")),
+        "repeats",
     )
-    removed = settle(removed, "repeats")
-    lines, numbers = F.split("text", "\n"), removed["numbers"]
-    remaining = passed_to(lines, lambda lines: F.array_join(_without(lines, numbers), "\n"))
+    removed = broadcast_if_small(removed, row_bytes=64 + 4 * F.size("numbers"))
+    numbers = F.coalesce(removed["numbers"], F.array())
+    cleaned = passed_to(F.split("text", "\n"), lambda lines: _cleaned(lines, numbers))
     return docs.join(removed, "doc_id", "left").select(
         "doc_id",
-        F.when(numbers.isNull(), F.col("text")).otherwise(remaining).alias("text"),
-        F.zeroifnull(F.array_size(lines)).cast("long").alias("n_lines"),
-        F.zeroifnull(F.array_size(numbers)).cast("long").alias("n_removed"),
+        F.inline(F.array(cleaned)),
+        F.size(numbers).alias("n_removed"),
         *[docs[name] for name in carry],
     )

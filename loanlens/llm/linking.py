@@ -1,8 +1,8 @@
 """From shared buckets to classes of near copies, without listing the pairs in a bucket.
 
 1. Equal texts are one node, however many copies there are.
-2. Each member of a bucket is compared with one pivot of it. That is linear in the size of the
-   bucket, and it settles buckets of two and groups of near copies.
+2. Each member of a bucket is compared with the bucket's most central member, its pivot. That is
+   linear in the size of the bucket, and it settles buckets of two and groups of near copies.
 3. Buckets that still span several components are pooled around their largest component. Texts
    outside that component are compared with the whole pool, block against block. A task reports
    only links that join two components, so its output is smaller than its input.
@@ -13,36 +13,34 @@ on the full sets of shingles. No step holds a bucket, a pool or a component in o
 
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanlens.llm.arrays import run_offsets
 from loanlens.llm.corpus import settle
-from loanlens.llm.similarity import Similarity
-from loanlens.llm.texts import map_texts
+from loanlens.llm.similarity import Screen, Similarity
+from loanlens.llm.texts import map_texts, portions
 from loanlens.operators.components import connected_components
-from loanlens.operators.frames import partition_by
-from loanlens.operators.joins import having_key, lookup
+from loanlens.operators.frames import partition_by, shuffle_partitions
+from loanlens.operators.joins import lookup
 
-# The expected size of a block, of which a task holds two.
-BLOCK_TEXTS = 1024
+# A task holds two blocks. They have about so many texts, fewer if that is needed to give every
+# partition work, and no more than about so many bytes.
+BLOCK_TEXTS = range(32, 1025)
 BLOCK_BYTES = 1 << 21
 # Pools with more blocks of outsiders than this are first rid of texts that can't have a link.
-CROWDED_BLOCKS = 8
+CROWDED_BLOCKS = 16
 
-_LINKS = "node binary, component binary"
+_LINKS = "node long, component long"
 
 
-def text_key(text: str) -> Column:
-    """A short handle by which a text is fetched. Texts that share one cost time, but no error."""
-    return F.xxhash64(text).alias("key")
-
-
-def text_node(text: str) -> Column:
+def text_digest(text: str) -> Column:
     """The identity of a text: 128 bits of its SHA-256."""
-    return F.unhex(F.substring(F.sha2(text, 256), 1, 32)).alias("node")
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 32)).alias("digest")
 
 
 class _Forest:
@@ -51,15 +49,15 @@ class _Forest:
     def __init__(self, similarity: Similarity):
         self._similarity = similarity
         self._shingles = lru_cache(maxsize=16)(similarity.shingles)
-        self._parents: dict[bytes, bytes] = {}
+        self._parents: dict[int, int] = {}
 
-    def _root(self, node: bytes) -> bytes:
+    def _root(self, node: int) -> int:
         while (parent := self._parents.get(node)) is not None:
             self._parents[node] = self._parents.get(parent, parent)
             node = parent
         return node
 
-    def link(self, node: bytes, text: str, other_node: bytes, other_text: str) -> bool:
+    def link(self, node: int, text: str, other_node: int, other_text: str) -> bool:
         """Connect two nodes if their texts are alike. Says whether they are connected now."""
         smaller, larger = sorted((self._root(node), self._root(other_node)))
         if smaller != larger:
@@ -68,56 +66,67 @@ class _Forest:
             self._parents[larger] = smaller
         return True
 
-    def links(self) -> pa.Table:
+    def links(self) -> pa.RecordBatch:
         nodes = list(self._parents)
-        columns = [pa.array(ends, pa.binary()) for ends in (nodes, map(self._root, nodes))]
-        return pa.table(columns, ["node", "component"])
+        columns = [pa.array(ends, pa.int64()) for ends in (nodes, map(self._root, nodes))]
+        return pa.record_batch(columns, ["node", "component"])
 
 
 def _confirm(similarity: Similarity, pairs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in pairs:
         forest = _Forest(similarity)
-        for pair in zip(*batch.columns):
-            forest.link(*(value.as_py() for value in pair))
-        yield from forest.links().to_batches()
-
-
-def _pivot_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    pivots = members.groupBy("bucket").agg(F.min("key").alias("pivot"))
-    pairs = lookup(members, pivots, "bucket").where("key != pivot").select("key", "pivot")
-    pivot_texts = texts.toDF("pivot", "pivot_node", "pivot_text")
-    with_pivot = lookup(pairs.distinct(), pivot_texts, "pivot", "inner")
+        for portion in portions(batch["text"]):
+            for pair in zip(*batch[portion].to_pydict().values()):
+                forest.link(*pair)
+        yield forest.links()
+
+
+def _pivot_links(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The more buckets a text shares, the nearer it is to the middle of its group."""
+    members = nodes.select(
+        "node", F.struct(F.size("buckets"), "key", "node").alias("standing"), "buckets"
+    ).select("node", "standing", F.explode("buckets").alias("bucket"))
+    pivots = members.groupBy("bucket").agg(F.max("standing")["node"].alias("pivot"))
+    pairs = lookup(members, pivots, "bucket").where("node != pivot").select("node", "pivot")
+    texts = nodes.select("node", "text")
+    with_pivot = lookup(pairs.distinct(), texts.toDF("pivot", "pivot_text"), "pivot", "inner")
     return (
-        lookup(with_pivot, texts, "key", "inner")
-        .select("node", "text", "pivot_node", "pivot_text")
+        with_pivot.join(texts, "node")
+        .select("node", "text", "pivot", "pivot_text")
         .mapInArrow(partial(_confirm, similarity), _LINKS)
     )
 
 
-def _pools(members: DataFrame, texts: DataFrame, components: DataFrame) -> DataFrame:
+def _labelled(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    joined = lookup(nodes, components, "node")
+    return joined.withColumn("component", F.coalesce("component", "node"))
+
+
+def _pools(nodes: DataFrame, components: DataFrame) -> DataFrame:
     """The texts in buckets that the pivots did not settle: (pool, node, component, text)."""
-    labelled = texts.join(components, "node", "left").withColumn(
-        "component", F.coalesce("component", "node")
-    )
     sizes = components.groupBy("component").agg(F.count("*").alias("size"))
-    labels = lookup(labelled.select("key", "component"), sizes, "component")
+    labels = lookup(_labelled(nodes.drop("digest", "text"), components), sizes, "component")
+    members = settle(labels, "labels").withColumn("bucket", F.explode("buckets"))
     unsettled = (
-        lookup(members, labels, "key", "inner")
-        .groupBy("bucket")
+        members.groupBy("bucket")
         .agg(
-            F.max(F.struct("size", "component"))["component"].alias("pool"),
+            F.max(F.struct("size", "key", "component"))["component"].alias("pool"),
             ((F.count("*") > 2) & (F.min("component") != F.max("component"))).alias("is_open"),
         )
         .where("is_open")
     )
-    pooled = lookup(members, unsettled, "bucket", "inner").select("pool", "key").distinct()
-    return pooled.join(labelled, "key").drop("key")
+    pooled = lookup(members, unsettled, "bucket", "inner").select("pool", "node", "component")
+    return pooled.distinct().join(nodes.select("node", "text"), "node")
 
 
-def _block_counts(pools: DataFrame) -> DataFrame:
+def _pool_sizes(pools: DataFrame) -> DataFrame:
+    """How many blocks a pool has outside its own component and inside it."""
+    fair_share = pools.count() // shuffle_partitions(pools)
+    block_texts = min(max(fair_share, BLOCK_TEXTS[0]), BLOCK_TEXTS[-1])
+
     def blocks(is_counted: Column) -> Column:
         size = F.sum(F.when(is_counted, F.octet_length("text")))
-        return F.ceil(F.greatest(F.count_if(is_counted) / BLOCK_TEXTS, size / BLOCK_BYTES))
+        return F.ceil(F.greatest(F.count_if(is_counted) / block_texts, size / BLOCK_BYTES))
 
     is_inside = F.col("component") == F.col("pool")
     return pools.groupBy("pool").agg(
@@ -130,43 +139,62 @@ def _without_loners(pools: DataFrame, similarity: Similarity) -> DataFrame:
 
     Boilerplate draws many unlike texts into the same buckets. This removes them in linear time.
     """
-    crowded = _block_counts(pools).where(F.col("outer_blocks") > CROWDED_BLOCKS)
+    crowded = _pool_sizes(pools).where(F.col("outer_blocks") > CROWDED_BLOCKS)
     if crowded.isEmpty():
         return pools
-    sets = map_texts(
+    hashed = map_texts(
         lambda texts: similarity.hashes(texts).distinct().to_arrow(), "array<long>", "text"
     )
-    shared = F.col("size") - F.col("count")
-    loners = (
-        partition_by(having_key(pools, crowded, "pool"), "node")
-        .select("pool", "node", sets.alias("set"))
-        .select("pool", "node", F.size("set").alias("size"), "set")
-        .select("pool", "node", "size", F.explode("set").alias("shingle"))
+    sets = partition_by(lookup(pools, crowded, "pool", "left_semi"), "node")
+    sets = sets.select("pool", "node", hashed.alias("set")).withColumn("size", F.size("set"))
+    smallest = sets.groupBy("pool").agg(F.min("size").alias("smallest"))
+    private = (
+        sets.select("pool", "node", "size", F.explode("set").alias("shingle"))
         .groupBy("pool", "shingle")
         .agg(F.count("*").alias("texts"), F.min("node").alias("node"), F.min("size").alias("size"))
         .where("texts = 1")
         .groupBy("pool", "node", "size")
         .count()
-        .where(~similarity.is_enough(shared, F.col("size"), shared))
     )
+    shared = F.col("size") - F.col("count")
+    may_link = similarity.is_enough(shared, F.col("size"), F.greatest(shared, "smallest"))
+    loners = lookup(private, smallest, "pool").where(~may_link)
     return settle(pools.join(loners, ["pool", "node"], "left_anti"), "pools")
 
 
-def _link_blocks(similarity: Similarity, rows: pa.Table) -> pa.Table:
-    """The links that join components between the two blocks in ``rows``, or within the one."""
-    blocks = rows["block"].to_numpy()
-    left, right = (np.flatnonzero(blocks == rows[side][0].as_py()) for side in ("low", "high"))
-    are_alike = similarity.screen(rows["text"].combine_chunks(), left, right)
-    components, texts = rows["component"].to_pylist(), rows["text"].to_pylist()
-    labels = rows["component"].combine_chunks().dictionary_encode().indices.to_numpy().copy()
-    forest = _Forest(similarity)
-    for one, is_partner in zip(left, are_alike):
-        partners = right[is_partner]
-        while len(partners := partners[labels[partners] != labels[one]]):
-            other, partners = partners[0], partners[1:]
-            if forest.link(components[one], texts[one], components[other], texts[other]):
-                labels[labels == labels[other]] = labels[one]
-    return forest.links()
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut rows that are sorted by ``tile`` into small batches, between tiles."""
+    waiting = []
+    for batch in batches:
+        for part in (batch[portion] for portion in portions(batch["text"])):
+            tiles = part["tile"].to_numpy()
+            last = np.searchsorted(tiles, tiles[-1])
+            if last or (waiting and waiting[0]["tile"][0].as_py() != tiles[0]):
+                yield pa.concat_batches([*waiting, part[:last]])
+                waiting = []
+            waiting.append(part[last:])
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _link_tiles(
+    similarity: Similarity, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The links that join components between the left and the right texts of each tile."""
+    for rows in _whole_tiles(batches):
+        screen, forest = Screen(similarity, rows["text"]), _Forest(similarity)
+        labels, texts = rows["component"].to_numpy().copy(), rows["text"].to_pylist()
+        sides = [np.asarray(rows[side]) for side in ("is_left", "is_right")]
+        for start, end in pairwise(run_offsets(rows["tile"].to_numpy())):
+            left, right = (start + np.flatnonzero(side[start:end]) for side in sides)
+            for one in left:
+                partners = screen.partners(one, right[labels[right] != labels[one]])
+                while len(partners):
+                    other, partners = partners[0], partners[1:]
+                    if forest.link(labels[one], texts[one], labels[other], texts[other]):
+                        labels[labels == labels[other]] = labels[one]
+                        partners = partners[labels[partners] != labels[one]]
+        yield forest.links()
 
 
 def _pool_links(pools: DataFrame, similarity: Similarity) -> DataFrame:
@@ -174,51 +202,47 @@ def _pool_links(pools: DataFrame, similarity: Similarity) -> DataFrame:
     outer, inner, lot = F.col("outer_blocks"), F.col("inner_blocks"), F.xxhash64("node")
     is_inside = F.col("component") == F.col("pool")
     block = F.when(is_inside, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
-    partners = F.when(is_inside, outer).otherwise(outer + inner)
-    meetings = (
-        lookup(pools, _block_counts(pools).where(outer > 0), "pool", "inner")
-        .withColumn("block", block)
+    partner, partners = F.col("partner"), F.when(is_inside, outer).otherwise(outer + inner)
+    tiles = (
+        lookup(pools, _pool_sizes(pools).where(outer > 0), "pool", "inner")
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .select("pool", "low", "high", "block", "component", "text")
+        .select(
+            F.xxhash64("pool", F.least(block, partner), F.greatest(block, partner)).alias("tile"),
+            (block <= partner).alias("is_left"),
+            (block >= partner).alias("is_right"),
+            "component",
+            "text",
+        )
     )
     return (
-        partition_by(meetings, "pool", "low", "high")
-        .groupBy("pool", "low", "high")
-        .applyInArrow(lambda rows: _link_blocks(similarity, rows), _LINKS)
+        tiles.repartition("tile")
+        .sortWithinPartitions("tile")
+        .mapInArrow(partial(_link_tiles, similarity), _LINKS)
     )
 
 
-def link_texts(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The components of alike texts, as (node, component). A component's own node gets no row.
+def link_texts(texts: DataFrame, shared: DataFrame, similarity: Similarity) -> DataFrame:
+    """The (digest, component) of the texts in ``shared`` buckets. Alike ones have one component.
 
-    ``texts`` has a column ``text``, which may repeat. ``members`` holds the (bucket, key) of the
-    shared buckets. Only texts in those buckets are kept after the first join.
+    ``texts`` has the columns key, digest and text, and may repeat.
     """
-    members = settle(members, "buckets")
-    wanted = having_key(texts.select(text_key("text"), "text"), members, "key").distinct()
-    texts = settle(wanted.select("key", text_node("text"), "text"), "candidates")
-    links = _pivot_links(members, texts, similarity)
-    components = connected_components(links, "node", "component")
-    pools = settle(_pools(members, texts, components), "pools")
-    if pools.isEmpty():
-        return components
-    links = _pool_links(_without_loners(pools, similarity), similarity)
-    mergers = connected_components(links, "node", "component")
-    moved = lookup(components, mergers.toDF("component", "merged"), "component")
-    return moved.select("node", F.coalesce("merged", "component").alias("component")).union(mergers)
-
-
-def with_first_of_class(items: DataFrame, components: DataFrame, place: Column) -> DataFrame:
-    """Give ``items``, which have a ``node``, the smallest ``place`` in their class as ``first``."""
-    classed = lookup(items, components, "node").withColumn(
-        "component", F.coalesce("component", "node")
-    )
-    firsts = (
-        classed.groupBy("component")
-        .agg(F.min(place).alias("first"), F.count("*").alias("members"))
-        .where("members > 1")
-    )
-    return lookup(classed, firsts, "component").select(
-        *items.columns, F.coalesce("first", place).alias("first")
-    )
+    distinct = texts.select("key", "digest", "text").distinct()
+    numbered = distinct.join(shared, "key").withColumn("node", F.monotonically_increasing_id())
+    nodes = settle(numbered, "candidates")
+    components = connected_components(_pivot_links(nodes, similarity), "node", "component")
+    pools = _without_loners(settle(_pools(nodes, components), "pools"), similarity)
+    mergers = connected_components(_pool_links(pools, similarity), "node", "component")
+    by_pivots = _labelled(nodes, components).select("digest", F.col("component").alias("node"))
+    return _labelled(by_pivots, mergers).drop("node")
+
+
+def later_copies(items: DataFrame, components: DataFrame, place: Column) -> DataFrame:
+    """The ``items`` that are not at the smallest ``place`` of their class, with that as ``first``.
+
+    A class is a component, or else the items with one ``digest``.
+    """
+    label = F.struct("component", F.when(F.isnull("component"), F.col("digest")))
+    texts = items.groupBy("digest").agg(F.min(place).alias("own"))
+    texts = settle(texts.join(components, "digest", "left").withColumn("label", label), "classes")
+    firsts = lookup(texts, texts.groupBy("label").agg(F.min("own").alias("first")), "label")
+    return lookup(items, firsts.select("digest", "first"), "digest").where(F.col("first") != place)

@@ -6,6 +6,7 @@ number of agreements obeys Chernoff bounds. But t coordinates of a set of n shin
 O(t log t + n) hashes and not t times n.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -13,10 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.llm.arrays import Ragged, mix, random_words, ranges
-from loanlens.llm.buckets import band_buckets, shared_buckets
+from loanlens.llm.arrays import Ragged, matrix_rows, mix, random_words, ranges
+from loanlens.llm.buckets import KeySieve, band_buckets, shared_buckets
 from loanlens.llm.corpus import one_row_per_id, settle
-from loanlens.llm.linking import link_texts, text_key, text_node, with_first_of_class
+from loanlens.llm.linking import later_copies, link_texts, text_digest
 from loanlens.llm.similarity import Similarity, WordSimilarity
 from loanlens.llm.texts import map_texts
 
@@ -55,10 +56,15 @@ def fast_sketches(sets: Ragged, bins: int) -> np.ndarray:
 
 def _sketch(similarity: Similarity, bands: int, band_size: int, texts: pa.Array) -> pa.Array:
     sets = similarity.hashes(texts).distinct()
-    buckets = band_buckets(fast_sketches(sets, bands * band_size), bands)
+    buckets = matrix_rows(band_buckets(fast_sketches(sets, bands * band_size), bands))
     return pa.StructArray.from_arrays([sets.sizes, buckets], ["n_shingles", "buckets"])
 
 
+def _as_stored(sketches: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    buckets = sketches["buckets"].flatten().to_numpy()
+    yield sketches["key"].to_numpy(), buckets.reshape(len(sketches), -1)
+
+
 def near_duplicates(
     docs: DataFrame,
     *,
@@ -84,14 +90,17 @@ def near_duplicates(
         "n_shingles long, buckets array<long>",
         "text",
     )
-    sketched = docs.select("doc_id", text_key("text"), text_node("text"), sketch.alias("sketch"))
-    sketches = settle(sketched.select("doc_id", "key", "node", "sketch.*"), "sketches")
+    texts = docs.select("doc_id", F.xxhash64("text").alias("key"), "text")
+    sketched = texts.select("doc_id", "key", text_digest("text"), sketch.alias("sketch"))
+    sketches = settle(sketched.select("doc_id", "key", "digest", "sketch.*"), "sketches")
     worded = sketches.where("n_shingles > 0")
-    components = link_texts(docs, shared_buckets(worded, sketches.count(), bands), similarity)
-    alone = sketches.where("n_shingles = 0").withColumn("first", F.col("doc_id"))
-    return (
-        with_first_of_class(worded, components, F.col("doc_id"))
-        .unionByName(alone)
-        .select("doc_id", "n_shingles", F.col("first").alias("component_id"))
-        .withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    shared = shared_buckets(worded.select("key", "buckets"), _as_stored, sketches.count() * bands)
+    shared = settle(shared, "buckets")
+    fetched = KeySieve(shared).sift(texts).withColumn("digest", text_digest("text"))
+    copies = later_copies(worded, link_texts(fetched, shared, similarity), F.col("doc_id"))
+    return sketches.join(copies.select("doc_id", "first"), "doc_id", "left").select(
+        "doc_id",
+        "n_shingles",
+        F.coalesce("first", "doc_id").alias("component_id"),
+        F.isnull("first").alias("kept"),
     )

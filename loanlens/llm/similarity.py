@@ -6,12 +6,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from loanlens.llm.arrays import Ragged, run_offsets, window_hashes
+from loanlens.llm.arrays import Ragged, window_hashes
 from loanlens.llm.texts import code_points, lower_ascii, utf8_bytes, word_hashes
 
-# How many shingles are columns of one matrix product.
-_COLUMNS = 4096
-
 
 @dataclass(frozen=True)
 class Similarity(ABC):
@@ -42,24 +39,29 @@ class Similarity(ABC):
     def are_alike(self, shingles: set, others: set) -> bool:
         return self.is_enough(len(shingles & others), len(shingles), len(others))
 
-    def screen(self, texts: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Whether each of the texts at ``left`` is alike to each at ``right``, going by hashes.
-
-        The intersections are a product of 0/1 matrices over the shingles that occur twice or more.
-        """
-        sets = self.hashes(texts).distinct()
-        order = np.argsort(sets.values, kind="stable")
-        counts = np.diff(run_offsets(sets.values[order]))
-        rows = sets.owners()[order][np.repeat(counts > 1, counts)]
-        counts = counts[counts > 1]
-        columns = np.repeat(np.arange(len(counts)), counts)
-        shared = np.zeros((len(left), len(right)))
-        for first in range(0, len(counts), _COLUMNS):
-            part = slice(*np.searchsorted(columns, [first, first + _COLUMNS]))
-            has = np.zeros((len(sets), min(_COLUMNS, len(counts) - first)), np.float32)
-            has[rows[part], columns[part] - first] = 1
-            shared += has[left] @ has[right].T
-        return self.is_enough(shared, sets.sizes[left, None], sets.sizes[right])
+
+class Screen:
+    """Rules out most pairs of some texts that are not alike, and none that are.
+
+    Each shingle sets one bit in its text's bitmap. A bit in which two bitmaps differ proves a
+    shingle that only one text has, which bounds their similarity from above.
+    """
+
+    def __init__(self, similarity: Similarity, texts: pa.Array):
+        sets = similarity.hashes(texts).distinct()
+        width = 64 << (len(sets.values) // (8 * len(sets))).bit_length()
+        bits = np.zeros(len(sets) * width, bool)
+        bits[sets.owners() * width + (sets.values.view(np.int64) & width - 1)] = True
+        self._bitmaps = np.packbits(bits).view(np.uint64).reshape(len(sets), -1)
+        self._similarity, self._sizes = similarity, sets.sizes
+
+    def partners(self, one: int, others: np.ndarray) -> np.ndarray:
+        """Those of the texts at the places ``others`` that may be alike to the one at ``one``."""
+        if not len(others):
+            return others
+        differing = np.bitwise_count(self._bitmaps[others] ^ self._bitmaps[one]).sum(1, np.int64)
+        size, sizes = self._sizes[one], self._sizes[others]
+        return others[self._similarity.is_enough((size + sizes - differing) // 2, size, sizes)]
 
 
 class WordSimilarity(Similarity):
@@ -77,12 +79,13 @@ class CharacterSimilarity(Similarity):
     """Shingles of code points, with A to Z in lower case."""
 
     def shingles(self, text: str) -> set:
-        text = text.encode().lower().decode()
-        count = max(len(text) - self.width + 1, min(len(text), 1))
-        return {text[start : start + self.width] for start in range(count)}
-
-    def hashes(self, texts: pa.Array) -> Ragged:
+        points = text.encode().lower().decode().encode("utf-32-le")
+        if len(text) <= self.width:
+            return {points} if text else set()
+        count = len(text) - self.width + 1
+        return set(np.ndarray(count, f"V{4 * self.width}", points, strides=(4,)).tolist())
+
+    def hashes(self, texts: pa.Array, dtype: type = np.uint64) -> Ragged:
+        """Hashes of 32 bits are quicker, and enough for signatures."""
         points = code_points(texts)
-        is_capital = (points.values >= ord("A")) & (points.values <= ord("Z"))
-        numbers = points.values + is_capital * np.uint32(ord("a") - ord("A")) + np.uint32(1)
-        return window_hashes(points.holding(numbers.astype(np.uint64)), self.width)
+        return window_hashes(points.holding(points.values + dtype(1)), self.width)

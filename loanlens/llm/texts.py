@@ -38,7 +38,8 @@ def lower_ascii(raw: Ragged) -> Ragged:
 
 
 def code_points(texts: pa.Array) -> Ragged:
-    joined = utf8_bytes(texts).values.tobytes().decode()
+    """The characters of each text, with A to Z in lower case."""
+    joined = utf8_bytes(texts).values.tobytes().lower().decode()
     values = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
     return Ragged(values, offsets_of(pc.utf8_length(texts).to_numpy()))
 
