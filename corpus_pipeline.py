@@ -11,7 +11,7 @@ words to the mix. No rows give no rows.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm.corpus import DOCUMENT_COLUMNS, Corpus, one_row_per_id, settle
+from loanlens.llm.corpus import DOCUMENT_COLUMNS, Corpus, broadcast_if_small, one_row_per_id, settle
 from loanlens.llm.decontamination import find_leaks
 from loanlens.llm.line_dedup import dedup_lines
 from loanlens.llm.mixing import mix_sources
@@ -21,6 +21,11 @@ from loanlens.llm.toxicity import train_toxicity
 from loanlens.operators.frames import spread
 
 
+def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    ids = settle(unwanted.select("doc_id"), "unwanted")
+    return docs.join(broadcast_if_small(ids), "doc_id", "left_anti")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the corpus's ``labels`` predicts to be toxic."""
     docs = one_row_per_id(docs, *DOCUMENT_COLUMNS)
@@ -41,15 +46,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
     docs = one_row_per_id(docs, *DOCUMENT_COLUMNS)
-    copies = settle(near_duplicates(docs).where("NOT kept").select("doc_id"), "copies")
-    return docs.join(copies, "doc_id", "left_anti")
+    return _without(docs, near_duplicates(docs).where("NOT kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the corpus's ``benchmark``."""
     docs = one_row_per_id(docs, *DOCUMENT_COLUMNS)
-    leaks = find_leaks(docs, Corpus(spark, sf_dir).benchmark)
-    return docs.join(settle(leaks.select("doc_id").distinct(), "leaked"), "doc_id", "left_anti")
+    return _without(docs, find_leaks(docs, Corpus(spark, sf_dir).benchmark))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
