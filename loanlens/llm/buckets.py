@@ -106,12 +106,16 @@ def _keep_shared(parcels: pa.Table) -> pa.Table:
 def shared_buckets(rows: DataFrame, sketch: Sketcher, memberships: float) -> DataFrame:
     """Each ``key`` that shares buckets with other keys, with those ``buckets``.
 
+    The first column of ``rows`` must tell different rows apart.
+
     A key that occurs more than once is listed in any case, with its first bucket. ``memberships``
     is about how many buckets ``sketch`` gives for all ``rows``, and only sizes the tasks.
     """
     shards = max(math.ceil(memberships / _MEMBERSHIPS_IN_MEMORY), 4 * shuffle_partitions(rows))
     return (
-        rows.mapInArrow(partial(_address, sketch, shards), "shard long, home long, packed binary")
+        # A task that is run again, after its executor was lost, must send the same parcels.
+        rows.sortWithinPartitions(rows.columns[0])
+        .mapInArrow(partial(_address, sketch, shards), "shard long, home long, packed binary")
         .groupBy("shard")
         .applyInArrow(_keep_shared, "bucket long, key long")
         .repartition("key")
