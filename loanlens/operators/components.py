@@ -47,6 +47,13 @@ def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield _stars(parents, batch.schema)
 
 
+def _merged_in_full_tasks(edges: DataFrame) -> DataFrame:
+    """The more edges a task sees, the more it can merge, so each gets about as many as fit."""
+    edges = stage(edges, "edges")
+    tasks = 2 * edges.count() // _NODES_IN_MEMORY + 1
+    return stage(edges.coalesce(tasks).mapInArrow(_merge_locally, edges.schema), "edges")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang every node on its parent's smallest parent, if that has one."""
     above = edges.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("above"))
@@ -84,13 +91,11 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
 
     The smallest node itself gets no row, and neither does a node without links.
     """
-    edges = (
-        links.where(F.col(one) != F.col(other))
-        .select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
-        .distinct()
+    edges = links.where(F.col(one) != F.col(other)).select(
+        F.greatest(one, other).alias("node"), F.least(one, other).alias("parent")
     )
     while True:
-        edges = stage(edges.mapInArrow(_merge_locally, edges.schema), "edges")
+        edges = _merged_in_full_tasks(edges)
         if _are_stars(edges):
             return edges.withColumnRenamed("parent", "component")
         edges = _small_star(_large_star(edges))
