@@ -110,13 +110,15 @@ def _slots(sources: DataFrame) -> DataFrame:
     The first 2^k points hit each multiple of 2^-k once, so a source that owns as many of those as
     it has blocks gets exactly that many slots. Points beyond the last source stay unused.
     """
-    bits = max((sources.agg(F.sum("blocks")).first()[0] or 0) - 1, 0).bit_length()
+    blocks, count = sources.agg(F.sum("blocks"), F.count("*")).first()
+    bits = max((blocks or 0) - 1, 0).bit_length()
     points = sources.sparkSession.range(1 << bits).select(
         F.col("id").alias("slot"), _van_der_corput(F.col("id"), bits).alias("point")
     )
 
     def cell(point: Column) -> Column:
-        return F.shiftright(point, bits // 2)
+        """Points meet sources in cells, which are narrow enough to hold few of either."""
+        return F.shiftright(point, max(min(bits // 2, bits - count.bit_length() + 3), 0))
 
     low, high = F.col("blocks_so_far") - F.col("blocks"), F.col("blocks_so_far") - 1
     shares = sources.where("blocks > 0").withColumn(
