@@ -94,22 +94,23 @@ def _keep_shared(parcels: pa.Table) -> pa.Table:
     repeated = KeyIndex(np.unique(ordered[1:][ordered[1:] == ordered[:-1]]).astype(np.uint64))
     rows, _ = repeated.find(halves.astype(np.uint64))
     homes = np.repeat(parcels["home"].to_numpy(), list(map(len, parts)))
-    rows = rows[np.lexsort((halves[rows], homes[rows]))]
     buckets = homes[rows] << 32 | halves[rows]
-    keys = Ragged(np.concatenate([part["key"] for part in parts])[rows], run_offsets(buckets))
-    is_second = np.diff(buckets, prepend=-1) == 0
-    counts = is_second & ((keys.values != keys.lagged()) | (buckets % 2 == 1))
-    is_shared = np.repeat(keys.sum(counts) > 0, keys.sizes)
-    return pa.table({"bucket": buckets[is_shared], "key": keys.values[is_shared]})
+    keys = np.concatenate([part["key"] for part in parts])[rows]
+    order = np.lexsort((keys, buckets))
+    entries = Ragged(keys[order], run_offsets(buckets[order]))
+    buckets, members = buckets[order][entries.starts], entries.without_runs()
+    is_shared, is_copied = members.sizes > 1, (entries.sizes > 1) & (buckets % 2 == 1)
+    listed = members.owners()
+    found = {"bucket": pa.array(buckets[listed], mask=~is_shared[listed]), "key": members.values}
+    return pa.table(found).filter((is_shared | is_copied)[listed])
 
 
 def shared_buckets(rows: DataFrame, sketch: Sketcher, memberships: float) -> DataFrame:
     """Each ``key`` that shares buckets with other keys, with those ``buckets``.
 
-    The first column of ``rows`` must tell different rows apart.
-
-    A key that occurs more than once is listed in any case, with its first bucket. ``memberships``
-    is about how many buckets ``sketch`` gives for all ``rows``, and only sizes the tasks.
+    A key that occurs more than once is listed even if it shares none. ``memberships`` is
+    about how many buckets ``sketch`` gives for all ``rows``, and only sizes the tasks. The first
+    column of ``rows`` must tell different rows apart.
     """
     shards = max(math.ceil(memberships / _MEMBERSHIPS_IN_MEMORY), 4 * shuffle_partitions(rows))
     return (

@@ -13,7 +13,13 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 BROADCAST_BYTES = 64 << 20
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_SETTLING = {
+    # Spark would keep shuffle files until some later garbage collection, and a job of several
+    # steps would need room for all of them together.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Small batches of text reuse their buffers on both sides, and keep Python workers small.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+}
 
 
 @dataclass(frozen=True)
@@ -67,18 +73,16 @@ def one_row_per_id(rows: DataFrame, key: str, *columns: str) -> DataFrame:
 
 
 def settle(rows: DataFrame, label: str) -> DataFrame:
-    """Write ``rows`` to the shared folder, and free the shuffle files that made them at once.
-
-    Spark would keep those files until some later garbage collection, and a job that shuffles a
-    corpus in several steps would need room for all the steps together.
-    """
+    """Compute ``rows`` once and write them to the shared folder, where they outlive executors."""
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: settings.get(name) for name in _WHILE_SETTLING}
     try:
+        for name, value in _WHILE_SETTLING.items():
+            settings.set(name, value)
         return stage(rows, label)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def broadcast_if_small(rows: DataFrame, row_bytes: Column | int = 32) -> DataFrame:

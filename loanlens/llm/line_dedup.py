@@ -8,6 +8,7 @@ candidates, and to leave out the repeats.
 
 from collections.abc import Iterator
 from functools import partial
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from loanlens.functions.columns import passed_to
 from loanlens.llm.arrays import Ragged, random_words, ranges
 from loanlens.llm.buckets import KeySieve, band_buckets, shared_buckets
 from loanlens.llm.corpus import broadcast_if_small, one_row_per_id, settle
-from loanlens.llm.linking import later_copies, link_texts, text_digest
+from loanlens.llm.linking import later_copies, link_texts
 from loanlens.llm.similarity import CharacterSimilarity
 from loanlens.llm.texts import or_empty, portions
 
@@ -67,18 +68,35 @@ class _Lines:
         self._numbers = ranges(0, counts).astype(np.int32)[is_filled]
         self.keys = np.fromiter(map(xxh3_64_intdigest, self._lines), np.uint64).view(np.int64)
 
-    def texts(self, chosen: np.ndarray | slice = slice(None)) -> pa.Array:
-        return pa.array(self._lines[chosen], pa.binary()).view(pa.string())
+    def texts(self) -> pa.Array:
+        return pa.array(self._lines, pa.binary()).view(pa.string())
 
-    def rows(self, chosen: np.ndarray) -> pa.RecordBatch:
-        columns = [column[chosen] for column in (self._doc_ids, self._numbers, self.keys)]
-        return pa.record_batch([*columns, self.texts(chosen)], ["doc_id", "line_no", "key", "text"])
+    def fetch(self, wanted: KeySieve, with_text: KeySieve) -> pa.RecordBatch:
+        chosen = wanted.passes(self.keys)
+        lines, keys = self._lines[chosen], self.keys[chosen]
+        return pa.record_batch(
+            {
+                "doc_id": self._doc_ids[chosen],
+                "line_no": self._numbers[chosen],
+                "key": keys,
+                "digest": pa.array([sha256(line).digest()[:16] for line in lines], pa.binary()),
+                "text": pa.array(lines, pa.binary(), ~with_text.passes(keys)).view(pa.string()),
+            }
+        )
 
 
 def _lines(docs: pa.RecordBatch) -> Iterator[_Lines]:
     return (_Lines(docs[portion]) for portion in portions(docs["text"]))
 
 
+def _fetch(
+    wanted: KeySieve, with_text: KeySieve, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The wanted lines. Of those that only have exact copies, the digest is enough."""
+    for batch in batches:
+        yield pa.concat_batches([lines.fetch(wanted, with_text) for lines in _lines(batch)])
+
+
 def _later_lines(
     docs: DataFrame, similarity: CharacterSimilarity, bands: int, band_size: int
 ) -> DataFrame:
@@ -90,18 +108,16 @@ def _later_lines(
             signatures = minhash(similarity.hashes(lines.texts(), np.uint32))
             yield lines.keys, band_buckets(signatures, bands)
 
-    def fetch(sieve: KeySieve, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [lines.rows(sieve.passes(lines.keys)) for lines in _lines(batch)]
-            yield pa.concat_batches(found)
-
     docs = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
     shared = settle(shared_buckets(docs, sketch, _estimated_lines(docs) * bands), "buckets")
+    near = shared.where(F.size("buckets") > 0)
     fetched = docs.mapInArrow(
-        partial(fetch, KeySieve(shared)), "doc_id long, line_no int, key long, text string"
+        partial(_fetch, KeySieve(shared), KeySieve(near)),
+        "doc_id long, line_no int, key long, digest binary, text string",
     )
-    lines = settle(fetched.withColumn("digest", text_digest("text")), "lines")
-    return later_copies(lines, link_texts(lines, shared, similarity), F.struct("doc_id", "line_no"))
+    lines = settle(fetched, "lines")
+    components = link_texts(lines.where(F.isnotnull("text")), near, similarity)
+    return later_copies(lines, components, F.struct("doc_id", "line_no"))
 
 
 def _estimated_lines(docs: DataFrame) -> float:

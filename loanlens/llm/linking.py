@@ -75,8 +75,11 @@ class _Forest:
 def _confirm(similarity: Similarity, pairs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in pairs:
         forest = _Forest(similarity)
-        for portion in portions(batch["text"]):
-            for pair in zip(*batch[portion].to_pydict().values()):
+        for part in (batch[portion] for portion in portions(batch["text"])):
+            both = pa.concat_arrays([part["text"], part["pivot_text"]])
+            screen = Screen(similarity, similarity.hashes(both, np.uint32))
+            is_likely = screen.may_be_alike(*np.arange(len(both)).reshape(2, -1))
+            for pair in zip(*part.filter(is_likely).to_pydict().values()):
                 forest.link(*pair)
         yield forest.links()
 
@@ -182,13 +185,15 @@ def _link_tiles(
 ) -> Iterator[pa.RecordBatch]:
     """The links that join components between the left and the right texts of each tile."""
     for rows in _whole_tiles(batches):
-        screen, forest = Screen(similarity, rows["text"]), _Forest(similarity)
+        screen = Screen(similarity, similarity.hashes(rows["text"]).distinct())
+        forest = _Forest(similarity)
         labels, texts = rows["component"].to_numpy().copy(), rows["text"].to_pylist()
         sides = [np.asarray(rows[side]) for side in ("is_left", "is_right")]
         for start, end in pairwise(run_offsets(rows["tile"].to_numpy())):
             left, right = (start + np.flatnonzero(side[start:end]) for side in sides)
             for one in left:
-                partners = screen.partners(one, right[labels[right] != labels[one]])
+                partners = right[labels[right] != labels[one]]
+                partners = partners[screen.may_be_alike(one, partners)]
                 while len(partners):
                     other, partners = partners[0], partners[1:]
                     if forest.link(labels[one], texts[one], labels[other], texts[other]):

@@ -95,7 +95,7 @@ def near_duplicates(
     sketches = settle(sketched.select("doc_id", "key", "digest", "sketch.*"), "sketches")
     worded = sketches.where("n_shingles > 0")
     shared = shared_buckets(worded.select("key", "buckets"), _as_stored, sketches.count() * bands)
-    shared = settle(shared, "buckets")
+    shared = settle(shared.where(F.size("buckets") > 0), "buckets")
     fetched = KeySieve(shared).sift(texts).withColumn("digest", text_digest("text"))
     copies = later_copies(worded, link_texts(fetched, shared, similarity), F.col("doc_id"))
     return sketches.join(copies.select("doc_id", "first"), "doc_id", "left").select(

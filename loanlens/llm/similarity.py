@@ -29,8 +29,8 @@ class Similarity(ABC):
         """The shingles themselves."""
 
     @abstractmethod
-    def hashes(self, texts: pa.Array) -> Ragged:
-        """The same shingles hashed to 64 bits, with repeats, for many texts at once."""
+    def hashes(self, texts: pa.Array, dtype: type = np.uint64) -> Ragged:
+        """The same shingles hashed, with repeats, for many texts at once."""
 
     def is_enough(self, shared, size, other_size):
         """Whether sets of these sizes with ``shared`` common members are alike."""
@@ -47,21 +47,19 @@ class Screen:
     shingle that only one text has, which bounds their similarity from above.
     """
 
-    def __init__(self, similarity: Similarity, texts: pa.Array):
-        sets = similarity.hashes(texts).distinct()
+    def __init__(self, similarity: Similarity, sets: Ragged):
+        """``sets`` are the texts' hashed shingles. Repeats among them only loosen the bound."""
         width = 64 << (len(sets.values) // (8 * len(sets))).bit_length()
         bits = np.zeros(len(sets) * width, bool)
-        bits[sets.owners() * width + (sets.values.view(np.int64) & width - 1)] = True
+        bits[sets.owners() * width + (sets.values & width - 1).astype(np.int64)] = True
         self._bitmaps = np.packbits(bits).view(np.uint64).reshape(len(sets), -1)
         self._similarity, self._sizes = similarity, sets.sizes
 
-    def partners(self, one: int, others: np.ndarray) -> np.ndarray:
-        """Those of the texts at the places ``others`` that may be alike to the one at ``one``."""
-        if not len(others):
-            return others
-        differing = np.bitwise_count(self._bitmaps[others] ^ self._bitmaps[one]).sum(1, np.int64)
-        size, sizes = self._sizes[one], self._sizes[others]
-        return others[self._similarity.is_enough((size + sizes - differing) // 2, size, sizes)]
+    def may_be_alike(self, ones: np.ndarray | int, others: np.ndarray) -> np.ndarray:
+        """Compares the texts at two lists of places in pairs, or one text with a list."""
+        differing = np.bitwise_count(self._bitmaps[others] ^ self._bitmaps[ones]).sum(1, np.int64)
+        ours, theirs = self._sizes[ones], self._sizes[others]
+        return self._similarity.is_enough((ours + theirs - differing) // 2, ours, theirs)
 
 
 class WordSimilarity(Similarity):
@@ -71,8 +69,9 @@ class WordSimilarity(Similarity):
         words = text.encode().lower().split()
         return set(zip(*(words[start:] for start in range(min(self.width, len(words))))))
 
-    def hashes(self, texts: pa.Array) -> Ragged:
-        return window_hashes(word_hashes(lower_ascii(utf8_bytes(texts))), self.width)
+    def hashes(self, texts: pa.Array, dtype: type = np.uint64) -> Ragged:
+        words = word_hashes(lower_ascii(utf8_bytes(texts)))
+        return window_hashes(words.holding(words.values.astype(dtype, copy=False)), self.width)
 
 
 class CharacterSimilarity(Similarity):
@@ -86,6 +85,5 @@ class CharacterSimilarity(Similarity):
         return set(np.ndarray(count, f"V{4 * self.width}", points, strides=(4,)).tolist())
 
     def hashes(self, texts: pa.Array, dtype: type = np.uint64) -> Ragged:
-        """Hashes of 32 bits are quicker, and enough for signatures."""
         points = code_points(texts)
         return window_hashes(points.holding(points.values + dtype(1)), self.width)

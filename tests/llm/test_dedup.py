@@ -80,16 +80,17 @@ def test_shared_buckets_and_copies_are_found_within_and_across_tasks(spark):
     for key, buckets in rows:
         for bucket in buckets:
             members[bucket].add(key)
-    of_copies = {buckets[0] for _, buckets in rows[:300]}
+    shared = [sorted(keys) for keys in members.values() if len(keys) > 1]
+    only_copied = sorted(set(range(300)).difference(*shared))
 
     def sketch(batch):
         yield batch["key"].to_numpy(), batch["buckets"].flatten().to_numpy().reshape(-1, 2)
 
     sketches = frame(spark, rows + rows[:300], "key long, buckets array<long>").repartition(5)
-    found = shared_buckets(sketches, sketch, 1).withColumn("bucket", F.explode("buckets"))
+    found = shared_buckets(sketches, sketch, 1).withColumn("bucket", F.explode_outer("buckets"))
     assert_same_rows(
         found.groupBy("bucket").agg(F.sort_array(F.collect_list("key"))).drop("bucket"),
-        [(sorted(keys),) for one, keys in members.items() if len(keys) > 1 or one in of_copies],
+        [(keys,) for keys in [*shared, only_copied]],
     )
 
 

@@ -54,9 +54,11 @@ def test_hashed_shingles_stand_for_the_shingles(similarity, shingles, texts):
     sets, places = [shingles(text) for text in texts], np.arange(len(texts))
     expected = [[100 * len(a & b) >= 30 * len(a | b) for b in sets] for a in sets]
     own = [similarity.shingles(text) for text in texts]
-    assert similarity.hashes(sliced(texts)).distinct().sizes.tolist() == list(map(len, sets))
-    screen = Screen(similarity, sliced(texts))
-    assert all(set(places[expected[one]]) <= set(screen.partners(one, places)) for one in places)
+    distinct = similarity.hashes(sliced(texts)).distinct()
+    assert distinct.sizes.tolist() == list(map(len, sets))
+    for hashes in (similarity.hashes(sliced(texts), np.uint32), distinct):
+        screen = Screen(similarity, hashes)
+        assert all(screen.may_be_alike(one, places[expected[one]]).all() for one in places)
     assert [[similarity.are_alike(a, b) for b in own] for a in own] == expected
 
 
