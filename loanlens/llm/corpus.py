@@ -1,5 +1,7 @@
 """The tables of a corpus, and what all operators do with their rows."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +15,7 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 BROADCAST_BYTES = 64 << 20
 
-_WHILE_SETTLING = {
+_STEP_SETTINGS = {
     # Spark would keep shuffle files until some later garbage collection, and a job of several
     # steps would need room for all of them together.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -72,17 +74,23 @@ def one_row_per_id(rows: DataFrame, key: str, *columns: str) -> DataFrame:
     return chosen.select(key, *[f"row.{name}" for name in columns])
 
 
-def settle(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once and write them to the shared folder, where they outlive executors."""
-    settings = rows.sparkSession.conf
-    before = {name: settings.get(name) for name in _WHILE_SETTLING}
+@contextmanager
+def as_one_step(spark: SparkSession) -> Iterator[None]:
+    """Run the writes in a block with the settings that suit one step of a job over a corpus."""
+    before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
     try:
-        for name, value in _WHILE_SETTLING.items():
-            settings.set(name, value)
-        return stage(rows, label)
+        for name, value in _STEP_SETTINGS.items():
+            spark.conf.set(name, value)
+        yield
     finally:
         for name, value in before.items():
-            settings.set(name, value)
+            spark.conf.set(name, value)
+
+
+def settle(rows: DataFrame, label: str) -> DataFrame:
+    """Compute ``rows`` once and write them to the shared folder, where they outlive executors."""
+    with as_one_step(rows.sparkSession):
+        return stage(rows, label)
 
 
 def broadcast_if_small(rows: DataFrame, row_bytes: Column | int = 32) -> DataFrame:

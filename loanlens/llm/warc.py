@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from loanlens.llm.corpus import one_row_per_id, settle
+from loanlens.llm.corpus import as_one_step, one_row_per_id, settle
 from loanlens.llm.texts import or_empty, portions
 from loanlens.llm.warc_records import (
     RECORD_END,
@@ -153,10 +153,12 @@ def write_warc(
         .mapInArrow(_Recorder(date, segment_bytes, chunk_bytes).record, "record binary")
     )
     # The text writer copies the bytes of a string as they are, and commits files safely.
-    records.select(F.col("record").cast("string")).write.options(
+    writer = records.select(F.col("record").cast("string")).write.options(
         maxRecordsPerFile=max(archive_bytes // segment_bytes, 1),
         **{"zlib.compress.level": "BEST_SPEED"},
-    ).text(path, compression="gzip", lineSep=RECORD_END)
+    )
+    with as_one_step(pages.sparkSession):
+        writer.text(path, compression="gzip", lineSep=RECORD_END)
 
 
 def _as_row(archive: str, record: Record) -> dict:
