@@ -11,14 +11,22 @@ words to the mix. No rows give no rows.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm.corpus import DOCUMENT_COLUMNS, Corpus, broadcast_if_small, one_row_per_id, settle
+from loanlens.filesystem import join_path
+from loanlens.llm.corpus import (
+    DOCUMENT_COLUMNS,
+    Corpus,
+    as_one_step,
+    broadcast_if_small,
+    one_row_per_id,
+    settle,
+)
 from loanlens.llm.decontamination import find_leaks
 from loanlens.llm.line_dedup import dedup_lines
 from loanlens.llm.mixing import mix_sources
 from loanlens.llm.near_dedup import near_duplicates
 from loanlens.llm.texts import WORD_PATTERN
 from loanlens.llm.toxicity import train_toxicity
-from loanlens.operators.frames import spread
+from loanlens.scratch import scratch_folder, scratch_scope
 
 
 def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
@@ -70,8 +78,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
-    docs = Corpus(spark, sf_dir).documents
+    """Apply the stages to ``documents``.
+
+    Each result is written as Parquet and read again, and the stage's other tables are then removed.
+    """
+    docs, results = Corpus(spark, sf_dir).documents, scratch_folder(spark, "pipeline")
     for name, apply in STAGES:
-        docs = settle(apply(spark, spread(docs), sf_dir), name)
+        with scratch_scope(), as_one_step(spark):
+            apply(spark, docs, sf_dir).write.parquet(join_path(results, name))
+        docs = spark.read.parquet(join_path(results, name))
     return docs
