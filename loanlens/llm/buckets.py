@@ -10,6 +10,7 @@ compared in vain, which costs time but causes no error.
 import math
 from collections.abc import Callable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +24,23 @@ from loanlens.operators.frames import shuffle_partitions
 _MEMBERSHIPS_IN_MEMORY = 1 << 19
 
 # A bucket's upper half decides its shard, so only the lower half is sent.
-_MEMBERSHIP = np.dtype([("bucket", "<u4"), ("key", "<i8")])
+_MEMBERSHIP = np.dtype([("bucket", "<u4"), ("key", "<i8"), ("bits", "<u8")])
 
-# Gives for a batch of rows, part by part, the keys of texts and a row of buckets for each.
-Sketcher = Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, np.ndarray]]]
+# A bucket with more entries than this is a crowd, whose members are all passed on unexamined.
+_CROWD_IN_BATCH = 4
+_CROWD_AT_HOME = 64
+
+
+class Sketches(NamedTuple):
+    """For some texts: their keys, a row of buckets each, and their ``signature_bits`` or 0."""
+
+    keys: np.ndarray
+    buckets: np.ndarray
+    bits: np.ndarray
+
+
+# Sketches a batch of rows, part by part.
+Sketcher = Callable[[pa.RecordBatch], Iterator[Sketches]]
 
 
 def band_buckets(signatures: np.ndarray, bands: int) -> np.ndarray:
@@ -36,24 +50,42 @@ def band_buckets(signatures: np.ndarray, bands: int) -> np.ndarray:
     return mix(np.einsum("tbr,br->tb", parts, factors))
 
 
-def _gathered(
-    sketch: Sketcher, batches: Iterator[pa.RecordBatch]
-) -> Iterator[tuple[np.ndarray, ...]]:
+def signature_bits(signatures: np.ndarray) -> np.ndarray:
+    """One bit from each of 64 coordinates of a signature (Li and König, 2010).
+
+    Sets of similarity s differ in a bit with probability (1 - s) / 2.
+    """
+    places = np.arange(min(signatures.shape[1], 64), dtype=np.uint8)
+    bits = np.zeros((len(signatures), 64), bool)
+    bits[:, : len(places)] = signatures[:, : len(places)] >> places % 16 & 1
+    return np.packbits(bits).view(np.uint64)
+
+
+def bit_tolerance(percent: int, miss: float = 1e-4) -> int:
+    """In how many ``signature_bits`` sets of this similarity differ, but for a chance ``miss``."""
+    p = (100 - percent) / 200
+    chances = [math.comb(64, n) * p**n * (1 - p) ** (64 - n) for n in range(65)]
+    return int(np.searchsorted(np.cumsum(chances), 1 - miss))
+
+
+def _gathered(sketch: Sketcher, batches: Iterator[pa.RecordBatch]) -> Iterator[Sketches]:
     waiting, size = [], 0
     for batch in batches:
-        for keys, buckets in sketch(batch):
-            waiting.append((keys, buckets))
-            if (size := size + buckets.size) >= _MEMBERSHIPS_IN_MEMORY:
-                yield tuple(map(np.concatenate, zip(*waiting)))
+        for sketches in sketch(batch):
+            waiting.append(sketches)
+            if (size := size + sketches.buckets.size) >= _MEMBERSHIPS_IN_MEMORY:
+                yield Sketches(*map(np.concatenate, zip(*waiting)))
                 waiting, size = [], 0
     if size:
-        yield tuple(map(np.concatenate, zip(*waiting)))
+        yield Sketches(*map(np.concatenate, zip(*waiting)))
 
 
-def _parcels(buckets: np.ndarray, keys: np.ndarray, detour: int, shards: int) -> pa.RecordBatch:
+def _parcels(
+    buckets: np.ndarray, keys: np.ndarray, bits: np.ndarray, detour: int, shards: int
+) -> pa.RecordBatch:
     """One row for the memberships of each home shard, addressed ``detour`` shards further on."""
     memberships = np.empty(len(keys), _MEMBERSHIP)
-    memberships["bucket"], memberships["key"] = buckets, keys
+    memberships["bucket"], memberships["key"], memberships["bits"] = buckets, keys, bits
     offsets = run_offsets(buckets >> 32)
     homes = buckets[offsets[:-1]] >> 32
     buffers = map(pa.py_buffer, [(offsets * _MEMBERSHIP.itemsize).astype(np.int32), memberships])
@@ -64,53 +96,77 @@ def _parcels(buckets: np.ndarray, keys: np.ndarray, detour: int, shards: int) ->
 def _address(
     sketch: Sketcher, shards: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Send one member of each bucket to the bucket's home shard.
+    """Send the members of each bucket to the bucket's home shard.
 
-    Members that already meet here travel together to a shard that differs from batch to batch, so
-    a bucket of any size puts only one entry per batch on its home. Copies of a text are sent once,
-    but for a second entry in its first bucket, which is marked by being odd.
+    A crowd that already meets here sends only one of them, and travels together to a shard that
+    differs from batch to batch. So a bucket of any size puts few entries on its home. Copies of a
+    text are sent once, but for a second entry in its first bucket, which is marked by being odd.
     """
-    for keys, hashes in _gathered(sketch, batches):
-        keys, rows, copies = np.unique(keys.view(np.int64), return_index=True, return_counts=True)
+    for keys, hashes, bits in _gathered(sketch, batches):
+        _, rows, copies = np.unique(keys, return_index=True, return_counts=True)
         hashes = hashes[rows].view(np.int64)
         buckets = ((hashes >> 32) + (1 << 31)) * shards & -(1 << 32) | hashes & 0xFFFFFFFE
         buckets[:, 0] |= 1
-        detour = int(keys.sum()) % shards
-        keys = np.concatenate([np.repeat(keys, buckets.shape[1]), keys[copies > 1]])
+        rows = np.concatenate([np.repeat(rows, buckets.shape[1]), rows[copies > 1]])
         buckets = np.concatenate([buckets.ravel(), buckets[copies > 1, 0]])
         order = np.argsort(buckets)
-        buckets, keys = buckets[order], keys[order]
+        buckets, rows = buckets[order], rows[order]
         runs = Ragged(buckets, run_offsets(buckets))
-        yield _parcels(buckets[runs.starts], keys[runs.starts], 0, shards)
-        met = np.repeat(runs.sizes > 1, runs.sizes)
-        yield _parcels(buckets[met], keys[met], detour, shards)
+        in_crowd = np.repeat(runs.sizes > _CROWD_IN_BATCH, runs.sizes)
+        entries = (buckets, keys[rows], bits[rows] * ~in_crowd)
+        goes_home = ~in_crowd
+        goes_home[runs.starts] = True
+        yield _parcels(*(one[goes_home] for one in entries), 0, shards)
+        yield _parcels(*(one[in_crowd] for one in entries), int(keys.sum()) % shards, shards)
 
 
-def _keep_shared(parcels: pa.Table) -> pa.Table:
-    parts = [np.frombuffer(packed.as_buffer(), _MEMBERSHIP) for packed in parcels["packed"]]
-    halves = np.concatenate([part["bucket"] for part in parts])
+def _has_partner(buckets: np.ndarray, entries: np.ndarray, tolerance: int) -> np.ndarray:
+    """Whether each of the sorted entries meets another key whose bits are near enough to its own.
+
+    In a crowd, or where some bits are unknown, every other key counts.
+    """
+    keys, bits = Ragged(entries["key"], run_offsets(buckets)), entries["bits"]
+    is_crowd = (keys.sizes > _CROWD_AT_HOME) | (keys.sum(bits == 0) > 0)
+    is_mixed = keys.without_runs().sizes > 1
+    found = np.repeat(is_crowd & is_mixed, keys.sizes)
+    ends = np.repeat(keys.offsets[1:], keys.sizes)
+    ones = np.flatnonzero(np.repeat(~is_crowd & is_mixed, keys.sizes))
+    for distance in range(1, _CROWD_AT_HOME):
+        ones = ones[ones + distance < ends[ones]]
+        is_near = np.bitwise_count(bits[ones] ^ bits[ones + distance]) <= tolerance
+        met = ones[is_near & (keys.values[ones] != keys.values[ones + distance])]
+        found[met] = found[met + distance] = True
+    return found
+
+
+def _keep_shared(tolerance: int, parcels: pa.Table) -> pa.Table:
+    packed = parcels["packed"].to_pylist()
+    entries = np.frombuffer(b"".join(packed), _MEMBERSHIP)
     # Sorting bare numbers is far faster than sorting rows, and shows which few rows need it.
-    ordered = np.sort(halves)
-    repeated = KeyIndex(np.unique(ordered[1:][ordered[1:] == ordered[:-1]]).astype(np.uint64))
-    rows, _ = repeated.find(halves.astype(np.uint64))
-    homes = np.repeat(parcels["home"].to_numpy(), list(map(len, parts)))
-    buckets = homes[rows] << 32 | halves[rows]
-    keys = np.concatenate([part["key"] for part in parts])[rows]
-    order = np.lexsort((keys, buckets))
-    entries = Ragged(keys[order], run_offsets(buckets[order]))
-    buckets, members = buckets[order][entries.starts], entries.without_runs()
-    is_shared, is_copied = members.sizes > 1, (entries.sizes > 1) & (buckets % 2 == 1)
-    listed = members.owners()
-    found = {"bucket": pa.array(buckets[listed], mask=~is_shared[listed]), "key": members.values}
-    return pa.table(found).filter((is_shared | is_copied)[listed])
-
-
-def shared_buckets(rows: DataFrame, sketch: Sketcher, memberships: float) -> DataFrame:
+    halves = np.sort(entries["bucket"])
+    repeated = KeyIndex(np.unique(halves[1:][halves[1:] == halves[:-1]]).astype(np.uint64))
+    rows, _ = repeated.find(entries["bucket"].astype(np.uint64))
+    counts = [len(parcel) // _MEMBERSHIP.itemsize for parcel in packed]
+    buckets = np.repeat(parcels["home"].to_numpy(), counts)[rows] << 32 | entries["bucket"][rows]
+    order = np.lexsort((entries["key"][rows], buckets))
+    buckets, entries = buckets[order], entries[rows[order]]
+    is_again = (np.diff(buckets, prepend=-1) == 0) & (np.diff(entries["key"], prepend=0) == 0)
+    is_shared = _has_partner(buckets, entries, tolerance)
+    found = pa.table({"bucket": pa.array(buckets, mask=~is_shared), "key": entries["key"].copy()})
+    return found.filter(np.where(is_shared, ~is_again, is_again & (buckets % 2 == 1)))
+
+
+def shared_buckets(
+    rows: DataFrame, sketch: Sketcher, memberships: float, tolerance: int = 64
+) -> DataFrame:
     """Each ``key`` that shares buckets with other keys, with those ``buckets``.
 
-    A key that occurs more than once is listed even if it shares none. ``memberships`` is
-    about how many buckets ``sketch`` gives for all ``rows``, and only sizes the tasks. The first
-    column of ``rows`` must tell different rows apart.
+    Chance meetings grow with the square of the corpus, so keys whose bits differ in more than
+    ``tolerance`` places need not count as sharing. A key that occurs more than once is listed even
+    if it shares nothing.
+
+    ``memberships`` is about how many buckets ``sketch`` gives for all ``rows``, and only sizes the
+    tasks. The first column of ``rows`` must tell different rows apart.
     """
     shards = max(math.ceil(memberships / _MEMBERSHIPS_IN_MEMORY), 4 * shuffle_partitions(rows))
     return (
@@ -118,7 +174,7 @@ def shared_buckets(rows: DataFrame, sketch: Sketcher, memberships: float) -> Dat
         rows.sortWithinPartitions(rows.columns[0])
         .mapInArrow(partial(_address, sketch, shards), "shard long, home long, packed binary")
         .groupBy("shard")
-        .applyInArrow(_keep_shared, "bucket long, key long")
+        .applyInArrow(lambda parcels: _keep_shared(tolerance, parcels), "bucket long, key long")
         .repartition("key")
         .groupBy("key")
         .agg(F.collect_set("bucket").alias("buckets"))

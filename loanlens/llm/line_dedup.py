@@ -18,7 +18,14 @@ from xxhash import xxh3_64_intdigest
 
 from loanlens.functions.columns import passed_to
 from loanlens.llm.arrays import Ragged, random_words, ranges
-from loanlens.llm.buckets import KeySieve, band_buckets, shared_buckets
+from loanlens.llm.buckets import (
+    KeySieve,
+    Sketches,
+    band_buckets,
+    bit_tolerance,
+    shared_buckets,
+    signature_bits,
+)
 from loanlens.llm.corpus import broadcast_if_small, one_row_per_id, settle
 from loanlens.llm.linking import later_copies, link_texts
 from loanlens.llm.similarity import CharacterSimilarity
@@ -103,13 +110,14 @@ def _later_lines(
     """The (doc_id, line_no) of every line that is not the first of its component."""
     minhash = MinHash(bands * band_size)
 
-    def sketch(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def sketch(batch: pa.RecordBatch) -> Iterator[Sketches]:
         for lines in _lines(batch):
             signatures = minhash(similarity.hashes(lines.texts(), np.uint32))
-            yield lines.keys, band_buckets(signatures, bands)
+            yield Sketches(lines.keys, band_buckets(signatures, bands), signature_bits(signatures))
 
     docs = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
-    shared = settle(shared_buckets(docs, sketch, _estimated_lines(docs) * bands), "buckets")
+    memberships, tolerance = _estimated_lines(docs) * bands, bit_tolerance(similarity.percent)
+    shared = settle(shared_buckets(docs, sketch, memberships, tolerance), "buckets")
     near = shared.where(F.size("buckets") > 0)
     fetched = docs.mapInArrow(
         partial(_fetch, KeySieve(shared), KeySieve(near)),
@@ -150,6 +158,7 @@ def dedup_lines(
     Jaccard similarity of ``min_percent`` or more, ignoring the case of A to Z and white space at
     their ends. No link is false, and equal lines are always linked. A pair of similarity s is
     proposed with probability 1 - (1 - s^band_size)^bands: by default 0.998 at the threshold.
+    Beyond some billions of lines, raise both numbers to keep chance proposals rare.
 
     Blank lines always stay, and a null text stays null with 0 lines. A document that loses every
     line has an empty text. Rows without a doc_id are left out, and a repeated doc_id counts once,

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.llm.arrays import run_offsets
-from loanlens.llm.corpus import settle
+from loanlens.llm.corpus import as_one_step, settle
 from loanlens.llm.similarity import Screen, Similarity
 from loanlens.llm.texts import map_texts, portions
 from loanlens.operators.components import connected_components
@@ -226,6 +226,11 @@ def _pool_links(pools: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _components(links: DataFrame) -> DataFrame:
+    with as_one_step(links.sparkSession):
+        return connected_components(links, "node", "component")
+
+
 def link_texts(texts: DataFrame, shared: DataFrame, similarity: Similarity) -> DataFrame:
     """The (digest, component) of the texts in ``shared`` buckets. Alike ones have one component.
 
@@ -234,9 +239,9 @@ def link_texts(texts: DataFrame, shared: DataFrame, similarity: Similarity) -> D
     distinct = texts.select("key", "digest", "text").distinct()
     numbered = distinct.join(shared, "key").withColumn("node", F.monotonically_increasing_id())
     nodes = settle(numbered, "candidates")
-    components = connected_components(_pivot_links(nodes, similarity), "node", "component")
+    components = _components(_pivot_links(nodes, similarity))
     pools = _without_loners(settle(_pools(nodes, components), "pools"), similarity)
-    mergers = connected_components(_pool_links(pools, similarity), "node", "component")
+    mergers = _components(_pool_links(pools, similarity))
     by_pivots = _labelled(nodes, components).select("digest", F.col("component").alias("node"))
     return _labelled(by_pivots, mergers).drop("node")
 

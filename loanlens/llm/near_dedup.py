@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.llm.arrays import Ragged, matrix_rows, mix, random_words, ranges
-from loanlens.llm.buckets import KeySieve, band_buckets, shared_buckets
+from loanlens.llm.buckets import KeySieve, Sketches, band_buckets, shared_buckets
 from loanlens.llm.corpus import one_row_per_id, settle
 from loanlens.llm.linking import later_copies, link_texts, text_digest
 from loanlens.llm.similarity import Similarity, WordSimilarity
@@ -60,9 +60,10 @@ def _sketch(similarity: Similarity, bands: int, band_size: int, texts: pa.Array)
     return pa.StructArray.from_arrays([sets.sizes, buckets], ["n_shingles", "buckets"])
 
 
-def _as_stored(sketches: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    buckets = sketches["buckets"].flatten().to_numpy()
-    yield sketches["key"].to_numpy(), buckets.reshape(len(sketches), -1)
+def _as_stored(sketches: pa.RecordBatch) -> Iterator[Sketches]:
+    """Unrelated documents share hardly any word shingles, so no bits are needed to part them."""
+    keys, buckets = sketches["key"].to_numpy(), sketches["buckets"].flatten().to_numpy()
+    yield Sketches(keys, buckets.reshape(len(keys), -1), np.zeros(len(keys), np.uint64))
 
 
 def near_duplicates(

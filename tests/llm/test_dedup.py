@@ -3,11 +3,12 @@
 from collections import defaultdict
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from loanlens.llm import corpus, linking
-from loanlens.llm.buckets import shared_buckets
+from loanlens.llm.buckets import Sketches, shared_buckets
 from loanlens.llm.line_dedup import dedup_lines
 from loanlens.llm.near_dedup import near_duplicates
 from loanlens.llm.similarity import WordSimilarity
@@ -84,7 +85,8 @@ def test_shared_buckets_and_copies_are_found_within_and_across_tasks(spark):
     only_copied = sorted(set(range(300)).difference(*shared))
 
     def sketch(batch):
-        yield batch["key"].to_numpy(), batch["buckets"].flatten().to_numpy().reshape(-1, 2)
+        keys, buckets = batch["key"].to_numpy(), batch["buckets"].flatten().to_numpy()
+        yield Sketches(keys, buckets.reshape(-1, 2), keys.astype(np.uint64) + 1)
 
     sketches = frame(spark, rows + rows[:300], "key long, buckets array<long>").repartition(5)
     found = shared_buckets(sketches, sketch, 1).withColumn("bucket", F.explode_outer("buckets"))
@@ -94,6 +96,19 @@ def test_shared_buckets_and_copies_are_found_within_and_across_tasks(spark):
     )
 
 
+def test_keys_with_distant_bits_are_parted_unless_their_bucket_has_a_crowd(spark):
+    small = [(1, 10, 0b1), (2, 10, 0b1111_0000), (3, 10, 0b11), (4, 20, 0b1), (5, 20, 0b1110)]
+    crowd = [(key, 30, 0b1111 << key) for key in range(10, 50, 5)]
+
+    def sketch(batch):
+        keys, buckets, bits = (column.to_numpy() for column in batch.columns)
+        yield Sketches(keys, buckets[:, None], bits.view(np.uint64))
+
+    rows = frame(spark, small + crowd, "key long, bucket long, bits long")
+    found = shared_buckets(rows.repartitionById(2, F.expr("int(key > 10)")), sketch, 1, tolerance=2)
+    assert_same_rows(found.select("key"), [(1,), (3,), *[(key,) for key, *_ in crowd]])
+
+
 def test_the_first_line_of_each_component_stays(spark, monkeypatch):
     monkeypatch.setattr(corpus, "BROADCAST_BYTES", 0)
     random = Random(3)

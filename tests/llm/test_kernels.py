@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from loanlens.llm.arrays import KeyIndex, Ragged, mix, offsets_of, random_words
+from loanlens.llm.buckets import bit_tolerance, signature_bits
 from loanlens.llm.corpus import one_row_per_id
 from loanlens.llm.line_dedup import MinHash
 from loanlens.llm.near_dedup import fast_sketches
@@ -107,6 +108,15 @@ def test_coordinates_and_bands_agree_as_often_as_the_similarity_says(sketch, uni
     assert agrees.mean(axis=1).std() < 1.15 * (0.75 * 0.25 / 120) ** 0.5
 
 
+@pytest.mark.parametrize("union", [10, 400])
+def test_signature_bits_keep_sets_at_the_threshold_and_part_unrelated_ones(union):
+    pairs, cut = [random_words(union, seed=trial) for trial in range(3000)], union // 10
+    sets = sets_of(*[part for one in pairs for part in (one[cut:], one[:-cut])])
+    bits = signature_bits(MinHash(120)(sets))
+    assert (np.bitwise_count(bits[::2] ^ bits[1::2]) <= bit_tolerance(80)).mean() > 0.998
+    assert (np.bitwise_count(bits[2:] ^ bits[:-2]) <= bit_tolerance(80)).mean() < 0.005
+
+
 def test_one_row_per_id_keeps_the_first_by_value(spark):
     rows = [(1, "b"), (1, None), (1, "a"), (1, "a"), (None, "c"), (2, None)]
     chosen = one_row_per_id(frame(spark, rows, "doc_id long, text string"), "doc_id", "text")
