@@ -37,9 +37,9 @@ def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the corpus's ``labels`` predicts to be toxic."""
     docs = one_row_per_id(docs, *DOCUMENT_COLUMNS)
-    model = train_toxicity(docs, Corpus(spark, sf_dir).labels)
-    scored = model.score(docs, carry=("text", "lang", "source", "n_chars"))
-    return scored.where("predicted = 0").select(*DOCUMENT_COLUMNS)
+    with as_one_step(spark):
+        model = train_toxicity(docs, Corpus(spark, sf_dir).labels)
+    return _without(docs, model.score(docs).where("predicted = 1"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
