@@ -157,7 +157,7 @@ def dedup_lines(
     named in ``carry``. Lines end at line feeds. They are alike if their character shingles have a
     Jaccard similarity of ``min_percent`` or more, ignoring the case of A to Z and white space at
     their ends. No link is false, and equal lines are always linked. A pair of similarity s is
-    proposed with probability 1 - (1 - s^band_size)^bands: by default 0.998 at the threshold.
+    proposed with a probability near 1 - (1 - s^band_size)^bands: by default 0.997 at the threshold.
     Beyond some billions of lines, raise both numbers to keep chance proposals rare.
 
     Blank lines always stay, and a null text stays null with 0 lines. A document that loses every

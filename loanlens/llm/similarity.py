@@ -59,7 +59,7 @@ class Screen:
         """Compares the texts at two lists of places in pairs, or one text with a list."""
         differing = np.bitwise_count(self._bitmaps[others] ^ self._bitmaps[ones]).sum(1, np.int64)
         ours, theirs = self._sizes[ones], self._sizes[others]
-        return self._similarity.is_enough((ours + theirs - differing) // 2, ours, theirs)
+        return self._similarity.is_enough((ours + theirs - differing) / 2, ours, theirs)
 
 
 class WordSimilarity(Similarity):

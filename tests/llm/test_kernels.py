@@ -63,6 +63,14 @@ def test_hashed_shingles_stand_for_the_shingles(similarity, shingles, texts):
     assert [[similarity.are_alike(a, b) for b in own] for a in own] == expected
 
 
+@pytest.mark.parametrize("kind, gap", [(CharacterSimilarity, ""), (WordSimilarity, " ")])
+def test_the_screen_keeps_a_pair_at_the_threshold_in_which_a_shingle_repeats(kind, gap):
+    similarity, texts = kind(5, 80), [gap.join("aaaaaabcd"), gap.join("aaaaabcde")]
+    screen = Screen(similarity, similarity.hashes(pa.array(texts), np.uint32))
+    assert similarity.are_alike(*map(similarity.shingles, texts))
+    assert screen.may_be_alike(0, np.array([1])).all()
+
+
 def test_terms_ignore_case_and_punctuation():
     plain, dressed = term_hashes(pa.array(["été en 2020 ñu", "«ÉTÉ», “en”—2020…\xa0¿Ñu?"]))
     assert len(plain) == 4 and plain.tolist() == dressed.tolist()
