@@ -199,9 +199,8 @@ class ToxicityModel:
     slope: float
     intercept: float
 
-    def score(self, docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-        """Returns doc_id, ``score`` from 0 to 1, ``predicted`` (1 from 0.5 on), ``log_ratio`` and
-        the columns named in ``carry``.
+    def score(self, docs: DataFrame) -> DataFrame:
+        """Returns doc_id, ``score`` from 0 to 1, ``predicted`` (1 from 0.5 on) and ``log_ratio``.
 
         Every row is scored on its own and by its text alone, also one whose doc_id is null or
         repeated. A null text is empty. It has a ratio of 0, like any text that tells nothing.
@@ -209,8 +208,8 @@ class ToxicityModel:
         logit = self.slope * _tamed(F.col("log_ratio")) + self.intercept
         score = 1 / (1 + F.exp(-logit))
         predicted = (score >= 0.5).cast("int")
-        return docs.select("doc_id", self.ratio("text").alias("log_ratio"), *carry).select(
-            "doc_id", score.alias("score"), predicted.alias("predicted"), "log_ratio", *carry
+        return docs.select("doc_id", self.ratio("text").alias("log_ratio")).select(
+            "doc_id", score.alias("score"), predicted.alias("predicted"), "log_ratio"
         )
 
 
