@@ -38,11 +38,6 @@ CROWDED_BLOCKS = 16
 _LINKS = "node long, component long"
 
 
-def text_digest(text: str) -> Column:
-    """The identity of a text: 128 bits of its SHA-256."""
-    return F.unhex(F.substring(F.sha2(text, 256), 1, 32)).alias("digest")
-
-
 class _Forest:
     """Union-find within a task. Texts that are already connected are not compared."""
 

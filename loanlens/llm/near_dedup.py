@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from loanlens.llm.arrays import Ragged, matrix_rows, mix, random_words, ranges
 from loanlens.llm.buckets import KeySieve, Sketches, band_buckets, shared_buckets
 from loanlens.llm.corpus import one_row_per_id, settle
-from loanlens.llm.linking import later_copies, link_texts, text_digest
+from loanlens.llm.linking import later_copies, link_texts
 from loanlens.llm.similarity import Similarity, WordSimilarity
-from loanlens.llm.texts import map_texts
+from loanlens.llm.texts import map_texts, text_digest
 
 _UNFILLED = np.uint64(2**64 - 1)
 _VALUE_BITS = np.uint64(40)

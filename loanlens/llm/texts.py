@@ -98,6 +98,11 @@ def or_empty(text: ColumnOrName) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def text_digest(text: ColumnOrName) -> Column:
+    """The identity of a text: 128 bits of its SHA-256."""
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 32)).alias("digest")
+
+
 def map_texts(kernel: Callable[[pa.Array], pa.Array], result: str, text: ColumnOrName) -> Column:
     """Compute a value of type ``result`` for each text, a portion at a time. Null is empty."""
 

@@ -6,7 +6,8 @@ inflections, compounds and misspellings, and need no tokenizer.
 The counts cover all training documents and stay in Spark. The two models are then pruned together:
 an n-gram keeps its two probabilities if the classes differ in it beyond chance, and all others
 follow the counts that both classes share. Those cancel in the ratio. So the noise of rare
-expressions can't drown a few toxic ones, and scoring needs no shuffle.
+expressions can't drown a few toxic ones. However many n-grams that leaves, all of them are used:
+they go to the texts in blocks of bounded size, and no text is shuffled.
 """
 
 import math
@@ -19,7 +20,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.functions.columns import ColumnOrName
 from loanlens.llm.arrays import KeyIndex, Ragged, mix, run_offsets, sigmoid
 from loanlens.llm.corpus import settle
 from loanlens.llm.kneser_ney import (
@@ -30,7 +30,9 @@ from loanlens.llm.kneser_ney import (
     symbol_table,
     with_probabilities,
 )
-from loanlens.llm.texts import map_texts, or_empty, portions
+from loanlens.llm.texts import map_texts, or_empty, portions, text_digest
+from loanlens.operators.frames import union_all
+from loanlens.operators.joins import lookup
 
 # Per n-gram: occurrences and documents by class, and a 64-bit sketch of its toxic surroundings.
 _TALLIES = {
@@ -119,23 +121,19 @@ def _evidence(toxic_share: float) -> Column:
     return F.when(leans_toxic, statistic)
 
 
-def _telling_ngrams(counts: DataFrame, order: int, most: int) -> pa.Table:
+def _telling_ngrams(counts: DataFrame, order: int) -> DataFrame:
     """The n-grams whose own probabilities pay off by the Bayesian information criterion."""
     toxic, ordinary = (n or 0 for n in counts.groupBy().sum("toxic_docs", "ordinary_docs").first())
     observations = max(toxic + ordinary, 1)
     return (
         with_probabilities(counts, ["toxic", "ordinary"], order)
-        .withColumn("evidence", _evidence(toxic / observations))
-        .where(F.col("evidence") > math.log(observations))
-        .orderBy(F.desc("evidence"), "ngram")
-        .limit(most)
+        .where(_evidence(toxic / observations) > math.log(observations))
         .select("ngram", "p_toxic", "p_ordinary")
-        .toArrow()
     )
 
 
-class LikelihoodRatio:
-    """log P(text | toxic) - log P(text | ordinary) under the pruned models, per character.
+class _ModelBlock:
+    """The telling n-grams of some contexts, and their share in the likelihood ratio of a text.
 
     After a context, the symbols that were pruned share what probability the others leave. The
     classes divide it alike, so the ratio for any of them is that of the two remainders.
@@ -152,7 +150,7 @@ class LikelihoodRatio:
         left = [np.maximum(1 - siblings.sum(kept), 1e-15) for kept in (toxic, ordinary)]
         self._of_context = np.log(left[0] / left[1])
 
-    def _per_character(self, texts: pa.Array) -> pa.Array:
+    def share(self, texts: pa.Array) -> pa.Array:
         ngrams = character_ngrams(texts, self._order, self._symbols)
         places, contexts = self._contexts.find(ngrams.values >> np.uint64(SYMBOL_BITS))
         ratios = self._of_context[contexts]
@@ -161,8 +159,33 @@ class LikelihoodRatio:
         totals = Ragged(ratios, np.searchsorted(places, ngrams.offsets)).sum(ratios)
         return pa.array(totals / (ngrams.sizes + _LENGTH_PRIOR))
 
-    def __call__(self, text: ColumnOrName) -> Column:
-        return map_texts(self._per_character, "double", text)
+
+class LikelihoodRatio:
+    """log P(text | toxic) - log P(text | ordinary) under the pruned models, per character.
+
+    That is a sum over contexts, so the models are cut into blocks of whole contexts, with about
+    ``block_ngrams`` n-grams at most. The texts are read once for each block.
+    """
+
+    def __init__(self, telling: DataFrame, order: int, block_ngrams: int):
+        self._telling, self._order = settle(telling, "model"), order
+        self.blocks = max(math.ceil(self._telling.count() / block_ngrams), 1)
+
+    def _share(self, block: int) -> Column:
+        lot = F.xxhash64(F.shiftright("ngram", SYMBOL_BITS))
+        telling = self._telling.where(F.pmod(lot, F.lit(self.blocks)) == block).toArrow()
+        return map_texts(_ModelBlock(telling, self._order).share, "double", "text")
+
+    def rate(self, rows: DataFrame, carry: str) -> DataFrame:
+        """For each row, the column ``carry`` and the ``log_ratio`` of its text."""
+        if self.blocks == 1:
+            return rows.select(carry, self._share(0).alias("log_ratio"))
+        digest, shares = text_digest(or_empty("text")), []
+        for block in range(self.blocks):
+            rated = rows.select(digest, self._share(block).alias("share")).groupBy("digest")
+            shares.append(settle(rated.agg(F.min("share").alias("share")), "shares"))
+        totals = union_all(shares).groupBy("digest").agg(F.sum("share").alias("log_ratio"))
+        return lookup(rows.select(carry, digest), totals, "digest").drop("digest")
 
 
 def _tamed(ratio: Column) -> Column:
@@ -208,7 +231,7 @@ class ToxicityModel:
         logit = self.slope * _tamed(F.col("log_ratio")) + self.intercept
         score = 1 / (1 + F.exp(-logit))
         predicted = (score >= 0.5).cast("int")
-        return docs.select("doc_id", self.ratio("text").alias("log_ratio")).select(
+        return self.ratio.rate(docs, "doc_id").select(
             "doc_id", score.alias("score"), predicted.alias("predicted"), "log_ratio"
         )
 
@@ -230,12 +253,12 @@ def train_toxicity(
     *,
     order: int = 5,
     max_examples: int = 1_000_000,
-    max_ngrams: int = 500_000,
+    block_ngrams: int = 500_000,
 ) -> ToxicityModel:
     """Learn from the ``docs`` (doc_id, text) that have ``labels`` (doc_id, toxic).
 
     If more than ``max_examples`` documents are labelled, that many are chosen by a hash of their
-    ids. The pruned models keep the ``max_ngrams`` most telling n-grams at most.
+    ids. ``block_ngrams`` bounds the memory that scoring takes, and changes no score.
 
     Labels with a null, or without a document, are ignored. A document with several labels is toxic
     if one says so. Every row of a repeated doc_id is an example. The calibration counts one more
@@ -245,7 +268,7 @@ def train_toxicity(
         raise ValueError(f"The order must be from {SHARED_ORDER + 1} to {MAX_ORDER}.")
     examples = _examples(docs, labels, max_examples)
     counts = settle(count_ngrams(examples, order), "ngrams")
-    ratio = LikelihoodRatio(_telling_ngrams(counts, order, max_ngrams), order)
-    rated = examples.select(ratio("text").alias("ratio"), "toxic")
-    seen = rated.select(_tamed(F.col("ratio")), "toxic").limit(max_examples).toArrow()
+    ratio = LikelihoodRatio(_telling_ngrams(counts, order), order, block_ngrams)
+    rated = ratio.rate(examples, "toxic")
+    seen = rated.select(_tamed(F.col("log_ratio")), "toxic").limit(max_examples).toArrow()
     return ToxicityModel(ratio, *_calibrate(*(np.append(one, 0) for one in seen.columns)))

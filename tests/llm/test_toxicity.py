@@ -72,11 +72,16 @@ def corpus() -> list[tuple]:
 
 
 @pytest.fixture(scope="module")
-def model(spark, corpus):
+def training_tables(spark, corpus):
     docs = [(doc_id, text) for doc_id, text, _ in corpus] + [(None, "a"), (-1, None), (-1, "")]
     labels = [(doc_id, toxic) for doc_id, _, toxic in corpus[:450]]
     labels += [(None, 1), (151, None), (150, 0), (-1, 0), (-2, 1)]
-    return train_toxicity(documents(spark, docs), frame(spark, labels, LABELS))
+    return documents(spark, docs), frame(spark, labels, LABELS)
+
+
+@pytest.fixture(scope="module")
+def model(training_tables):
+    return train_toxicity(*training_tables)
 
 
 def test_held_out_documents_are_told_apart(spark, corpus, model):
@@ -95,6 +100,14 @@ def test_odd_rows_are_scored_by_their_text_alone(spark, model):
     assert all(0 <= score <= 1 for (score,) in rows_of(scored.select("score")))
 
 
+def test_a_model_in_several_blocks_scores_like_a_whole_one(spark, corpus, training_tables, model):
+    in_blocks = train_toxicity(*training_tables, block_ngrams=30)
+    assert model.ratio.blocks == 1 < in_blocks.ratio.blocks
+    odd = [(-1, None), (-2, ""), (-2, ""), (None, corpus[0][1])]
+    docs = documents(spark, [row[:2] for row in corpus] + odd)
+    assert_same_rows(in_blocks.score(docs), rows_of(model.score(docs)))
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0)]])
 def test_nothing_is_toxic_without_toxic_examples(spark, labels):
     docs = documents(spark, [(1, "some text")] * len(labels))
