@@ -5,7 +5,8 @@ and the vectors that it meets there are ranked exactly. How many cells it must v
 data, so that number is chosen by measuring the recall of some queries against brute force.
 
 A cell is cut into blocks of vectors and blocks of queries, so one that holds a third of either is
-shared by many tasks, and a task passes on only its best few vectors for each query.
+shared by many tasks, and a task passes on only its best few vectors for each query. Equal vectors
+tie for every query, so a group of them is ranked once, by id, and not anew for each query.
 """
 
 import logging
@@ -30,6 +31,8 @@ logger = logging.getLogger(__name__)
 # How many vectors a cell holds on average, and about how many of either side a task takes at once.
 CELL_VECTORS = 512
 BLOCK_VECTORS = 1024
+# Into how many parts a group of equal vectors is split before it is ranked as a whole.
+_GROUP_PARTS = 64
 
 _SCORES = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
@@ -50,6 +53,19 @@ def _usable(rows: DataFrame) -> DataFrame:
     return one_row_per_id(usable, "vec_id", "embedding")
 
 
+def _contenders(vectors: DataFrame, k: int) -> DataFrame:
+    """The vectors that can be among the ``k`` best of any query.
+
+    Ties go to the smaller id, and a query rules out only its own. So a vector that follows
+    ``k + 1`` equal ones always has ``k`` before it, and comparing it would change no result.
+    """
+    for parts in (_GROUP_PARTS, 1):
+        group = Window.partitionBy("embedding", F.pmod(F.hash("vec_id"), F.lit(parts)))
+        placed = vectors.withColumn("place", F.row_number().over(group.orderBy("vec_id")))
+        vectors = placed.where(F.col("place") <= k + 1).drop("place")
+    return vectors
+
+
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Vectors in double precision, padded with zeros."""
     matrix = np.zeros((len(vectors), width))
@@ -160,7 +176,7 @@ def _choose_probes(
 
 def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """Like ``nearest_neighbours``, but every query meets every vector, block by block."""
-    return _brute_force(_usable(queries), _usable(vectors), k)
+    return _brute_force(_usable(queries), settle(_contenders(_usable(vectors), k), "vectors"), k)
 
 
 def nearest_neighbours(
@@ -187,7 +203,7 @@ def nearest_neighbours(
     """
     if not 0 < recall <= 1:
         raise ValueError("The recall must be above 0 and at most 1.")
-    vectors, queries = _usable(vectors), _usable(queries)
+    vectors, queries = settle(_contenders(_usable(vectors), k), "vectors"), _usable(queries)
     rows, dimensions = vectors.union(queries).agg(F.count("*"), F.max(F.size("embedding"))).first()
     hasher = CrossPolytopeHash(dimensions or 1, rows // CELL_VECTORS, tables, seed)
     filed = _with_cells(vectors, hasher, 1)

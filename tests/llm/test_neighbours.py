@@ -73,6 +73,24 @@ def test_a_third_of_equal_vectors_tie_by_id_across_blocks(spark, monkeypatch):
     assert_same_rows(nearest_neighbours(rows, queries, 5, tables=3, recall=1), expected)
 
 
+def test_a_group_of_equal_vectors_is_not_compared_with_itself(spark, monkeypatch):
+    searched, search = [], neighbours._search
+
+    def counting(queries, vectors, k):
+        searched.append(vectors.count())
+        return search(queries, vectors, k)
+
+    monkeypatch.setattr(neighbours, "_search", counting)
+    rows = table(spark, [(n, [1.0, 2.0]) for n in range(3000)] + [(3000, [2.0, 2.0])])
+    found = nearest_neighbours(rows, rows.where("vec_id < 3000"), 3, tables=2, recall=1)
+    expected = [(n, 1, 3000, 6.0) for n in range(3000)]
+    for n in range(3000):
+        first, second, *_ = (other for other in range(3) if other != n)
+        expected += [(n, 2, first, 5.0), (n, 3, second, 5.0)]
+    assert_same_rows(found, expected)
+    assert set(searched) == {5}
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = {0: [1.0, 2.0, 3.0], -20: [-1.0, -2.0, -3.0], 1: [1.0, 2.0, 3.0], 2: [5.0]}
     unusable = [None, [], [0.0, -0.0, 0.0], [1.0, None, 1.0], [math.nan] * 3, [1.0, -math.inf, 0.0]]
