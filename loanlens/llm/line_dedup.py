@@ -2,8 +2,8 @@
 
 Lines get MinHash signatures over their character shingles. Banding proposes candidates, the exact
 Jaccard similarity confirms them, and a distributed union-find joins them into components, of each
-of which the first line stays. The corpus is read three times: to sign its lines, to fetch the
-candidates, and to leave out the repeats.
+of which the first line stays. The corpus is read four times: to count its lines, to sign them, to
+fetch the candidates, and to leave out the repeats.
 """
 
 from collections.abc import Iterator
@@ -116,7 +116,7 @@ def _later_lines(
             yield Sketches(lines.keys, band_buckets(signatures, bands), signature_bits(signatures))
 
     docs = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
-    memberships, tolerance = _estimated_lines(docs) * bands, bit_tolerance(similarity.percent)
+    memberships, tolerance = _line_count(docs) * bands, bit_tolerance(similarity.percent)
     shared = settle(shared_buckets(docs, sketch, memberships, tolerance), "buckets")
     near = shared.where(F.size("buckets") > 0)
     fetched = docs.mapInArrow(
@@ -128,10 +128,10 @@ def _later_lines(
     return later_copies(lines, components, F.struct("doc_id", "line_no"))
 
 
-def _estimated_lines(docs: DataFrame) -> float:
-    """A guess from the first documents, which decides nothing but the number of tasks."""
-    first = docs.select(F.size(F.split("text", "\n"))).take(1000)
-    return docs.count() * sum(lines for (lines,) in first) / max(len(first), 1)
+def _line_count(docs: DataFrame) -> int:
+    """Sources differ too much in their lines per document for a guess to bound a task's memory."""
+    unbroken = F.replace("text", F.lit("\n"))
+    return docs.agg(F.sum(F.octet_length("text") - F.octet_length(unbroken) + 1)).first()[0] or 0
 
 
 def _cleaned(lines: Column, numbers: Column) -> Column:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from loanlens.llm import corpus, linking
+from loanlens.llm import corpus, line_dedup, linking
 from loanlens.llm.buckets import Sketches, shared_buckets
 from loanlens.llm.line_dedup import dedup_lines
 from loanlens.llm.near_dedup import near_duplicates
@@ -135,6 +135,11 @@ def test_the_first_line_of_each_component_stays(spark, monkeypatch):
     assert_same_rows(dedup_lines(documents(spark, rows)), expected)
 
 
+def test_tasks_are_sized_by_all_lines_when_the_first_documents_are_short(spark):
+    rows = [("one line",)] * 1500 + [("é\n" * 50_000,), ("",)]
+    assert line_dedup._line_count(frame(spark, rows, "text string")) == 1500 + 50_001 + 1
+
+
 def test_lines_by_hand(spark):
     rows = [
         (2, "Accept all cookies to continue reading!\nNew here\n\nNew here", "b"),
