@@ -1,5 +1,6 @@
 """Landing areas: where files, rate responses and the payment feed arrive."""
 
+import logging
 import re
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
@@ -15,6 +16,8 @@ from loanlens.filesystem import Location, join_path
 from loanlens.operators.frames import column_or, no_rows, union_all
 from loanlens.sources.tables import table_path
 
+logger = logging.getLogger(__name__)
+
 LAYOUTS = ("table", "files")
 
 _BINARY_FILES = schemas.schema_of(
@@ -87,6 +90,12 @@ def _unlisted(spark: SparkSession, landing: Landing) -> DataFrame:
     return spark.createDataFrame(rows, _UNLISTED) if rows else no_rows(spark, _UNLISTED)
 
 
+def _warn_of_skipped(unlisted: DataFrame) -> None:
+    count, example = unlisted.agg(F.count("*"), F.min("path")).first()
+    if count:
+        logger.warning("The stream can't read %d landed files, such as %s.", count, example)
+
+
 def _deliveries(spark: SparkSession, landing: Landing, streaming: bool) -> DataFrame:
     listed = _load(spark, landing, "binaryFile", _BINARY_FILES, streaming)
     return listed if streaming else union_all([listed, _unlisted(spark, landing)])
@@ -129,11 +138,13 @@ def unlisted_files(spark: SparkSession, landing: Landing) -> DataFrame:
 def landed_responses(spark: SparkSession, landing: Landing, streaming: bool = False) -> DataFrame:
     """One row per answer of the rate provider.
 
-    In a folder, each file is one answer as it was sent, fetched when the file was written. Except
-    in a stream, an empty or hidden file is an answer without a payload.
+    In a folder, each file is one answer as it was sent, fetched when the file was written. An empty
+    or hidden file is an answer without a payload; a stream only warns of it when it starts.
     """
     if landing.layout == "table":
         return _load(spark, landing, "parquet", schemas.FX_RESPONSES, streaming)
+    if streaming:
+        _warn_of_skipped(_unlisted(spark, landing))
     return _deliveries(spark, landing, streaming).select(
         F.xxhash64("path").alias("response_id"),
         F.col("modificationTime").alias("fetched_at"),
@@ -141,26 +152,33 @@ def landed_responses(spark: SparkSession, landing: Landing, streaming: bool = Fa
     )
 
 
-def landed_feed(spark: SparkSession, landing: Landing, streaming: bool = False) -> DataFrame:
-    """The raw records of the payment feed.
-
-    In a folder, they are JSON lines. A line that is no record with a feed id and a time of receipt
-    is given as ``unreadable_line``, received when its file was written.
-    """
-    if landing.layout == "table":
-        return _load(spark, landing, "parquet", schemas.PAYMENT_FEED, streaming)
-    lines = _load(spark, landing, "text", schemas.schema_of(value=schemas.TEXT), streaming)
+def _as_feed(lines: DataFrame) -> DataFrame:
     with_fault = schemas.extended(schemas.PAYMENT_FEED, fault=schemas.TEXT)
     options = {"timeZone": "UTC", "columnNameOfCorruptRecord": "fault"}
     is_unreadable = F.isnotnull("fault") | F.isnull("feed_id") | F.isnull("received_at")
     return (
         lines.where(F.col("value").rlike(r"\S"))
-        .select(
-            "value",
-            F.col("_metadata.file_modification_time").alias("written_at"),
-            F.inline(F.array(F.from_json("value", with_fault, options))),
-        )
+        .select("value", "written_at", F.inline(F.array(F.from_json("value", with_fault, options))))
         .withColumn("unreadable_line", F.when(is_unreadable, F.col("value")))
         .withColumn("received_at", F.coalesce("received_at", "written_at"))
         .select(*schemas.PAYMENT_FEED.names, "unreadable_line")
     )
+
+
+def landed_feed(spark: SparkSession, landing: Landing, streaming: bool = False) -> DataFrame:
+    """The raw records of the payment feed.
+
+    In a folder, they are JSON lines. A line that is no record with a feed id and a time of receipt
+    is given as ``unreadable_line``, received when its file was written. A hidden file, which Spark
+    does not open, is one such line that names it; a stream only warns of it when it starts.
+    """
+    if landing.layout == "table":
+        return _load(spark, landing, "parquet", schemas.PAYMENT_FEED, streaming)
+    lines = _load(spark, landing, "text", schemas.schema_of(value=schemas.TEXT), streaming)
+    lines = lines.select("value", F.col("_metadata.file_modification_time").alias("written_at"))
+    hidden = _unlisted(spark, landing).where("is_hidden")
+    if streaming:
+        _warn_of_skipped(hidden)
+        return _as_feed(lines)
+    notices = hidden.select(F.concat(F.lit("hidden file "), "path"), "modificationTime")
+    return _as_feed(lines.union(notices))

@@ -12,12 +12,12 @@ import pytest
 
 from loanlens.functions.clock import utc_date
 from loanlens.jobs import ingest, rates, reports, schedules
-from loanlens.plans import fx_quality, fx_quotes, rescheduling
+from loanlens.plans import feed, fx_quality, fx_quotes, rescheduling
 from loanlens.queries import AS_OF, fx
 from loanlens.schemas import FX_RESPONSES, RATES
 from loanlens.sinks.tables import LayoutError, PartitionedTable
 from loanlens.sources import workbook as workbooks
-from loanlens.sources.landing import landed_files
+from loanlens.sources.landing import landed_feed, landed_files, landed_responses
 from loanlens.sources.tables import Tables, table_path
 from loanlens.streaming import files, payments
 from tests.support import (
@@ -119,6 +119,23 @@ def test_a_broken_feed_line_is_quarantined_and_stops_nothing(spark, tmp_path):
     )
 
 
+def test_a_hidden_feed_file_is_rejected_by_name(spark, tmp_path):
+    record = {"feed_id": 1, "received_at": "2022-06-02T01:00:00", "loan_id": "L", "payment_id": "P"}
+    line = json.dumps(record).encode()
+    landing = land(tmp_path, {"may.json": line, "_june.json": line, "_SUCCESS": b"", "0.json": b""})
+    records = landed_feed(spark, landing)
+    assert rows_of(feed.accepted_records(records).select("payment_id")) == [("P",)]
+    assert rows_of(feed.rejected_records(records).select("reject_reason", "unreadable_line")) == [
+        ("unreadable", f"hidden file file:{tmp_path}/_june.json")
+    ]
+
+
+@pytest.mark.parametrize("source", [landed_feed, landed_responses])
+def test_a_stream_warns_of_the_files_that_it_cannot_read(spark, tmp_path, caplog, source):
+    source(spark, land(tmp_path, {"may.json": b"{}", "_june.json": b"{}"}), streaming=True)
+    assert "can't read 1 landed files" in caplog.text and "_june.json" in caplog.text
+
+
 @pytest.mark.parametrize("layout", ["file", None, "rate_date", "currency_to"])
 def test_an_existing_rates_table_keeps_every_other_day(spark, tmp_path, stop_at, layout):
     path, rows = table_path(tmp_path, "rates"), frame(spark, HISTORY, RATES)
