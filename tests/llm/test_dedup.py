@@ -12,6 +12,7 @@ from loanlens.llm.buckets import Sketches, shared_buckets
 from loanlens.llm.line_dedup import dedup_lines
 from loanlens.llm.near_dedup import near_duplicates
 from loanlens.llm.similarity import WordSimilarity
+from loanlens.llm.texts import text_digest
 from tests.llm.support import (
     documents,
     edited,
@@ -60,7 +61,7 @@ def test_no_link_is_lost_when_all_texts_share_one_bucket_of_many_blocks(spark, m
     monkeypatch.setattr(linking, "BLOCK_TEXTS", [4])
     texts = {key: text for key, text in enumerate(awkward_texts()) if word_shingles(text)}
     docs = frame(spark, texts.items(), "doc_id long, text string")
-    docs = docs.select("*", F.length("text").alias("key"), linking.text_digest("text"))
+    docs = docs.select("*", F.length("text").alias("key"), text_digest("text"))
     shared = docs.selectExpr("key", "array(0L) AS buckets").distinct()
     components = linking.link_texts(docs, shared, WordSimilarity(5, 75))
     first = first_of_class(texts, word_shingles, 75)
