@@ -3,11 +3,11 @@
 One model is of toxic and one of ordinary documents. Characters, unlike words, carry over to
 inflections, compounds and misspellings, and need no tokenizer.
 
-The counts cover all training documents and stay in Spark. The two models are then pruned together:
+The counts cover all distinct examples and stay in Spark. The two models are then pruned together:
 an n-gram keeps its two probabilities if the classes differ in it beyond chance, and all others
 follow the counts that both classes share. Those cancel in the ratio. So the noise of rare
 expressions can't drown a few toxic ones. However many n-grams that leaves, all of them are used:
-they go to the texts in blocks of bounded size, and no text is shuffled.
+they go to the texts in blocks of bounded size, and scoring shuffles no text.
 """
 
 import math
@@ -237,14 +237,14 @@ class ToxicityModel:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
-    """The labelled texts. At most ``most`` labels are broadcast, and the texts stay in place."""
+    """Each distinct (text, toxic) of the labelled rows. At most ``most`` labels are broadcast."""
     known = labels.where(F.isnotnull("doc_id") & F.isnotnull("toxic"))
     verdicts = known.groupBy("doc_id").agg(
         F.max((F.col("toxic").cast("int") > 0).cast("int")).alias("toxic")
     )
     sample = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     labelled = docs.select("doc_id", "text").join(F.broadcast(settle(sample, "labels")), "doc_id")
-    return labelled.select(or_empty("text").alias("text"), "toxic")
+    return labelled.select(or_empty("text").alias("text"), "toxic").distinct()
 
 
 def train_toxicity(
@@ -261,12 +261,13 @@ def train_toxicity(
     ids. ``block_ngrams`` bounds the memory that scoring takes, and changes no score.
 
     Labels with a null, or without a document, are ignored. A document with several labels is toxic
-    if one says so. Every row of a repeated doc_id is an example. The calibration counts one more
-    ordinary, empty text, so without examples nothing is predicted to be toxic.
+    if one says so. Every text of a repeated doc_id is an example, and copies of a text under one
+    label are one example. The calibration counts one more ordinary, empty text, so without
+    examples nothing is predicted to be toxic.
     """
     if not SHARED_ORDER < order <= MAX_ORDER:
         raise ValueError(f"The order must be from {SHARED_ORDER + 1} to {MAX_ORDER}.")
-    examples = _examples(docs, labels, max_examples)
+    examples = settle(_examples(docs, labels, max_examples), "examples")
     counts = settle(count_ngrams(examples, order), "ngrams")
     ratio = LikelihoodRatio(_telling_ngrams(counts, order), order, block_ngrams)
     rated = ratio.rate(examples, "toxic")

@@ -91,6 +91,34 @@ def test_held_out_documents_are_told_apart(spark, corpus, model):
     assert sum(predicted[doc_id] == toxic for doc_id, _, toxic in held_out) >= 0.98 * len(held_out)
 
 
+@pytest.fixture(scope="module")
+def rarer_insults() -> list[tuple]:
+    """Rows of (doc_id, text, toxic). Every fifth has one of eight insults made up for the test."""
+    random = Random(4)
+    insults = ["".join(random.choices("wxyzrk", k=9)) for _ in range(8)]
+    texts = [prose(random, 5) for _ in range(800)]
+    return [
+        (n, text, 0) if n % 5 else (n, f"{text} {insults[n // 5 % 8]}", 1)
+        for n, text in enumerate(texts)
+    ]
+
+
+def held_out_scores(spark, rows: list[tuple], more_toxic: list[str]):
+    """Train on the first 600 rows and on further toxic texts, and score the other rows."""
+    training = rows[:600] + [(-n, text, 1) for n, text in enumerate(more_toxic, 1)]
+    labels = frame(spark, [(doc_id, toxic) for doc_id, _, toxic in training], LABELS)
+    model = train_toxicity(documents(spark, [row[:2] for row in training]), labels)
+    return model.score(documents(spark, [row[:2] for row in rows[600:]]))
+
+
+def test_copies_of_a_long_document_change_no_score(spark, rarer_insults):
+    long = insulting(Random(5), prose(Random(5), 100))
+    scored = held_out_scores(spark, rarer_insults, [long] * 300)
+    expected = [(doc_id, toxic) for doc_id, _, toxic in rarer_insults[600:]]
+    assert_same_rows(scored.select("doc_id", "predicted"), expected)
+    assert_same_rows(scored, rows_of(held_out_scores(spark, rarer_insults, [long])))
+
+
 def test_odd_rows_are_scored_by_their_text_alone(spark, model):
     random = Random(3)
     long = prose(random, 20_000)
