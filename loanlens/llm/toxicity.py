@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.llm.arrays import KeyIndex, Ragged, mix, run_offsets, sigmoid
-from loanlens.llm.corpus import settle
+from loanlens.llm.arrays import KeyIndex, Ragged, run_offsets, sigmoid
+from loanlens.llm.corpus import broadcast_if_small, settle
 from loanlens.llm.kneser_ney import (
     MAX_ORDER,
     SHARED_ORDER,
@@ -30,20 +30,14 @@ from loanlens.llm.kneser_ney import (
     symbol_table,
     with_probabilities,
 )
+from loanlens.llm.near_dedup import near_duplicates
 from loanlens.llm.texts import map_texts, or_empty, portions, text_digest
-from loanlens.operators.frames import union_all
+from loanlens.operators.frames import column_or, union_all
 from loanlens.operators.joins import lookup
 
-# Per n-gram: occurrences and documents by class, and a 64-bit sketch of its toxic surroundings.
-_TALLIES = {
-    "toxic": np.add,
-    "ordinary": np.add,
-    "toxic_docs": np.add,
-    "ordinary_docs": np.add,
-    "surroundings": np.bitwise_or,
-}
-# The surroundings of an n-gram are the n-gram that ends so many characters earlier.
-_SURROUNDINGS_DISTANCE = 8
+# Per n-gram: occurrences and documents by class.
+_TALLIES = ("toxic", "ordinary", "toxic_docs", "ordinary_docs")
+_FAMILY_COUNTS = "family long, toxic int, ngram long, n long"
 # How many n-grams a task tallies before it merges them, and at most passes on at once.
 _NGRAMS_IN_MEMORY = 1 << 20
 # A telling n-gram is at least so many times more common in toxic documents.
@@ -59,8 +53,8 @@ def _merged(tallies: list[Tally]) -> Tally:
     order = np.argsort(ngrams, kind="stable")
     starts = run_offsets(ngrams[order])[:-1]
     return {"ngram": ngrams[order[starts]]} | {
-        name: combine.reduceat(np.concatenate([tally[name] for tally in tallies])[order], starts)
-        for name, combine in _TALLIES.items()
+        name: np.add.reduceat(np.concatenate([tally[name] for tally in tallies])[order], starts)
+        for name in _TALLIES
     }
 
 
@@ -69,11 +63,8 @@ def _tally(ngrams: Ragged, is_toxic: bool) -> Tally:
     distinct, counts = np.unique(ngrams.values, return_counts=True)
     _, documents = np.unique(ngrams.distinct().values, return_counts=True)
     tally = {"ngram": distinct.view(np.int64)} | dict.fromkeys(_TALLIES, np.zeros_like(counts))
-    if not is_toxic:
-        return tally | {"ordinary": counts, "ordinary_docs": documents}
-    bits = 1 << (mix(ngrams.lagged(_SURROUNDINGS_DISTANCE)) >> np.uint64(58)).view(np.int64)
-    sketches = np.bitwise_or.reduceat(bits[np.argsort(ngrams.values)], np.cumsum(counts) - counts)
-    return tally | {"toxic": counts, "toxic_docs": documents, "surroundings": sketches}
+    name = "toxic" if is_toxic else "ordinary"
+    return tally | {name: counts, f"{name}_docs": documents}
 
 
 def _count_in_task(
@@ -93,25 +84,46 @@ def _count_in_task(
         yield pa.record_batch(_merged(tallies))
 
 
+def _count_in_families(
+    order: int, symbols: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """For each n-gram of each text: the text's family and label, the n-gram and its count."""
+    for batch in batches:
+        for portion in portions(batch["text"]):
+            ngrams = character_ngrams(batch["text"][portion], order, symbols)
+            distinct, counts = zip(*map(np.unique_counts, ngrams))
+            owners = np.repeat(np.arange(len(ngrams)), list(map(len, counts)))
+            yield pa.record_batch(
+                {name: batch[name][portion].take(owners) for name in ("family", "toxic")}
+                | {"ngram": np.concatenate(distinct).view(np.int64), "n": np.concatenate(counts)}
+            )
+
+
 def count_ngrams(examples: DataFrame, order: int) -> DataFrame:
-    """One row per n-gram of ``examples`` (text, toxic), with its tallies."""
+    """One row per n-gram of ``examples`` (text, toxic, and optionally family), with its tallies.
+
+    The texts of one family and label are one document. It holds every n-gram of any of them, as
+    often as the text that has it most.
+    """
+    symbols, family = symbol_table(), column_or(examples, "family", None).cast("long")
     schema = ", ".join(f"{name} long" for name in ["ngram", *_TALLIES])
-    in_spark = {np.add: F.sum, np.bitwise_or: F.bit_or}
-    return (
-        examples.mapInArrow(partial(_count_in_task, order, symbol_table()), schema)
-        .groupBy("ngram")
-        .agg(*[in_spark[combine](name).alias(name) for name, combine in _TALLIES.items()])
+    alone = examples.where(F.isnull(family)).select("text", "toxic")
+    related = examples.where(F.isnotnull(family)).select("text", "toxic", family.alias("family"))
+    of_texts = alone.mapInArrow(partial(_count_in_task, order, symbols), schema)
+    of_families = (
+        related.mapInArrow(partial(_count_in_families, order, symbols), _FAMILY_COUNTS)
+        .groupBy("family", "toxic", "ngram")
+        .agg(F.max("n").alias("n"))
+        .selectExpr("ngram", "n * toxic", "n * (1 - toxic)", "toxic", "1 - toxic")
+        .toDF("ngram", *_TALLIES)
     )
+    tallies = of_texts.unionByName(of_families)
+    return tallies.groupBy("ngram").agg(*[F.sum(name).alias(name) for name in _TALLIES])
 
 
 def _evidence(toxic_share: float) -> Column:
-    """The log-likelihood statistic G² for an n-gram that leans toxic, and null for any other.
-
-    Copies of one document are one witness. So the toxic documents of an n-gram are held to the
-    number of its different surroundings, which linear counting estimates from their sketch.
-    """
-    surroundings = -64 * F.log(1 - F.bit_count("surroundings") / 64)
-    toxic, ordinary = F.least("toxic_docs", surroundings), F.col("ordinary_docs")
+    """The log-likelihood statistic G² for an n-gram that leans toxic, and null for any other."""
+    toxic, ordinary = F.col("toxic_docs"), F.col("ordinary_docs")
 
     def surprise(count: Column, share: float) -> Column:
         return F.zeroifnull(count * F.log(F.try_divide(count, share * (toxic + ordinary))))
@@ -247,6 +259,15 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     return labelled.select(or_empty("text").alias("text"), "toxic").distinct()
 
 
+def _with_families(examples: DataFrame) -> DataFrame:
+    """Give the examples a doc_id, and a ``family`` that near copies share and others lack."""
+    examples = settle(examples.withColumn("doc_id", F.monotonically_increasing_id()), "examples")
+    copies = near_duplicates(examples).where("NOT kept").withColumnRenamed("component_id", "family")
+    members = copies.select(F.explode(F.array("doc_id", "family")).alias("doc_id"), "family")
+    members = settle(members.distinct(), "families")
+    return examples.join(broadcast_if_small(members), "doc_id", "left")
+
+
 def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -262,14 +283,16 @@ def train_toxicity(
 
     Labels with a null, or without a document, are ignored. A document with several labels is toxic
     if one says so. Every text of a repeated doc_id is an example, and copies of a text under one
-    label are one example. The calibration counts one more ordinary, empty text, so without
-    examples nothing is predicted to be toxic.
+    label, exact or near, are one witness. The calibration counts one more ordinary, empty text, so
+    without examples nothing is predicted to be toxic.
     """
     if not SHARED_ORDER < order <= MAX_ORDER:
         raise ValueError(f"The order must be from {SHARED_ORDER + 1} to {MAX_ORDER}.")
-    examples = settle(_examples(docs, labels, max_examples), "examples")
+    examples = _with_families(_examples(docs, labels, max_examples))
     counts = settle(count_ngrams(examples, order), "ngrams")
     ratio = LikelihoodRatio(_telling_ngrams(counts, order), order, block_ngrams)
-    rated = ratio.rate(examples, "toxic")
-    seen = rated.select(_tamed(F.col("log_ratio")), "toxic").limit(max_examples).toArrow()
+    witness = F.struct(F.coalesce("family", "doc_id").alias("id"), "toxic")
+    rated = ratio.rate(examples.withColumn("witness", witness), "witness")
+    means = rated.groupBy("witness").agg(F.avg(_tamed(F.col("log_ratio"))).alias("ratio"))
+    seen = means.select("ratio", "witness.toxic").limit(max_examples).toArrow()
     return ToxicityModel(ratio, *_calibrate(*(np.append(one, 0) for one in seen.columns)))

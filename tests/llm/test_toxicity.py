@@ -8,7 +8,7 @@ import pytest
 
 from loanlens.llm.kneser_ney import character_ngrams, symbol_table, with_probabilities
 from loanlens.llm.toxicity import count_ngrams, train_toxicity
-from tests.llm.support import documents, insulting, prose
+from tests.llm.support import documents, edited, insulting, prose
 from tests.support import assert_same_rows, frame, rows_of
 
 LABELS = "doc_id long, toxic int"
@@ -119,6 +119,31 @@ def test_copies_of_a_long_document_change_no_score(spark, rarer_insults):
     assert_same_rows(scored, rows_of(held_out_scores(spark, rarer_insults, [long])))
 
 
+def test_near_copies_of_a_long_document_drown_no_insult(spark, rarer_insults):
+    random = Random(5)
+    long = insulting(random, prose(random, 100))
+    scored = held_out_scores(spark, rarer_insults, [edited(random, long, 2) for _ in range(300)])
+    expected = [(doc_id, toxic) for doc_id, _, toxic in rarer_insults[600:]]
+    assert_same_rows(scored.select("doc_id", "predicted"), expected)
+
+
+def test_every_text_is_a_witness_even_in_the_same_surroundings(spark):
+    random = Random(6)
+    # The insult is made up for the test. It always opens its text.
+    rows = [(n, "zwyx " * (n % 5 == 0) + prose(random, 5), int(n % 5 == 0)) for n in range(600)]
+    ordinary = prose(random, 5)
+    scored = held_out_scores(spark, [*rows, (600, ordinary), (601, f"zwyx {ordinary}")], [])
+    assert_same_rows(scored.select("doc_id", "predicted"), [(600, 0), (601, 1)])
+
+
+def test_a_family_counts_once_and_keeps_the_ngrams_of_all_its_texts(spark):
+    rows = [("abc abc", 1, 7), ("abc xyz", 1, 7), ("abc", 0, 7), ("abc", 1, None)]
+    counts = count_ngrams(frame(spark, rows, "text string, toxic int, family long"), 3)
+    tallies = {ngram: tally for ngram, *tally in rows_of(counts)}
+    assert tallies[as_number("abc")] == [3, 1, 2, 1]
+    assert tallies[as_number("xyz")] == [1, 0, 1, 0]
+
+
 def test_odd_rows_are_scored_by_their_text_alone(spark, model):
     random = Random(3)
     long = prose(random, 20_000)
