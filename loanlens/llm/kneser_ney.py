@@ -58,6 +58,18 @@ def _interpolated(count: Column, backoff: Column) -> Column:
     return F.coalesce(F.try_divide(kept + DISCOUNT * kinds * backoff, total), backoff)
 
 
+def _shortened(order: int) -> Column:
+    return F.col("ngram").bitwiseAND((1 << SYMBOL_BITS * (order - 1)) - 1)
+
+
+def continuation_counts(counts: DataFrame, classes: Sequence[str], order: int) -> DataFrame:
+    """The counts of the next shorter n-grams, to which those of ``order`` back off."""
+    is_shared = order - 1 <= SHARED_ORDER
+    return counts.groupBy(_shortened(order).alias("ngram")).agg(
+        *[F.count_if(F.lit(is_shared) | (F.col(name) > 0)).alias(name) for name in classes]
+    )
+
+
 def with_probabilities(counts: DataFrame, classes: Sequence[str], order: int) -> DataFrame:
     """Add ``p_<class>``, the probability of each n-gram's last symbol after its other symbols.
 
@@ -67,16 +79,12 @@ def with_probabilities(counts: DataFrame, classes: Sequence[str], order: int) ->
     """
     if order == 0:
         return counts.withColumns({f"p_{name}": F.lit(2.0**-SYMBOL_BITS) for name in classes})
-    shortened = F.col("ngram").bitwiseAND((1 << SYMBOL_BITS * (order - 1)) - 1)
-    is_shared = order - 1 <= SHARED_ORDER
-    continuations = counts.groupBy(shortened.alias("ngram")).agg(
-        *[F.count_if(F.lit(is_shared) | (F.col(name) > 0)).alias(name) for name in classes]
-    )
+    continuations = continuation_counts(counts, classes, order)
     backoff = with_probabilities(continuations, classes, order - 1).select(
         F.col("ngram").alias("shortened"),
         F.struct(*[F.col(f"p_{name}").alias(name) for name in classes]).alias("backoff"),
     )
-    joined = counts.withColumn("shortened", shortened).join(backoff, "shortened")
+    joined = counts.withColumn("shortened", _shortened(order)).join(backoff, "shortened")
     return joined.withColumns(
         {f"p_{name}": _interpolated(F.col(name), F.col("backoff")[name]) for name in classes}
     ).drop("shortened", "backoff")

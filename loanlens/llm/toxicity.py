@@ -4,7 +4,8 @@ One model is of toxic and one of ordinary documents. Characters, unlike words, c
 inflections, compounds and misspellings, and need no tokenizer.
 
 The counts cover all distinct examples and stay in Spark. The two models are then pruned together:
-an n-gram keeps its two probabilities if the classes differ in it beyond chance, and all others
+an n-gram of any length keeps its two probabilities if the classes differ in it beyond chance, in
+either direction. A character is scored by the longest such n-gram that ends in it, and all others
 follow the counts that both classes share. Those cancel in the ratio. So the noise of rare
 expressions can't drown a few toxic ones. However many n-grams that leaves, all of them are used:
 they go to the texts in blocks of bounded size, and scoring shuffles no text.
@@ -27,6 +28,7 @@ from loanlens.llm.kneser_ney import (
     SHARED_ORDER,
     SYMBOL_BITS,
     character_ngrams,
+    continuation_counts,
     symbol_table,
     with_probabilities,
 )
@@ -40,8 +42,6 @@ _TALLIES = ("toxic", "ordinary", "toxic_docs", "ordinary_docs")
 _FAMILY_COUNTS = "family long, toxic int, ngram long, n long"
 # How many n-grams a task tallies before it merges them, and at most passes on at once.
 _NGRAMS_IN_MEMORY = 1 << 20
-# A telling n-gram is at least so many times more common in toxic documents.
-_MIN_LIFT = 3
 # Added to the length of a text, so that a single expression doesn't condemn a very short one.
 _LENGTH_PRIOR = 300
 
@@ -122,61 +122,72 @@ def count_ngrams(examples: DataFrame, order: int) -> DataFrame:
 
 
 def _evidence(toxic_share: float) -> Column:
-    """The log-likelihood statistic G² for an n-gram that leans toxic, and null for any other."""
+    """The log-likelihood statistic G² against the classes' holding an n-gram equally often."""
     toxic, ordinary = F.col("toxic_docs"), F.col("ordinary_docs")
 
     def surprise(count: Column, share: float) -> Column:
         return F.zeroifnull(count * F.log(F.try_divide(count, share * (toxic + ordinary))))
 
-    leans_toxic = toxic * (1 - toxic_share) > _MIN_LIFT * ordinary * toxic_share
-    statistic = 2 * (surprise(toxic, toxic_share) + surprise(ordinary, 1 - toxic_share))
-    return F.when(leans_toxic, statistic)
+    return 2 * (surprise(toxic, toxic_share) + surprise(ordinary, 1 - toxic_share))
 
 
-def _telling_ngrams(counts: DataFrame, order: int) -> DataFrame:
+def _telling_ngrams(examples: DataFrame, order: int) -> DataFrame:
     """The n-grams whose own probabilities pay off by the Bayesian information criterion."""
-    toxic, ordinary = (n or 0 for n in counts.groupBy().sum("toxic_docs", "ordinary_docs").first())
-    observations = max(toxic + ordinary, 1)
-    return (
-        with_probabilities(counts, ["toxic", "ordinary"], order)
-        .where(_evidence(toxic / observations) > math.log(observations))
-        .select("ngram", "p_toxic", "p_ordinary")
-    )
+    classes, counts, telling = ["toxic", "ordinary"], None, []
+    for length in range(order, SHARED_ORDER, -1):
+        tallies = settle(count_ngrams(examples, length), "ngrams")
+        counts = tallies if counts is None else continuation_counts(counts, classes, length + 1)
+        totals = tallies.groupBy().sum("toxic_docs", "ordinary_docs").first()
+        toxic, ordinary = (n or 0 for n in totals)
+        observations = max(toxic + ordinary, 1)
+        chosen = tallies.where(_evidence(toxic / observations) > math.log(observations))
+        telling.append(
+            with_probabilities(counts, classes, length)
+            .join(chosen, "ngram", "left_semi")
+            .select(F.lit(length).alias("length"), "ngram", "p_toxic", "p_ordinary")
+        )
+    return union_all(telling)
 
 
 class _ModelBlock:
     """The telling n-grams of some contexts, and their share in the likelihood ratio of a text.
 
-    After a context, the symbols that were pruned share what probability the others leave. The
-    classes divide it alike, so the ratio for any of them is that of the two remainders.
+    A symbol takes the ratio of the longest telling n-gram that ends in it. After a whole context,
+    the symbols that were pruned share what probability the others leave. The classes divide it
+    alike, so the ratio for one without any telling n-gram is that of the two remainders.
     """
 
     def __init__(self, telling: pa.Table, order: int):
-        self._order, self._symbols = order, symbol_table()
-        ngrams, toxic, ordinary = (one.to_numpy() for one in telling.sort_by("ngram").columns)
-        self._ngrams = KeyIndex(ngrams.view(np.uint64))
-        contexts = self._ngrams.keys >> np.uint64(SYMBOL_BITS)
+        self._order, self._symbols, self._levels = order, symbol_table(), []
+        lengths, *columns = (one.to_numpy() for one in telling.sort_by("ngram").columns)
+        for length in range(SHARED_ORDER + 1, order + 1):
+            ngrams, toxic, ordinary = (one[lengths == length] for one in columns)
+            mask = np.uint64((1 << SYMBOL_BITS * length) - 1)
+            self._levels.append((mask, KeyIndex(ngrams.view(np.uint64)), np.log(toxic / ordinary)))
+        whole, *probabilities = (one[lengths == order] for one in columns)
+        contexts = whole.view(np.uint64) >> np.uint64(SYMBOL_BITS)
         siblings = Ragged(contexts, run_offsets(contexts))
         self._contexts = KeyIndex(contexts[siblings.starts])
-        self._of_ngram = np.log(toxic / ordinary)
-        left = [np.maximum(1 - siblings.sum(kept), 1e-15) for kept in (toxic, ordinary)]
+        left = [np.maximum(1 - siblings.sum(kept), 1e-15) for kept in probabilities]
         self._of_context = np.log(left[0] / left[1])
 
     def share(self, texts: pa.Array) -> pa.Array:
         ngrams = character_ngrams(texts, self._order, self._symbols)
+        ratios = np.zeros(len(ngrams.values))
         places, contexts = self._contexts.find(ngrams.values >> np.uint64(SYMBOL_BITS))
-        ratios = self._of_context[contexts]
-        telling, entries = self._ngrams.find(ngrams.values[places])
-        ratios[telling] = self._of_ngram[entries]
-        totals = Ragged(ratios, np.searchsorted(places, ngrams.offsets)).sum(ratios)
-        return pa.array(totals / (ngrams.sizes + _LENGTH_PRIOR))
+        ratios[places] = self._of_context[contexts]
+        for mask, telling, of_ngram in self._levels:
+            places, entries = telling.find(ngrams.values & mask)
+            ratios[places] = of_ngram[entries]
+        return pa.array(ngrams.sum(ratios) / (ngrams.sizes + _LENGTH_PRIOR))
 
 
 class LikelihoodRatio:
     """log P(text | toxic) - log P(text | ordinary) under the pruned models, per character.
 
     That is a sum over contexts, so the models are cut into blocks of whole contexts, with about
-    ``block_ngrams`` n-grams at most. The texts are read once for each block.
+    ``block_ngrams`` n-grams at most. Contexts that end alike share a block, so an n-gram is with
+    all that it backs off to. The texts are read once for each block.
     """
 
     def __init__(self, telling: DataFrame, order: int, block_ngrams: int):
@@ -184,7 +195,8 @@ class LikelihoodRatio:
         self.blocks = max(math.ceil(self._telling.count() / block_ngrams), 1)
 
     def _share(self, block: int) -> Column:
-        lot = F.xxhash64(F.shiftright("ngram", SYMBOL_BITS))
+        context = F.shiftright("ngram", SYMBOL_BITS)
+        lot = F.xxhash64(context.bitwiseAND((1 << SYMBOL_BITS * SHARED_ORDER) - 1))
         telling = self._telling.where(F.pmod(lot, F.lit(self.blocks)) == block).toArrow()
         return map_texts(_ModelBlock(telling, self._order).share, "double", "text")
 
@@ -289,8 +301,7 @@ def train_toxicity(
     if not SHARED_ORDER < order <= MAX_ORDER:
         raise ValueError(f"The order must be from {SHARED_ORDER + 1} to {MAX_ORDER}.")
     examples = _with_families(_examples(docs, labels, max_examples))
-    counts = settle(count_ngrams(examples, order), "ngrams")
-    ratio = LikelihoodRatio(_telling_ngrams(counts, order), order, block_ngrams)
+    ratio = LikelihoodRatio(_telling_ngrams(examples, order), order, block_ngrams)
     witness = F.struct(F.coalesce("family", "doc_id").alias("id"), "toxic")
     rated = ratio.rate(examples.withColumn("witness", witness), "witness")
     means = rated.groupBy("witness").agg(F.avg(_tamed(F.col("log_ratio"))).alias("ratio"))

@@ -144,6 +144,22 @@ def test_a_family_counts_once_and_keeps_the_ngrams_of_all_its_texts(spark):
     assert tallies[as_number("xyz")] == [1, 0, 1, 0]
 
 
+def test_an_unseen_spelling_is_scored_by_its_shorter_ngrams(spark, model):
+    # A made-up misspelling of a made-up insult, with which it shares only three characters.
+    ((ratio,),) = rows_of(model.score(documents(spark, [(1, "0zwi0")])).select("log_ratio"))
+    assert ratio > 0
+
+
+def test_words_that_lean_ordinary_or_mildly_toxic_count_too(spark):
+    random = Random(7)
+    # The words are made up for the test. One is in all toxic texts and in half of the others.
+    endings = ["zwyx", "zwyx", "kryw", "zwyx"]
+    rows = [(n, f"{prose(random, 3)} {endings[n % 4]}", n % 2) for n in range(600)]
+    scored = held_out_scores(spark, [*rows, (600, "kryw"), (601, "zwyx")], [])
+    ratios = dict(rows_of(scored.select("doc_id", "log_ratio")))
+    assert ratios[600] < 0 < ratios[601]
+
+
 def test_odd_rows_are_scored_by_their_text_alone(spark, model):
     random = Random(3)
     long = prose(random, 20_000)
