@@ -28,23 +28,26 @@ _KEY_FORMS = {"access": re.compile(r"AKIA[A-Z0-9]{16,}"), "hex": re.compile(r"[0
 
 
 class CharacterClass(NamedTuple):
-    """A stretch of an alphabet is random if a window of it has at least ``bits`` per character.
+    """A stretch of an alphabet is random if a window of it has enough bits per character.
 
+    ``bits`` has the threshold for each size of window, and a stretch gets the longest that fits.
     It must also draw on every one of the ``parts`` of the alphabet, which words and numbers don't.
     """
 
     kind: str
     stretch: str
     parts: tuple[str, ...]
-    window: int
-    bits: float
+    bits: dict[int, float]
 
 
 # A window of truly random characters reaches its class's threshold about 19 times in 20.
 CHARACTER_CLASSES = (
-    CharacterClass("entropy_hex", r"[0-9A-Fa-f]{24,}", ("[0-9]", "[A-Fa-f]"), 24, 3.1),
-    CharacterClass("entropy_base32", r"[A-Z0-9]{20,}=*", ("[0-9]", "[A-Z]"), 20, 3.5),
-    CharacterClass("entropy_base64", r"[A-Za-z0-9+/_-]{24,}=*", ("[0-9]", "[A-Z]", "[a-z]"), 24, 4),
+    CharacterClass("entropy_hex", r"[0-9A-Fa-f]{20,}", ("[0-9]", "[A-Fa-f]"), {20: 3, 24: 3.1}),
+    CharacterClass("entropy_base32", r"[A-Z0-9]{20,}=*", ("[0-9]", "[A-Z]"), {20: 3.5}),
+    CharacterClass("entropy_base36", r"[a-z0-9]{20,}", ("[0-9]", "[a-z]"), {20: 3.5}),
+    CharacterClass(
+        "entropy_base64", r"[A-Za-z0-9+/_-]{20,}=*", ("[0-9]", "[A-Z]", "[a-z]"), {20: 3.75, 24: 4}
+    ),
 )
 KINDS = (*BASE_KINDS, *(character_class.kind for character_class in CHARACTER_CLASSES))
 
@@ -75,16 +78,21 @@ def window_entropies(characters: str, window: int) -> Iterator[float]:
         counts[leaving] -= 1
 
 
+def _is_random(stretch: str, bits: dict[int, float]) -> bool:
+    window = max(size for size in bits if size <= len(stretch.rstrip("=")))
+    return any(entropy >= bits[window] for entropy in window_entropies(stretch, window))
+
+
 def _random_stretches(text: str, start: int, end: int) -> list[Span]:
     """A stretch is reported under the narrowest class in which it is random."""
     found = []
-    for kind, stretch, parts, window, bits in CHARACTER_CLASSES:
+    for kind, stretch, parts, bits in CHARACTER_CLASSES:
         narrower = {(span.start, span.end) for span in found}
         for match in re.compile(stretch).finditer(text, start, end):
             if (
                 match.span() not in narrower
                 and all(re.search(part, match[0]) for part in parts)
-                and any(entropy >= bits for entropy in window_entropies(match[0], window))
+                and _is_random(match[0], bits)
             ):
                 found.append(Span(kind, *match.span()))
     return found

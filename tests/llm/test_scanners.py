@@ -139,6 +139,21 @@ def test_random_keys_are_found_even_after_a_dull_prefix(kind, alphabet):
     assert sum(Span(kind, 2, 242) in find_secrets(f"é {key}.") for key in keys) >= 294
 
 
+@pytest.mark.parametrize(
+    "kind, alphabet, length",
+    [
+        *[("entropy_base36", string.ascii_lowercase + string.digits, n) for n in (20, 32, 64)],
+        *[("entropy_base64", string.ascii_letters + string.digits, n) for n in (20, 21, 22, 23)],
+        *[("entropy_hex", "0123456789abcdef", n) for n in (20, 23)],
+    ],
+)
+def test_short_keys_and_keys_in_small_letters_need_no_cue(kind, alphabet, length):
+    random = Random(2)
+    # The keys are made up for the test.
+    keys = ["".join(random.choices(alphabet, k=length)) for _ in range(1000)]
+    assert sum(Span(kind, 2, 2 + length) in find_secrets(f"é {key}.") for key in keys) >= 900
+
+
 def test_words_are_not_keys():
     assert find_secrets("Kraftfahrzeughaftpflichtversicherung getUserAccountByPrimaryKey") == []
 
