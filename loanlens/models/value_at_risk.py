@@ -1,14 +1,12 @@
 """How much of a balance could default in a bad year, under a one-factor Gaussian model.
 
 Each loan has a standard normal variable, part of which is the state of the economy that all loans
-share, and defaults if that falls low enough. Given the economy, loans are independent. So only a
-group's largest loans are simulated one by one. Each of the others is smaller than all of those,
-and their sum is drawn from the normal distribution with its exact mean and variance. A task thus
-gets a bounded summary of a group, whatever its size.
+share, and defaults if that falls low enough. Given the economy, loans are independent. So every
+loan is simulated, in blocks of bounded size that all go through the same scenarios of the economy,
+and a group's amount in a scenario is the sum over its blocks.
 """
 
 import math
-from decimal import Decimal
 from statistics import NormalDist
 
 import numpy as np
@@ -26,7 +24,8 @@ ship_with_tasks(__name__)
 
 # The correlation of any two loans' variables.
 CORRELATION = 0.15
-SIMULATED_LOANS = 500
+# About so many different loans are simulated together.
+BLOCK_LOANS = 4096
 # The chance at an estimated 99 percent quantile then has a standard error below 0.0006.
 SCENARIOS = 32_768
 
@@ -41,28 +40,51 @@ def _chances_given(economy: np.ndarray, chance: float) -> np.ndarray:
     return np.vectorize(math.erfc)(distance / math.sqrt(2 * (1 - CORRELATION))) / 2
 
 
-def _simulate(key: tuple, largest: pa.Table, classes: pa.Table) -> pa.Table:
-    """One group's figures, from its largest loans and its sums for each chance of default."""
-    random = np.random.default_rng(0)
+def _simulate(key: tuple, loans: pa.Table) -> pa.Table:
+    """The defaulting balance of one block in each scenario. Equal loans are one binomial draw."""
+    state, seed = key
+    random = np.random.default_rng(seed.as_py() % 2**64)
     economy = np.array([NormalDist().inv_cdf((n + 0.5) / SCENARIOS) for n in range(SCENARIOS)])
-    defaulted, mean, variance = np.zeros((3, SCENARIOS))
-    expected = most = 0.0
-    for totals in classes.sort_by("chance").to_pylist():
-        chances = _chances_given(economy, totals["chance"])
-        balances = largest["outstanding"].filter(largest["chance"].to_numpy() == totals["chance"])
-        balances = sorted(balances.to_pylist())
-        for balance in balances:
-            defaulted += float(balance) * (random.random(SCENARIOS) < chances)
-        rest = float(totals["outstanding"] - sum(balances))
-        rest_squares = max(float(totals["squares"] - sum(one * one for one in balances)), 0.0)
-        mean += rest * chances
-        variance += min(rest_squares, rest**2) * chances * (1 - chances)
-        most += rest
-        expected += totals["chance"] * float(totals["outstanding"])
-    defaulted += random.normal(mean, np.sqrt(variance)).clip(0, most)
-    amounts = np.quantile(defaulted, list(_QUANTILES.values()), method="inverted_cdf")
-    in_cents = [pa.array([Decimal(f"{amount:.2f}")], pa.decimal128(28, 2)) for amount in amounts]
-    return pa.table([[key[0]], [expected], *in_cents], ["state", "mean_defaulted", *_QUANTILES])
+    given = {p: _chances_given(economy, p) for p in loans["chance"].unique().to_pylist()}
+    cents = np.zeros(SCENARIOS)
+    for loan in loans.sort_by([("chance", "ascending"), ("outstanding", "ascending")]).to_pylist():
+        count, chances = loan["loan_count"], given[loan["chance"]]
+        lost = random.binomial(count, chances) if count > 1 else random.random(SCENARIOS) < chances
+        cents += float(100 * loan["outstanding"]) * lost
+    columns = [pa.repeat(state, SCENARIOS), np.arange(SCENARIOS), cents / 100]
+    return pa.table(columns, ["state", "scenario", "defaulted"])
+
+
+def _also_in_all(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("state", F.explode(F.array("state", F.lit("ALL"))))
+
+
+def _quantiles(exposures: DataFrame) -> DataFrame:
+    """The quantiles of each group in which anything can default.
+
+    Blocks and their seeds follow from the loans' values, and are added up as decimals. So neither
+    the order of rows nor their partitions change a figure.
+    """
+    at_risk = exposures.where("chance > 0 AND outstanding != 0")
+    blocks = F.ceil(F.count("*") / BLOCK_LOANS).alias("blocks")
+    sizes = F.broadcast(at_risk.groupBy(F.col("state").alias("sized")).agg(blocks))
+    seed = F.xxhash64("state", F.pmod(F.xxhash64("chance", "outstanding"), "blocks"))
+    seeded = at_risk.join(sizes, F.equal_null("state", "sized")).withColumn("seed", seed)
+    simulated = (
+        partition_by(seeded, "state", "seed")
+        .groupBy("state", "seed")
+        .applyInArrow(_simulate, "state string, scenario long, defaulted double")
+    )
+    amount = F.sum(F.col("defaulted").cast("decimal(28, 2)")).cast("decimal(28, 2)")
+    scenarios = _also_in_all(simulated).groupBy("state", "scenario").agg(amount.alias("amount"))
+    # A group has one row per scenario here, however many loans it has.
+    by_amount = Window.partitionBy("state").orderBy("amount")
+    picked = [
+        F.max(F.when(F.col("place") == math.ceil(share * SCENARIOS), F.col("amount"))).alias(name)
+        for name, share in _QUANTILES.items()
+    ]
+    ranked = scenarios.withColumn("place", F.row_number().over(by_amount))
+    return ranked.groupBy("state").agg(*picked)
 
 
 def default_value_at_risk(aged: DataFrame, odds: DataFrame) -> DataFrame:
@@ -78,30 +100,20 @@ def default_value_at_risk(aged: DataFrame, odds: DataFrame) -> DataFrame:
         F.broadcast(stage(odds, "odds")), grade, "left"
     )
     chance = F.zeroifnull("default_within_12").alias("chance")
-    exposures = stage(loans.select("state", "outstanding", chance), "exposures")
-    exposures = exposures.withColumn("state", F.explode(F.array("state", F.lit("ALL"))))
-    square = F.pow("outstanding", 2).cast("decimal(38, 4)")
-    classes = exposures.groupBy("state", "chance").agg(
-        F.count("*").alias("loan_count"),
-        sum_money("outstanding").alias("outstanding"),
-        F.sum(square).alias("squares"),
-    )
-    classes = stage(classes, "classes")
-    by_size = Window.partitionBy("state").orderBy(F.desc("outstanding"), F.desc("chance"))
-    largest = (
-        exposures.where("chance > 0")
-        .withColumn("place", F.row_number().over(by_size))
-        .where(F.col("place") <= SIMULATED_LOANS)
-    )
-    schema = ["state string", "mean_defaulted double", *(f"{n} decimal(28, 2)" for n in _QUANTILES)]
-    simulated = (
-        partition_by(largest, "state")
-        .groupBy("state")
-        .cogroup(partition_by(classes, "state").groupBy("state"))
-        .applyInArrow(_simulate, ", ".join(schema))
+    alike = loans.select("state", "outstanding", chance).groupBy("state", "chance", "outstanding")
+    exposures = stage(alike.agg(F.count("*").alias("loan_count")), "exposures")
+    balances = exposures.withColumn(
+        "outstanding", F.col("outstanding") * F.col("loan_count").cast("decimal(19, 0)")
     )
+    sums = [F.sum("loan_count").alias("loan_count"), sum_money("outstanding").alias("outstanding")]
+    classes = _also_in_all(balances).groupBy("state", "chance").agg(*sums)
+    # Sorted terms round alike in every run.
+    terms = F.sort_array(F.collect_list(F.col("chance") * F.col("outstanding")))
+    mean = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
     return (
         classes.groupBy("state")
-        .agg(F.sum("loan_count").alias("loan_count"), sum_money("outstanding").alias("outstanding"))
-        .join(simulated, "state")
+        .agg(*sums, mean.alias("mean_defaulted"))
+        .where(F.isnotnull("state"))
+        .join(_quantiles(exposures), "state", "left")
+        .withColumns({name: F.zeroifnull(name) for name in _QUANTILES})
     )

@@ -53,3 +53,17 @@ def test_quantiles_hold_for_one_loan_a_few_and_many(spark):
         assert (count, outstanding) == (len(own), sum(one[3] for one in own))
         assert mean == pytest.approx(sum(CHANCES.get(one[2], 0) * int(one[3]) for one in own))
         assert bounds[0] <= at_95 <= bounds[1] and bounds[2] <= at_99 <= bounds[3]
+
+
+def test_a_small_loan_beside_thousands_of_larger_ones_defaults_whole_or_not_at_all(spark):
+    lost = [("big", "600", "61_90", Decimal(1000 + n)) for n in range(5000)]
+    loans = [*lost, ("big", "600", "current", Decimal(900)), ("safe", "600", "31_60", Decimal(5))]
+    odds = frame(spark, [("600", *one) for one in CHANCES.items()], ODDS)
+    found = default_value_at_risk(frame(spark, loans, LOANS), odds)
+    certain = sum(one[3] for one in lost)
+    assert [kind for _, kind in found.dtypes].count("decimal(28,2)") == 3
+    assert sorted(rows_of(found.select("state", "defaulted_95", "defaulted_99"))) == [
+        ("ALL", certain, certain + 900),
+        ("big", certain, certain + 900),
+        ("safe", 0, 0),
+    ]
