@@ -12,7 +12,7 @@ from loanlens.functions.columns import ratio
 from loanlens.jobs.ingest import OUTPUT_SCHEMAS, output_rows
 from loanlens.jobs.reports import export_loan_report
 from loanlens.operators.frames import conform, union_all
-from loanlens.operators.joins import replace_by_key
+from loanlens.operators.joins import replace_by_key, with_batch
 from loanlens.plans import feed as feed_plans
 from loanlens.plans.fx_quotes import closing_quotes, with_days_replaced
 from loanlens.plans.fx_series import fx_rate_calendar
@@ -31,23 +31,23 @@ from loanlens.sources.tables import Tables, editions, table_path
 REPORT_TIME = time(12, tzinfo=UTC)
 
 
-def _with_deliveries(
-    stored: DataFrame, decoded: DataFrame, name: str
-) -> tuple[DataFrame, DataFrame]:
-    """A table with each id's rows from its newest file, and the delivered rows that have no id.
+def _deliveries(decoded: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """Each id's rows from its newest file, and the delivered rows that have no id.
 
     A schedule is delivered whole, so it goes by its loan's id.
     """
     key = "loan_id" if name == "payment_schedules" else LOAN_TABLES[name].key
+    columns = LOAN_TABLES[name].schema.names
     delivered = stage(output_rows(decoded, name), "delivered")
     has_id = F.coalesce(key, F.lit("")) != ""
     unidentified = delivered.where(~has_id).select(
         "file_id",
         F.lit(name).alias("target_table"),
         F.lit(f"no_{key}").alias("reason"),
-        F.array([F.col(column).cast("string") for column in stored.columns]).alias("cells"),
+        F.array([F.col(column).cast("string") for column in columns]).alias("cells"),
     )
-    return replace_by_key(stored, from_newest_file(delivered.where(has_id), key), key), unidentified
+    newest = from_newest_file(delivered.where(has_id), key)
+    return stage(newest.select(columns), "newest"), unidentified
 
 
 def _write_edition(current: Tables, landing: Landing, folder: str) -> None:
@@ -60,13 +60,16 @@ def _write_edition(current: Tables, landing: Landing, folder: str) -> None:
             partial(stage, conform(feed_plans.current_versions(feed), LOAN_PAYMENTS), "versions"),
         ],
     )
-    book = current.book.by_name()
-    merges = [partial(_with_deliveries, rows, decoded, name) for name, rows in book.items()]
-    merged, unidentified = zip(*run_together(spark, merges))
-    tables = dict(zip(book, merged))
+    deliveries = run_together(spark, [partial(_deliveries, decoded, name) for name in LOAN_TABLES])
+    newest, unidentified = zip(*deliveries)
+    book, delivered = current.book, dict(zip(LOAN_TABLES, newest))
+    payments = stage(replace_by_key(delivered["loan_payments"], versions, "payment_id"), "payments")
     rejected_files = output_rows(decoded, "rejected_files")
-    tables |= {
-        "loan_payments": replace_by_key(tables["loan_payments"], versions, "payment_id"),
+    tables = {
+        "borrowers": replace_by_key(book.borrowers, delivered["borrowers"], "borrower_id"),
+        "loans": replace_by_key(book.loans, delivered["loans"], "loan_id"),
+        "payment_schedules": with_batch(book.schedules, delivered["payment_schedules"], "loan_id"),
+        "loan_payments": with_batch(book.payments, payments, "payment_id"),
         "rates": with_days_replaced(current.rates, quotes),
         "rejected_files": conform(rejected_files, OUTPUT_SCHEMAS["rejected_files"]),
         "rejected_rows": union_all([output_rows(decoded, "rejected_rows"), *unidentified]),

@@ -4,9 +4,12 @@ It splits a skewed join only if both sides come straight from a shuffle, if noth
 relies on its partitioning, and never on the optional side of an outer join.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A screen has at most this many words of 64 bits, however many keys it stands for.
+_SCREEN_WORDS = 2**20
+
 
 def _forget_partitioning(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Restate the keys as equal expressions, by which Spark doesn't know the rows to be placed."""
@@ -42,6 +45,26 @@ def left_join(rows: DataFrame, others: DataFrame, key: str, row_keys: DataFrame)
     return rows.join(padded, F.col(key).eqNullSafe(F.col("_key"))).drop("_key")
 
 
+def _screen(rows: DataFrame, others: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose key may occur in ``others``, and those whose key surely does not.
+
+    Each key of ``others`` sets two bits in a broadcast table, so ``rows`` is not shuffled. The
+    fuller that table is, the more rows are left for an exact join to decide.
+    """
+    key_hash = F.xxhash64(key)
+
+    def bit(shift: int) -> Column:
+        place = F.shiftright(key_hash, shift).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+    word, bits = key_hash.bitwiseAND(_SCREEN_WORDS - 1), bit(32).bitwiseOR(bit(48))
+    screen = F.broadcast(
+        others.groupBy(word.alias("_word")).agg(F.coalesce(F.bit_or(bits), F.lit(0)).alias("_bits"))
+    )
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(screen, passes, "left_semi"), rows.join(screen, passes, "left_anti")
+
+
 def having_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The ``rows`` whose key occurs in ``others``."""
     return lookup(rows, others.select(key).distinct(), key, "left_semi").select(rows.columns)
@@ -51,3 +74,21 @@ def replace_by_key(rows: DataFrame, replacements: DataFrame, key: str) -> DataFr
     """All ``replacements``, and the ``rows`` whose key does not occur among them."""
     kept = lookup(rows, replacements.select(key).distinct(), key, "left_anti")
     return kept.select(rows.columns).unionByName(replacements.select(rows.columns))
+
+
+def named_by_batch(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """``having_key`` for a large table, of which little but the wanted rows is shuffled.
+
+    ``batch`` is read twice, and its key has the same type as the table's.
+    """
+    candidates, _ = _screen(rows, batch, key)
+    return having_key(candidates, batch, key)
+
+
+def with_batch(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """``replace_by_key`` for a large table, which is read twice rather than shuffled whole.
+
+    ``batch`` is read three times, and its key has the same type as the table's.
+    """
+    candidates, untouched = _screen(rows, batch, key)
+    return untouched.unionByName(replace_by_key(candidates, batch, key))

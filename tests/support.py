@@ -113,7 +113,10 @@ def largest_partition(result: DataFrame) -> int:
 
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Counter]:
-    """Counts the rows that all tasks within a block have ``read`` from and ``written`` to files."""
+    """Counts the rows that all tasks within a block have ``read`` from and ``written`` to files.
+
+    It also has the rows ``shuffled``, and the highest mean ``task_memory`` of a stage, in bytes.
+    """
     context, work = spark.sparkContext._jsc.sc(), Counter()
     first_job = context.dagScheduler().numTotalJobs()
     yield work
@@ -123,6 +126,9 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
     for stage_id in {one for job in jobs for one in tracker.getJobInfo(job).stageIds}:
         stage = context.statusStore().lastStageAttempt(stage_id)
         work.update(read=stage.inputRecords(), written=stage.outputRecords())
+        work.update(shuffled=stage.shuffleWriteRecords())
+        per_task = stage.peakExecutionMemory() // max(stage.numTasks(), 1)
+        work["task_memory"] = max(work["task_memory"], per_task)
 
 
 def _sort_key(row: tuple) -> tuple:
