@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.clock import utc_instant
 from loanlens.operators.frames import conform, union_all
-from loanlens.operators.joins import having_key, replace_by_key
+from loanlens.operators.joins import having_key, named_by_batch, with_batch
 from loanlens.plans import feed as feed_plans
 from loanlens.plans.report import REPORT, loan_report
 from loanlens.schemas import COUNT, FLAG, INSTANT, LOAN_PAYMENTS, TEXT, extended, schema_of
@@ -75,7 +75,7 @@ class MergedPayments:
 
     def _rows_of(self, wanted: DataFrame) -> DataFrame:
         if self._table.is_new():
-            return having_key(self._original, wanted, "payment_id")
+            return named_by_batch(self._original, wanted, "payment_id")
         return self._table.find(wanted)
 
     def changes_from(self, feed: DataFrame) -> PaymentChanges:
@@ -100,7 +100,7 @@ class MergedPayments:
     def apply(self, changes: PaymentChanges) -> None:
         """Store each new version in place of all rows with its payment id."""
         if self._table.is_new():
-            merged = replace_by_key(self._original, changes.rows, "payment_id")
+            merged = with_batch(self._original, changes.rows, "payment_id")
             self._table.seed(merged, sized_like=self._original)
         else:
             self._table.merge(changes.rows)
@@ -112,8 +112,8 @@ def _book_of(touched: DataFrame, book: LoanBook) -> LoanBook:
     return LoanBook(
         having_key(book.borrowers, loans, "borrower_id"),
         loans,
-        having_key(book.schedules, touched, "loan_id"),
-        having_key(book.payments, touched, "loan_id"),
+        named_by_batch(book.schedules, touched, "loan_id"),
+        named_by_batch(book.payments, touched, "loan_id"),
     )
 
 
