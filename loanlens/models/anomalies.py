@@ -13,9 +13,19 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.clock import days_between
 from loanlens.functions.columns import ratio
+from loanlens.operators.frames import union_all
+from loanlens.operators.grouping import in_bounded_tasks
 from loanlens.operators.joins import lookup
-from loanlens.operators.ordered import so_far, whole
-from loanlens.plans.entries import all_entries, payment_entries
+from loanlens.operators.ordered import (
+    Scan,
+    following,
+    last_known,
+    previous,
+    route_by_key_size,
+    so_far,
+    whole,
+)
+from loanlens.plans.entries import instalment_entries, payment_entries
 from loanlens.plans.master import unique_loans
 from loanlens.scratch import stage
 
@@ -33,8 +43,6 @@ _TOP_SCORE = 10
 _PEER_WEIGHT = 3
 # Among perfectly regular payments, a deviation of this much counts as one standard deviation.
 _LEAST_SPREAD = 0.1
-# The day number under which undated payments are joined; no date has it.
-_UNDATED = -(2**31)
 
 
 def _log_amount() -> Column:
@@ -46,63 +54,77 @@ def _timing() -> Column:
     return F.asinh(F.col("days_from_due") / 7)
 
 
-def _loan_days(schedules: DataFrame, payments: DataFrame) -> DataFrame:
-    """Moments of the log amounts per loan and day, with the days from the nearest due date."""
+def _among_neighbours(entries: DataFrame, scan: Scan) -> DataFrame:
+    """The payments among ``entries``, each compared with the due dates and postings around it."""
     due_day = F.when(~F.col("is_payment"), F.col("day"))
-    loan = Window.partitionBy("loan_id")
-    since_last = days_between(F.max(due_day).over(so_far(loan.orderBy("day", "is_payment"))), "day")
-    since_next = days_between(F.min(due_day).over(so_far(loan.orderBy(F.desc("day")))), "day")
+    order = ["day", "is_payment", "amount"]
+    posting = F.struct(*order)
+    has_twin = posting.eqNullSafe(F.col("before")) | posting.eqNullSafe(F.col("after"))
+    forwards = scan(
+        entries,
+        ["loan_id"],
+        order,
+        last_due=last_known(due_day),
+        before=previous(posting),
+        after=following(posting),
+    ).select(
+        *entries.columns,
+        "last_due",
+        (has_twin & F.isnotnull("loan_id") & F.isnotnull("amount")).alias("is_repeated"),
+        (-F.unix_date("day")).alias("days_back"),
+    )
+    both_ways = scan(forwards, ["loan_id"], ["days_back"], next_due=last_known(due_day))
+    since_last, since_next = days_between("last_due", "day"), days_between("next_due", "day")
     is_early = since_last.isNull() | (-since_next < since_last)
-    return (
-        all_entries(schedules, payments)
-        .where(F.isnotnull("loan_id"))
-        .groupBy("loan_id", "is_payment", "day")
-        .agg(
-            F.count("*").alias("rows"),
-            F.count(_log_amount()).alias("amounts"),
-            F.sum(_log_amount()).alias("log_sum"),
-            F.sum(_log_amount() ** 2).alias("log_squares"),
-        )
-        .withColumn("days_from_due", F.when(is_early, since_next).otherwise(since_last))
+    return both_ways.where("is_payment").select(
+        *entries.columns,
+        "is_repeated",
+        F.when(is_early, since_next).otherwise(since_last).alias("days_from_due"),
     )
 
 
+def _placed_payments(instalments: DataFrame, payments: DataFrame) -> DataFrame:
+    """Each payment's entry with its days from the nearest due date, and if it ``is_repeated``."""
+    entries = union_all([payment_entries(payments), instalments])
+
+    def of_ordinary_loans(part: DataFrame, scan: Scan) -> DataFrame:
+        return _among_neighbours(in_bounded_tasks(part, "loan_id", entries.count()), scan)
+
+    return route_by_key_size(entries, ["loan_id"], of_ordinary_loans, _among_neighbours)
+
+
 def _moments(count: Column, mean: Column, mean_square: Column) -> Column:
     return F.struct(count.alias("n"), mean.alias("mean"), mean_square.alias("mean_square"))
 
 
-def _loan_moments(loan_days: DataFrame) -> DataFrame:
+def _loan_moments(entries: DataFrame) -> DataFrame:
     """Per loan, the log of its usual instalment and the moments of its payments' measures."""
     is_payment = F.col("is_payment")
 
-    def mean(total: Column, count: Column, side: Column = is_payment) -> Column:
-        return F.try_divide(F.sum(F.when(side, total)), F.sum(F.when(side, count)))
+    def mean(value: Column, side: Column = is_payment) -> Column:
+        return F.avg(F.when(side, value))
 
-    amounts, timed = F.col("amounts"), F.when(F.isnotnull("days_from_due"), F.col("rows"))
-    log_mean = mean(F.col("log_sum"), amounts)
-    log_usual = F.coalesce(mean(F.col("log_sum"), amounts, ~is_payment), log_mean)
-    size_square = mean(F.col("log_squares"), amounts) - log_usual * (2 * log_mean - log_usual)
-    return loan_days.groupBy("loan_id").agg(
+    def count(value: Column) -> Column:
+        return F.count(F.when(is_payment, value))
+
+    log_mean = mean(_log_amount())
+    log_usual = F.coalesce(mean(_log_amount(), ~is_payment), log_mean)
+    size_square = mean(_log_amount() ** 2) - log_usual * (2 * log_mean - log_usual)
+    return entries.groupBy("loan_id").agg(
         log_usual.alias("log_usual"),
-        _moments(F.sum(F.when(is_payment, amounts)), log_mean - log_usual, size_square).alias(
-            "loan_size"
-        ),
-        _moments(
-            F.sum(F.when(is_payment, timed)),
-            mean(timed * _timing(), timed),
-            mean(timed * _timing() ** 2, timed),
-        ).alias("loan_timing"),
+        _moments(count(_log_amount()), log_mean - log_usual, size_square).alias("loan_size"),
+        _moments(count(_timing()), mean(_timing()), mean(_timing() ** 2)).alias("loan_timing"),
     )
 
 
-def _baselines(loan_days: DataFrame, loans: DataFrame) -> DataFrame:
+def _baselines(entries: DataFrame, loans: DataFrame) -> DataFrame:
     """Add the moments of each loan's peers: loans paid as often and of about the same amount.
 
     Each loan weighs the same among its peers, so a pooled account does not set the norm.
     """
     peer_group = F.struct(F.round("payment_frequency"), F.floor(F.log(4.0, "loan_amount")))
     per_loan = stage(
-        _loan_moments(loan_days)
+        _loan_moments(entries.where(F.isnotnull("loan_id")))
         .join(unique_loans(loans), "loan_id", "left")
         .select(
             "loan_id",
@@ -172,20 +194,16 @@ def payment_anomalies(
     The score is the root of the sum of the squared signals, so one strong signal or several
     weaker ones put a payment up for review. A deviation is null where it can't be measured.
     """
-    day_key = F.coalesce(F.unix_date("day"), F.lit(_UNDATED)).alias("day_key")
-    loan_days = stage(_loan_days(schedules, payments), "days")
-    payment_days = loan_days.where("is_payment").select("loan_id", day_key, "days_from_due")
-    context = payment_days.join(_baselines(loan_days, loans), "loan_id")
-    entries = payment_entries(payments).select("*", day_key)
-    posting = ["loan_id", "day_key", "amount"]
-    repeats = entries.groupBy(posting).agg((F.count("*") > 1).alias("is_repeated"))
-    entries = lookup(entries, repeats.where("is_repeated"), posting)
+    instalments = instalment_entries(schedules).where(F.isnotnull("loan_id")).drop("entry_id")
+    placed = stage(_placed_payments(instalments, payments), "payments")
+    baselines = _baselines(union_all([placed, instalments]), loans)
     deviations = _deviations("size") | _deviations("timing")
     signals = {name: F.coalesce(value, F.lit(0.0)) for name, value in _signals(today).items()}
     score = F.sqrt(sum(F.col(name) * F.col(name) for name in signals))
     main_reason = F.coalesce(*[F.when(F.col(name) == F.col("strongest"), name) for name in signals])
+    # A task hashes its loans' baselines, and so need not hold and sort their payments.
     return (
-        lookup(entries, context, ["loan_id", "day_key"])
+        lookup(placed, baselines.hint("shuffle_hash"), "loan_id")
         .withColumns({"size": _log_amount() - F.col("log_usual"), "timing": _timing()})
         .withColumns(deviations)
         .withColumns(signals)
@@ -196,7 +214,7 @@ def payment_anomalies(
             F.col("day").alias("date_paid"),
             F.col("amount").alias("amount_paid"),
             "days_from_due",
-            F.isnotnull("is_repeated").alias("is_repeated"),
+            "is_repeated",
             *deviations,
             score.alias("anomaly_score"),
             main_reason.alias("main_reason"),
