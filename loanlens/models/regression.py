@@ -6,7 +6,7 @@ Since a fitted model is an expression, scoring stays in generated code.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import count
 from typing import Literal
@@ -26,6 +26,8 @@ Family = Literal["gaussian", "binomial"]
 _RIDGE = 2e-5
 # A fit has converged when its next step would lower the mean loss by less than this share.
 _TOLERANCE = 1e-7
+# A fit to over twice this many examples starts from a fit to about this many of them.
+_STARTING_ROWS = 100_000
 
 # Fits run until they converge. One that reaches this many passes is an error.
 SAFETY_LIMIT = 500
@@ -59,16 +61,15 @@ def _sum_terms(
     yield pa.record_batch({"place": np.arange(len(sums)), "term": sums})
 
 
-def _solve(examples: DataFrame, rows: int, family: Family) -> np.ndarray:
-    """The best weights for ``examples`` of a label, the constant 1 and standardised inputs."""
-    size = len(examples.columns) - 1
+def _descend(mean_terms: Callable[[np.ndarray], np.ndarray], start: np.ndarray) -> np.ndarray:
+    """The weights with the least loss, given the means of ``_sum_terms`` for any weights."""
+    size = len(start)
     ridge = np.diag([0.0, *[_RIDGE] * (size - 1)])
-    best, lowest_loss, step = np.zeros(size), math.inf, np.zeros(size)
+    best, lowest_loss, step = start, math.inf, np.zeros(size)
     for passes in count():
         require_convergence("A regression", passes)
         weights = best + step
-        terms = examples.mapInArrow(partial(_sum_terms, family, weights), "place long, term double")
-        means = np.array(sorted(terms.groupBy("place").sum("term").collect()))[:, 1] / rows
+        means = mean_terms(weights)
         loss = means[0] + weights @ ridge @ weights / 2
         if not loss <= lowest_loss:
             step /= 2
@@ -79,6 +80,35 @@ def _solve(examples: DataFrame, rows: int, family: Family) -> np.ndarray:
             return best + step
 
 
+def _starting_weights(examples: DataFrame, rows: int, family: Family) -> np.ndarray:
+    """Weights near the best ones, which save passes and don't change where the fit ends."""
+    zeros = np.zeros(len(examples.columns) - 1)
+    if family == "gaussian" or rows <= 2 * _STARTING_ROWS:
+        return zeros
+    sample = examples.sample(_STARTING_ROWS / rows, seed=0).toArrow()
+    if len(sample.column(0).unique()) < 2:
+        return zeros
+
+    def mean_terms(weights: np.ndarray) -> np.ndarray:
+        (sums,) = _sum_terms(family, weights, sample.to_batches())
+        return sums["term"].to_numpy() / len(sample)
+
+    try:
+        return _descend(mean_terms, zeros)
+    except (ConvergenceError, np.linalg.LinAlgError):
+        return zeros
+
+
+def _solve(examples: DataFrame, rows: int, family: Family) -> np.ndarray:
+    """The best weights for ``examples`` of a label, the constant 1 and standardised inputs."""
+
+    def mean_terms(weights: np.ndarray) -> np.ndarray:
+        terms = examples.mapInArrow(partial(_sum_terms, family, weights), "place long, term double")
+        return np.array(sorted(terms.groupBy("place").sum("term").collect()))[:, 1] / rows
+
+    return _descend(mean_terms, _starting_weights(examples, rows, family))
+
+
 def fit_prediction(
     examples: DataFrame,
     features: Sequence[str],

@@ -177,7 +177,10 @@ def trailing_history(book: LoanBook, today: date) -> DataFrame:
     loans = loan_master(book.borrowers, book.loans)
     oldest = F.least("date_of_release", F.lit(today))
     dates = F.sequence(F.lit(today), oldest, F.expr("INTERVAL -1 MONTH"))
-    return _positions(loans, book.schedules, book.payments, dates, today, F.col("day")).withColumn(
+    months = calendar_months_between(F.lit(today), "day").cast("int")
+    same_month, month_before = (F.add_months(F.lit(today), months - back) for back in (0, 1))
+    period_start = F.when(same_month <= F.col("day"), same_month).otherwise(month_before)
+    return _positions(loans, book.schedules, book.payments, dates, today, period_start).withColumn(
         "months_ago", calendar_months_between("snapshot_date", F.lit(today))
     )
 
