@@ -12,3 +12,11 @@ def test_large_workbooks_are_handed_on_in_small_runs():
     assert max(run.nbytes for run in runs) < 1_500_000
     files = [records for run in runs for records in run.to_pylist()]
     assert [[int(row["cells"][0]) for row in rows] for rows in files] == [list(range(200))] * 30
+
+
+def test_unreadable_files_keep_their_places_across_runs():
+    """The damaged file is made up for the test."""
+    contents = pa.array([None, b"no archive", workbook([["a"]])] * 200)
+    runs = list(_unpack(iter([contents, contents[:0], contents])))
+    assert max(map(len, runs)) < len(contents) / 2
+    assert pa.concat_arrays(runs).is_valid().to_pylist() == [False, False, True] * 400
