@@ -14,6 +14,7 @@ from loanlens.functions.clock import DAYS_PER_YEAR
 from loanlens.functions.columns import passed_to
 from loanlens.functions.discounting import annual_factor
 from loanlens.functions.money import as_total, at_least_zero, or_zero, sum_money, sum_or_zero
+from loanlens.operators.grouping import sum_by_key
 from loanlens.plans.entries import dated_before, instalment_entries, payment_entries
 from loanlens.plans.master import unique_loans
 
@@ -108,12 +109,8 @@ def loan_interest_accrual(loans: DataFrame, payments: DataFrame, today: date) ->
         & (F.col("loan_amount") > 0)
         & F.col("interest_rate").between(0, 100)
     )
-    paid_days = (
-        dated_before(payment_entries(payments), today)
-        .where(F.isnotnull("amount"))
-        .groupBy("loan_id", "day")
-        .agg(F.sum("amount").alias("amount"))
-    )
+    paid = dated_before(payment_entries(payments), today).dropna(subset=["loan_id", "amount"])
+    paid_days = sum_by_key(paid, "loan_id", "amount", finer=["day"])
     terms = ["loan_id", "date_of_release", "loan_amount", "percent"]
     payment = F.when(F.isnotnull("amount"), F.struct("day", "amount"))
     opening = _account(F.col("date_of_release"), F.col("loan_amount"), F.lit(0), F.lit(0))
