@@ -1,6 +1,7 @@
 """Audits of the loan book. They report what is wrong and change nothing."""
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from loanlens.functions.clock import utc_today
 from loanlens.functions.money import as_total, sum_money, to_cents
 from loanlens.functions.notation import is_blank
 from loanlens.operators.frames import union_all
+from loanlens.operators.grouping import sum_by_key, task_rows
 from loanlens.operators.joins import lookup
 from loanlens.plans.arrears import arrears_timeline, loan_arrears
 from loanlens.plans.entries import all_entries, owed_change, payment_entries
@@ -16,6 +18,7 @@ from loanlens.plans.master import unique_loans
 from loanlens.plans.report import loan_figures
 from loanlens.schemas import LOAN_TABLES, TEXT, LoanTable
 from loanlens.scratch import stage
+from loanlens.session import run_together
 from loanlens.sources.tables import LoanBook
 
 # Each table whose rows belong to a row of another one, named by that table's key.
@@ -108,12 +111,8 @@ def orphan_key_repairs(book: LoanBook) -> DataFrame:
     )
 
 
-def _profile(table: LoanTable, rows: DataFrame) -> DataFrame:
-    """Count the values of all columns in one scan, with a grouping set for each column."""
-    names = table.schema.names
-    frequencies = rows.groupingSets([[name] for name in names], *names).agg(
-        F.count("*").alias("rows"), F.grouping(names[0]).alias("of_another_column")
-    )
+def _described(table: LoanTable, names: list[str], frequencies: DataFrame) -> DataFrame:
+    """The profile of some columns, from the number of ``rows`` that hold each of their values."""
 
     def rows_where(condition: Column) -> Column:
         return F.when(condition, F.col("rows")).otherwise(0)
@@ -139,9 +138,33 @@ def _profile(table: LoanTable, rows: DataFrame) -> DataFrame:
     return frequencies.agg(columns.alias("columns")).select(F.inline("columns"))
 
 
+def _varied_columns(rows: DataFrame, names: list[str]) -> list[str]:
+    """The columns that by estimate have more values than their share of what a task may hold."""
+    if rows.count() <= task_rows(rows):
+        return []
+    estimates = rows.agg(*[F.approx_count_distinct(name, 0.2) for name in names]).first()
+    return [name for name, values in zip(names, estimates) if values > task_rows(rows) / len(names)]
+
+
+def _profile(table: LoanTable, rows: DataFrame) -> DataFrame:
+    """Count each varied column's values in bounded tasks, and all the others' in one scan."""
+    varied, profiles = _varied_columns(rows, table.schema.names), []
+    for name in varied:
+        frequencies = sum_by_key(rows.withColumn("rows", F.lit(1)), name, "rows")
+        frequencies = frequencies.withColumn("of_another_column", F.lit(0))
+        profiles.append(_described(table, [name], frequencies))
+    if names := [name for name in table.schema.names if name not in varied]:
+        frequencies = rows.groupingSets([[name] for name in names], *names).agg(
+            F.count("*").alias("rows"), F.grouping(names[0]).alias("of_another_column")
+        )
+        profiles.append(_described(table, names, frequencies))
+    return union_all(profiles)
+
+
 def loan_book_profile(book: LoanBook) -> DataFrame:
     """Rows, nulls, blanks, distinct values and the commonest value's rows, for every column."""
-    return union_all(_profile(LOAN_TABLES[name], rows) for name, rows in book.by_name().items())
+    profiles = [partial(_profile, LOAN_TABLES[name], rows) for name, rows in book.by_name().items()]
+    return union_all(run_together(book.loans.sparkSession, profiles))
 
 
 def loan_consistency_audit(

@@ -5,9 +5,12 @@ from datetime import date
 from loanlens.operators.frames import conform
 from loanlens.operators.grouping import TASK_ROWS_SETTING, sum_by_key
 from loanlens.plans.interest import loan_interest_accrual
+from loanlens.plans.quality import loan_book_profile
 from loanlens.schemas import LOAN_PAYMENTS, LOANS
-from tests.support import assert_same_rows, frame, largest_partition
+from loanlens.sources.tables import Tables
+from tests.support import assert_same_rows, frame, largest_partition, measured
 
+ROWS = 1_500_000
 SMALL_TASKS = {TASK_ROWS_SETTING: "100000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
@@ -33,3 +36,16 @@ def test_accrual_is_cut_into_tasks_by_the_number_of_payments(spark, settings):
         accrued = loan_interest_accrual(loans, one_split_of_payments(spark, 3000), date(2022, 1, 1))
         assert largest_partition(accrued) < 150
         assert_same_rows(accrued, [(str(n), 1, 0, 10, 100) for n in range(3000)])
+
+
+def test_a_profile_never_holds_all_ids_of_a_split(spark, settings, empty_folder):
+    payments = one_split_of_payments(spark, ROWS)
+    book = Tables(spark, empty_folder).book._replace(payments=payments)
+    with measured(spark) as holding_all_ids:
+        assert payments.groupBy("payment_id").count().where("count > 1").collect() == []
+    with settings(SMALL_TASKS), measured(spark) as work:
+        profile = {row[:2]: row[2:] for row in loan_book_profile(book).collect()}
+    assert len(profile) == 22
+    assert profile["loan_payments", "payment_id"] == (ROWS, 0, 0, ROWS, 1)
+    assert profile["loan_payments", "date_paid"] == (ROWS, 0, 0, 1, ROWS)
+    assert work["task_memory"] < holding_all_ids["task_memory"]
