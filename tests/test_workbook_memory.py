@@ -20,3 +20,9 @@ def test_unreadable_files_keep_their_places_across_runs():
     runs = list(_unpack(iter([contents, contents[:0], contents])))
     assert max(map(len, runs)) < len(contents) / 2
     assert pa.concat_arrays(runs).is_valid().to_pylist() == [False, False, True] * 400
+
+
+def test_a_backlog_is_not_read_ahead_of_its_results():
+    backlog = iter([pa.array([workbook([[n]])]) for n in range(1, 6)])
+    assert next(_unpack(backlog)).to_pylist() == [[{"cells": ["1"], "is_numeric": [True]}]]
+    assert len(list(backlog)) == 4
