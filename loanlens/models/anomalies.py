@@ -241,12 +241,14 @@ def anomaly_review_yield(scored: DataFrame, reviews: DataFrame) -> DataFrame:
         "decided": F.count("is_faulty"),
         "faulty": F.count_if("is_faulty"),
     }
+    # Whole scores compress in the shuffle, which exact ones don't.
+    whole_score = F.floor("anomaly_score")
     # There is one row per whole score, so a single window is safe.
     falling = Window.orderBy(F.desc("min_score"))
     return (
         scored.where(F.isnotnull("payment_id"))
         .groupBy("payment_id")
-        .agg(F.least(F.floor(F.max("anomaly_score")), F.lit(_TOP_SCORE)).alias("min_score"))
+        .agg(F.least(F.max(whole_score), F.lit(_TOP_SCORE)).alias("min_score"))
         .join(verdicts, "payment_id", "left")
         .groupBy("min_score")
         .agg(*[count.alias(name) for name, count in counts.items()])

@@ -53,3 +53,10 @@ def test_scoring_shuffles_instalments_once_and_payments_twice(spark, settings, d
     with settings(NO_BROADCASTS), measured(spark) as work:
         assert len(forecasts.payment_anomalies(spark, daily_payers).toArrow()) == PAYMENTS
     assert work["shuffled"] < 3.5 * PAYMENTS
+
+
+def test_the_review_yield_shuffles_the_payments_once_more(spark, settings, daily_payers):
+    with settings(NO_BROADCASTS), measured(spark) as work:
+        lowest = min(forecasts.anomaly_review_yield(spark, daily_payers).collect())
+    assert (lowest.payments, lowest.faulty) == (PAYMENTS, 1)
+    assert work["shuffled"] < 4.5 * PAYMENTS
