@@ -15,6 +15,7 @@ from loanlens.session import run_together
 from loanlens.sinks.tables import Table
 from loanlens.sources.landing import Landing, landed_files
 from loanlens.sources.tables import load_mark, table_path
+from loanlens.sources.workbook import few_workbooks_at_once
 
 _FILE_FIELDS = {
     "file_id": COUNT,
@@ -87,7 +88,8 @@ def read_landed_table(
 def quarantine_rows(spark: SparkSession, landing: Landing, target: str) -> DataFrame:
     """Store and return the records that a load would reject, without loading anything."""
     table = Table(spark, table_path(target, "rejected_rows"), OUTPUT_SCHEMAS["rejected_rows"])
-    table.overwrite(intake.rejected_records(intake.decode(landed_files(spark, landing))))
+    with few_workbooks_at_once(spark):
+        table.overwrite(intake.rejected_records(intake.decode(landed_files(spark, landing))))
     return table.read()
 
 

@@ -1,9 +1,20 @@
 """A task holds only a few unpacked workbooks, however many it is given at once."""
 
+import io
+import tracemalloc
+import zipfile
+from collections.abc import Iterator
+
 import pyarrow as pa
+import pytest
 
+from loanlens.jobs import ingest
+from loanlens.sources.landing import Landing
 from loanlens.sources.workbook import _unpack
-from tests.workbooks import workbook
+from tests.support import assert_same_rows, at, landing_of
+from tests.workbooks import row_xml, workbook, workbook_from_xml
+
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def test_large_workbooks_are_handed_on_in_small_runs():
@@ -26,3 +37,58 @@ def test_a_backlog_is_not_read_ahead_of_its_results():
     backlog = iter([pa.array([workbook([[n]])]) for n in range(1, 6)])
     assert next(_unpack(backlog)).to_pylist() == [[{"cells": ["1"], "is_numeric": [True]}]]
     assert len(list(backlog)) == 4
+
+
+def test_a_long_workbook_is_not_held_as_python_objects():
+    rows = [[f"L{n}", f"S{n}", 44602, n] for n in range(20_000)]
+    batches = iter([pa.array([workbook(rows)])])
+    tracemalloc.start()
+    (run,) = _unpack(batches)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 4_000_000
+    is_numeric = [False, False, True, True]
+    records = [{"cells": list(map(str, row)), "is_numeric": is_numeric} for row in rows]
+    assert run.to_pylist() == [records]
+
+
+def test_damage_at_the_end_of_a_long_workbook_leaves_no_records():
+    """The damaged file is made up for the test."""
+    damaged = workbook_from_xml(row_xml(["a", "b", 1, 2]) * 10_000 + "<row>")
+    (run,) = _unpack(iter([pa.array([damaged, workbook([])])]))
+    assert run.to_pylist() == [None, []]
+
+
+@pytest.fixture
+def file_ids(spark) -> range:
+    return range(25 * spark.sparkContext.defaultParallelism)
+
+
+@pytest.fixture
+def backlog(tmp_path, monkeypatch, file_ids) -> Landing:
+    """5 MB of made-up workbooks for each task, which fails if it is sent 3 MB at once."""
+
+    def within_limit(batch: pa.Array) -> pa.Array:
+        if batch.nbytes > 3_000_000:
+            raise MemoryError(f"A task was sent {batch.nbytes} bytes at once.")
+        return batch
+
+    def unpack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _unpack(map(within_limit, batches))
+
+    def file(n: int) -> tuple:
+        rows = [["a"] * 4, [f"L{n}", f"S{n}", 44602, 1], [f"L{n}", f"wide{n}", 44602, 1, 1]]
+        content = io.BytesIO(workbook(rows))
+        with zipfile.ZipFile(content, "a") as archive:
+            archive.writestr("xl/media/logo.bmp", bytes(200_000))
+        return n, at("2022-06-01"), None, "payment_schedules", "xlsx", content.getvalue()
+
+    monkeypatch.setattr("loanlens.sources.workbook._unpack", unpack)
+    return landing_of(tmp_path / "landing", "source_files", map(file, file_ids))
+
+
+def test_the_quarantine_reads_a_backlog_in_small_batches(spark, tmp_path, backlog, file_ids):
+    before = spark.conf.get(BATCH_BYTES_SETTING)
+    rejected = ingest.quarantine_rows(spark, backlog, tmp_path / "target")
+    assert_same_rows(rejected.select("file_id", "row_key"), [(n, f"wide{n}") for n in file_ids])
+    assert spark.conf.get(BATCH_BYTES_SETTING) == before
