@@ -17,7 +17,7 @@ from loanlens.operators.joins import lookup
 from loanlens.schemas import DATE, LOAN_TABLES, MONEY, NUMBER, TEXT, LoanTable
 from loanlens.scratch import stage
 from loanlens.sources.delimited import delimited_records
-from loanlens.sources.workbook import workbook_records
+from loanlens.sources.workbook import few_workbooks_at_once, workbook_records
 
 LOADED = "loaded"
 HIDDEN_NAME = "hidden_name"
@@ -106,12 +106,14 @@ def decode(files: DataFrame, table_name: str | None = None) -> DataFrame:
 
 def stage_decoded(files: DataFrame) -> DataFrame:
     """``decode`` all files once, such that reading one table's rows skips the other files."""
-    return stage(decode(files), "decoded", split_by=["destination"])
+    with few_workbooks_at_once(files.sparkSession):
+        return stage(decode(files), "decoded", split_by=["destination"])
 
 
 def source_file_audit(files: DataFrame) -> DataFrame:
     """Each file's share id, status and row count, and the earlier file that it is a copy of."""
-    checked = stage(decode(files).drop("records"), "files")
+    with few_workbooks_at_once(files.sparkSession):
+        checked = stage(decode(files).drop("records"), "files")
     originals = checked.groupBy("digest").agg(F.min("file_id").alias("original"))
     return lookup(checked, originals, "digest").select(
         "file_id",

@@ -7,12 +7,15 @@ from loanlens.functions.money import sum_or_zero
 from loanlens.plans.entries import instalment_entries
 from loanlens.plans.intake import from_newest_file, load_rows, with_stored_types
 from loanlens.scratch import stage
+from loanlens.sources.workbook import few_workbooks_at_once
 
 
 def newest_schedules(files: DataFrame) -> DataFrame:
     """Each loan's rows in the last workbook that names it, with ``file_id`` and ``landed_at``."""
     rows = with_stored_types(load_rows(files, "payment_schedules"), "payment_schedules")
-    return from_newest_file(stage(rows.where(F.isnotnull("loan_id")), "delivered"), "loan_id")
+    with few_workbooks_at_once(files.sparkSession):
+        delivered = stage(rows.where(F.isnotnull("loan_id")), "delivered")
+    return from_newest_file(delivered, "loan_id")
 
 
 def _outline(schedules: DataFrame, suffix: str) -> DataFrame:

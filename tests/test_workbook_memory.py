@@ -9,8 +9,10 @@ import pyarrow as pa
 import pytest
 
 from loanlens.jobs import ingest
-from loanlens.sources.landing import Landing
+from loanlens.plans import intake, rescheduling
+from loanlens.sources.landing import Landing, landed_files
 from loanlens.sources.workbook import _unpack
+from loanlens.streaming.files import stream_file_ingest
 from tests.support import assert_same_rows, at, landing_of
 from tests.workbooks import row_xml, workbook, workbook_from_xml
 
@@ -92,3 +94,16 @@ def test_the_quarantine_reads_a_backlog_in_small_batches(spark, tmp_path, backlo
     rejected = ingest.quarantine_rows(spark, backlog, tmp_path / "target")
     assert_same_rows(rejected.select("file_id", "row_key"), [(n, f"wide{n}") for n in file_ids])
     assert spark.conf.get(BATCH_BYTES_SETTING) == before
+
+
+@pytest.mark.parametrize("load", [stream_file_ingest, ingest.ingest_loan_book])
+def test_a_load_reads_a_backlog_in_small_batches(spark, tmp_path, backlog, file_ids, load):
+    loaded = load(spark, backlog, tmp_path / "target").where("files_loaded > 0")
+    expected = [("payment_schedules", len(file_ids), len(file_ids))]
+    assert_same_rows(loaded.select("table_name", "rows_loaded", "distinct_keys"), expected)
+
+
+@pytest.mark.parametrize("plan", [intake.source_file_audit, rescheduling.newest_schedules])
+def test_a_staged_plan_reads_a_backlog_in_small_batches(spark, backlog, file_ids, plan):
+    result = plan(landed_files(spark, backlog))
+    assert_same_rows(result.select("file_id"), [(n,) for n in file_ids])
